@@ -15,6 +15,11 @@ from ferryline.operators.change_pairs import SOURCE_CONNECTOR
 from ferryline.operators.rows import spread
 from ferryline.operators.skew import measured, skew_safe_join
 
+AUDIT_SCHEMA = (
+    "entry_id bigint, session_id bigint, audit_ts timestamp_ntz, userhost string, "
+    "username string, action_name string, obj_owner string, obj_name string, sql_text string, "
+    "sql_bind string, scn bigint"
+)
 # Statements that mention one of these read the engine's own views.
 SYSTEM_VIEW_MARKS = ("v$", "dba_")
 

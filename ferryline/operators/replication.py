@@ -31,6 +31,12 @@ class ReplicatedTable:
     key_field: str
     text_fields: Mapping[str, str]
 
+    @classmethod
+    def from_pairs(cls, pairs: Sequence[tuple[str, str]]) -> "ReplicatedTable":
+        """From pairs of a column and its image field, the key first."""
+        (key, key_field), *texts = pairs
+        return cls(key, key_field, dict(texts))
+
     @property
     def columns(self) -> list[str]:
         """The table's columns, key first."""

@@ -1,7 +1,4 @@
-"""Folders of text files as lines with line_id, server_name, file_name, file_modified, line_text.
-
-A file's server is the name of the folder that it lies in.
-"""
+"""Folders of text files as numbered lines. A file's server is the name of its folder."""
 
 from collections.abc import Mapping, Sequence
 
@@ -14,7 +11,10 @@ from ferryline.operators.sequences import KeyedSequence
 from ferryline.operators.skew import measured, skew_safe_join
 from ferryline.sources.scratch import pin
 
-LINE_COLUMNS = ["line_id", "server_name", "file_name", "file_modified", "line_text"]
+LINE_SCHEMA = (
+    "line_id bigint, server_name string, file_name string, file_modified timestamp_ntz, "
+    "line_text string"
+)
 
 _SPLIT = ["file_modified", "file_path", "split_start"]
 
@@ -53,7 +53,8 @@ def number_lines(scanned: DataFrame, after: int = 0) -> DataFrame:
         .selectExpr(*_SPLIT, "through - lines + 1 - first AS shift")
     )
     shifted = skew_safe_join(ticked, measured(shifts), _SPLIT, ["tick"], "inner")
-    return shifted.withColumn("line_id", F.expr("tick + shift") + after).select(*LINE_COLUMNS)
+    line_id = (F.expr("tick + shift") + after).alias("line_id")
+    return shifted.select(line_id, "server_name", "file_name", "file_modified", "line_text")
 
 
 def _file_columns() -> list[Column]:

@@ -36,6 +36,13 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep small shuffles in several partitions, as large ones would be."""
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -56,4 +63,5 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     """Each set of tables in turn; the awkward ones go through the paths for large tables."""
     if request.param == "awkward":
         request.getfixturevalue("no_broadcast")
+        request.getfixturevalue("many_partitions")
     return request.getfixturevalue(f"{request.param}_dir")

@@ -1,7 +1,9 @@
 """Reading tables without Spark, and comparing results as multisets of rows."""
 
+import io
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,12 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(
     actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]
 ) -> None:
