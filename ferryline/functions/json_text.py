@@ -1,54 +1,27 @@
-"""Strict JSON parsing, and questions about the type of a JSON value."""
+"""The members of a JSON object, as texts and with their JSON types."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ferryline.functions.basics import let
+# What ``from_json`` makes of a value that is no string, when it is asked for a string.
+_OTHER_THAN_STRING = r"\A(?:[\[{]|(?:true|false|-?\d+(?:\.\d+(?:E-?\d+)?)?)\z)"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
 
+def members(json_object: Column) -> Column:
+    """A map in the order written: strings unquoted, null as null, the rest as compact JSON."""
+    return F.from_json(json_object, "map<string,string>")
 
-def parse_strictly(text: Column, schema: str) -> Column:
-    """The text as a value of ``schema``; null unless it is exactly one such JSON value.
 
-    Plain ``from_json`` keeps the readable start of a cut document, takes an array for an object
-    and ignores whatever follows the first value. Read as the first of two array elements, all of
-    these show up as errors. A ``string`` in the schema takes any value: strings arrive unquoted,
-    everything else as compact JSON.
-    """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    return let(
-        F.from_json(wrapped, f"items array<{schema}>, broken string", _STRICT),
-        lambda parsed: F.when(
-            parsed["broken"].isNull() & (F.size(parsed["items"]) == 2), parsed["items"][0]
-        ),
-    )
+def typed_members(json_object: Column) -> Column:
+    """A map of variants, which know their JSON type but are several times slower to use."""
+    return F.from_json(json_object, "map<string,variant>")
 
 
-def member(value: Column, path: str, data_type: str = "variant") -> Column:
-    """The member of a variant at a dotted path, or null. Names are case-sensitive."""
-    return F.try_variant_get(value, f"$.{path}", data_type)
+def may_be_no_string(text: Column) -> Column:
+    """Whether a member's text could have been written without quotes, like 5 but unlike abc."""
+    return text.rlike(_OTHER_THAN_STRING)
 
 
-def is_string(value: Column) -> Column:
-    """True if the variant is a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
-
-
-def is_object(value: Column) -> Column:
-    """True if the variant is a JSON object."""
-    return value.try_cast("map<string,variant>").isNotNull()
-
-
-def integer_value(value: Column) -> Column:
-    """The variant's value if it is an unquoted 64-bit integer, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
-
-
-def last_element(items: Column) -> Column:
-    """The last element of an array; null if there is none."""
-    return F.try_element_at(items, F.lit(-1))
+def is_string_member(json_object: Column, name: Column | str) -> Column:
+    """Whether a member is a JSON string. This parses the object, so guard it by a cheaper test."""
+    return F.schema_of_variant(typed_members(json_object)[name]) == "STRING"

@@ -67,22 +67,20 @@ def inline_parameters(statement: Column, detail: Column) -> Column:
     be mistaken for a marker. Of several entries for one number the last wins.
     """
 
-    def assemble(parts: Column) -> Column:
-        def filled(text: Column, marker: Column) -> Column:
-            value = F.coalesce(_value_of(parts, marker), F.lit("NULL"))
-            return F.when(marker == "", text).otherwise(F.concat(text, value))
-
-        markers = F.array_remove(parts["markers"], "")
-        missing = F.filter(markers, lambda marker: ~F.array_contains(parts["numbers"], marker))
-        sql_text = F.array_join(F.zip_with(parts["texts"], parts["markers"], filled), "")
+    def assemble(texts: Column, markers: Column, entries: Column) -> Column:
+        values = F.transform(F.array_remove(markers, ""), lambda number: _value_of(entries, number))
+        return let(values, lambda found: report(texts, found))
+
+    def report(texts: Column, values: Column) -> Column:
+        sql_text = _interleaved(texts, F.transform(values, lambda v: F.coalesce(v, F.lit("NULL"))))
+        markers = F.array_size(values)
+        missing = markers - F.array_size(F.array_compact(values))
         return F.struct(
-            sql_text.alias("sql_text"),
-            F.array_size(markers).alias("markers"),
-            F.array_size(missing).alias("missing_markers"),
+            sql_text.alias("sql_text"), markers.alias("markers"), missing.alias("missing_markers")
         )
 
-    numbers, values = _both_groups(detail, _PARAMETER_ENTRY)
-    return let(_parts(statement, _UP_TO_PARAMETER, numbers, values), assemble)
+    entries = _numbered(*_both_groups(detail, _PARAMETER_ENTRY))
+    return let(entries, lambda known: assemble(*_both_groups(statement, _UP_TO_PARAMETER), known))
 
 
 def inline_binds(statement: Column, binds: Column) -> Column:
@@ -91,19 +89,23 @@ def inline_binds(statement: Column, binds: Column) -> Column:
     The k-th distinct marker takes value k wherever it occurs, and stays if there is none.
     """
 
-    def assemble(parts: Column, distinct_markers: Column) -> Column:
-        def filled(text: Column, marker: Column) -> Column:
-            value = _value_of(parts, F.array_position(distinct_markers, marker).cast("string"))
-            return F.when(marker == "", text).otherwise(F.concat(text, F.coalesce(value, marker)))
+    def values_for(markers: Column, entries: Column) -> Column:
+        def entry(marker: Column, index: Column) -> Column:
+            value = _value_of(entries, (index + 1).cast("string"))
+            return F.struct(marker.alias("marker"), F.coalesce(value, marker).alias("value"))
 
-        return F.array_join(F.zip_with(parts["texts"], parts["markers"], filled), "")
+        by_marker = F.map_from_entries(F.transform(F.array_distinct(markers), entry))
+        return let(by_marker, lambda values: F.transform(markers, lambda marker: values[marker]))
 
+    texts, markers = _both_groups(statement, _UP_TO_BIND)
     numbers = F.regexp_extract_all(binds, F.lit(_BIND_HEADER), 1)
-    values = F.transform(F.transform(F.split(binds, _BIND_HEADER), trim_space), _bind_literal)
-    return let(
-        _parts(statement, _UP_TO_BIND, numbers, values),
-        lambda parts: let(F.array_distinct(parts["markers"]), lambda seen: assemble(parts, seen)),
+    bound = F.filter(F.split(binds, _BIND_HEADER), lambda _, index: index > 0)
+    entries = _numbered(numbers, F.transform(F.transform(bound, trim_space), _bind_literal))
+    values = let(
+        F.array_remove(markers, ""),
+        lambda found: let(entries, lambda known: values_for(found, known)),
     )
+    return _interleaved(texts, values)
 
 
 def _both_groups(text: Column, pattern: str) -> tuple[Column, Column]:
@@ -111,19 +113,26 @@ def _both_groups(text: Column, pattern: str) -> tuple[Column, Column]:
     return first, second
 
 
-def _parts(statement: Column, pattern: str, numbers: Column, values: Column) -> Column:
-    """The statement cut at its markers, with the numbered values listed last to first."""
-    texts, markers = _both_groups(statement, pattern)
-    return F.struct(
-        texts.alias("texts"),
-        markers.alias("markers"),
-        F.reverse(numbers).alias("numbers"),
-        F.reverse(values).alias("values"),
-    )
+def _interleaved(texts: Column, values: Column) -> Column:
+    return F.array_join(F.zip_with(texts, values, lambda text, v: F.concat_ws("", text, v)), "")
+
+
+def _numbered(numbers: Column, values: Column) -> Column:
+    """Values with their numbers, and whether these are simply 1, 2, 3 as they nearly always are."""
+
+    def described(listed: Column) -> Column:
+        misplaced = F.filter(listed, lambda number, index: number != (index + 1).cast("string"))
+        in_order = F.array_size(misplaced) == 0
+        return F.struct(listed.alias("numbers"), values.alias("values"), in_order.alias("in_order"))
+
+    return let(numbers, described)
 
 
-def _value_of(parts: Column, number: Column) -> Column:
-    return F.get(parts["values"], F.array_position(parts["numbers"], number).cast("int") - 1)
+def _value_of(entries: Column, number: Column) -> Column:
+    """The last value with this number; searching is avoided, as there may be a thousand."""
+    numbers, values = entries["numbers"], entries["values"]
+    searched = F.array_size(numbers) - F.array_position(F.reverse(numbers), number).cast("int")
+    return F.get(values, F.when(entries["in_order"], number.try_cast("int") - 1).otherwise(searched))
 
 
 def _bind_literal(value: Column) -> Column:

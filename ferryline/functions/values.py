@@ -74,7 +74,9 @@ def digest(values: Sequence[Column], seed: int = 0) -> Column:
 
 def fingerprint(*columns: str) -> Column:
     """Sixteen bytes that stand for the columns' values, as a narrow key. Nulls are equal."""
-    return F.unhex(F.md5(F.to_json(F.array(*[named(name).cast("string") for name in columns]))))
+    texts = [named(name).cast("string") for name in columns]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(":", *lengths, *texts), 256).substr(1, 32))
 
 
 def portable_row_hash(fields: Sequence[T.StructField]) -> Column:

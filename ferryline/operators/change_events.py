@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ferryline.functions import images
 from ferryline.functions.basics import any_of
-from ferryline.functions.json_text import integer_value, member, parse_strictly
+from ferryline.functions.json_text import members
 from ferryline.functions.numbers import parse_integer
 from ferryline.functions.times import epoch_millis
+from ferryline.operators.json_rows import with_json
 from ferryline.operators.rows import spread, with_once
 from ferryline.operators.sequences import KeyedSequence
 from ferryline.operators.skew import is_frequent
@@ -22,6 +23,8 @@ from ferryline.operators.skew import is_frequent
 MESSAGE_ID = ["topic", "msg_offset"]
 IS_EVENT = "op IN ('c', 'u', 'd')"
 
+_SOURCE = "struct<connector: string, schema: string, table: string, ts_ms: bigint, scn: string>"
+
 
 def parse_messages(messages: DataFrame, with_images: bool = True) -> DataFrame:
     """Add the parts of each message, and an ``outcome`` of parsed, tombstone or unreadable.
@@ -30,27 +33,25 @@ def parse_messages(messages: DataFrame, with_images: bool = True) -> DataFrame:
     row images ``before`` and ``after`` as JSON text.
     """
     image_names = ["before", "after"] if with_images else []
-    layout = "".join(f"{name}: string, " for name in image_names) + "op: string, source: variant"
-    parsed = with_once(
-        spread(messages), "body", parse_strictly(F.col("msg_value"), f"struct<{layout}>")
+    layout = "".join(f"{name}: string, " for name in ["op", *image_names]) + f"source: {_SOURCE}"
+    parsed = with_json(spread(messages), "body", "msg_value", f"struct<{layout}>").withColumns(
+        {
+            "key": members(F.col("msg_key")),
+            "scn": parse_integer(F.col("body.source.scn")),
+        }
     )
-    source = F.col("body.source")
-    key = F.from_json("msg_key", "map<string,string>")
-    return parsed.select(
+    return parsed.selectExpr(
         *MESSAGE_ID,
         "msg_ts",
         "msg_key",
-        F.expr(
-            "CASE WHEN body IS NOT NULL THEN 'parsed' WHEN msg_value IS NULL THEN 'tombstone' "
-            "ELSE 'unreadable' END AS outcome"
-        ),
+        "IF(body IS NULL, IF(msg_value IS NULL, 'tombstone', 'unreadable'), 'parsed') AS outcome",
         *[f"body.{name}" for name in ["op", *image_names]],
-        member(source, "connector", "string").alias("connector"),
-        member(source, "schema", "string").alias("schema_name"),
-        member(source, "table", "string").alias("table_name"),
-        integer_value(member(source, "ts_ms")).alias("ts_ms"),
-        parse_integer(member(source, "scn", "string")).alias("scn"),
-        F.coalesce(key["ID"], key["id"]).alias("row_id"),
+        "body.source.connector",
+        "body.source.schema AS schema_name",
+        "body.source.table AS table_name",
+        "body.source.ts_ms",
+        "scn",
+        "coalesce(key['ID'], key['id']) AS row_id",
     )
 
 
@@ -124,7 +125,7 @@ def feed_entries(parsed: DataFrame, date_pattern: str = images.DATE_FIELD_PATTER
 def event_fields(messages: DataFrame) -> DataFrame:
     """One row per event and field, with its display text before and after."""
     events = change_events(messages, "op", "table_name", "before", "after").withColumns(
-        {name: images.image_fields(F.col(name)) for name in ("before", "after")}
+        {name: members(F.col(name)) for name in ("before", "after")}
     )
     fields = events.withColumn(
         "field_name", F.explode(images.all_names(F.map_keys("before"), F.map_keys("after")))
@@ -151,7 +152,7 @@ def current_rows(messages: DataFrame) -> DataFrame:
             latest.alias("latest"),
         )
         .where("latest.op <> 'd'")
-        .withColumn("after", images.image_fields(F.col("latest.after")))
+        .withColumn("after", members(F.col("latest.after")))
         .drop("latest")
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ferryline.functions import images
 from ferryline.functions.basics import floor_div
+from ferryline.functions.json_text import members
 from ferryline.functions.text_spans import edit_spans
 from ferryline.operators.change_events import IS_EVENT, MESSAGE_ID, parse_messages
 from ferryline.operators.rows import with_once
@@ -21,7 +22,7 @@ TARGET_CONNECTOR = "postgresql"
 TOLERANCE_MS = 2000
 
 _CHANGE = ["table_name", "op", "row_id"]
-_INSTANT = [*_CHANGE, "ts_ms"]
+_INSTANT = ["ts_ms", *_CHANGE]
 _IS_SOURCE = f"connector = '{SOURCE_CONNECTOR}'"
 _IS_TARGET = f"connector = '{TARGET_CONNECTOR}'"
 _FOUR_IMAGES = ("source_before", "target_before", "source_after", "target_after")
@@ -86,16 +87,16 @@ def nearest_pairs(messages: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> Data
             "nearest_target.msg_offset AS target_offset",
         )
     )
-    source_id, target_id = ["source_topic", "source_offset"], ["target_topic", "target_offset"]
+    # Only the instants within the tolerance can choose a target, so no target is a hot key here.
+    chosen = choices.join(side("target", _IS_TARGET), ["target_topic", "target_offset"])
     sources = side("source", _IS_SOURCE, *_INSTANT)
-    chosen = skew_safe_join(sources, choices, _INSTANT, source_id, "inner").drop(*_INSTANT)
-    return skew_safe_join(chosen, side("target", _IS_TARGET), target_id, source_id, "inner")
+    return skew_safe_join(sources, chosen, _INSTANT, ["source_offset"], "inner").drop(*_INSTANT)
 
 
 def pair_fields(messages: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
     """One row per nearest pair and lower-cased field, with its display text in all four images."""
     pairs = nearest_pairs(messages, tolerance_ms).withColumns(
-        {name: images.lower_cased(images.image_fields(F.col(name))) for name in _FOUR_IMAGES}
+        {name: images.lower_cased(members(F.col(name))) for name in _FOUR_IMAGES}
     )
     names = images.all_names(*[F.col(f"{name}.names") for name in _FOUR_IMAGES])
     texts = [
@@ -136,16 +137,18 @@ def _nearest_per_instant(events: DataFrame, tolerance_ms: int) -> DataFrame:
     previous and the next instant are looked at, so no pairs are listed.
     """
 
+    def ranked(event: Column) -> Column:
+        gap = F.abs(event["ts_ms"] - F.col("ts_ms"))
+        rank = F.struct(gap.alias("gap"), *[event[name].alias(name) for name in MESSAGE_ID])
+        return F.when(gap <= tolerance_ms, rank)
+
     def look(instants: DataFrame, block: WindowSpec) -> DataFrame:
         def nearest(side: str) -> Column:
-            candidates = []
-            for order in (F.asc("ts_ms"), F.desc("ts_ms")):
-                so_far = block.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-                event = F.last(side, ignorenulls=True).over(so_far)
-                gap = F.abs(event["ts_ms"] - F.col("ts_ms"))
-                ranked = F.struct(gap.alias("gap"), *[event[name].alias(name) for name in MESSAGE_ID])
-                candidates.append(F.when(gap <= tolerance_ms, ranked))
-            return F.least(*candidates)
+            by_time = block.orderBy("ts_ms")
+            so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
+            latest = F.last(side, ignorenulls=True).over(so_far)
+            following = F.expr(f"lead({side}) IGNORE NULLS").over(by_time)
+            return F.least(ranked(latest), ranked(following))
 
         return instants.withColumns({f"nearest_{side}": nearest(side) for side in ("source", "target")})
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ferryline.functions.basics import floor_div
 from ferryline.functions.csv_text import raw_fields, unquote
-from ferryline.functions.json_text import parse_strictly
 from ferryline.functions.numbers import parse_finite, parse_integer
+from ferryline.operators.json_rows import with_json
 from ferryline.operators.numbering import number_rows
 from ferryline.operators.rows import spread, with_once
 
@@ -69,7 +69,7 @@ def last_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
 def parse_book_pages(lines: DataFrame) -> DataFrame:
     """The lines of JSON files as pages: ``books`` is null unless it is an array of objects."""
     pages = spread(lines.where(F.col("file_name").endswith(".json")))
-    parsed = with_once(pages, "items", parse_strictly(F.col("line_text"), _BOOK_PAGE))
+    parsed = with_json(pages, "items", "line_text", _BOOK_PAGE, exact_types=True)
     books = F.when(F.forall("items", lambda book: book.isNotNull()), F.col("items"))
     return parsed.select("line_id", books.alias("books"))
 

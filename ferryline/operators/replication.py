@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.functions.json_text import integer_value, is_object, member, parse_strictly
 from ferryline.functions.numbers import (
     decode_base64,
     scaled_text,
@@ -18,10 +17,13 @@ from ferryline.functions.numbers import (
     signed_long,
 )
 from ferryline.operators.change_events import IS_EVENT
+from ferryline.operators.json_rows import with_json
 from ferryline.operators.rows import spread, with_once
 from ferryline.operators.sequences import KeyedSequence
 from ferryline.operators.skew import skew_safe_join
 
+_DECIMAL = "struct<scale: int, value: string>"
+
 
 @dataclass(frozen=True)
 class ReplicatedTable:
@@ -45,24 +47,22 @@ class ReplicatedTable:
 
 def decode_messages(messages: DataFrame, table: ReplicatedTable) -> DataFrame:
     """Add ``op``, the table's columns, and the ``problem`` that keeps a message from applying."""
-    image = F.when(F.col("op") == "d", member(F.col("payload"), "before")).otherwise(F.col("after"))
-    unwrapped = (
-        _with_payload(messages)
-        .withColumn("op", member(F.col("payload"), "op", "string"))
-        .withColumn("after", member(F.col("payload"), "after"))
-        .withColumn("number", member(image, table.key_field))
+    texts = "".join(f", `{field}`: string" for field in table.text_fields.values())
+    unwrapped = _with_payload(messages, f"`{table.key_field}`: {_DECIMAL}{texts}")
+    number = F.expr("IF(op = 'd', before, after)")[table.key_field]
+    data = F.when(number["scale"] == 0, decode_base64(number["value"]))
+    keyed = with_once(unwrapped.withColumn("data", data), "id", signed_long(F.col("data")))
+    return keyed.selectExpr(
+        "msg_offset",
+        "msg_ts",
+        "msg_value",
+        "op",
+        f"id AS `{table.key}`",
+        *[f"after.`{field}` AS `{column}`" for column, field in table.text_fields.items()],
+        f"""CASE WHEN envelope IS NULL THEN IF(msg_value IS NULL, 'tombstone', 'unreadable')
+                 WHEN ({IS_EVENT}) IS NOT TRUE THEN 'unknown_op'
+                 WHEN id IS NULL THEN 'bad_id' END AS problem""",
     )
-    is_whole = integer_value(member(F.col("number"), "scale")) == 0
-    data = F.when(is_whole, decode_base64(member(F.col("number"), "value", "string")))
-    keyed = with_once(with_once(unwrapped, "data", data), "id", signed_long(F.col("data")))
-    problem = f"""CASE WHEN envelope IS NULL THEN IF(msg_value IS NULL, 'tombstone', 'unreadable')
-                       WHEN ({IS_EVENT}) IS NOT TRUE THEN 'unknown_op'
-                       WHEN id IS NULL THEN 'bad_id' END AS problem"""
-    texts = [
-        member(F.col("after"), field, "string").alias(column)
-        for column, field in table.text_fields.items()
-    ]
-    return keyed.select(*messages.columns, "op", F.col("id").alias(table.key), *texts, F.expr(problem))
 
 
 def applicable_changes(decoded: DataFrame) -> DataFrame:
@@ -120,32 +120,25 @@ def rows_as_of(history: DataFrame, offset: int) -> DataFrame:
 
 def decode_decimals(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per message, image and decimal field, with its exact ``number_text`` or null."""
-    places = [
-        F.struct(
-            F.lit(image).alias("image"),
-            F.lit(field).alias("field_name"),
-            member(F.col("payload"), f"{image}.{field}").alias("number"),
-        )
+    numbers = ", ".join(
+        f"struct('{image}' AS image, '{field}' AS field_name, {image}.`{field}` AS number)"
         for image in ("before", "after")
         for field in fields
-    ]
-    number = F.col("number")
+    )
     place = ["msg_offset", "image", "field_name"]
     return (
-        _with_payload(messages)
-        .select("msg_offset", F.inline(F.array(*places)))
-        .where(is_object(number))
-        .select(
-            *place,
-            decode_base64(member(number, "value", "string")).alias("data"),
-            integer_value(member(number, "scale")).try_cast("int").alias("scale"),
-        )
+        _with_payload(messages, ", ".join(f"`{field}`: {_DECIMAL}" for field in fields))
+        .select("msg_offset", "before", "after")
         .distinct()
+        .selectExpr("msg_offset", f"inline(array({numbers}))")
+        .where("number IS NOT NULL")
+        .withColumn("data", decode_base64(F.col("number.value")))
         .withColumn("unscaled", signed_integer_text(F.col("data")))
-        .select(*place, scaled_text(F.col("unscaled"), F.col("scale")).alias("number_text"))
+        .select(*place, scaled_text(F.col("unscaled"), F.col("number.scale")).alias("number_text"))
     )
 
 
-def _with_payload(messages: DataFrame) -> DataFrame:
-    envelope = parse_strictly(F.col("msg_value"), "struct<payload: variant>")
-    return with_once(spread(messages), "envelope", envelope).select("*", "envelope.payload")
+def _with_payload(messages: DataFrame, image_layout: str) -> DataFrame:
+    payload = f"struct<op: string, before: struct<{image_layout}>, after: struct<{image_layout}>>"
+    parsed = with_json(spread(messages), "envelope", "msg_value", f"struct<payload: {payload}>")
+    return parsed.select("*", "envelope.payload.*")

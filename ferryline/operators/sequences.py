@@ -117,5 +117,5 @@ def look_around(
         home - (within < reach).cast("bigint"), home + (within >= width - reach).cast("bigint")
     )
     lent = rows.withColumn("_time_block", F.explode(blocks))
-    looked = look(lent, Window.partitionBy(*keys, "_time_block"))
+    looked = look(lent, Window.partitionBy("_time_block", *keys))
     return looked.where(F.col("_time_block") == home).drop("_time_block")

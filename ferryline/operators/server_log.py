@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.functions import sql_text
-from ferryline.functions.json_text import parse_strictly
+from ferryline.functions.basics import any_of
+from ferryline.functions.json_text import is_string_member, may_be_no_string
 from ferryline.functions.text import mentions
 from ferryline.functions.times import epoch_millis, parse_log_time
 from ferryline.functions.values import fingerprint
 from ferryline.operators.duplicates import judge_duplicates
+from ferryline.operators.json_rows import with_json
 from ferryline.operators.rows import spread, with_once
 from ferryline.sources.scratch import pin
 
@@ -47,15 +49,14 @@ LOG_FILE_SUFFIX = ".json.json"
 def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the named fields as text, and an ``outcome``: parsed, or unreadable if no JSON object."""
     layout = ", ".join(f"`{name}`: string" for name in fields)
-    entry = parse_strictly(F.col("line_text"), f"struct<{layout}>")
-    return with_once(spread(lines), "entry", entry).selectExpr(
+    return with_json(spread(lines), "entry", "line_text", f"struct<{layout}>").selectExpr(
         *lines.columns, "IF(entry IS NULL, 'unreadable', 'parsed') AS outcome", "entry.*"
     )
 
 
 def line_identity() -> Column:
     """A narrow key that is equal for the copies of a line that a server sent more than once."""
-    return F.unhex(F.md5(F.concat(F.md5("server_name"), "line_text")))
+    return fingerprint("server_name", "line_text")
 
 
 def is_error() -> Column:
@@ -65,17 +66,17 @@ def is_error() -> Column:
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Add all fields in their types, and ``is_readable``: an object whose fields have those types."""
-    layout = ", ".join(f"`{name}`: variant" for name in LOG_FIELDS)
-    entry = parse_strictly(F.col("line_text"), f"struct<{layout}>")
-    well_typed = " AND ".join(
-        f"(schema_of_variant(entry.`{name}`) IN ('{kind}', 'VOID')) IS NOT FALSE"
-        for name, kind in LOG_FIELDS.items()
-    )
-    typed = with_once(spread(lines), "entry", entry).selectExpr(
-        *lines.columns,
-        f"entry IS NOT NULL AND {well_typed} AS is_readable",
-        *[f"try_cast(entry.`{name}` AS {kind}) AS `{name}`" for name, kind in LOG_FIELDS.items()],
-    )
+
+    def is_mistyped(name: str) -> Column:
+        text = F.col("entry")[name]
+        is_suspect = text.isNotNull() & may_be_no_string(text)
+        return is_suspect & ~is_string_member(F.col("line_text"), name)
+
+    layout = ", ".join(f"`{name}`: {kind}" for name, kind in LOG_FIELDS.items())
+    parsed = with_json(spread(lines), "entry", "line_text", f"struct<{layout}>", exact_types=True)
+    mistyped = any_of(is_mistyped(name) for name, kind in LOG_FIELDS.items() if kind == "STRING")
+    is_readable = F.col("entry").isNotNull() & ~mistyped
+    typed = with_once(parsed, "is_readable", is_readable).select(*lines.columns, "is_readable", "entry.*")
     return (
         typed.withColumn("timestamp", parse_log_time(F.col("timestamp")))
         .withColumnsRenamed({"timestamp": "logged_at", "user": "username"})

@@ -47,8 +47,10 @@ def shape_parity(audit: DataFrame, lines: DataFrame) -> DataFrame:
     )
     return (
         stack_sides(source_calls, executions(lines, "statement"))
-        .groupBy(statement_shape(F.col("statement")).alias("shape"))
+        .groupBy("statement")
         .agg(*side_counts("calls"))
+        .groupBy(statement_shape(F.col("statement")).alias("shape"))
+        .agg(*[F.sum(name).alias(name) for name in ("source_calls", "target_calls")])
         .selectExpr(
             "*",
             """CASE WHEN target_calls = 0 THEN 'source_only'

@@ -58,7 +58,7 @@ class FeedTable:
 
     def append_new(self, rows: DataFrame) -> None:
         """Append one row for each key of ``rows`` that the table does not hold yet."""
-        fresh = rows.select(*_names(self.schema)).dropDuplicates(list(self.keys))
+        fresh = rows.select(*_names(self.schema)).dropDuplicates([self.time, *self.keys])
         if folders.has_content(self.spark, self.path):
             fresh = rows_without_keys(fresh, self.around(rows), self.keys)
         dated = fresh.withColumn("day", F.col(self.time).cast("date"))
