@@ -26,11 +26,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True if every condition holds, or if there is none."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def floor_div(value: Column, divisor: int) -> Column:
     """Whole-number division towards minus infinity, exact for all 64-bit values."""
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("bigint")

@@ -19,5 +19,5 @@ def estimate_distinct(value_hash: Column) -> Column:
 def millisecond_spread(millis: str) -> list[Column]:
     """Aggregates: the exact ``max_ms`` and the approximate ``p50_ms``, ``p95_ms``, ``p99_ms``."""
     values = F.percentile_approx(millis, [percent / 100 for percent in PERCENTILES], _RANK_ACCURACY)
-    percentiles = [values[place].alias(f"p{percent}_ms") for place, percent in enumerate(PERCENTILES)]
+    percentiles = [values[at].alias(f"p{percent}_ms") for at, percent in enumerate(PERCENTILES)]
     return [F.max(millis).alias("max_ms"), *percentiles]

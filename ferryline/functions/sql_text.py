@@ -132,7 +132,8 @@ def _value_of(entries: Column, number: Column) -> Column:
     """The last value with this number; searching is avoided, as there may be a thousand."""
     numbers, values = entries["numbers"], entries["values"]
     searched = F.array_size(numbers) - F.array_position(F.reverse(numbers), number).cast("int")
-    return F.get(values, F.when(entries["in_order"], number.try_cast("int") - 1).otherwise(searched))
+    index = F.when(entries["in_order"], number.try_cast("int") - 1).otherwise(searched)
+    return F.get(values, index)
 
 
 def _bind_literal(value: Column) -> Column:

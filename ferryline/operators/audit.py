@@ -20,6 +20,8 @@ AUDIT_SCHEMA = (
     "username string, action_name string, obj_owner string, obj_name string, sql_text string, "
     "sql_bind string, scn bigint"
 )
+# Times have whole seconds, so the change number orders the rows within one.
+AUDIT_ORDER = ["audit_ts", "coalesce(scn, 0)"]
 # Statements that mention one of these read the engine's own views.
 SYSTEM_VIEW_MARKS = ("v$", "dba_")
 
@@ -43,13 +45,13 @@ def complete_statements(audit: DataFrame, owners: Sequence[str]) -> DataFrame:
 
 
 def table_usage(audit: DataFrame) -> DataFrame:
-    """Per table: how often it is read and written, by how many hosts and sessions, and how lately."""
+    """Per table: its reads and writes, its hosts and sessions, and the time of its last write."""
     table = ["obj_owner", "obj_name"]
-    action = F.col("action_name")
+    action, host = F.col("action_name"), F.lower("userhost").alias("host")
     return (
         audit.dropna(subset=table)
         .where(_touches_rows() & (F.col("sql_text").isNull() | ~_reads_system_views()))
-        .select(*table, "entry_id", "session_id", "audit_ts", action, F.lower("userhost").alias("host"))
+        .select(*table, "entry_id", "session_id", "audit_ts", action, host)
         .distinct()
         .groupBy(*table)
         .agg(
@@ -69,7 +71,8 @@ def statement_variety(audit: DataFrame) -> DataFrame:
         F.xxhash64("sql_text").alias("text_hash"),
         "audit_ts",
     )
-    return sent.groupingSets([["userhost", "audit_day"], ["userhost"]], "userhost", "audit_day").agg(
+    per_day = ["userhost", "audit_day"]
+    return sent.groupingSets([per_day, ["userhost"]], *per_day).agg(
         estimate_distinct(F.col("text_hash")).alias("distinct_statements"),
         F.max("audit_ts").alias("last_seen"),
     )

@@ -5,7 +5,7 @@ columns, however large a schema is.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 from ferryline.functions import column_types
 from ferryline.functions.basics import list_in_order
 from ferryline.operators.skew import skew_safe_join
-
+from ferryline.sources.scratch import pin
+
+COLUMNS_SCHEMA = (
+    "schema_id bigint, side string, table_name string, column_name string, ordinal_no int, "
+    "data_type string, data_length int, data_precision int, data_scale int, not_null boolean, "
+    "parent_table string"
+)
+KEYS_SCHEMA = (
+    "schema_id bigint, side string, table_name string, key_kind string, key_name string, "
+    "key_position int, column_name string, ref_table string, ref_key_name string"
+)
 TABLE = ["schema_id", "table_name"]
 IS_SOURCE = "side = 'source'"
 IS_TARGET = "side = 'target'"
@@ -23,17 +33,19 @@ IS_TARGET = "side = 'target'"
 class Catalog:
     """Columns and key columns of both sides of any number of migrated schemas.
 
-    ``columns`` has schema_id, side ('source' or 'target'), table_name, column_name, ordinal_no,
-    data_type, data_length, data_precision, data_scale, not_null and parent_table. ``keys`` has
-    schema_id, side, table_name, key_kind (I, P, U or R for index, primary, unique or foreign),
-    key_name, key_position, column_name, ref_table and ref_key_name. ``table_pattern`` is an SQL
-    LIKE pattern, in any case, for the source tables to look at.
+    ``side`` is 'source' or 'target'; ``key_kind`` is I, P, U or R for an index, a primary, a unique
+    or a foreign key; ``parent_table`` is set for a partition. ``table_pattern`` is an SQL LIKE
+    pattern, in any case, for the source tables to look at.
     """
 
     columns: DataFrame
     keys: DataFrame
     table_pattern: str = "%"
 
+    def pinned(self) -> "Catalog":
+        """A snapshot, so that the many checks do not each ask the databases again."""
+        return replace(self, columns=pin(self.columns), keys=pin(self.keys))
+
     def source_columns(self) -> DataFrame:
         """The columns of the chosen source tables."""
         return self.columns.where(IS_SOURCE).where(F.col("table_name").ilike(self.table_pattern))
@@ -61,7 +73,8 @@ class Catalog:
 
     def declared_foreign_keys(self) -> DataFrame:
         """Foreign-key columns without the copies that an engine lists from and to partitions."""
-        partitions = self.columns.where("parent_table IS NOT NULL").select("side", *TABLE).distinct()
+        children = self.columns.where("parent_table IS NOT NULL")
+        partitions = children.select("side", *TABLE).distinct()
         rows = self.keys_of_kind("R")
         for end in ("table_name", "ref_table"):
             on = ["side", "schema_id", end]

@@ -201,7 +201,8 @@ def hot_keys(messages: DataFrame, share: float) -> DataFrame:
     return (
         keyed.where(is_frequent(keyed, key, share / 2))
         .groupBy(*key)
-        .agg(F.count("*").alias("deliveries"), F.lit(total).cast("bigint").alias("total_deliveries"))
+        .agg(F.count("*").alias("deliveries"))
+        .withColumn("total_deliveries", F.lit(total).cast("bigint"))
         .where(F.try_divide("deliveries", "total_deliveries") >= share)
     )
 

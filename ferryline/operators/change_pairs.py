@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ferryline.functions import images
-from ferryline.functions.basics import floor_div
 from ferryline.functions.json_text import members
 from ferryline.functions.text_spans import edit_spans
 from ferryline.operators.change_events import IS_EVENT, MESSAGE_ID, parse_messages
 from ferryline.operators.rows import with_once
-from ferryline.operators.sequences import look_around
+from ferryline.operators.sequences import look_around, time_blocks
 from ferryline.operators.skew import skew_safe_join
 from ferryline.sources.scratch import pin
 
@@ -29,7 +28,7 @@ _FOUR_IMAGES = ("source_before", "target_before", "source_after", "target_after"
 
 
 def matchable_events(messages: DataFrame, with_images: bool = False) -> DataFrame:
-    """The events of the two engines that have all it takes to be matched."""
+    """The events of the two engines that have all it takes to be matched, repeats included."""
     traits = F.struct("connector", F.lower("table_name").alias("table_name"), "row_id", "ts_ms")
     parsed = parse_messages(messages, with_images).where(IS_EVENT)
     return (
@@ -37,21 +36,20 @@ def matchable_events(messages: DataFrame, with_images: bool = False) -> DataFram
         .select(*MESSAGE_ID, "op", "traits.*", *(["before", "after"] if with_images else []))
         .where(f"{_IS_SOURCE} OR {_IS_TARGET}")
         .dropna(subset=_INSTANT)
-        .distinct()
     )
 
 
 def all_pairs(events: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
     """Every matching pair of events, as the structs ``source`` and ``target``.
 
-    Events meet only within time slots of the tolerance's size, so the work follows the number of
-    pairs and not the square of a busy row's events.
+    Events meet only within time slots of a few tolerances, so the work follows the number of pairs
+    and not the square of a busy row's events.
     """
-    slot = floor_div(F.col("ts_ms"), tolerance_ms + 1)
+    slot, near_slots = time_blocks(F.col("ts_ms"), tolerance_ms, reaches_per_block=4)
     event = F.struct(*events.columns)
     source = events.where(_IS_SOURCE).select(*_CHANGE, slot.alias("slot"), event.alias("source"))
     target = events.where(_IS_TARGET).select(
-        *_CHANGE, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"), event.alias("target")
+        *_CHANGE, F.explode(near_slots).alias("slot"), event.alias("target")
     )
     near = skew_safe_join(source, target, [*_CHANGE, "slot"], ["source"], "inner")
     return near.where(F.expr("abs(target.ts_ms - source.ts_ms)") <= tolerance_ms).drop("slot")
@@ -59,7 +57,7 @@ def all_pairs(events: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
 
 def unmatched_events(messages: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
     """The events of either engine that match no event of the other."""
-    events = pin(matchable_events(messages))
+    events = pin(matchable_events(messages).distinct())
     lonely = (
         _nearest_per_instant(events, tolerance_ms)
         .where("nearest_source IS NULL OR nearest_target IS NULL")
@@ -71,7 +69,7 @@ def unmatched_events(messages: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> D
 
 def nearest_pairs(messages: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
     """Each source event that has a match, with the nearest one in time and all four images."""
-    events = pin(matchable_events(messages, with_images=True))
+    events = pin(matchable_events(messages, with_images=True).distinct())
 
     def side(name: str, condition: str, *more: str) -> DataFrame:
         renamed = {"topic": "topic", "msg_offset": "offset", "before": "before", "after": "after"}
@@ -104,10 +102,11 @@ def pair_fields(messages: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> DataFr
         for name in _FOUR_IMAGES
     ]
     labels = ["source_topic", "source_offset", "field_name", "target_topic", "target_offset"]
+    is_match = "source_before = target_before AND source_after = target_after"
     return (
         pairs.withColumn("field_name", F.explode(names))
         .select(*labels, *map(Column.alias, texts, _FOUR_IMAGES))
-        .selectExpr("*", "source_before = target_before AND source_after = target_after AS is_match")
+        .withColumn("is_match", F.expr(is_match))
     )
 
 
@@ -150,7 +149,9 @@ def _nearest_per_instant(events: DataFrame, tolerance_ms: int) -> DataFrame:
             following = F.expr(f"lead({side}) IGNORE NULLS").over(by_time)
             return F.least(ranked(latest), ranked(following))
 
-        return instants.withColumns({f"nearest_{side}": nearest(side) for side in ("source", "target")})
+        return instants.withColumns(
+            {"nearest_source": nearest("source"), "nearest_target": nearest("target")}
+        )
 
     instants = events.groupBy(*_INSTANT).agg(
         F.expr(f"min(IF({_IS_SOURCE}, struct(topic, msg_offset, ts_ms), NULL)) AS source"),

@@ -26,9 +26,10 @@ def judge_duplicates(lines: DataFrame, replay_limit: int = LONGEST_REPLAYED_GROU
     ``replay_limit`` lines, normally all, are replayed in one window. Longer groups get the same
     verdicts by a method that spreads each of them over many tasks.
     """
+    first_bind = F.expr("min(IF(ps = 'BIND', line_id, NULL))")
     long_groups = (
         lines.groupBy("group_id")
-        .agg(F.count("*").alias("size"), F.expr("min(IF(ps = 'BIND', line_id, NULL)) AS first_bind"))
+        .agg(F.count("*").alias("size"), first_bind.alias("first_bind"))
         .where(F.col("size") > replay_limit)
     )
     if long_groups.isEmpty():
@@ -41,12 +42,13 @@ def judge_duplicates(lines: DataFrame, replay_limit: int = LONGEST_REPLAYED_GROU
 
 
 def _replay(lines: DataFrame) -> DataFrame:
-    so_far = Window.partitionBy("group_id").orderBy("line_id")
+    in_order = Window.partitionBy("group_id").orderBy("line_id")
+    so_far = F.collect_list(F.struct("line_id", "ps", "logged_ms")).over(in_order)
     remembered = f"""aggregate(so_far, so_far[0], (kept, line) -> IF(
         kept.ps = 'BIND' OR (kept.ps = line.ps AND line.logged_ms - kept.logged_ms < {QUIET_MS}),
         kept, line))"""
     return (
-        lines.withColumn("so_far", F.collect_list(F.struct("line_id", "ps", "logged_ms")).over(so_far))
+        lines.withColumn("so_far", so_far)
         .withColumn("kept", F.expr(remembered))
         .selectExpr(
             *lines.columns,

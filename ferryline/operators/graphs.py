@@ -61,7 +61,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while labels is None or not edges.isEmpty():
         both_ways = edges.union(edges.select("parent", "node"))
         least = both_ways.groupBy("node").agg(F.min("parent").alias("parent"))
-        merges = least.selectExpr("node", "IF(parent < node, parent, NULL) AS parent", "1 AS length")
+        merges = least.selectExpr(
+            "node", "IF(parent < node, parent, NULL) AS parent", "1 AS length"
+        )
         roots = follow_to_root(merges).select("node", "root")
         if labels is None:
             labels = roots.toDF("node", "component")

@@ -62,7 +62,6 @@ def accuracy_report(predictions: DataFrame) -> DataFrame:
 
 def _with_grams(cells: DataFrame) -> DataFrame:
     padded = F.concat(F.lit(" "), F.lower(trim_space(F.col("cell_text"))), F.lit(" "))
-    grams = [
-        F.regexp_extract_all("padded", F.lit(f"(?s)(?=(.{{{length}}})).")) for length in _GRAM_LENGTHS
-    ]
+    overlapping = [f"(?s)(?=(.{{{length}}}))." for length in _GRAM_LENGTHS]
+    grams = [F.regexp_extract_all("padded", F.lit(pattern)) for pattern in overlapping]
     return cells.withColumn("padded", padded).withColumn("grams", F.concat(*grams))

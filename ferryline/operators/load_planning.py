@@ -7,7 +7,6 @@ task; larger schemas are solved across the cluster by :mod:`ferryline.operators.
 from collections import defaultdict
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,8 @@ from ferryline.sources.scratch import pin
 
 MOST_REFERENCES_PER_TASK = 100_000
 
-References = list[tuple[str, str]]
+# Pairs of a table and a table that it refers to.
+References = list[list[str]]
 
 ship_with_tasks(__name__)
 
@@ -82,14 +82,11 @@ def _per_schema(
 ) -> DataFrame:
     """An ``answer`` for the tables on references, by the method that suits each schema's size."""
 
-    def solve(key: tuple[int], pairs: pd.DataFrame) -> pd.DataFrame:
-        answers = in_task(list(zip(pairs["table_name"], pairs["ref_table"], strict=True)))
-        rows = [(*key, table, answer) for table, answer in answers.items()]
-        return pd.DataFrame(rows, columns=[*TABLE, "answer"])
-
     def solve_each(small: DataFrame) -> DataFrame:
-        schema = f"schema_id bigint, table_name string, answer {answer_type}"
-        return small.groupBy("schema_id").applyInPandas(solve, schema)
+        solve = F.udf(in_task, f"map<string, {answer_type}>", useArrow=True)
+        pairs = F.collect_list(F.array("table_name", "ref_table")).alias("pairs")
+        schemas = small.groupBy("schema_id").agg(pairs)
+        return schemas.select("schema_id", F.explode(solve("pairs")).alias("table_name", "answer"))
 
     large_schemas = references.groupBy("schema_id").count().where(F.col("count") > task_limit)
     if large_schemas.isEmpty():

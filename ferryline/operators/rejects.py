@@ -112,7 +112,8 @@ def cascade_rejects(
 def _flag_dangling(rows: DataFrame, key: str, rule: Reference, flag: str) -> DataFrame:
     wanted = rows.select(rule.column).dropna().distinct()
     absent = wanted.join(rule.parents.toDF(rule.column), rule.column, "left_anti")
-    return skew_safe_join(rows, measured(absent).withColumn(flag, F.lit(True)), [rule.column], [key])
+    flagged = measured(absent).withColumn(flag, F.lit(True))
+    return skew_safe_join(rows, flagged, [rule.column], [key])
 
 
 def _reject_repeats(rows: DataFrame, key: str, rule: Unique) -> DataFrame:

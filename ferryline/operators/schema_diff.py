@@ -25,7 +25,11 @@ def column_findings(catalog: Catalog) -> DataFrame:
         F.when(is_sized(F.col("data_type")), length).alias("expected_length"),
     )
     target = catalog.under_source_name(catalog.columns.where(IS_TARGET)).select(
-        *TABLE, name, F.col("column_name").alias("target_column"), "data_type", length.alias("length")
+        *TABLE,
+        name,
+        F.col("column_name").alias("target_column"),
+        "data_type",
+        length.alias("length"),
     )
     findings = """explode(array_compact(array(
         IF(target_column IS NULL, 'source_only', NULL),
@@ -161,8 +165,8 @@ def all_findings(catalog: Catalog) -> DataFrame:
     )
 
     def uniform(check: str, findings: DataFrame) -> DataFrame:
-        details = F.to_json(F.struct(*findings.drop(*TABLE, "finding").columns))
-        return findings.select(*TABLE, F.lit(check).alias("check"), "finding", details.alias("details"))
+        details = F.to_json(F.struct(*findings.drop(*TABLE, "finding").columns)).alias("details")
+        return findings.select(*TABLE, F.lit(check).alias("check"), "finding", details)
 
     return reduce(DataFrame.union, map(uniform, CHECKS, per_check))
 

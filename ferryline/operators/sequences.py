@@ -71,7 +71,8 @@ class KeyedSequence:
             }
         )
         across_blocks = shift(value).over(self._window(F.col("_inner_block")))
-        done = marked.withColumn(name, F.when(F.col("_found"), F.col(name)).otherwise(across_blocks))
+        neighbour = F.when(F.col("_found"), F.col(name)).otherwise(across_blocks)
+        done = marked.withColumn(name, neighbour)
         return replace(self, blocked=done.drop("_found", "_inner_block"))
 
     def _with_running(
@@ -97,6 +98,14 @@ class KeyedSequence:
         return replace(self, blocked=done.drop("_past", "_inner_block"))
 
 
+def time_blocks(time: Column, reach: int, reaches_per_block: int) -> tuple[Column, Column]:
+    """The block that an integer time lies in, and the array of all blocks within its reach."""
+    width = max(reach, 1) * reaches_per_block
+    home, within = floor_div(time, width), F.pmod(time, F.lit(width))
+    reaches_back, reaches_on = within < reach, within >= width - reach
+    return home, F.sequence(home - reaches_back.cast("bigint"), home + reaches_on.cast("bigint"))
+
+
 def look_around(
     rows: DataFrame,
     keys: Sequence[str],
@@ -110,12 +119,7 @@ def look_around(
     cut into blocks, and rows near an edge are lent to the neighbouring block. ``look`` gets these
     rows and a window that is partitioned but not yet ordered.
     """
-    width = max(reach, 1) * _REACHES_PER_TIME_BLOCK
-    home = floor_div(F.col(time), width)
-    within = F.pmod(F.col(time), F.lit(width))
-    blocks = F.sequence(
-        home - (within < reach).cast("bigint"), home + (within >= width - reach).cast("bigint")
-    )
+    home, blocks = time_blocks(F.col(time), reach, _REACHES_PER_TIME_BLOCK)
     lent = rows.withColumn("_time_block", F.explode(blocks))
     looked = look(lent, Window.partitionBy("_time_block", *keys))
     return looked.where(F.col("_time_block") == home).drop("_time_block")

@@ -65,7 +65,7 @@ def is_error() -> Column:
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
-    """Add all fields in their types, and ``is_readable``: an object whose fields have those types."""
+    """Add all fields in their types, and ``is_readable``: an object with no other types."""
 
     def is_mistyped(name: str) -> Column:
         text = F.col("entry")[name]
@@ -76,9 +76,10 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     parsed = with_json(spread(lines), "entry", "line_text", f"struct<{layout}>", exact_types=True)
     mistyped = any_of(is_mistyped(name) for name, kind in LOG_FIELDS.items() if kind == "STRING")
     is_readable = F.col("entry").isNotNull() & ~mistyped
-    typed = with_once(parsed, "is_readable", is_readable).select(*lines.columns, "is_readable", "entry.*")
     return (
-        typed.withColumn("timestamp", parse_log_time(F.col("timestamp")))
+        with_once(parsed, "is_readable", is_readable)
+        .select(*lines.columns, "is_readable", "entry.*")
+        .withColumn("timestamp", parse_log_time(F.col("timestamp")))
         .withColumnsRenamed({"timestamp": "logged_at", "user": "username"})
         .withColumn("error_text", _error_text())
     )
@@ -129,11 +130,12 @@ def statement_lines(parsed: DataFrame) -> DataFrame:
     statement in one transaction.
     """
     phased = parsed.where(F.col("message").isNotNull() & F.col("ps").isin(*STATEMENT_PHASES))
+    group_id = fingerprint("server_name", "session_id", "pid", "vxid", "statement")
     return (
         with_once(phased, "statement", sql_text.strip_phase_prefix(F.col("message")))
         .withColumn("logged_at", parse_log_time(F.col("timestamp")))
         .withColumn("logged_ms", epoch_millis(F.col("logged_at")))
-        .withColumn("group_id", fingerprint("server_name", "session_id", "pid", "vxid", "statement"))
+        .withColumn("group_id", group_id)
     )
 
 

@@ -14,10 +14,11 @@ _MOST_SALTS = 1024
 _HOT_SHARE_LIMITS = (0.0001, 0.02)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer puts the rows' size within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    """Whether the optimizer puts the rows' size within ``times`` the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= limit * times
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -40,14 +41,14 @@ def skew_safe_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] = (),
     how: str = "left",
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to ``lookup`` on equal keys.
 
     A lookup of checked size is broadcast. Otherwise the rows of frequent keys are dealt to many
-    tasks by their ``spread_by`` columns, and only those keys' lookup rows are repeated to meet
-    them. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    tasks, by input partition and ``spread_by`` columns, and only those keys' lookup rows are
+    repeated to meet them. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
@@ -59,7 +60,8 @@ def skew_safe_join(
     # The keys of a stream cannot be counted beforehand, so all of them are treated as hot.
     hot = F.lit(True) if rows.isStreaming else is_frequent(rows, keys, share)
 
-    own_salt = F.pmod(F.hash(*map(named, spread_by)), F.lit(salts))
+    # The partition splits up identical rows too and, unlike a random salt, is the same on a retry.
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *map(named, spread_by)), F.lit(salts))
     all_salts = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
     # Equal keys hash alike only if they have the same type.
     alike = {key: named(key).try_cast(rows.schema[key].dataType) for key in keys}
@@ -68,6 +70,22 @@ def skew_safe_join(
     return salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def rows_with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``. Null equals null."""
+    return skew_safe_join(*_by_whole_key(rows, other, keys), ["_key"], how="left_semi").drop("_key")
+
+
+def rows_without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``other``. Null equals null."""
+    return skew_safe_join(*_by_whole_key(rows, other, keys), ["_key"], how="left_anti").drop("_key")
+
+
+def new_rows(unique_rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`rows_without_keys` for rows that are unique in ``keys``, and so have no hot key."""
+    keyed, known_keys = _by_whole_key(unique_rows, known, keys)
+    return keyed.join(known_keys, "_key", "left_anti").drop("_key")
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column], size: int
 ) -> DataFrame:
@@ -86,3 +104,9 @@ def top_per_group(
         part = F.pmod(F.hash(*map(named, rows.columns)), F.lit(shuffle_partitions(spark)))
         rows = keep_top(rows, *groups, part)
     return keep_top(rows, *groups)
+
+
+def _by_whole_key(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """The rows with their key as one struct, which is equal on nulls too, and the other's keys."""
+    key = F.struct(*[named(name).alias(name) for name in keys]).alias("_key")
+    return [rows.select("*", key), other.select(key).distinct()]

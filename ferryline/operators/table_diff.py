@@ -26,6 +26,8 @@ from ferryline.sources.scratch import pin
 MOST_SUSPECTS = 4_000_000
 STATUSES = ("target_only", "source_only", "repeated", "changed")
 
+# Tables of a few broadcasts' size shuffle faster than they can be read a second time.
+_SCREEN_ABOVE_BROADCASTS = 16
 _WIDENING_FAMILIES = (T.NumericType, (T.DateType, *TIMESTAMP_TYPES))
 
 
@@ -64,7 +66,7 @@ class TableDiff:
         )
 
     def values(self) -> DataFrame:
-        """One row per differing cell, with both values as text or, if floating-point, as numbers."""
+        """One row per differing cell, with both values: floats as numbers, others as text."""
 
         def cell(field: T.StructField) -> Column:
             texts, numbers = [], []
@@ -140,7 +142,8 @@ def compare_tables(
         trimmed_struct(stacked, keys).alias("key"),
         trimmed_struct(stacked, names).alias("row"),
     )
-    candidates = _suspects(both_sides) if screen and not fits_broadcast(stacked) else both_sides
+    is_large = not fits_broadcast(stacked, times=_SCREEN_ABOVE_BROADCASTS)
+    candidates = _suspects(both_sides) if screen and is_large else both_sides
     pairs = candidates.groupBy("key").agg(
         *side_counts(),
         F.expr("first(IF(is_source, row, NULL), true) AS source"),
@@ -223,9 +226,8 @@ def _comparable(source: DataFrame, target: DataFrame, names: Sequence[str]) -> l
 def _suspects(both_sides: DataFrame) -> DataFrame:
     """The rows of all keys that may differ, or all rows if those keys are too many to broadcast."""
     key_hash = F.xxhash64("key")
-    columns = [
-        F.col(part)[name] for part in ("key", "row") for name in both_sides.schema[part].dataType.names
-    ]
+    structs = both_sides.select("key", "row").schema
+    columns = [F.col(struct.name)[name] for struct in structs for name in struct.dataType.names]
     suspects = pin(
         both_sides.select("is_source", key_hash.alias("key_hash"), digest(columns).alias("digest"))
         .groupBy("key_hash")

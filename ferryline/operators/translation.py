@@ -83,7 +83,7 @@ def count_usage(
 
 
 def missing_phrases(cells: DataFrame, glossary: DataFrame) -> DataFrame:
-    """Each Vietnamese text that has no translation yet, with how often and how widely it is used."""
+    """Each Vietnamese text without a translation, with how often and how widely it is used."""
     used = (
         _phrases(cells)
         .groupBy("source_text")

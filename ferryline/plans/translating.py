@@ -15,7 +15,8 @@ _log = logging.getLogger(__name__)
 
 def translate_workbooks(cells: DataFrame, glossary_path: str, folder: str) -> DataFrame:
     """Write every cell, translated where the glossary can, under its output workbook's name."""
-    translated = translation.translate_cells(cells, read_glossary(cells.sparkSession, glossary_path))
+    glossary = read_glossary(cells.sparkSession, glossary_path)
+    translated = translation.translate_cells(cells, glossary)
     place = ["output_workbook", "sheet_name", "row_no", "col_no"]
     return write_table(translated.sortWithinPartitions(*place), folder)
 
@@ -53,8 +54,9 @@ def learn_languages(cells: DataFrame, folder: str) -> DataFrame:
     model.save(f"{folder}/model")
     predicted = language_model.predict_language(model, split).drop("cell_text")
     predictions = write_table(predicted, f"{folder}/predictions")
-    for score in write_table(language_model.accuracy_report(predictions), f"{folder}/accuracy").collect():
-        _log.info("%s: accuracy %.3f on %d cells", score.lang_label or "all", score[2], score[1])
+    scores = write_table(language_model.accuracy_report(predictions), f"{folder}/accuracy")
+    for label, test_cells, accuracy in scores.collect():
+        _log.info("%s: accuracy %.3f on %d cells", label or "all", accuracy, test_cells)
     return predictions
 
 

@@ -30,7 +30,8 @@ _IS_APPLICATION = "(starts_with(topic, 'oracle.SHOP.') OR starts_with(topic, 'po
 _MATCHES = f"""{CHANGE_EVENTS},
 matchable AS (
     SELECT topic, msg_offset, connector, lower(table_name) AS table_name, op, ts_ms,
-           coalesce({json_of_type("msg_key")} ->> 'ID', {json_of_type("msg_key")} ->> 'id') AS row_id
+           coalesce({json_of_type("msg_key")} ->> 'ID', {json_of_type("msg_key")} ->> 'id')
+               AS row_id
     FROM events
     WHERE connector IN ('oracle', 'postgresql') AND table_name IS NOT NULL
       AND row_id IS NOT NULL AND ts_ms IS NOT NULL
@@ -198,6 +199,16 @@ SELECT product_id, product_name, msg_offset AS last_offset FROM sync_changes
 QUALIFY msg_offset = max(msg_offset) OVER (PARTITION BY product_id) AND op <> 'd'
 """
 
+SYNC_UNUSABLE_MESSAGES = f"""
+WITH {SYNC_CHANGES}
+SELECT DISTINCT msg_offset, msg_ts,
+       CASE WHEN msg_value IS NULL THEN 'tombstone'
+            WHEN {json_of_type("msg_value")} IS NULL THEN 'unreadable'
+            WHEN op IN ('c', 'u', 'd') THEN 'bad_id' ELSE 'unknown_op' END AS problem
+FROM sync_messages JOIN sync_payloads USING (msg_offset, msg_ts)
+ANTI JOIN sync_changes USING (msg_offset)
+"""
+
 SYNC_HISTORY = f"""
 WITH {SYNC_CHANGES}
 SELECT product_id, count(*) FILTER (op <> 'd') OVER history AS version_no, product_name,

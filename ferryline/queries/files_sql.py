@@ -10,7 +10,8 @@ WITH book_pages AS (
 books AS (
     SELECT *, row_number() OVER (ORDER BY line_id, place) - 1 AS row_index
     FROM (SELECT line_id, unnest(items) AS book, generate_subscripts(items, 1) AS place
-          FROM book_pages WHERE len([1 FOR item IN items IF json_type(item) = 'OBJECT']) = len(items))
+          FROM book_pages
+          WHERE len([1 FOR item IN items IF json_type(item) = 'OBJECT']) = len(items))
 )"""
 
 BOOK_PAGES_TO_CSV = f"""{_BOOKS}

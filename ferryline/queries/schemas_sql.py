@@ -110,6 +110,10 @@ SCHEMA_NOT_NULL_DIFF = f"{_CATALOG} SELECT * FROM not_null_findings"
 SCHEMA_INDEX_DIFF = f"{_CATALOG} SELECT * FROM index_findings"
 SCHEMA_FOREIGN_KEY_DIFF = f"{_CATALOG} SELECT * FROM foreign_key_findings"
 
+INDEX_COLUMN_LISTS = f"""{_CATALOG}
+SELECT schema_id, table_name, side, key_name AS index_name, listed AS column_list FROM index_lists
+"""
+
 SCHEMA_PRIMARY_KEY_DIFF = f"""{_CATALOG}
 SELECT schema_id, table_name,
        coalesce(array_to_string(s, ','), '') AS source_key,

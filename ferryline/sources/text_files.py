@@ -34,7 +34,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], pattern: str = "
 def stream_lines(
     spark: SparkSession, folder: str, pattern: str = "*", options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The lines of each new file, for :func:`number_lines`. Files must be whole when they appear."""
+    """The lines of each new file, for :func:`number_lines`. Files must appear whole."""
     reader = spark.readStream.options(**(options or {}))
     return _scanned(reader.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern))
 

@@ -15,7 +15,7 @@ ship_with_tasks(__name__)
 
 @dataclass(frozen=True)
 class HttpTranslator:
-    """A service that answers ``{"q": [...], "source", "target"}`` with ``{"translatedText": [...]}``.
+    """A JSON service that is sent ``q``, ``source`` and ``target`` and gives ``translatedText``.
 
     The API key, if one is needed, is read on the executors from the environment variable named by
     ``key_variable``, so that it is never part of a plan or a log.

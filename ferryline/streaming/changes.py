@@ -39,7 +39,8 @@ def follow_change_feed(
     date_pattern: str = images.DATE_FIELD_PATTERN,
 ) -> FeedTable:
     """Store each readable message once, with readable dates, and count those that are skipped."""
-    feed = FeedTable(messages.sparkSession, f"{folder}/feed", _FEED, MESSAGE_ID, "msg_ts", MESSAGE_ID)
+    spark = messages.sparkSession
+    feed = FeedTable(spark, f"{folder}/feed", _FEED, MESSAGE_ID, "msg_ts", MESSAGE_ID)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(parse_messages(batch).drop("row_id", "scn", "ts_ms")) as parsed:
@@ -73,7 +74,7 @@ def follow_change_pairs(
             seen.append_new(events)
             near = seen.around(events, timedelta(milliseconds=tolerance_ms))
         found = change_pairs.all_pairs(near, tolerance_ms)
-        pairs.append_new(
+        pairs.append_unique(
             found.where(F.greatest("source.batch_id", "target.batch_id") == batch_id).selectExpr(
                 "source.topic AS source_topic",
                 "source.msg_offset AS source_offset",
@@ -84,7 +85,8 @@ def follow_change_pairs(
                 "row_id",
                 "target.ts_ms - source.ts_ms AS gap_ms",
                 "source.committed_at",
-            )
+            ),
+            span_of=near,
         )
 
     run_batches(messages, handle, folder, every)

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ferryline.operators.routing import route_changes, route_statements
@@ -22,7 +21,7 @@ class Deliveries:
     def read(self, subscriber_id: int | None = None) -> DataFrame:
         """All deliveries, or one subscriber's without reading the others'."""
         rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        return rows if subscriber_id is None else rows.where(F.col("subscriber_id") == subscriber_id)
+        return rows if subscriber_id is None else rows.where(rows.subscriber_id == subscriber_id)
 
 
 def deliver_changes(
@@ -53,6 +52,7 @@ def deliver_statements(
 
 def _deliver(routed: DataFrame, folder: str, every: str | None) -> Deliveries:
     path = f"{folder}/deliveries"
-    writer = routed.writeStream.format("parquet").partitionBy("subscriber_id").option("path", path)
-    run(writer, folder, every)
+    # Rebalancing gives a quiet subscriber one file per batch, and splits a busy one over tasks.
+    writer = routed.hint("rebalance", "subscriber_id").writeStream.partitionBy("subscriber_id")
+    run(writer.format("parquet").option("path", path), folder, every)
     return Deliveries(routed.sparkSession, path, routed.schema)

@@ -6,6 +6,7 @@ Either way it goes on from its checkpoint the next time.
 """
 
 import json
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -15,6 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ferryline.sources import folders
 
+# The first ``foreachBatch`` of a session sets up calls from the JVM, which is not thread-safe.
+_CALLBACK_SETUP = threading.Lock()
+
 
 def run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
     """Run a query with its checkpoint in the job's folder."""
@@ -29,7 +33,9 @@ def run_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None
 ) -> None:
     """Call ``handle`` for each batch. After a stop, the last batch may be handed over again."""
-    run(stream.writeStream.foreachBatch(handle), folder, every)
+    with _CALLBACK_SETUP:
+        writer = stream.writeStream.foreachBatch(handle)
+    run(writer, folder, every)
 
 
 @contextmanager

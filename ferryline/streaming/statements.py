@@ -54,12 +54,13 @@ def follow_statement_feed(
         with cached(parsed):
             record_outcomes(parsed, folder, batch_id)
             statements = server_log.application_statements(parsed, application)
+            judged = statements
             if batch_id > 0:
                 remembered = _remembered_lines(feed, statements, batch_id)
-                statements = statements.unionByName(remembered, allowMissingColumns=True)
-            kept = judge_duplicates(statements).where("verdict = 'kept' AND statement IS NOT NULL")
-            entries = server_log.with_feed_columns(kept)
-            feed.append_new(entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+                judged = statements.unionByName(remembered, allowMissingColumns=True)
+            kept = judge_duplicates(judged).where("verdict = 'kept' AND statement IS NOT NULL")
+            stamped = kept.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            feed.append_unique(server_log.with_feed_columns(stamped), span_of=statements)
 
     run_batches(lines, handle, folder, every)
     return feed
@@ -67,13 +68,14 @@ def follow_statement_feed(
 
 def follow_plain_feed(lines: DataFrame, folder: str, every: str | None = None) -> FeedTable:
     """Store the data statements of all clients as logged, and count the unreadable lines."""
-    feed = FeedTable(lines.sparkSession, f"{folder}/feed", _PLAIN_FEED, ["line_id"], "file_modified")
+    spark = lines.sparkSession
+    feed = FeedTable(spark, f"{folder}/feed", _PLAIN_FEED, ["line_id"], "file_modified")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = server_log.parse_lines(_numbered(batch, batch_id), ["message", "application_name"])
         with cached(parsed.drop("line_text")) as slim:
             record_outcomes(slim, folder, batch_id)
-            feed.append_new(server_log.plain_statements(slim))
+            feed.append_unique(server_log.plain_statements(slim), span_of=slim)
 
     run_batches(lines, handle, folder, every)
     return feed

@@ -8,15 +8,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ferryline.operators.rows import rows_without_keys, small_table
+from ferryline.operators.rows import small_table
+from ferryline.operators.skew import new_rows
 from ferryline.sources import folders
 from ferryline.sources.parquet import append_table, stream_table
 from ferryline.sources.versioned import VersionedTable
 
+_NO_DAY = "none"
 # Reading a file costs about as much as reading this many more bytes.
 _FILE_COST = 4 << 20
 _CHEAP_TO_READ = 32 * _FILE_COST
@@ -38,8 +40,8 @@ class FeedTable:
     sort_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        """All rows. Files are sorted by ``sort_by``, so a filter on it skips most of their pages."""
-        return self._with_days().drop("day")
+        """All rows. Files are sorted by ``sort_by``, so a filter on it skips most of each."""
+        return self._read_days(folders.children(self.spark, self.path))
 
     def stream(self) -> DataFrame:
         """The rows as a stream, for a job that follows this one."""
@@ -49,26 +51,39 @@ class FeedTable:
     def around(self, rows: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
         """The stored rows within the time span of ``rows``, widened by ``margin`` on both ends."""
         time = F.col(self.time)
-        ends = [(F.min(time) - margin).cast("string"), (F.max(time) + margin).cast("string")]
-        *span, has_untimed = rows.agg(*ends, F.bool_or(time.isNull())).first()
-        first, last = (F.lit(end).cast("timestamp_ntz") for end in span)
-        day = F.col("day")
-        within = day.between(first.cast("date"), last.cast("date")) & time.between(first, last)
-        return self._with_days().where(within | day.isNull() if has_untimed else within).drop("day")
+        ends = [F.min(time) - margin, F.max(time) + margin]
+        first, last, first_day, last_day, has_untimed = rows.agg(
+            *[end.cast("string") for end in ends], *map(_day, ends), F.bool_or(time.isNull())
+        ).first()
+        days = [
+            name
+            for name in folders.children(self.spark, self.path)
+            if f"day={first_day}" <= name <= f"day={last_day}"
+            or (has_untimed and name == f"day={_NO_DAY}")
+        ]
+        span = [F.lit(end).cast("timestamp_ntz") for end in (first, last)]
+        return self._read_days(days).where(time.between(*span) | time.isNull())
 
     def append_new(self, rows: DataFrame) -> None:
         """Append one row for each key of ``rows`` that the table does not hold yet."""
-        fresh = rows.select(*_names(self.schema)).dropDuplicates([self.time, *self.keys])
+        stored_columns = rows.select(*_names(self.schema))
+        self.append_unique(stored_columns.dropDuplicates([self.time, *self.keys]), rows)
+
+    def append_unique(self, rows: DataFrame, span_of: DataFrame) -> None:
+        """:meth:`append_new` without a shuffle, for rows that are known to be unique in ``keys``.
+
+        ``span_of`` covers the times of ``rows`` and is cheaper to compute.
+        """
+        fresh = rows.select(*_names(self.schema))
         if folders.has_content(self.spark, self.path):
-            fresh = rows_without_keys(fresh, self.around(rows), self.keys)
-        dated = fresh.withColumn("day", F.col(self.time).cast("date"))
+            fresh = new_rows(fresh, self.around(span_of), self.keys)
+        dated = fresh.withColumn("day", _day(F.col(self.time)))
         append_table(dated.sortWithinPartitions("day", *self.sort_by), self.path, ["day"])
 
-    def _with_days(self) -> DataFrame:
-        schema = f"{self.schema}, day date"
-        if not folders.has_content(self.spark, self.path):
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+    def _read_days(self, days: Sequence[str]) -> DataFrame:
+        if not days:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{day}" for day in days])
 
 
 @dataclass(frozen=True)
@@ -90,13 +105,14 @@ class MergedTable:
         current = VersionedTable(self.spark, self.path).current()
         if current is None:
             return self.merge(small_table(self.spark, [], self.schema))
+        if not folders.has_content(self.spark, f"{current}/updates"):
+            return self.spark.read.parquet(current)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return self.merge(reader.parquet(current))
 
     def update(self, rows: DataFrame) -> None:
         """Merge rows in."""
-        names = _names(self.schema)
-        merged = self.merge(rows.select(*names)).select(*names)
+        merged = self.merge(rows.select(*_names(self.schema)))
         versions = VersionedTable(self.spark, self.path)
         current = versions.current()
         if current is None:
@@ -109,12 +125,18 @@ class MergedTable:
 
     def compact(self) -> None:
         """Write the merged content as a new version without updates."""
-        VersionedTable(self.spark, self.path).replace(self.read().select(*_names(self.schema)))
+        VersionedTable(self.spark, self.path).replace(self.read())
 
     def _reading_cost(self, folder: str) -> int:
         size, files = folders.size_of(self.spark, folder)
         return size + files * _FILE_COST
 
 
+def _day(time: Column) -> Column:
+    """The day as text that sorts in order; years beyond four digits go to the nearer end."""
+    day = F.least(F.greatest(time.cast("date"), F.expr("DATE '1000'")), F.expr("DATE '9999-12-31'"))
+    return F.when(time.isNull(), _NO_DAY).otherwise(day.cast("string"))
+
+
 def _names(schema: str) -> list[str]:
     return StructType.fromDDL(schema).names

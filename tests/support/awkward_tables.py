@@ -51,7 +51,9 @@ def product(dice: Dice, product_id: int) -> dict:
         "parent_id": dice.mostly(product_id - 1, None, product_id, product_id + 1, 5, 9999),
         "product_name": dice.mostly(f"item {product_id}", *TEXTS),
         "size_class": dice.pick(None, "", "small", "Small"),
-        "price": dice.mostly(Decimal(dice.randrange(-600, 600)) / 100, None, Decimal("99999999.99")),
+        "price": dice.mostly(
+            Decimal(dice.randrange(-600, 600)) / 100, None, Decimal("99999999.99")
+        ),
         "stock_qty": dice.mostly(5, None, 0, -32768, -32769, 32767, 32768),
         "weight_kg": dice.pick(None, math.nan, math.inf, 0.0, -0.0, 0.5, 0.5000005, 0.500002),
         "tax_rate": dice.pick(None, math.nan, -math.inf, 0.1, 0.1 + 5e-10, 0.1 + 5e-9, 1e300),
@@ -178,7 +180,9 @@ def log_lines(dice: Dice) -> Iterator[dict]:
         "WITH é1 AS (SELECT 1) SELECT $3",
         "",
     ]
-    prefixes = ["", " ", "statement: ", "DURATION:1.5MS BIND S_3:", "duration: 2.0 ms execute a/b: "]
+    prefixes = [
+        "", " ", "statement: ", "DURATION:1.5MS BIND S_3:", "duration: 2.0 ms execute a/b: "
+    ]
     details = [
         "Parameters: $1 = '$2 = NULL', $2 = 'it''s', $12 = NULL, $1 = '\\1 $0'",
         "Parameters: $2 = ''",
@@ -192,7 +196,11 @@ def log_lines(dice: Dice) -> Iterator[dict]:
         prefix = dice.mostly(f"duration: {dice.random():.3f} ms  execute <unnamed>: ", *prefixes)
         entry = present(
             timestamp=dice.mostly(
-                f"{stamp} +00", f"{stamp} -07", f"{stamp} UTC", "2025-02-30 01:00:00.000 +00", ABSENT
+                f"{stamp} +00",
+                f"{stamp} -07",
+                f"{stamp} UTC",
+                "2025-02-30 01:00:00.000 +00",
+                ABSENT,
             ),
             user=dice.mostly("app", "app", None, 5, ["app"]),
             pid=dice.mostly(7, None, ABSENT),
@@ -204,11 +212,15 @@ def log_lines(dice: Dice) -> Iterator[dict]:
             error_severity=dice.mostly("LOG", "ERROR", "PANIC", "error", ABSENT),
             message=dice.mostly(*[prefix + dice.mostly("SELECT $1", *statements)] * 4, None),
             detail=dice.pick(*details, ABSENT),
-            application_name=dice.mostly("PostgreSQL JDBC Driver", "A Debezium", "debezium", ABSENT),
+            application_name=dice.mostly(
+                "PostgreSQL JDBC Driver", "A Debezium", "debezium", ABSENT
+            ),
         )
         yield {
             "server_name": dice.mostly("db-1", "db-2", "db-3"),
-            "file_name": dice.pick("postgresql-a.json.json", "postgresql-b.json.json", "z.json.json"),
+            "file_name": dice.pick(
+                "postgresql-a.json.json", "postgresql-b.json.json", "z.json.json"
+            ),
             "file_modified": NIGHT + timedelta(hours=dice.randrange(2)),
             "line_text": dice.json_text(entry),
         }

@@ -119,7 +119,9 @@ def bind_literal(value: str) -> str:
 
 def with_binds(statement: str, binds: str | None) -> str:
     pieces = re.split(r"#(\d+)\(\d+\):", binds or "")
-    values = {int(k): bind_literal(trim(v)) for k, v in zip(pieces[1::2], pieces[2::2], strict=True)}
+    values = {
+        int(k): bind_literal(trim(v)) for k, v in zip(pieces[1::2], pieces[2::2], strict=True)
+    }
     places = {}
     return fill_markers(
         statement,

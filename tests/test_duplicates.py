@@ -33,7 +33,8 @@ def test_long_and_short_groups(spark, replay_limit):
         phase = "SELECT" if calm else dice.choice(["UPDATE", "BIND" if group > 1 else "SELECT"])
         time = clock - dice.choice([0, 0, 0, 150]) if calm else dice.choice([None, clock + 300])
         lines.append((group, line_id, phase, time))
-    assert_same_rows(judged(spark, lines, replay_limit=replay_limit), duplicate_verdicts(lines, 100))
+    expected = duplicate_verdicts(lines, 100)
+    assert_same_rows(judged(spark, lines, replay_limit=replay_limit), expected)
 
 
 def test_a_long_group_that_never_falls_quiet(spark):

@@ -5,10 +5,11 @@ import random
 import pytest
 
 from ferryline.operators import load_planning
-from ferryline.operators.catalog import Catalog
 from ferryline.operators.graphs import connected_components, follow_to_root, longest_paths
 from ferryline.operators.rows import small_table
-from ferryline.queries import schemas_sql, tables
+from ferryline.queries import schemas_sql
+from ferryline.sources.dictionaries import stored_catalog
+from ferryline.sources.stores import FolderStore
 from tests.support.rows import assert_same_rows, run_sql
 
 EDGES = "node bigint, parent bigint"
@@ -59,5 +60,5 @@ def test_longest_paths_ignore_shortcuts_and_stop_at_cycles(spark):
     ids=["waves", "groups"],
 )
 def test_schemas_too_large_for_a_task_get_the_same_plan(spark, sample_dir, plan, sql):
-    catalog = Catalog(*[tables.read(spark, sample_dir, f"catalog_{of}") for of in ("columns", "keys")])
+    catalog = stored_catalog(FolderStore(spark, sample_dir))
     assert_same_rows(plan(catalog, task_limit=20), run_sql(sample_dir, sql)[1])

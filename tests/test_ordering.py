@@ -18,7 +18,8 @@ from tests.support.rows import assert_same_rows
 def shuffled(spark):
     """Ids below 3000 with a shop that is null or the same for a third of them each."""
     dice = random.Random(1)
-    rows = [(dice.choice([None, 7, dice.randrange(99)]), id_) for id_ in dice.sample(range(3000), 3000)]
+    ids = dice.sample(range(3000), 3000)
+    rows = [(dice.choice([None, 7, dice.randrange(99)]), id_) for id_ in ids]
     in_order = sorted(rows, key=lambda row: (row[0] is None, row[0], row[1]))
     numbered = [(*row, place) for place, row in enumerate(in_order, 1)]
     return small_table(spark, rows, "shop int, id bigint").repartition(5), numbered
@@ -73,7 +74,11 @@ def test_keyed_sequence_equals_plain_windows(spark, block_width):
     rows = small_table(
         spark,
         [
-            (dice.choice([None, "hot", "hot", str(dice.randrange(30))]), at, dice.choice([None, at % 17]))
+            (
+                dice.choice([None, "hot", "hot", str(dice.randrange(30))]),
+                at,
+                dice.choice([None, at % 17]),
+            )
             for at in dice.sample(range(-200, 400), 450)
         ],
         "key string, at bigint, value bigint",
