@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from ferryline.session import build_session, temporary_settings
 from tests.support import awkward_tables
+from tests.support.plans import PlanWatch
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +17,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            # No test runs long enough to repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}"
+            ),
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
@@ -59,9 +63,14 @@ def empty_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each set of tables in turn; the awkward ones go through the paths for large tables."""
+def data_dir(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[str]:
+    """Each set of tables in turn; the awkward ones go through the paths for large tables.
+
+    A test that uses this also fails if any plan that it ran would not scale.
+    """
     if request.param == "awkward":
         request.getfixturevalue("no_broadcast")
         request.getfixturevalue("many_partitions")
-    return request.getfixturevalue(f"{request.param}_dir")
+    watch = PlanWatch(spark)
+    yield request.getfixturevalue(f"{request.param}_dir")
+    assert watch.faults() == []
