@@ -12,7 +12,6 @@ from ferryline.functions.text import mentions
 from ferryline.functions.values import fingerprint
 from ferryline.operators.change_events import MESSAGE_ID, change_events
 from ferryline.operators.change_pairs import SOURCE_CONNECTOR
-from ferryline.operators.rows import spread
 from ferryline.operators.skew import measured, skew_safe_join
 
 AUDIT_SCHEMA = (
@@ -32,15 +31,19 @@ def application_rows(audit: DataFrame, owners: Sequence[str]) -> DataFrame:
 
 
 def complete_statements(audit: DataFrame, owners: Sequence[str]) -> DataFrame:
-    """The application's statements with their binds put back as ``full_sql``.
+    """The application's distinct calls, with a ``call_id`` and the binds put back as ``full_sql``.
 
-    ``call_id`` is shared by the rows of one call: those for each object touched, and repeats.
+    The trail has a row for each object that a call touches, and repeats rows.
     """
     call = ["audit_ts", "userhost", "username", "action_name", "scn"]
-    return spread(application_rows(audit, owners).where(~_reads_system_views())).select(
-        fingerprint(*call, "sql_text", "sql_bind").alias("call_id"),
-        *call,
-        inline_binds(F.col("sql_text"), F.col("sql_bind")).alias("full_sql"),
+    identity = [*call, "sql_text", "sql_bind"]
+    full_sql = inline_binds(F.col("sql_text"), F.col("sql_bind"))
+    return (
+        application_rows(audit, owners)
+        .where(~_reads_system_views())
+        .select(*identity)
+        .distinct()
+        .select(fingerprint(*identity).alias("call_id"), *call, full_sql.alias("full_sql"))
     )
 
 

@@ -79,7 +79,8 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 
     ``depth`` is null for a node that is on a cycle or reaches one. This is policy iteration: every
     node follows one parent, those chains are measured by pointer jumping, and a node switches if
-    another parent lies deeper. Depths only grow, and are the longest when nobody switches.
+    another parent lies deeper. Depths only grow, and are the longest when nobody switches. Shallow
+    graphs and plain chains take a few switches; a very long chain with many shortcuts takes many.
     """
     edges = pin(edges.select("node", "parent"))
     ends = edges.union(edges.select("parent", F.lit(None)))

@@ -16,7 +16,7 @@ from ferryline.operators.skew import skew_safe_join
 from ferryline.session import ship_with_tasks
 from ferryline.sources.scratch import pin
 
-MOST_REFERENCES_PER_TASK = 100_000
+MOST_REFERENCES_PER_TASK = 500_000
 
 # Pairs of a table and a table that it refers to.
 References = list[list[str]]

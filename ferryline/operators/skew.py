@@ -10,6 +10,8 @@ from ferryline.session import shuffle_partitions
 from ferryline.sources.scratch import pin
 
 _MOST_SALTS = 1024
+# The fewest; adaptive execution splits the share of a large folder further.
+_WRITERS_PER_FOLDER = 16
 # A key is hot when it would fill a shuffle partition by itself, within these limits.
 _HOT_SHARE_LIMITS = (0.0001, 0.02)
 
@@ -86,6 +88,12 @@ def new_rows(unique_rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> D
     return keyed.join(known_keys, "_key", "left_anti").drop("_key")
 
 
+def gathered_for_writing(rows: DataFrame, folder_by: str, spread_by: Sequence[str]) -> DataFrame:
+    """Shuffle so that a write by ``folder_by`` makes few files, yet shares out a large folder."""
+    lane = F.pmod(F.hash(*map(named, spread_by)), F.lit(_WRITERS_PER_FOLDER))
+    return rows.withColumn("_lane", lane).hint("rebalance", folder_by, "_lane").drop("_lane")
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column], size: int
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.operators import change_events, landing, server_log
+from ferryline.operators.skew import gathered_for_writing
 from ferryline.sources import text_files
 from ferryline.sources.csv_files import read_csv, write_csv
 from ferryline.sources.parquet import write_table
@@ -84,7 +85,8 @@ def capture_topics(
 def write_current_rows(messages: DataFrame, folder: str) -> DataFrame:
     """Rebuild the rows of all captured tables, one folder per topic; return them as read back."""
     rows = change_events.current_rows(messages).withColumn("shelf", _shelf(F.col("topic")))
-    return write_table(rows.hint("rebalance", "shelf"), folder, ["shelf"]).drop("shelf")
+    gathered = gathered_for_writing(rows, "shelf", ["msg_key"])
+    return write_table(gathered, folder, ["shelf"]).drop("shelf")
 
 
 def read_current_rows(spark: SparkSession, folder: str, topic: str) -> DataFrame:

@@ -26,7 +26,7 @@ def write_csv(
 ) -> None:
     """Write rows as CSV files in a new folder; the header, if any, is in lower case.
 
-    ``single_file`` sends the finished rows through one writer, so it is for small exports only.
+    ``single_file`` sends all rows through one task, so it is for small exports only.
     """
     names = [name.lower() for name in rows.columns]
     by_position = rows.toDF(*map(str, range(len(names))))

@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on any file system that Hadoop can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -51,6 +53,17 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder below ``parent`` that is removed, with all put in it, when the block ends."""
+    folder = f"{parent}/block-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def draft_path(folder: str) -> str:
     """An unused path in a folder that readers of the folder do not see."""
     return f"{folder}/_draft-{uuid.uuid4().hex}"

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,15 +13,23 @@ from ferryline.sources import folders
 from ferryline.sources.parquet import write_table
 
 _application_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path below ``spark.checkpoint.dir`` that lasts until the application ends."""
-    root = _shared_root(spark)
-    owner = (spark.sparkContext.applicationId, root)
-    if owner not in _application_folders:
-        _application_folders[owner] = folders.make_temporary_folder(spark, root)
-    return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch paths taken in a block end with it, so that endless jobs pile nothing up."""
+    with folders.folder_for_block(spark, _application_folder(spark)) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -30,6 +41,14 @@ def pin(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "pinned"))
 
 
+def _application_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark)
+    owner = (spark.sparkContext.applicationId, root)
+    if owner not in _application_folders:
+        _application_folders[owner] = folders.make_temporary_folder(spark, root)
+    return _application_folders[owner]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,8 +1,12 @@
-"""Jobs that follow change topics. Each keeps its tables and its checkpoint in one folder."""
+"""Jobs that follow change topics.
+
+Each keeps its tables and its checkpoint in one folder; the ``open_*`` functions let other programs
+read those tables.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.functions import images
@@ -32,6 +36,11 @@ _COUNTED_OPS = {"inserts": "c", "updates": "u", "deletes": "d"}
 _LAST_FILED_MS = 4_102_444_800_000
 
 
+def open_change_feed(spark: SparkSession, folder: str) -> FeedTable:
+    """The table of :func:`follow_change_feed`, which is looked up by topic."""
+    return FeedTable(spark, f"{folder}/feed", _FEED, MESSAGE_ID, "msg_ts", MESSAGE_ID)
+
+
 def follow_change_feed(
     messages: DataFrame,
     folder: str,
@@ -39,13 +48,13 @@ def follow_change_feed(
     date_pattern: str = images.DATE_FIELD_PATTERN,
 ) -> FeedTable:
     """Store each readable message once, with readable dates, and count those that are skipped."""
-    spark = messages.sparkSession
-    feed = FeedTable(spark, f"{folder}/feed", _FEED, MESSAGE_ID, "msg_ts", MESSAGE_ID)
+    feed = open_change_feed(messages.sparkSession, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_messages(batch).drop("row_id", "scn", "ts_ms")) as parsed:
+        parsed = parse_messages(batch).drop("msg_key", "row_id", "schema_name", "scn", "ts_ms")
+        with cached(parsed):
             record_outcomes(parsed, folder, batch_id)
-            feed.append_new(feed_entries(parsed, date_pattern))
+            feed.append_new(feed_entries(parsed.distinct(), date_pattern), span_of=parsed)
 
     run_batches(messages, handle, folder, every)
     return feed
@@ -71,10 +80,10 @@ def follow_change_pairs(
             }
         )
         with cached(events):
-            seen.append_new(events)
+            seen.append_new(events.distinct(), span_of=events)
             near = seen.around(events, timedelta(milliseconds=tolerance_ms))
         found = change_pairs.all_pairs(near, tolerance_ms)
-        pairs.append_unique(
+        pairs.append_new(
             found.where(F.greatest("source.batch_id", "target.batch_id") == batch_id).selectExpr(
                 "source.topic AS source_topic",
                 "source.msg_offset AS source_offset",
@@ -93,17 +102,22 @@ def follow_change_pairs(
     return pairs
 
 
-def follow_recent_changes(
-    messages: DataFrame, folder: str, every: str | None = None, size: int = 100
-) -> MergedTable:
-    """Keep the ``size`` newest events of each engine, with their ``place`` from 1."""
+def open_recent_changes(spark: SparkSession, folder: str, size: int = 100) -> MergedTable:
+    """The table of :func:`follow_recent_changes`."""
     newest_first = [F.desc(name) for name in ("msg_ts", "topic", "msg_offset")]
-    timeline = MergedTable(
-        messages.sparkSession,
+    return MergedTable(
+        spark,
         f"{folder}/timeline",
         f"connector string, {_MESSAGE}, operation string, table_name string",
         lambda events: top_per_group(events.distinct(), ["connector"], newest_first, size),
     )
+
+
+def follow_recent_changes(
+    messages: DataFrame, folder: str, every: str | None = None, size: int = 100
+) -> MergedTable:
+    """Keep the ``size`` newest events of each engine, with their ``place`` from 1."""
+    timeline = open_recent_changes(messages.sparkSession, folder, size)
     engines = [change_pairs.SOURCE_CONNECTOR, change_pairs.TARGET_CONNECTOR]
 
     def handle(batch: DataFrame, _: int) -> None:
@@ -118,6 +132,17 @@ def follow_recent_changes(
     return timeline
 
 
+def open_change_rates(spark: SparkSession, folder: str) -> MergedTable:
+    """The table of :func:`follow_change_rates`."""
+    highest = [F.max(name).alias(name) for name in _COUNTED_OPS]
+    return MergedTable(
+        spark,
+        f"{folder}/rates",
+        "topic string, window_start timestamp_ntz, inserts bigint, updates bigint, deletes bigint",
+        lambda rows: rows.groupBy("topic", "window_start").agg(*highest),
+    )
+
+
 def follow_change_rates(messages: DataFrame, folder: str, every: str | None = None) -> MergedTable:
     """Keep the inserts, updates and deletes per topic and hour of broker time.
 
@@ -125,19 +150,13 @@ def follow_change_rates(messages: DataFrame, folder: str, every: str | None = No
     grow, so the highest one stored for an hour is the right one.
     """
     spark = messages.sparkSession
-    hour = ["topic", "window_start"]
     seen = FeedTable(spark, f"{folder}/events", f"{_MESSAGE}, op string", MESSAGE_ID, "msg_ts")
-    rates = MergedTable(
-        spark,
-        f"{folder}/rates",
-        "topic string, window_start timestamp_ntz, inserts bigint, updates bigint, deletes bigint",
-        lambda rows: rows.groupBy(*hour).agg(*[F.max(name).alias(name) for name in _COUNTED_OPS]),
-    )
+    rates = open_change_rates(spark, folder)
 
     def handle(batch: DataFrame, _: int) -> None:
         parsed = parse_messages(batch, with_images=False).where(IS_EVENT)
         with cached(parsed.select(*MESSAGE_ID, "msg_ts", "op")) as events:
-            seen.append_new(events)
+            seen.append_new(events.distinct(), span_of=events)
             near = seen.around(events, timedelta(hours=1))
         counts = [F.count_if(F.col("op") == op).alias(name) for name, op in _COUNTED_OPS.items()]
         counted = near.groupBy("topic", F.window("msg_ts", "1 hour")).agg(*counts)
@@ -147,6 +166,19 @@ def follow_change_rates(messages: DataFrame, folder: str, every: str | None = No
     return rates
 
 
+def open_replica(
+    spark: SparkSession, table: replication.ReplicatedTable, folder: str
+) -> MergedTable:
+    """The table of :func:`follow_replication`."""
+    texts = "".join(f", {column} string" for column in table.text_fields)
+    return MergedTable(
+        spark,
+        f"{folder}/table",
+        f"{table.key} bigint{texts}, msg_offset bigint, op string",
+        lambda changes: replication.latest_changes(changes, table.key),
+    )
+
+
 def follow_replication(
     messages: DataFrame, table: replication.ReplicatedTable, folder: str, every: str | None = None
 ) -> tuple[MergedTable, FeedTable]:
@@ -156,13 +188,7 @@ def follow_replication(
     what :func:`ferryline.operators.replication.live_rows` makes of the latest changes.
     """
     spark = messages.sparkSession
-    texts = "".join(f", {column} string" for column in table.text_fields)
-    latest = MergedTable(
-        spark,
-        f"{folder}/table",
-        f"{table.key} bigint{texts}, msg_offset bigint, op string",
-        lambda changes: replication.latest_changes(changes, table.key),
-    )
+    latest = open_replica(spark, table, folder)
     set_aside = FeedTable(
         spark,
         f"{folder}/set_aside",
@@ -176,7 +202,7 @@ def follow_replication(
         slim = decoded.withColumn("msg_value", F.expr("IF(problem IS NULL, NULL, msg_value)"))
         with cached(slim):
             latest.update(replication.applicable_changes(slim))
-            set_aside.append_new(slim.where("problem IS NOT NULL"))
+            set_aside.append_new(slim.where("problem IS NOT NULL").distinct(), span_of=slim)
 
     run_batches(messages, handle, folder, every)
     return latest, set_aside

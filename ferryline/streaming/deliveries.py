@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ferryline.operators.routing import route_changes, route_statements
+from ferryline.operators.skew import gathered_for_writing
 from ferryline.streaming.runner import run
 from ferryline.streaming.tables import FeedTable
 
@@ -28,7 +29,7 @@ def deliver_changes(
     feed: FeedTable, subscribers: DataFrame, folder: str, every: str | None = None
 ) -> Deliveries:
     """Deliver the entries of a change feed to the subscribers of their user, or to all."""
-    return _deliver(route_changes(feed.stream(), subscribers), folder, every)
+    return _deliver(route_changes(feed.stream(), subscribers), ["msg_offset"], folder, every)
 
 
 def deliver_statements(
@@ -47,12 +48,12 @@ def deliver_statements(
         "'oracle' AS engine", "audit_ts AS sent_at", *sender, "full_sql AS sql_text"
     )
     entries = logged.unionByName(audited, allowMissingColumns=True)
-    return _deliver(route_statements(entries, subscribers), folder, every)
+    return _deliver(route_statements(entries, subscribers), ["sent_at", "sql_text"], folder, every)
 
 
-def _deliver(routed: DataFrame, folder: str, every: str | None) -> Deliveries:
+def _deliver(routed: DataFrame, spread_by: list[str], folder: str, every: str | None) -> Deliveries:
     path = f"{folder}/deliveries"
-    # Rebalancing gives a quiet subscriber one file per batch, and splits a busy one over tasks.
-    writer = routed.hint("rebalance", "subscriber_id").writeStream.partitionBy("subscriber_id")
+    gathered = gathered_for_writing(routed, "subscriber_id", spread_by)
+    writer = gathered.writeStream.partitionBy("subscriber_id")
     run(writer.format("parquet").option("path", path), folder, every)
     return Deliveries(routed.sparkSession, path, routed.schema)

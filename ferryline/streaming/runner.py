@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ferryline.sources import folders
+from ferryline.sources.scratch import short_lived_scratch
 
 # The first ``foreachBatch`` of a session sets up calls from the JVM, which is not thread-safe.
 _CALLBACK_SETUP = threading.Lock()
@@ -33,8 +34,13 @@ def run_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None
 ) -> None:
     """Call ``handle`` for each batch. After a stop, the last batch may be handed over again."""
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            handle(batch, batch_id)
+
     with _CALLBACK_SETUP:
-        writer = stream.writeStream.foreachBatch(handle)
+        writer = stream.writeStream.foreachBatch(handle_and_tidy)
     run(writer, folder, every)
 
 

@@ -7,7 +7,7 @@ Log lines come from a table of collected lines or from
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.functions.times import epoch_millis, parse_log_time
@@ -27,13 +27,19 @@ _STATEMENT_FEED = (
 _PLAIN_FEED = "line_id bigint, statement_kind string, sql_text string, file_modified timestamp_ntz"
 _AUDIT_FEED = (
     "audit_ts timestamp_ntz, userhost string, username string, action_name string, scn bigint, "
-    "full_sql string, call_id binary"
+    "full_sql string, call_id binary, host string"
 )
 _UNUSED_BY_FEED = ("dbname", "line_num", "query_id")
 _LINES_PER_BATCH = 1 << 38
 _BEFORE_ALL_LINES = -(2**63)
 
 
+def open_statement_feed(spark: SparkSession, folder: str) -> FeedTable:
+    """The table of :func:`follow_statement_feed`, which is looked up by lower-case host."""
+    order = ["userhost", "line_id"]
+    return FeedTable(spark, f"{folder}/feed", _STATEMENT_FEED, ["line_id"], "logged_at", order)
+
+
 def follow_statement_feed(
     lines: DataFrame,
     folder: str,
@@ -45,8 +51,7 @@ def follow_statement_feed(
     Lines are judged by line_id within a batch, and after all lines of earlier batches. The feed is
     its own memory: the line that a group remembers is its last one in the feed.
     """
-    spark, order = lines.sparkSession, ["userhost", "line_id"]
-    feed = FeedTable(spark, f"{folder}/feed", _STATEMENT_FEED, ["line_id"], "logged_at", order)
+    feed = open_statement_feed(lines.sparkSession, folder)
     fields = [name for name in server_log.LOG_FIELDS if name not in _UNUSED_BY_FEED]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +65,7 @@ def follow_statement_feed(
                 judged = statements.unionByName(remembered, allowMissingColumns=True)
             kept = judge_duplicates(judged).where("verdict = 'kept' AND statement IS NOT NULL")
             stamped = kept.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            feed.append_unique(server_log.with_feed_columns(stamped), span_of=statements)
+            feed.append_new(server_log.with_feed_columns(stamped), span_of=statements)
 
     run_batches(lines, handle, folder, every)
     return feed
@@ -75,12 +80,26 @@ def follow_plain_feed(lines: DataFrame, folder: str, every: str | None = None) -
         parsed = server_log.parse_lines(_numbered(batch, batch_id), ["message", "application_name"])
         with cached(parsed.drop("line_text")) as slim:
             record_outcomes(slim, folder, batch_id)
-            feed.append_unique(server_log.plain_statements(slim), span_of=slim)
+            feed.append_new(server_log.plain_statements(slim), span_of=slim)
 
     run_batches(lines, handle, folder, every)
     return feed
 
 
+def open_error_rates(spark: SparkSession, folder: str) -> MergedTable:
+    """The table of :func:`follow_error_rates`."""
+    return MergedTable(
+        spark,
+        f"{folder}/windows",
+        "server_name string, window_start timestamp_ntz, line_count bigint, error_count bigint",
+        lambda rows: rows.groupBy("server_name", "window_start").agg(
+            F.max("line_count").alias("line_count"),
+            F.max("error_count").alias("error_count"),
+            (F.max("error_count") / F.max("line_count")).alias("error_share"),
+        ),
+    )
+
+
 def follow_error_rates(lines: DataFrame, folder: str, every: str | None = None) -> MergedTable:
     """Keep each server's lines and errors over an hour that slides in steps of 15 minutes.
 
@@ -95,16 +114,7 @@ def follow_error_rates(lines: DataFrame, folder: str, every: str | None = None)
         ["line_key"],
         "logged_at",
     )
-    windows = MergedTable(
-        spark,
-        f"{folder}/windows",
-        "server_name string, window_start timestamp_ntz, line_count bigint, error_count bigint",
-        lambda rows: rows.groupBy("server_name", "window_start").agg(
-            F.max("line_count").alias("line_count"),
-            F.max("error_count").alias("error_count"),
-            (F.max("error_count") / F.max("line_count")).alias("error_share"),
-        ),
-    )
+    windows = open_error_rates(spark, folder)
 
     def handle(batch: DataFrame, _: int) -> None:
         parsed = server_log.parse_lines(batch, ["timestamp", "error_severity"]).select(
@@ -115,7 +125,7 @@ def follow_error_rates(lines: DataFrame, folder: str, every: str | None = None)
         )
         with cached(parsed):
             timed = parsed.where("logged_at IS NOT NULL")
-            seen.append_new(timed)
+            seen.append_new(timed.distinct(), span_of=timed)
             near = seen.around(timed, timedelta(hours=1))
         counted = near.groupBy("server_name", F.window("logged_at", "1 hour", "15 minutes")).agg(
             F.count("*").alias("line_count"), F.count_if("is_error").alias("error_count")
@@ -126,33 +136,43 @@ def follow_error_rates(lines: DataFrame, folder: str, every: str | None = None)
     return windows
 
 
+def open_audit_feed(spark: SparkSession, folder: str) -> FeedTable:
+    """The table of :func:`follow_audit_feed`; a lookup by lower-case host is in scn order."""
+    return FeedTable(spark, f"{folder}/feed", _AUDIT_FEED, ["call_id"], "audit_ts", ["host", "scn"])
+
+
 def follow_audit_feed(
     rows: DataFrame, owners: Sequence[str], folder: str, every: str | None = None
 ) -> FeedTable:
     """Store each audited call on the objects of ``owners`` once, with its binds put back."""
-    spark, order = rows.sparkSession, ["userhost", "scn"]
-    feed = FeedTable(spark, f"{folder}/feed", _AUDIT_FEED, ["call_id"], "audit_ts", order)
+    feed = open_audit_feed(rows.sparkSession, folder)
 
     def handle(batch: DataFrame, _: int) -> None:
-        feed.append_new(audit.complete_statements(batch, owners))
+        calls = audit.complete_statements(batch, owners)
+        feed.append_new(calls.withColumn("host", F.lower("userhost")), span_of=batch)
 
     run_batches(rows, handle, folder, every)
     return feed
 
 
-def follow_recent_audit(
-    rows: DataFrame, owners: Sequence[str], folder: str, every: str | None = None, size: int = 100
-) -> MergedTable:
-    """Keep the ``size`` newest audited statements of each host, with their ``place`` from 1."""
+def open_recent_audit(spark: SparkSession, folder: str, size: int = 100) -> MergedTable:
+    """The table of :func:`follow_recent_audit`."""
     newest_first = [F.desc_nulls_last(name) for name in ("audit_ts", "scn", "entry_id")]
-    recent = MergedTable(
-        rows.sparkSession,
+    return MergedTable(
+        spark,
         f"{folder}/recent",
         "userhost string, entry_id bigint, audit_ts timestamp_ntz, scn bigint, "
         "action_name string, sql_text string",
         lambda entries: top_per_group(entries.distinct(), ["userhost"], newest_first, size),
     )
 
+
+def follow_recent_audit(
+    rows: DataFrame, owners: Sequence[str], folder: str, every: str | None = None, size: int = 100
+) -> MergedTable:
+    """Keep the ``size`` newest audited statements of each host, with their ``place`` from 1."""
+    recent = open_recent_audit(rows.sparkSession, folder, size)
+
     def handle(batch: DataFrame, _: int) -> None:
         sent = audit.application_rows(batch, owners).where("userhost <> '' AND sql_text <> ''")
         recent.update(sent.withColumn("userhost", F.upper("userhost")))

@@ -40,9 +40,16 @@ class FeedTable:
     sort_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        """All rows. Files are sorted by ``sort_by``, so a filter on it skips most of each."""
+        """All rows."""
         return self._read_days(folders.children(self.spark, self.path))
 
+    def lookup(self, value: str) -> DataFrame:
+        """The rows with this value in the first ``sort_by`` column, in the order of the others.
+
+        Files are sorted the same way, so Parquet's page index skips most of each.
+        """
+        return self.read().where(F.col(self.sort_by[0]) == value).orderBy(*self.sort_by)
+
     def stream(self) -> DataFrame:
         """The rows as a stream, for a job that follows this one."""
         folders.make_folder(self.spark, self.path)
@@ -64,15 +71,10 @@ class FeedTable:
         span = [F.lit(end).cast("timestamp_ntz") for end in (first, last)]
         return self._read_days(days).where(time.between(*span) | time.isNull())
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Append one row for each key of ``rows`` that the table does not hold yet."""
-        stored_columns = rows.select(*_names(self.schema))
-        self.append_unique(stored_columns.dropDuplicates([self.time, *self.keys]), rows)
-
-    def append_unique(self, rows: DataFrame, span_of: DataFrame) -> None:
-        """:meth:`append_new` without a shuffle, for rows that are known to be unique in ``keys``.
+    def append_new(self, rows: DataFrame, span_of: DataFrame) -> None:
+        """Of ``rows``, which are unique in ``keys``, append those that the table lacks.
 
-        ``span_of`` covers the times of ``rows`` and is cheaper to compute.
+        ``span_of`` is the batch that they come from, whose times are cheaper to scan.
         """
         fresh = rows.select(*_names(self.schema))
         if folders.has_content(self.spark, self.path):
