@@ -1,10 +1,11 @@
 """The stretches of characters that turn one text into another."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from itertools import accumulate
 from os.path import commonprefix
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,12 +13,24 @@ from pyspark.sql import functions as F
 from ferryline.session import ship_with_tasks
 
 _SPANS = "array<struct<span_no: int, change: string, start: int, span_text: string>>"
-# Words of alphabetic scripts are matched whole; any other character stands alone.
-_TOKEN = re.compile(r"[0-9A-Za-zÀ-῿]+|.", re.DOTALL)
+# A word of an alphabetic script, or any one other character, with the spaces after it.
+_TOKEN = re.compile(r"(?:[0-9A-Za-z\u00c0-\u1fff]+|.) *", re.DOTALL)
 
 ship_with_tasks(__name__)
 
 
+class _Edit(NamedTuple):
+    """A stretch of the old text, and the stretch of the new text that takes its place."""
+
+    old_from: int
+    old_to: int
+    new_from: int
+    new_to: int
+
+    def size(self) -> int:
+        return self.old_to - self.old_from + self.new_to - self.new_from
+
+
 def edit_spans(old: Column, new: Column) -> Column:
     """The spans ``removed`` from ``old`` and ``added`` in ``new``, in reading order.
 
@@ -28,27 +41,71 @@ def edit_spans(old: Column, new: Column) -> Column:
 
 
 def _spans(old: str, new: str) -> list[tuple[int, str, int, str]]:
-    skipped, old, new = _without_shared_ends(old, new)
+    edits: list[_Edit] = []
+    for stretch in _differing_stretches(old, new):
+        edits.append(_narrowed(old, new, stretch))
+        if len(edits) > 1:
+            # Next to a repeated word, one replacement may have been aligned as two edits.
+            earlier, later = edits[-2:]
+            both = earlier._replace(old_to=later.old_to, new_to=later.new_to)
+            merged = _narrowed(old, new, both)
+            if merged.size() <= earlier.size() + later.size():
+                edits[-2:] = [merged]
     spans = []
-    for old_part, new_part in _differing_stretches(old, new):
-        shared, removed, added = _without_shared_ends(old[old_part], new[new_part])
-        for change, part, text in (("removed", old_part, removed), ("added", new_part, added)):
-            if text:
-                spans.append((len(spans) + 1, change, skipped + part.start + shared + 1, text))
-    return spans
+    for edit in edits:
+        removed = "removed", edit.old_from + 1, old[edit.old_from : edit.old_to]
+        added = "added", edit.new_from + 1, new[edit.new_from : edit.new_to]
+        spans += [span for span in (removed, added) if span[-1]]
+    return [(span_no, *span) for span_no, span in enumerate(spans, 1)]
 
 
-def _without_shared_ends(old: str, new: str) -> tuple[int, str, str]:
-    head = len(commonprefix([old, new]))
-    tail = len(commonprefix([old[head:][::-1], new[head:][::-1]]))
-    return head, old[head : len(old) - tail], new[head : len(new) - tail]
+def _narrowed(old: str, new: str, edit: _Edit) -> _Edit:
+    """The edit without the characters that both of its sides start or end with."""
+    removed, added = old[edit.old_from : edit.old_to], new[edit.new_from : edit.new_to]
+    head = len(commonprefix([removed, added]))
+    tail = len(commonprefix([removed[head:][::-1], added[head:][::-1]]))
+    return _Edit(edit.old_from + head, edit.old_to - tail, edit.new_from + head, edit.new_to - tail)
 
 
-def _differing_stretches(old: str, new: str) -> Iterator[tuple[slice, slice]]:
+def _differing_stretches(old: str, new: str) -> Iterator[_Edit]:
     old_tokens, new_tokens = _TOKEN.findall(old), _TOKEN.findall(new)
     old_at = list(accumulate(map(len, old_tokens), initial=0))
     new_at = list(accumulate(map(len, new_tokens), initial=0))
-    matcher = SequenceMatcher(a=old_tokens, b=new_tokens)
-    for tag, old_from, old_to, new_from, new_to in matcher.get_opcodes():
-        if tag != "equal":
-            yield slice(old_at[old_from], old_at[old_to]), slice(new_at[new_from], new_at[new_to])
+    old_from = new_from = 0
+    ends = len(old_tokens), len(new_tokens)
+    for old_to, new_to in [*_common_tokens(old_tokens, new_tokens), ends]:
+        if (old_from, new_from) != (old_to, new_to):
+            yield _Edit(old_at[old_from], old_at[old_to], new_at[new_from], new_at[new_to])
+        old_from, new_from = old_to + 1, new_to + 1
+
+
+def _common_tokens(
+    old: list[str], new: list[str], old_from: int = 0, new_from: int = 0
+) -> Iterator[tuple[int, int]]:
+    """The places of a longest common subsequence, by Hirschberg's halving."""
+    if old == new:
+        yield from ((old_from + place, new_from + place) for place in range(len(old)))
+    elif len(old) == 1 and old[0] in new:
+        yield old_from, new_from + new.index(old[0])
+    elif len(old) > 1 and new:
+        half = len(old) // 2
+        front = _common_lengths(old[:half], new)
+        back = _common_lengths(old[half:][::-1], new[::-1])[::-1]
+        cut = max(range(len(new) + 1), key=lambda place: front[place] + back[place])
+        yield from _common_tokens(old[:half], new[:cut], old_from, new_from)
+        yield from _common_tokens(old[half:], new[cut:], old_from + half, new_from + cut)
+
+
+def _common_lengths(old: list[str], new: list[str]) -> list[int]:
+    """How many tokens ``old`` has in common with each prefix of ``new``.
+
+    One integer holds a whole row of the usual table, a bit per step (Hyyrö's bit-parallel form).
+    """
+    places = defaultdict(int)
+    for place, token in enumerate(new):
+        places[token] |= 1 << place
+    row = all_ones = (1 << len(new)) - 1
+    for token in old:
+        matches = row & places[token]
+        row = ((row + matches) | (row - matches)) & all_ones
+    return list(accumulate((bit == "0" for bit in reversed(f"{row:0{len(new)}b}")), initial=0))
