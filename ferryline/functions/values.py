@@ -43,15 +43,6 @@ def unpadded(field: T.StructField) -> Column:
     return trim_space(value) if isinstance(field.dataType, T.StringType) else value
 
 
-def same_value(left: Column, right: Column, tolerance: float = 0.0) -> Column:
-    """Equality, within ``tolerance`` if given, where null equals only null and NaN only NaN."""
-    same = left.eqNullSafe(right)
-    if not tolerance:
-        return same
-    close = F.abs(left.cast("double") - right.cast("double")) <= tolerance
-    return same | F.coalesce(close, F.lit(False))
-
-
 def sql_literal(field: T.StructField) -> Column:
     """The field's column as a literal for an SQL statement."""
     value = named(field.name)

@@ -1,6 +1,6 @@
 """Compare two tables by key, column by column."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferryline.errors import SettingsError, require
-from ferryline.functions.basics import named
+from ferryline.functions.basics import named, quoted
 from ferryline.functions.values import (
     NESTED_TYPES,
     TIMESTAMP_TYPES,
     TOLERANCES,
     as_text,
     digest,
-    same_value,
     unpadded,
 )
 from ferryline.operators.rows import rename_columns, with_once
@@ -28,6 +27,10 @@ STATUSES = ("target_only", "source_only", "repeated", "changed")
 
 # Tables of a few broadcasts' size shuffle faster than they can be read a second time.
 _SCREEN_ABOVE_BROADCASTS = 16
+_CELL = (
+    "struct<column_name: string, source_text: string, target_text: string, "
+    "source_number: double, target_number: double>"
+)
 _WIDENING_FAMILIES = (T.NumericType, (T.DateType, *TIMESTAMP_TYPES))
 
 
@@ -67,18 +70,17 @@ class TableDiff:
 
     def values(self) -> DataFrame:
         """One row per differing cell, with both values: floats as numbers, others as text."""
+        source, target, differing = F.col("source"), F.col("target"), F.col("differing")
+        no_texts, no_numbers = ([F.lit(None).cast(kind)] * 2 for kind in ("string", "double"))
 
         def cell(field: T.StructField) -> Column:
-            texts, numbers = [], []
-            for side in ("source", "target"):
-                value = F.col(side)[field.name]
-                is_number = field.dataType in TOLERANCES
-                text = F.lit(None) if is_number else as_text(value, field.dataType)
-                number = value if is_number else F.lit(None)
-                texts.append(text.cast("string").alias(f"{side}_text"))
-                numbers.append(number.cast("double").alias(f"{side}_number"))
-            shown = F.struct(F.lit(field.name).alias("column_name"), *texts, *numbers)
-            return F.when(F.array_contains("differing", field.name), shown)
+            both = source[field.name], target[field.name]
+            if field.dataType in TOLERANCES:
+                shown = [*no_texts, *both]
+            else:
+                shown = [*[as_text(value, field.dataType) for value in both], *no_numbers]
+            name = F.lit(field.name)
+            return F.when(F.array_contains(differing, name), F.struct(name, *shown).cast(_CELL))
 
         require(compared_columns=self.fields)
         cells = F.array_compact(F.array(*map(cell, self.fields)))
@@ -149,12 +151,12 @@ def compare_tables(
         F.expr("first(IF(is_source, row, NULL), true) AS source"),
         F.expr("first(IF(is_source, NULL, row), true) AS target"),
     )
-
-    def name_if_different(name: str) -> Column:
-        tolerance = max(TOLERANCES.get(side.schema[name].dataType, 0) for side in (source, target))
-        return F.when(~same_value(F.col("source")[name], F.col("target")[name], tolerance), name)
-
-    differing = F.array_compact(F.array(*map(name_if_different, names)).cast("array<string>"))
+    differing = _differing_names(
+        {
+            name: max(TOLERANCES.get(side.schema[name].dataType, 0) for side in (source, target))
+            for name in names
+        }
+    )
     status = F.expr(
         """CASE WHEN source_rows = 0 THEN 'target_only'
                 WHEN target_rows = 0 THEN 'source_only'
@@ -216,13 +218,25 @@ def _comparable(source: DataFrame, target: DataFrame, names: Sequence[str]) -> l
 
     textual = [name for name in names if not keeps_type(name)]
     return [
-        side.select(*map(named, names)).withColumns(
+        side.selectExpr(*map(quoted, names)).withColumns(
             {name: as_text(named(name), side.schema[name].dataType) for name in textual}
         )
         for side in (source, target)
     ]
 
 
+def _differing_names(tolerances: Mapping[str, float]) -> Column:
+    """The fields in which the structs ``source`` and ``target`` differ by over their tolerance."""
+    tests = []
+    for place, (name, tolerance) in enumerate(tolerances.items()):
+        old, new = f"source.{quoted(name)}", f"target.{quoted(name)}"
+        close = f" OR abs(double({old}) - double({new})) <= {tolerance}" if tolerance else ""
+        tests.append(f"IF({old} <=> {new}{close}, NULL, {place})")
+    places = F.expr(f"array_compact(CAST(array({', '.join(tests)}) AS array<int>))")
+    names = F.lit(list(tolerances)).cast("array<string>")
+    return F.transform(places, lambda place: names[place])
+
+
 def _suspects(both_sides: DataFrame) -> DataFrame:
     """The rows of all keys that may differ, or all rows if those keys are too many to broadcast."""
     key_hash = F.xxhash64("key")
