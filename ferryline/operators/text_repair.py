@@ -1,5 +1,6 @@
 """Read a byte column in which UTF-8 and legacy Shift-JIS text are mixed."""
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ _DECODE_SETTINGS = {
     "spark.sql.legacy.javaCharsets": "true",
     "spark.sql.legacy.codingErrorAction": "true",
 }
+_ONE_THREAD_AT_A_TIME = threading.Lock()
 
 
 def with_repaired_text(rows: DataFrame, raw_column: str, text_column: str) -> DataFrame:
@@ -30,7 +32,7 @@ def with_repaired_text(rows: DataFrame, raw_column: str, text_column: str) -> Da
         F.try_validate_utf8(raw.cast("string")),
         F.when(~legacy.contains(_REPLACEMENT_CHARACTER), legacy),
     )
-    with temporary_settings(rows.sparkSession, _DECODE_SETTINGS):
+    with _ONE_THREAD_AT_A_TIME, temporary_settings(rows.sparkSession, _DECODE_SETTINGS):
         return rows.withColumn(text_column, text)
 
 

@@ -12,7 +12,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # The steps of a few streaming jobs outnumber the default, and would be compiled every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
