@@ -12,7 +12,8 @@ from ferryline.functions.text import mentions
 from ferryline.functions.values import fingerprint
 from ferryline.operators.change_events import MESSAGE_ID, change_events
 from ferryline.operators.change_pairs import SOURCE_CONNECTOR
-from ferryline.operators.skew import measured, skew_safe_join
+from ferryline.operators.skew import fits_broadcast, skew_safe_join
+from ferryline.sources.scratch import pin
 
 AUDIT_SCHEMA = (
     "entry_id bigint, session_id bigint, audit_ts timestamp_ntz, userhost string, "
@@ -99,7 +100,9 @@ def link_changes(messages: DataFrame, audit: DataFrame) -> DataFrame:
         .groupBy(*on)
         .agg(F.count("*").alias("causes"), F.min(F.struct(*who)).alias("first_cause"))
     )
-    linked = skew_safe_join(measured(events), causes, on, MESSAGE_ID)
+    # A join without a broadcast reads the events twice, and they should be parsed only once.
+    events = events if fits_broadcast(causes) else pin(events)
+    linked = skew_safe_join(events, causes, on, MESSAGE_ID)
     return linked.select(*MESSAGE_ID, F.zeroifnull("causes").alias("causes"), "first_cause.*")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.functions.text import trim_space
-from ferryline.operators.rows import spread
+from ferryline.operators.skew import skew_safe_join
 
 # The first language wins ties, and so is the answer of a model that has seen no labels.
 LANGUAGES = ["other", "en", "ja", "vi"]
@@ -27,27 +27,35 @@ def split_cells(cells: DataFrame) -> DataFrame:
     """The cells that hold text, with ``data_split``: train, test (every fifth id) or unlabelled."""
     labelled = F.when(F.col("cell_id") % _TEST_EVERY == 0, "test").otherwise("train")
     split = F.when(F.col("lang_label").isin(LANGUAGES), labelled).otherwise("unlabelled")
-    return spread(cells).where(trim_space(F.col("cell_text")) != "").withColumn("data_split", split)
+    return cells.where(trim_space(F.col("cell_text")) != "").withColumn("data_split", split)
 
 
 def train_model(labelled: DataFrame) -> PipelineModel:
     """Learn from cells with ``cell_text`` and ``lang_label``."""
     label = F.array_position(F.lit(LANGUAGES), F.col("lang_label")) - 1
-    examples = _with_grams(labelled).select(label.alias("label"), "grams")
+    counted = labelled.groupBy("cell_text", label.alias("label")).count()
     # One empty example each keeps every language at its index, even if no cell has that label.
-    placeholders = labelled.sparkSession.range(0, len(LANGUAGES), 1, 1).select("id", F.array())
+    languages = labelled.sparkSession.range(0, len(LANGUAGES), 1, 1)
+    examples = (
+        _with_grams(counted)
+        .select("label", "grams", "count")
+        .union(languages.select("id", F.array(), F.lit(1)))
+    )
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=_FEATURES, binary=True)
-    bayes = NaiveBayes(smoothing=_SMOOTHING).fit(hashing.transform(examples.union(placeholders)))
+    bayes = NaiveBayes(smoothing=_SMOOTHING, weightCol="count").fit(hashing.transform(examples))
     return PipelineModel([hashing, bayes])
 
 
 def predict_language(model: PipelineModel, cells: DataFrame) -> DataFrame:
-    """Add ``predicted_lang`` and its ``confidence`` to cells whose text is not null."""
-    return model.transform(_with_grams(cells)).select(
-        *cells.columns,
+    """Add ``predicted_lang`` and its ``confidence``. Each distinct text is scored once."""
+    texts = cells.select("cell_text").dropna().distinct()
+    answers = model.transform(_with_grams(texts)).select(
+        "cell_text",
         F.get(F.lit(LANGUAGES), F.col("prediction").cast("int")).alias("predicted_lang"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
+    answered = skew_safe_join(cells, answers, ["cell_text"], ["cell_id"])
+    return answered.select(*cells.columns, "predicted_lang", "confidence")
 
 
 def accuracy_report(predictions: DataFrame) -> DataFrame:

@@ -181,15 +181,15 @@ def plain_statements(parsed: DataFrame) -> DataFrame:
     )
 
 
-def executions(lines: DataFrame, *parts: str) -> DataFrame:
-    """One row per distinct timed execution, with the named ones of statement, millis, userhost."""
+def executions(lines: DataFrame, *parts: Column | str) -> DataFrame:
+    """One row per distinct timed execution, with ``parts`` made of statement, millis, userhost."""
     message = F.col("message")
     parsed = parse_lines(lines, ["message", "remote_host"])
     timed = with_once(parsed, "millis", sql_text.execution_millis(message))
     described = timed.where("millis IS NOT NULL").withColumns(
         {"statement": sql_text.executed_statement(message), "userhost": F.lower("remote_host")}
     )
-    return described.select(line_identity(), *parts).distinct().select(*parts)
+    return described.select(line_identity().alias("line_key"), *parts).distinct().drop("line_key")
 
 
 def _error_text() -> Column:

@@ -12,10 +12,10 @@ from ferryline.operators.table_diff import side_counts, stack_sides
 
 def statement_stats(lines: DataFrame) -> DataFrame:
     """Per statement executed on the target, by its MD5: calls, time taken and client hosts."""
-    kind = F.coalesce(statement_kind(F.col("statement")), F.lit("OTHER"))
+    kind = F.coalesce(statement_kind(F.col("statement")), F.lit("OTHER")).alias("statement_kind")
     return (
-        executions(lines, "statement", "millis", "userhost")
-        .groupBy(F.md5("statement").alias("statement_md5"), kind.alias("statement_kind"))
+        executions(lines, F.md5("statement").alias("statement_md5"), kind, "millis", "userhost")
+        .groupBy("statement_md5", "statement_kind")
         .agg(
             F.count("*").alias("calls"),
             F.sum("millis").alias("total_ms"),

@@ -63,4 +63,4 @@ def learn_languages(cells: DataFrame, folder: str) -> DataFrame:
 def detect_languages(cells: DataFrame, folder: str) -> DataFrame:
     """Predict the languages of later cells with the model that :func:`learn_languages` stored."""
     model = PipelineModel.load(f"{folder}/model")
-    return language_model.predict_language(model, cells.where("cell_text IS NOT NULL"))
+    return language_model.predict_language(model, cells)
