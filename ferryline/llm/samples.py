@@ -26,6 +26,21 @@ def in_fold(folds: int, fold: int, doc_id: str = "doc_id") -> Column:
     return (F.crc32(named(doc_id).cast("string")) % folds).eqNullSafe(fold)
 
 
+def draw(rows: DataFrame, count: int, key: Column) -> DataFrame:
+    """At most ``count`` rows, chosen by the hash of ``key`` and so the same on every run."""
+    return rows.where(likely_drawn(key, count, F.lit(rows.count()))).orderBy(lot(key)).limit(count)
+
+
+def lot(key: Column) -> Column:
+    """A number from 0 to 1 that depends on the key alone; samples take the lowest."""
+    return F.xxhash64(key) / 2.0**64 + 0.5
+
+
+def likely_drawn(key: Column, count: int, total: Column) -> Column:
+    """Thins ``total`` rows to a few times ``count``, so that no task sends its own lowest lots."""
+    return lot(key) * total <= 3 * count + 100
+
+
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
@@ -41,16 +56,15 @@ def labelled_sample(
     """
     require_at_least(1, rows=bound.rows, text_bytes=bound.text_bytes)
     texts = docs.select(named(doc_id).alias("id"), whole_text(text).alias("text"))
-    chosen = (
+    known = (
         labels.select(named(doc_id).alias("id"), named(label).try_cast("int").alias("label"))
         .where("label IN (0, 1)")
         .groupBy("id")
         .agg(F.max("label").alias("label"))
         .join(texts.select("id").distinct(), "id", "left_semi")
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(bound.rows)
     )
     with short_lived_scratch(docs.sparkSession):
+        chosen = draw(pin(known), bound.rows, F.col("id"))
         drawn = pin(
             texts.join(F.broadcast(chosen), "id")
             .groupBy("text")
