@@ -23,7 +23,7 @@ _MULTIPLIER = np.uint64(0x100000001B3)
 class QualitySettings:
     """The shape of the model, and how it is fitted."""
 
-    sample: SampleBound = SampleBound(rows=4000)
+    sample: SampleBound = SampleBound(rows=4000, text_bytes=16 * 2**20)
     bucket_bits: int = 18
     dimensions: int = 8
     gram_lengths: tuple[int, ...] = (2, 3, 4)

@@ -17,8 +17,8 @@ from ferryline.sources.scratch import pin, short_lived_scratch
 class SampleBound:
     """The most that a classifier is fitted on: so many whole texts, of so many bytes in all."""
 
-    rows: int = 5000
-    text_bytes: int = 16 * 2**20
+    rows: int = 8000
+    text_bytes: int = 24 * 2**20
 
 
 def in_fold(folds: int, fold: int, doc_id: str = "doc_id") -> Column:

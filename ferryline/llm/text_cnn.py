@@ -1,7 +1,8 @@
 """The network of the toxicity classifier, after Kim, "CNNs for Sentence Classification".
 
 Hashed word embeddings pass through filters of several widths. The strongest response of each filter
-anywhere in the text feeds a logistic output, so a few words count however long the text is.
+anywhere in the text feeds a logistic output, so a few words count however long the text is. A
+word's embedding is the sum of one for its spelling and one for its stem, which its forms share.
 """
 
 import string
@@ -13,30 +14,42 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ferryline.llm.texts import Words, bounds_of, from_bytes, ranges, raw_bytes, to_buckets
+from ferryline.llm.texts import (
+    Words,
+    bounds_of,
+    from_bytes,
+    hash_strings,
+    ranges,
+    raw_bytes,
+    to_buckets,
+)
 
 # Texts are laid out in rows of this many windows, and so many rows are filtered at once.
 _ROW, _ROWS_AT_ONCE = 16, 256
-_PADDING = -1
+# Both the table of embeddings and a table of word vectors end with a row of zeros.
+_NOTHING = -1
 _SPLIT_AT_MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Punctuation outside ASCII that clings to words.
 _OTHER_MARKS = "¡¿«»‹›„“”‚‘’…–—"
+# A leaning is a surplus share of label 1, damped as if so many average texts had the word too.
+_NEUTRAL_TEXTS, _LEANING_SCALE = 4, 4
 
 
 @dataclass(frozen=True)
 class CnnSettings:
     """The shape of the network, and how it is fitted."""
 
-    bucket_bits: int = 22
+    bucket_bits: int = 28
+    stem_length: int = 4
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 16
-    # A word in fewer training texts has no embedding; it would only serve to memorise them.
+    # A bucket in fewer training texts has no embedding; it would only serve to memorise them.
     least_texts: int = 2
-    steps: int = 800
+    steps: int = 2000
     batch_size: int = 16
     rate: float = 0.1
-    word_dropout: float = 0.2
+    embedding_rate: float = 0.01
     seed: int = 0
 
 
@@ -44,8 +57,8 @@ class CnnSettings:
 class TextCnn:
     """A fitted network.
 
-    ``embeddings`` has a row for each of the sorted ``buckets``, and a last row of zeros for all
-    other buckets. ``filters`` has a column per filter, which is zero beyond the filter's width.
+    ``embeddings`` has a row for each of the ``buckets``, and a last row of zeros for all other
+    buckets. ``filters`` has a column per filter, which is zero beyond the filter's width.
     """
 
     settings: CnnSettings
@@ -58,128 +71,152 @@ class TextCnn:
 
     def probabilities(self, texts: pa.StringArray) -> np.ndarray:
         """The probability of label 1 for each text."""
-        words = _plain_words(texts)
-        rows = self.embedding_rows(to_buckets(words.hashes, self.settings.bucket_bits))
-        windows, row_bounds = self.windows(rows[words.codes], words.bounds)
-        chunks = np.split(windows, range(_ROW * _ROWS_AT_ONCE, len(windows), _ROW * _ROWS_AT_ONCE))
-        by_row = np.concatenate([self._strongest_by_row(chunk) for chunk in chunks])
-        return self.classify(np.maximum.reduceat(by_row, row_bounds[:-1]))[1]
-
-    def embedding_rows(self, buckets: np.ndarray) -> np.ndarray:
-        rows = pc.index_in(pa.array(buckets), pa.array(self.buckets))
-        return rows.fill_null(len(self.buckets)).to_numpy()
-
-    def windows(self, rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        words, buckets = _hashed_words(texts, self.settings)
+        vectors = self.vectors(self.rows(buckets))
+        windows, row_bounds = self.windows(words.codes, words.bounds)
+        by_row = []
+        for start in range(0, len(windows), _ROW * _ROWS_AT_ONCE):
+            some = windows[start : start + _ROW * _ROWS_AT_ONCE]
+            by_place = some.reshape(-1, _ROW, some.shape[1]).swapaxes(0, 1).reshape(some.shape)
+            responses = self.responses(vectors, by_place)
+            by_row.append(responses.reshape(_ROW, -1, responses.shape[1]).max(axis=0))
+        return self.classify(np.maximum.reduceat(np.concatenate(by_row), row_bounds[:-1]))[1]
+
+    def rows(self, buckets: np.ndarray) -> np.ndarray:
+        """The row of ``embeddings`` for each bucket."""
+        found = pc.index_in(pa.array(buckets.ravel()), pa.array(self.buckets))
+        return found.fill_null(_NOTHING).to_numpy().reshape(buckets.shape)
+
+    def vectors(self, rows: np.ndarray) -> np.ndarray:
+        """The vector of each word, from the rows of its spelling and stem, and then zeros."""
+        spellings, stems = np.append(rows, [[_NOTHING, _NOTHING]], axis=0).T
+        return self.embeddings.take(spellings, axis=0) + self.embeddings.take(stems, axis=0)
+
+    def windows(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The window from each word on, with padding between texts, and each text's first row."""
         width, lengths = max(self.settings.widths), np.diff(bounds)
         row_bounds = bounds_of(-(-(lengths + width - 1) // _ROW))
-        padded = np.full(row_bounds[-1] * _ROW + width - 1, _PADDING)
-        padded[ranges(row_bounds[:-1] * _ROW, lengths)] = rows
+        padded = np.full(row_bounds[-1] * _ROW + width - 1, _NOTHING)
+        padded[ranges(row_bounds[:-1] * _ROW, lengths)] = codes
         return sliding_window_view(padded, width), row_bounds
 
-    def responses(self, windows: np.ndarray) -> np.ndarray:
+    def responses(self, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """Each filter's response to each window; minus infinity if it starts in the padding."""
-        responses = self.embeddings.take(windows, axis=0).reshape(len(windows), -1) @ self.filters
-        responses[windows[:, 0] == _PADDING] = -np.inf
+        responses = vectors.take(windows, axis=0).reshape(len(windows), -1) @ self.filters
+        responses[windows[:, 0] == _NOTHING] = -np.inf
         return responses
 
     def classify(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the pooled responses, the rectified features and the probabilities."""
         features = np.maximum(strongest + self.filter_bias, 0)
-        logits = (features.astype(float) * self.output).sum(axis=1) + self.output_bias
+        logits = (features * self.output).sum(axis=1) + self.output_bias
         return features, np.exp(-np.logaddexp(0, -logits))
 
-    def _strongest_by_row(self, windows: np.ndarray) -> np.ndarray:
-        by_place = windows.reshape(-1, _ROW, windows.shape[1]).swapaxes(0, 1)
-        responses = self.responses(by_place.reshape(windows.shape))
-        return responses.reshape(_ROW, -1, responses.shape[1]).max(axis=0)
+    def dense_weights(self) -> list[np.ndarray]:
+        return [self.filters, self.filter_bias, self.output, self.output_bias]
+
+    def slopes(
+        self, vectors: np.ndarray, bounds: np.ndarray, targets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The slopes of the summed log loss, which reach only the windows that won the pooling.
+
+        ``vectors`` has a row for every word of the texts in turn. Returns the words in winning
+        windows, the slopes that each window gives them, and the slopes of the dense weights.
+        """
+        windows, row_bounds = self.windows(np.arange(bounds[-1]), bounds)
+        responses = self.responses(vectors, windows)
+        texts = pairwise(row_bounds * _ROW)
+        winners = np.array([start + responses[start:end].argmax(axis=0) for start, end in texts])
+        features, predicted = self.classify(np.take_along_axis(responses, winners, axis=0))
+        error = predicted - targets
+        blame = np.outer(error, self.output) * (features > 0)
+
+        inputs = vectors[windows[winners]].reshape(*winners.shape, -1)
+        of_filters = np.einsum("tf,tfi->if", blame, inputs) * _filter_shapes(self.settings)
+        of_words = (blame[:, :, None] * self.filters.T).reshape(-1, self.settings.dimensions)
+        dense = [of_filters, blame.sum(axis=0), error @ features, error.sum(keepdims=True)]
+        words = windows[winners].ravel()
+        return words[words != _NOTHING], of_words[words != _NOTHING], dense
 
 
 def fit_text_cnn(texts: pa.StringArray, targets: np.ndarray, settings: CnnSettings) -> TextCnn:
-    """Minimise the log loss by AdaGrad on small batches. Without texts, all scores are near 0."""
+    """Minimise the log loss by AdaGrad on small batches. Without texts, all scores are 0.1."""
     random = np.random.default_rng(settings.seed)
-    words = _plain_words(texts)
-    hashed = to_buckets(words.hashes, settings.bucket_bits)[words.codes]
-    network = _first_network(
-        [np.unique(hashed[start:end]) for start, end in pairwise(words.bounds)], targets, settings
-    )
-    rows, lengths = network.embedding_rows(hashed), np.diff(words.bounds)
-    weights = [network.filters, network.filter_bias, network.output, network.output_bias]
-    histories = [np.full_like(weight, 0.1) for weight in weights]
-    word_history = np.full(len(network.embeddings), 0.1)
+    words, buckets = _hashed_words(texts, settings)
+    leanings = _Leanings.of(words, buckets, targets, settings)
+    network = _first_network(leanings, settings, random)
+    rows, lengths = network.rows(buckets), np.diff(words.bounds)
+    histories = [np.full_like(weight, 0.1) for weight in network.dense_weights()]
+    row_history = np.full(len(network.embeddings), 0.1)
     for _ in range(settings.steps if len(texts) else 0):
         batch = random.integers(len(texts), size=settings.batch_size)
-        seen = rows[ranges(words.bounds[batch], lengths[batch])]
-        seen[random.random(len(seen)) < settings.word_dropout] = len(network.buckets)
-        touched, word_slopes, slopes = gradients(
-            network, seen, bounds_of(lengths[batch]), targets[batch]
-        )
-        for weight, history, slope in zip(weights, histories, slopes, strict=True):
+        seen = rows.take(words.codes[ranges(words.bounds[batch], lengths[batch])], axis=0)
+        vectors = network.vectors(seen)
+        vectors[:-1, :2] -= leanings.own_part[seen, targets[batch].repeat(lengths[batch])[:, None]]
+        places, of_words, dense = network.slopes(vectors, bounds_of(lengths[batch]), targets[batch])
+
+        for weight, history, slope in zip(network.dense_weights(), histories, dense, strict=True):
             history += slope**2
             weight -= settings.rate * slope / np.sqrt(history)
-        word_history[touched] += (word_slopes**2).sum(axis=1)
-        step = settings.rate / np.sqrt(word_history[touched])
-        network.embeddings[touched] -= step[:, None] * word_slopes
+        touched, which = np.unique(seen[places].ravel(), return_inverse=True)
+        of_rows = np.column_stack([np.bincount(which, own.repeat(2)) for own in of_words.T])
+        row_history[touched] += (of_rows**2).sum(axis=1)
+        step = settings.embedding_rate / np.sqrt(row_history[touched]) * (touched != _NOTHING)
+        network.embeddings[touched] -= step[:, None] * of_rows
     return network
 
 
-def gradients(
-    network: TextCnn, rows: np.ndarray, bounds: np.ndarray, targets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The slopes of the summed log loss, which reach only the windows that won the pooling.
+@dataclass(frozen=True)
+class _Leanings:
+    """How far each bucket leans towards label 1, as the start of its embedding.
 
-    Returns the embedding rows met, their slopes, and the slopes of the other four weight arrays.
+    Pooling passes a slope to one window per filter. From a blind start, a rare telling word seldom
+    wins that place, and few labels are then not enough to find it. ``own_part`` is what one text of
+    either label adds to a leaning. Training takes it off, or each text would give away its label.
     """
-    windows, row_bounds = network.windows(rows, bounds)
-    responses = network.responses(windows)
-    winners = np.array(
-        [start + responses[start:end].argmax(axis=0) for start, end in pairwise(row_bounds * _ROW)]
-    )
-    features, predicted = network.classify(np.take_along_axis(responses, winners, axis=0))
-    error = predicted - targets
-    blame = np.outer(error, network.output) * (features > 0)
 
-    inputs = network.embeddings[windows[winners]].reshape(*winners.shape, -1)
-    filter_slopes = np.einsum("tf,tfi->if", blame, inputs) * _filter_shapes(network.settings)
-    input_slopes = (blame[:, :, None] * network.filters.T).reshape(-1, network.settings.dimensions)
-    touched, places = np.unique(windows[winners].ravel(), return_inverse=True)
-    word_slopes = np.column_stack([np.bincount(places, column) for column in input_slopes.T])
-    learned = (touched != _PADDING) & (touched != len(network.buckets))
-    others = [filter_slopes, blame.sum(axis=0), error @ features, error.sum(keepdims=True)]
-    return touched[learned], word_slopes[learned], others
+    buckets: np.ndarray
+    usual: float
+    leaning: np.ndarray
+    own_part: np.ndarray
+
+    @classmethod
+    def of(
+        cls, words: Words, buckets: np.ndarray, targets: np.ndarray, settings: CnnSettings
+    ) -> "_Leanings":
+        distinct, places = np.unique(buckets, return_inverse=True)
+        counts = np.zeros((2, len(distinct)))
+        for target, (start, end) in zip(targets, pairwise(words.bounds), strict=True):
+            counts[target, places[words.codes[start:end]]] += 1
+        usual = (counts[1].sum() + 1) / (counts.sum() + 10)
+        kept = counts.sum(axis=0) >= settings.least_texts
+        texts, hits = counts.sum(axis=0)[kept], counts[1, kept]
+
+        def leaning(texts: np.ndarray, hits: np.ndarray) -> np.ndarray:
+            surplus = (hits - texts * usual) / (texts + _NEUTRAL_TEXTS)
+            return _LEANING_SCALE * surplus * (texts >= settings.least_texts)
+
+        whole = leaning(texts, hits)
+        own_part = [np.append(whole - leaning(texts - 1, hits - label), 0) for label in (0, 1)]
+        return cls(distinct[kept], usual, whole, np.column_stack(own_part))
 
 
 def _first_network(
-    buckets_by_text: list[np.ndarray], targets: np.ndarray, settings: CnnSettings
+    leanings: _Leanings, settings: CnnSettings, random: np.random.Generator
 ) -> TextCnn:
-    """Small random weights, but with each word's lean towards label 1 as its first coordinate.
-
-    Pooling passes a slope to one window per filter. From a blind start, a rare telling word seldom
-    wins that place, and few labels are then not enough to find it.
-    """
-    random = np.random.default_rng(settings.seed)
-    buckets, places = np.unique(
-        np.concatenate([np.empty(0, np.int32), *buckets_by_text]), return_inverse=True
-    )
-    positive = np.repeat(targets, [len(own) for own in buckets_by_text])
-    texts, hits = np.bincount(places), np.bincount(places, positive)
-    usual = (positive.sum() + 1) / (len(positive) + 10)
-    lean = (hits + 2 * usual) / (texts + 2) - usual
-    kept = texts >= settings.least_texts
-
-    embeddings = random.normal(0, 0.02, (kept.sum() + 1, settings.dimensions))
-    embeddings[:-1, 0] = 4 * lean[kept]
-    embeddings[-1] = 0
+    """Small random weights; spellings have their leaning first, and stems second."""
+    embeddings = random.normal(0, 0.02, (len(leanings.buckets) + 1, settings.dimensions))
+    embeddings[np.arange(len(leanings.buckets)), leanings.buckets % 2] = leanings.leaning
+    embeddings[_NOTHING] = 0
     shapes = _filter_shapes(settings)
-    count = shapes.shape[1]
     return TextCnn(
         settings,
-        buckets[kept],
+        leanings.buckets,
         embeddings.astype(np.float32),
         (random.normal(0, 0.3, shapes.shape) * shapes).astype(np.float32),
-        np.zeros(count),
-        random.normal(0, 0.01, count),
-        np.array([np.log(usual / (1 - usual))]),
+        np.zeros(shapes.shape[1]),
+        random.normal(0, 0.01, shapes.shape[1]),
+        np.array([np.log(leanings.usual / (1 - leanings.usual))]),
     )
 
 
@@ -189,10 +226,15 @@ def _filter_shapes(settings: CnnSettings) -> np.ndarray:
     return np.arange(seen.max())[:, None] < seen
 
 
-def _plain_words(texts: pa.StringArray) -> Words:
-    """The words in lower case and without punctuation."""
+def _hashed_words(texts: pa.StringArray, settings: CnnSettings) -> tuple[Words, np.ndarray]:
+    """The words, and for each distinct one an even bucket for its spelling and an odd for its stem.
+
+    Case and punctuation are ignored.
+    """
     data, bounds = raw_bytes(texts)
     spaced = np.frombuffer(data.tobytes().translate(_SPLIT_AT_MARKS), np.uint8)
     words = Words.of(from_bytes(spaced, bounds, pa.string()))
-    plain = pc.utf8_lower(pc.utf8_trim(words.distinct, _OTHER_MARKS))
-    return Words(plain, words.codes, words.bounds)
+    spellings = pc.utf8_lower(pc.utf8_trim(words.distinct, _OTHER_MARKS))
+    forms = spellings, pc.utf8_slice_codeunits(spellings, 0, settings.stem_length)
+    halves = [to_buckets(hash_strings(form), settings.bucket_bits - 1) for form in forms]
+    return words, 2 * np.column_stack(halves) + np.arange(2, dtype=np.int32)

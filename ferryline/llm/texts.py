@@ -109,14 +109,19 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word."""
-        words = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        return hash_strings(self.distinct)
 
     def sum_per_text(self, values: np.ndarray) -> np.ndarray:
         """Add up values, one for each entry of ``codes``, by text."""
         return np.add.reduceat(values, self.bounds[:-1])
 
 
+def hash_strings(strings: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+
+
 def to_buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
     """Spread 64-bit numbers over ``2 ** bits`` buckets, by Fibonacci hashing."""
     return ((hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int32)
