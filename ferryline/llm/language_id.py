@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ferryline.errors import SettingsError, require_at_least
 from ferryline.functions.basics import named
+from ferryline.llm.samples import likely_drawn, lot
 from ferryline.llm.texts import bounds_of, code_points, per_text, whole_text
 from ferryline.operators.skew import top_per_group
 
@@ -144,27 +145,35 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     bound: ReferenceBound = ReferenceBound(),
+    doc_id: str = "doc_id",
     text: str = "text",
     language: str = "lang",
 ) -> LanguageModel:
     """Build the references from passages drawn by hash from the texts that have a language."""
     require_at_least(1, **vars(bound))
     labelled = docs.select(
-        named(language).cast("string").alias("language"), whole_text(text).alias("text")
-    ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    texts = top_per_group(labelled, ["language"], [F.xxhash64("text")], bound.texts)
+        named(doc_id).alias("id"),
+        named(language).cast("string").alias("language"),
+        whole_text(text).alias("text"),
+    ).where("language IS NOT NULL")
+    sizes = labelled.groupBy("language").count().limit(bound.languages + 1).collect()
+    if len(sizes) > bound.languages:
+        raise SettingsError(f"the texts have more than {bound.languages} languages")
+    if not sizes:
+        return LanguageModel.of({})
+
+    size = F.create_map(*[F.lit(value) for row in sizes for value in row])[F.col("language")]
+    key = F.struct("id", "text")
+    thinned = labelled.where(likely_drawn(key, bound.texts, size) & F.col("text").rlike(r"\p{L}"))
+    texts = top_per_group(thinned, ["language"], [lot(key)], bound.texts)
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{bound.passage_chars}}}"), 0)
     passages = texts.select("language", F.explode(cut).alias("text")).distinct()
-    drawn = (
-        top_per_group(passages, ["language"], [F.xxhash64("text")], bound.passages)
+    references = (
+        top_per_group(passages, ["language"], [lot(F.col("text"))], bound.passages)
         .groupBy("language")
         .agg(F.array_join(F.sort_array(F.collect_list("text")), " "))
-        .limit(bound.languages + 1)
-        .collect()
     )
-    if len(drawn) > bound.languages:
-        raise SettingsError(f"the texts have more than {bound.languages} languages")
-    return LanguageModel.of(dict(drawn))
+    return LanguageModel.of(dict(references.collect()))
 
 
 def identify_language(

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from ferryline.errors import require_at_least
 from ferryline.functions.basics import named
+from ferryline.llm.samples import draw
 from ferryline.operators.skew import top_per_group
 from ferryline.sources.scratch import pin
 
@@ -117,9 +118,9 @@ def build_index(
     usable = _usable(vectors, vec_id, vector)
     commonest = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
     dimensions = commonest or 1
-    rows = _one_per_id(usable, dimensions)
+    rows = pin(_one_per_id(usable, dimensions))
 
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(settings.centre_sample).toArrow()
+    sample = draw(rows, settings.centre_sample, F.col("vec_id")).toArrow()
     centre = _matrix(sample["vector"], dimensions).sum(axis=0) / max(len(sample), 1)
     bits = 64 * math.ceil(max(dimensions, settings.least_bits) / 64)
     gaussian = np.random.default_rng(settings.seed).normal(size=(bits, dimensions))
