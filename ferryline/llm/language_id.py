@@ -30,8 +30,8 @@ _FILL, _GAP, _STRANGE, _FIRST_LETTER = range(4)
 _SYMBOLS = 64
 # Texts are parsed in stretches of this length, side by side; no phrase spans two stretches.
 _STRETCH = 256
-# What a symbol costs in a text that is in none of the languages: most of a phrase.
-_BITS_IN_NO_LANGUAGE = 14.0
+# A text that needs more phrases per symbol than this is likelier in none of the languages.
+_PHRASES_IN_NO_LANGUAGE = 2 / 3
 
 
 @dataclass(frozen=True)
@@ -135,7 +135,7 @@ class LanguageModel:
         prices = np.array([counter.bits_per_phrase for counter in self.counters.values()])
         bits = np.vstack([np.where(lengths > 0, np.inf, 0), phrases * prices[:, None]])
         best = bits.argmin(axis=0)
-        bits[0] = lengths * _BITS_IN_NO_LANGUAGE
+        bits[0] = lengths * _PHRASES_IN_NO_LANGUAGE * np.append(0, prices)[best]
         odds = np.exp2(bits.min(axis=0) - bits)
         score = np.where(best > 0, odds[best, np.arange(len(texts))] / odds.sum(axis=0), 0)
         names = pa.array([UNDETERMINED, *self.counters])
