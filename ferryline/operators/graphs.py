@@ -1,16 +1,15 @@
 """Graph algorithms for references between rows or tables, for chains of any length.
 
 All of them rest on pointer jumping, which needs a number of passes that is logarithmic in the
-longest chain. Every pass is pinned, and every join allows for a node that most others refer to.
+longest chain. Every pass is written to shared storage and frees the one before, and every join
+allows for a node that most others refer to.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.operators.skew import fits_broadcast, skew_safe_join
-from ferryline.sources.scratch import pin
+from ferryline.sources.scratch import iterate, pin
 
 # Jumps against a broadcast table need no shuffle, so a pass makes several.
 _BROADCAST_JUMPS = 7
@@ -24,29 +23,29 @@ def follow_to_root(links: DataFrame) -> DataFrame:
     that link. Returns ``node``, ``root`` and ``depth``, the summed length. Nodes whose parents
     lead into a cycle or to an unknown node are left out.
     """
-    is_root = F.col("parent").isNull()
-    latest = pin(
-        links.select(
-            "node",
-            F.coalesce("parent", "node").alias("reached"),
-            F.when(is_root, 0).otherwise(F.col("length")).cast("bigint").alias("depth"),
-            is_root.alias("arrived"),
-        )
-    )
-    finished: list[DataFrame] = []
-    # Once a pass brings no node to a root, the remaining nodes will never get to one.
-    while all(latest.agg(F.bool_or("arrived"), F.bool_or(~F.col("arrived"))).first()):
-        pointers = reduce(DataFrame.union, finished, latest).toDF(
-            "reached", "onward", "further", "ends"
-        )
-        finished.append(latest.where("arrived"))
-        moving = latest.where("NOT arrived")
+
+    def jump(walkers: DataFrame) -> DataFrame:
+        pointers = walkers.drop("is_news").toDF("reached", "onward", "further", "ends")
+        moving = walkers.where("NOT arrived")
         for _ in range(_BROADCAST_JUMPS if fits_broadcast(pointers) else 1):
             moving = skew_safe_join(moving, pointers, ["reached"], ["node"], "inner").selectExpr(
                 "node", "onward AS reached", "depth + further AS depth", "ends AS arrived"
             )
-        latest = pin(moving)
-    arrived = reduce(DataFrame.union, finished, latest.where("arrived"))
+        resting = walkers.where("arrived").withColumn("is_news", F.lit(False))
+        return resting.union(moving.withColumn("is_news", F.col("arrived"))).hint("rebalance")
+
+    def goes_on(walkers: DataFrame) -> bool:
+        # Once a pass brings no node to a root, the remaining nodes will never get to one.
+        return not (walkers.where("NOT arrived").isEmpty() or walkers.where("is_news").isEmpty())
+
+    start = links.selectExpr(
+        "node",
+        "coalesce(parent, node) AS reached",
+        "bigint(IF(parent IS NULL, 0, length)) AS depth",
+        "parent IS NULL AS arrived",
+        "parent IS NULL AS is_news",
+    )
+    arrived = iterate(start, jump, goes_on).where("arrived")
     return arrived.selectExpr("node", "reached AS root", "depth")
 
 
@@ -56,57 +55,81 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each node is merged into its least neighbour and the merged graph is treated alike, which at
     least halves the nodes every second pass. The result column is ``component``.
     """
-    labels = None
-    edges = pin(edges.select("node", "parent"))
-    while labels is None or not edges.isEmpty():
-        both_ways = edges.union(edges.select("parent", "node"))
-        least = both_ways.groupBy("node").agg(F.min("parent").alias("parent"))
-        merges = least.selectExpr(
-            "node", "IF(parent < node, parent, NULL) AS parent", "1 AS length"
-        )
-        roots = follow_to_root(merges).select("node", "root")
-        if labels is None:
-            labels = roots.toDF("node", "component")
-        else:
-            labels = pin(_renamed(labels, "component", roots))
-        merged = _renamed(_renamed(edges, "node", roots).distinct(), "parent", roots)
-        edges = pin(merged.where("node <> parent").distinct())
-    return labels
+
+    def merge(graph: DataFrame) -> DataFrame:
+        open_edges = graph.where("is_open").drop("is_open")
+        ends = graph.drop("is_open").union(open_edges.select("parent", "node"))
+        least = ends.groupBy("node").agg(F.min("parent").alias("parent"))
+        roots = follow_to_root(
+            least.selectExpr("node", "IF(parent < node, parent, NULL) AS parent", "1 AS length")
+        ).drop("depth")
+        merged = _renamed(_renamed(open_edges, "node", roots), "parent", roots)
+        still_open = merged.where("node <> parent").distinct().withColumn("is_open", F.lit(True))
+        return still_open.union(roots.withColumn("is_open", F.lit(False)))
+
+    # Edges that are not open say which node each node has been merged into.
+    start = edges.select("node", "parent", F.lit(True).alias("is_open"))
+    settled = iterate(start, merge, lambda graph: not graph.where("is_open").isEmpty())
+    return settled.selectExpr("node", "parent AS component")
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
-    """For each ``node`` on an edge (``node``, ``parent``), its longest chain of parents.
+    """For each ``node`` on a distinct edge (``node``, ``parent``), its longest chain of parents.
 
-    ``depth`` is null for a node that is on a cycle or reaches one. This is policy iteration: every
-    node follows one parent, those chains are measured by pointer jumping, and a node switches if
-    another parent lies deeper. Depths only grow, and are the longest when nobody switches. Shallow
-    graphs and plain chains take a few switches; a very long chain with many shortcuts takes many.
+    ``depth`` is null for a node that is on a cycle or reaches one. Plain chains are contracted
+    first, so that only the *junctions*, the nodes with several parents or none, need solving.
     """
-    edges = pin(edges.select("node", "parent"))
-    ends = edges.union(edges.select("parent", F.lit(None)))
-    choices = ends.groupBy("node").agg(F.max("parent").alias("parent"))
-    while True:
-        reached = follow_to_root(choices.withColumn("length", F.lit(1)))
-        depths = pin(
-            choices.join(reached, "node", "left").select(
-                "node", "parent", F.coalesce("depth", F.lit(_ENDLESS)).alias("depth")
-            )
-        )
+    ends = edges.select("node", "parent").union(edges.select("parent", F.lit(None)))
+    only_parent = F.expr("IF(count(parent) = 1, max(parent), NULL) AS parent")
+    chains = follow_to_root(ends.groupBy("node").agg(only_parent, F.lit(1).alias("length")))
+
+    junctions = chains.where("depth = 0").select("node")
+    steps = skew_safe_join(edges, junctions, ["node"], ["parent"], "left_semi")
+    reached = skew_safe_join(steps, chains.toDF("parent", "root", "depth"), ["parent"], ["node"])
+    # A chain without a root runs in a circle, which is as endless as an edge to oneself.
+    depths = _deepest_walks(
+        reached.selectExpr(
+            "node", "coalesce(root, node) AS parent", "zeroifnull(depth) + 1 AS length"
+        ).union(junctions.select("node", F.lit(None), F.lit(0)))
+    )
+    solved = skew_safe_join(chains, depths.toDF("root", "above"), ["root"], ["node"], "inner")
+    return (
+        solved.selectExpr("node", f"nullif(above, {_ENDLESS}) + depth AS depth")
+        .union(ends.select("node", F.lit(None)))
+        .groupBy("node")
+        .agg(F.max("depth").alias("depth"))
+    )
+
+
+def _deepest_walks(links: DataFrame) -> DataFrame:
+    """The greatest summed ``length`` from each ``node``; a link with no ``parent`` means stopping.
+
+    This is policy iteration: every node follows one link, those walks are measured by pointer
+    jumping, and a node switches if another link leads deeper. Depths only grow, and are the
+    greatest when nobody switches.
+    """
+    links = pin(links)
+
+    def improve(choices: DataFrame) -> DataFrame:
+        depths = follow_to_root(choices).selectExpr("node AS parent", "depth")
+        chosen = choices.select(*links.columns, F.lit(True).alias("is_chosen"))
         offers = skew_safe_join(
-            edges, depths.selectExpr("node AS parent", "depth"), ["parent"], ["node"], "inner"
-        )
-        best = offers.groupBy("node").agg(F.max(F.struct("depth", "parent")).alias("best"))
-        judged = pin(
-            depths.join(best, "node", "left").withColumn(
-                "switches", (F.col("best.depth") >= F.col("depth")) & (F.col("depth") < _ENDLESS)
-            )
-        )
-        if judged.where("switches").isEmpty():
-            return depths.select("node", F.nullif("depth", F.lit(_ENDLESS)).alias("depth"))
-        choices = judged.selectExpr("node", "IF(switches, best.parent, parent) AS parent")
+            chosen.union(links.withColumn("is_chosen", F.lit(False))), depths, ["parent"], ["node"]
+        ).withColumn("depth", F.expr(f"IF(parent IS NULL, 0, ifnull(depth + length, {_ENDLESS}))"))
+        best = F.max(F.struct("depth", "is_chosen", "parent", "length")).alias("best")
+        return offers.groupBy("node").agg(best).select("node", "best.*")
+
+    longest = F.max(F.struct("length", "parent")).alias("best")
+    start = (
+        links.groupBy("node")
+        .agg(longest)
+        .selectExpr("node", "0L AS depth", "best.parent IS NULL AS is_chosen", "best.*")
+    )
+    settled = iterate(start, improve, lambda choices: not choices.where("NOT is_chosen").isEmpty())
+    return settled.select("node", "depth")
 
 
 def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in a column by the roots that they were merged into."""
-    joined = skew_safe_join(rows, roots.toDF(column, "root"), [column], rows.columns)
-    return joined.withColumn(column, F.coalesce("root", column)).select(*rows.columns)
+    joined = skew_safe_join(rows, roots.toDF(column, "root"), [column], rows.columns, "inner")
+    return joined.withColumn(column, F.col("root")).select(*rows.columns)

@@ -1,11 +1,4 @@
-"""Order and group the tables of a migration by their foreign keys.
-
-References never leave a schema. A schema that is counted to have few of them is solved inside one
-task; larger schemas are solved across the cluster by :mod:`ferryline.operators.graphs`.
-"""
-
-from collections import defaultdict
-from collections.abc import Callable
+"""Order and group the tables of a migration by their foreign keys, all schemas at once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +6,8 @@ from pyspark.sql import functions as F
 from ferryline.operators.catalog import IS_SOURCE, TABLE, Catalog
 from ferryline.operators.graphs import connected_components, longest_paths
 from ferryline.operators.skew import skew_safe_join
-from ferryline.session import ship_with_tasks
 from ferryline.sources.scratch import pin
 
-MOST_REFERENCES_PER_TASK = 500_000
-
-# Pairs of a table and a table that it refers to.
-References = list[list[str]]
-
-ship_with_tasks(__name__)
-
 
 def table_references(catalog: Catalog) -> DataFrame:
     """The distinct pairs of a source table and another known source table that it refers to."""
@@ -39,98 +24,42 @@ def table_references(catalog: Catalog) -> DataFrame:
     return pairs
 
 
-def load_waves(catalog: Catalog, task_limit: int = MOST_REFERENCES_PER_TASK) -> DataFrame:
+def load_waves(catalog: Catalog) -> DataFrame:
     """Per source table, its number of ``parents`` and the ``load_wave`` that follows all of them.
 
     The wave is null for a table on or behind a cycle, which loads only with constraints off.
     """
-    references = pin(table_references(catalog))
-    waves = _per_schema(references, _waves_in_task, longest_paths, "bigint", task_limit)
-    parents = references.groupBy(*TABLE).count()
+    edges = _edges(catalog)
+    parents = edges.groupBy("node").count().select("node.*", "count")
     return (
         catalog.source_tables()
         .join(parents, TABLE, "left")
-        .join(waves, TABLE, "left")
+        .join(longest_paths(edges).select("node.*", "depth"), TABLE, "left")
         .selectExpr(
             *TABLE,
             "int(zeroifnull(count)) AS parents",
-            "int(IF(count IS NULL, 0, answer)) AS load_wave",
+            "int(IF(count IS NULL, 0, depth)) AS load_wave",
         )
     )
 
 
-def migration_groups(catalog: Catalog, task_limit: int = MOST_REFERENCES_PER_TASK) -> DataFrame:
+def migration_groups(catalog: Catalog) -> DataFrame:
     """Per source table, the group of tables that references tie it to, named for its least one."""
-    references = pin(table_references(catalog))
-    linked = _per_schema(references, _groups_in_task, connected_components, "string", task_limit)
+    linked = connected_components(_edges(catalog)).select("node.*", "component")
     members = pin(
         catalog.source_tables()
         .join(linked, TABLE, "left")
-        .select(*TABLE, F.coalesce("answer", "table_name").alias("group_name"))
+        .select(*TABLE, F.coalesce("component.table_name", "table_name").alias("group_name"))
     )
     group = ["schema_id", "group_name"]
     sizes = members.groupBy(*group).agg(F.count("*").alias("group_size"))
     return skew_safe_join(members, sizes, group, TABLE).select(*TABLE, "group_name", "group_size")
 
 
-def _per_schema(
-    references: DataFrame,
-    in_task: Callable[[References], dict[str, object]],
-    across_cluster: Callable[[DataFrame], DataFrame],
-    answer_type: str,
-    task_limit: int,
-) -> DataFrame:
-    """An ``answer`` for the tables on references, by the method that suits each schema's size."""
-
-    def solve_each(small: DataFrame) -> DataFrame:
-        solve = F.udf(in_task, f"map<string, {answer_type}>", useArrow=True)
-        pairs = F.collect_list(F.array("table_name", "ref_table")).alias("pairs")
-        schemas = small.groupBy("schema_id").agg(pairs)
-        return schemas.select("schema_id", F.explode(solve("pairs")).alias("table_name", "answer"))
-
-    large_schemas = references.groupBy("schema_id").count().where(F.col("count") > task_limit)
-    if large_schemas.isEmpty():
-        return solve_each(references)
-
-    sized = skew_safe_join(references, pin(large_schemas), ["schema_id"], references.columns)
-    edges = sized.where("count IS NOT NULL").selectExpr(
-        "struct(schema_id, table_name) AS node",
-        "struct(schema_id, ref_table AS table_name) AS parent",
+def _edges(catalog: Catalog) -> DataFrame:
+    return pin(
+        table_references(catalog).selectExpr(
+            "struct(schema_id, table_name) AS node",
+            "struct(schema_id, ref_table AS table_name) AS parent",
+        )
     )
-    solved = across_cluster(edges).toDF("node", "answer")
-    answer = "answer.table_name" if answer_type == "string" else "answer"
-    return solve_each(sized.where("count IS NULL")).union(solved.select("node.*", answer))
-
-
-def _waves_in_task(references: References) -> dict[str, int]:
-    """Peel off the tables whose parents are all placed; those held up by a cycle get no wave."""
-    children, unplaced_parents = defaultdict(list), defaultdict(int)
-    for table, parent in references:
-        children[parent].append(table)
-        unplaced_parents[table] += 1
-    waves = {table: 0 for table in children if table not in unplaced_parents}
-    placed = list(waves)
-    for parent in placed:
-        for table in children[parent]:
-            unplaced_parents[table] -= 1
-            if not unplaced_parents[table]:
-                waves[table] = waves[parent] + 1
-                placed.append(table)
-    return waves
-
-
-def _groups_in_task(references: References) -> dict[str, str]:
-    """Spread each name that is still free, least first, over all tables linked to it."""
-    neighbours = defaultdict(list)
-    for table, parent in references:
-        neighbours[table].append(parent)
-        neighbours[parent].append(table)
-    groups = {}
-    for least in sorted(neighbours):
-        pending = [least]
-        while pending:
-            table = pending.pop()
-            if table not in groups:
-                groups[table] = least
-                pending.extend(neighbours[table])
-    return groups

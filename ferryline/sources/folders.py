@@ -1,8 +1,6 @@
 """The few file operations that jobs need, on any file system that Hadoop can reach."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -53,15 +51,16 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
-@contextmanager
-def folder_for_block(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder below ``parent`` that is removed, with all put in it, when the block ends."""
-    folder = f"{parent}/block-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    try:
-        yield folder
-    finally:
-        file_system.delete(location, True)
+class OwnFolder:
+    """A folder of a new name below ``parent``. Only such folders are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/block-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was put in it."""
+        self._file_system.delete(self._location, True)
 
 
 def draft_path(folder: str) -> str:

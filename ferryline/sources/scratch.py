@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -24,12 +24,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Let the scratch paths taken in a block end with it, so that endless jobs pile nothing up."""
-    with folders.folder_for_block(spark, _application_folder(spark)) as folder:
-        outer = _block_folder.set(folder)
-        try:
+    folder = folders.OwnFolder(spark, _application_folder(spark))
+    try:
+        with _scratch_in(folder):
             yield
-        finally:
-            _block_folder.reset(outer)
+    finally:
+        folder.remove()
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -41,6 +41,32 @@ def pin(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "pinned"))
 
 
+def iterate(
+    start: DataFrame, step: Callable[[DataFrame], DataFrame], goes_on: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` while ``goes_on`` holds. Each pass is pinned, and frees the pass before it."""
+    spark = start.sparkSession
+    home = scratch_path(spark, "passes")
+    folder = folders.OwnFolder(spark, home)
+    with _scratch_in(folder):
+        rows = pin(start)
+    while goes_on(rows):
+        earlier, folder = folder, folders.OwnFolder(spark, home)
+        with _scratch_in(folder):
+            rows = pin(step(rows))
+        earlier.remove()
+    return rows
+
+
+@contextmanager
+def _scratch_in(folder: folders.OwnFolder) -> Iterator[None]:
+    outer = _block_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+
+
 def _application_folder(spark: SparkSession) -> str:
     root = _shared_root(spark)
     owner = (spark.sparkContext.applicationId, root)
@@ -54,6 +80,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.startswith("local"):
+    # Only where all tasks run in this very process is a folder of this machine shared by them.
+    if context.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise SettingsError("set spark.checkpoint.dir to a folder that every executor can reach")

@@ -2,15 +2,10 @@
 
 import random
 
-import pytest
-
-from ferryline.operators import load_planning
 from ferryline.operators.graphs import connected_components, follow_to_root, longest_paths
 from ferryline.operators.rows import small_table
-from ferryline.queries import schemas_sql
-from ferryline.sources.dictionaries import stored_catalog
-from ferryline.sources.stores import FolderStore
-from tests.support.rows import assert_same_rows, run_sql
+from ferryline.sources.scratch import pin
+from tests.support.rows import assert_same_rows
 
 EDGES = "node bigint, parent bigint"
 
@@ -51,14 +46,15 @@ def test_longest_paths_ignore_shortcuts_and_stop_at_cycles(spark):
     assert_same_rows(longest_paths(small_table(spark, list(edges), EDGES)), expected)
 
 
-@pytest.mark.parametrize(
-    ("plan", "sql"),
-    [
-        (load_planning.load_waves, schemas_sql.TABLE_LOAD_ORDER),
-        (load_planning.migration_groups, schemas_sql.TABLE_MIGRATION_GROUPS),
-    ],
-    ids=["waves", "groups"],
-)
-def test_schemas_too_large_for_a_task_get_the_same_plan(spark, sample_dir, plan, sql):
-    catalog = stored_catalog(FolderStore(spark, sample_dir))
-    assert_same_rows(plan(catalog, task_limit=20), run_sql(sample_dir, sql)[1])
+def test_a_long_chain_with_shortcuts_and_a_cycle_takes_few_jobs(spark):
+    dice = random.Random(5)
+    chain = dice.sample(range(20_000), 20_000)
+    edges = set(zip(chain[1:], chain))
+    edges |= {(chain[at], dice.choice(chain[:at])) for at in dice.sample(range(1, 20_000), 100)}
+    edges |= {(-1, -2), (-2, -3), (-3, -1), (-3, chain[-1])}
+    spark.sparkContext.setJobGroup("long chain", "")
+    depths = longest_paths(pin(small_table(spark, list(edges), EDGES))).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("long chain")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert dict(depths) == dict(zip(chain, range(20_000))) | dict.fromkeys([-1, -2, -3])
+    assert len(jobs) < 250
