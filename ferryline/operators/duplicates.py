@@ -3,6 +3,10 @@
 The lines of a group are read in order, remembering the last kept one. A line is dropped if that
 one was a BIND, or if it is of the same phase and less than 100 ms later. Dropped lines are never
 remembered, so each verdict depends on all earlier ones, and ``lag`` cannot express the rule.
+
+Some lines, the *anchors*, are kept whatever came before: the first of a phase, and one after a
+quiet gap. They cut a group of any length into stretches. Most stretches are settled by their anchor
+alone, and only one that stays crowded for long needs pointer jumping.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -10,97 +14,79 @@ from pyspark.sql import functions as F
 
 from ferryline.operators.graphs import follow_to_root
 from ferryline.operators.sequences import KeyedSequence, look_around
-from ferryline.operators.skew import skew_safe_join
 from ferryline.sources.scratch import pin
 
 QUIET_MS = 100
-LONGEST_REPLAYED_GROUP = 256
-
-_LINE = ["group_id", "line_id"]
 
 
-def judge_duplicates(lines: DataFrame, replay_limit: int = LONGEST_REPLAYED_GROUP) -> DataFrame:
+def judge_duplicates(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Add ``verdict`` (kept, after_bind or too_soon) and ``kept_line_id``, the line remembered.
 
-    ``lines`` has group_id, line_id, ps and logged_ms, and is read more than once. Groups of up to
-    ``replay_limit`` lines, normally all, are replayed in one window. Longer groups get the same
-    verdicts by a method that spreads each of them over many tasks.
+    ``lines`` has group_id, line_id, ps and logged_ms, and is read more than once. ``block_rows`` is
+    passed to :class:`KeyedSequence`, which spreads a long group over many tasks.
     """
-    first_bind = F.expr("min(IF(ps = 'BIND', line_id, NULL))")
-    long_groups = (
-        lines.groupBy("group_id")
-        .agg(F.count("*").alias("size"), first_bind.alias("first_bind"))
-        .where(F.col("size") > replay_limit)
-    )
-    if long_groups.isEmpty():
-        return _replay(lines)
-    sized = skew_safe_join(lines, pin(long_groups), ["group_id"], ["line_id"])
-    judged = _replay(sized.where("size IS NULL")).unionByName(
-        _judge_in_parallel(pin(sized.where("size IS NOT NULL")))
+    marked = pin(_with_anchors(lines, block_rows))
+    judged = marked.where("NOT is_crowded").withColumn(
+        "kept_line_id", F.coalesce("first_bind", "stretch")
     )
-    return judged.drop("size", "first_bind")
-
-
-def _replay(lines: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("group_id").orderBy("line_id")
-    so_far = F.collect_list(F.struct("line_id", "ps", "logged_ms")).over(in_order)
-    remembered = f"""aggregate(so_far, so_far[0], (kept, line) -> IF(
-        kept.ps = 'BIND' OR (kept.ps = line.ps AND line.logged_ms - kept.logged_ms < {QUIET_MS}),
-        kept, line))"""
-    return (
-        lines.withColumn("so_far", so_far)
-        .withColumn("kept", F.expr(remembered))
-        .selectExpr(
-            *lines.columns,
-            """CASE WHEN kept.line_id = line_id THEN 'kept'
-                    WHEN kept.ps = 'BIND' THEN 'after_bind' ELSE 'too_soon' END AS verdict""",
-            "kept.line_id AS kept_line_id",
-        )
-    )
-
-
-def _judge_in_parallel(lines: DataFrame) -> DataFrame:
-    """The first BIND is always kept and ends its group; only the lines up to it need thought."""
-    undecided = lines.where("first_bind IS NULL OR line_id <= first_bind")
-    kept = _kept_lines(_time_peaks(undecided.select(*_LINE, "ps", "logged_ms")))
-    marked = lines.join(kept.withColumn("own_id", F.col("line_id")), _LINE, "left")
-    return (
-        KeyedSequence.of(marked, ["group_id"], "line_id")
-        .with_running_max("kept_line_id", F.col("own_id"))
-        .rows()
-        .selectExpr(
-            *lines.columns,
-            """CASE WHEN kept_line_id = line_id THEN 'kept'
-                    WHEN line_id > first_bind THEN 'after_bind' ELSE 'too_soon' END AS verdict""",
-            "kept_line_id",
-        )
+    crowded = marked.where("is_crowded")
+    if not crowded.isEmpty():
+        judged = judged.unionByName(_with_kept_line(crowded, block_rows))
+    return judged.selectExpr(
+        *lines.columns,
+        """CASE WHEN kept_line_id = line_id THEN 'kept'
+                WHEN line_id > first_bind THEN 'after_bind' ELSE 'too_soon' END AS verdict""",
+        "kept_line_id",
     )
 
 
-def _time_peaks(lines: DataFrame) -> DataFrame:
-    """The only lines that can be kept: the first of each run, and those later than all before.
+def _with_anchors(lines: DataFrame, block_rows: int | None) -> DataFrame:
+    """Add the ``first_bind`` so far, and the id of the latest anchor as ``stretch``.
 
-    A run is a stretch of timed lines of one phase. Its first line is kept whatever came earlier.
+    A run is a row of timed lines of one phase, and its peak the latest time in it so far. Only a
+    line that ``is_peak`` can be kept. A line ``is_crowded`` if its anchor is too old to settle it.
     """
     continues = "previous.ps = ps AND previous.logged_ms IS NOT NULL AND logged_ms IS NOT NULL"
+    this_line = F.struct("line_id", "peak.ms")
+    after_quiet = F.expr(f"run = line_id OR peak.ms - earlier_ms >= {QUIET_MS}")
+    is_beyond = f"peak.ms - anchor.ms >= {QUIET_MS}"
+    # The first line that is late enough after an anchor is kept too, and so is another anchor.
+    first_beyond = F.expr(f"{is_beyond} AND earlier_ms - anchor.ms < {QUIET_MS}")
     return (
-        KeyedSequence.of(lines, ["group_id"], "line_id")
+        KeyedSequence.of(lines, ["group_id"], "line_id", block_rows)
+        .with_running_min("first_bind", F.expr("IF(ps = 'BIND', line_id, NULL)"))
         .with_previous("previous", F.struct("ps", "logged_ms"))
         .with_running_max("run", F.expr(f"IF({continues}, NULL, line_id)"))
         .with_running_max("peak", F.struct("run", F.zeroifnull("logged_ms").alias("ms")))
+        .with_previous("earlier_ms", F.col("peak.ms"))
+        .with_running_max("anchor", F.when(after_quiet, this_line))
+        .with_running_max("anchor", F.when(first_beyond, this_line).otherwise(F.col("anchor")))
         .rows()
-        .groupBy("group_id", "run", F.col("peak.ms").alias("ms"))
-        .agg(F.min("line_id").alias("line_id"))
+        .selectExpr(
+            *lines.columns,
+            "first_bind",
+            "anchor.line_id AS stretch",
+            "peak.ms > earlier_ms AS is_peak",
+            f"first_bind IS NULL AND {is_beyond} AS is_crowded",
+        )
     )
 
 
+def _with_kept_line(crowded: DataFrame, block_rows: int | None) -> DataFrame:
+    peaks = crowded.where("is_peak").selectExpr("group_id", "stretch", "line_id", "logged_ms AS ms")
+    kept = _kept_lines(peaks).withColumn("own_id", F.col("line_id"))
+    marked = pin(crowded.join(kept, ["group_id", "line_id"], "left"))
+    sequence = KeyedSequence.of(marked, ["group_id"], "line_id", block_rows)
+    return sequence.with_running_max("kept_line_id", F.col("own_id")).rows().drop("own_id")
+
+
 def _kept_lines(peaks: DataFrame) -> DataFrame:
     """The peaks that the rule keeps.
 
     Keeping every line that is quiet enough picks as many lines as can be picked at all, and so does
     picking backwards from any line. A line is therefore kept exactly if the backward chain from it
     is longer than that from the line before, and backward chains can be measured by pointer
-    jumping. They end at an *anchor*: a peak after a quiet gap, which is kept in any case.
+    jumping. They end at the first peak of their stretch, which is kept in any case.
     """
 
     def link_back(rows: DataFrame, block: WindowSpec) -> DataFrame:
@@ -113,7 +99,8 @@ def _kept_lines(peaks: DataFrame) -> DataFrame:
             {"near_anchor": F.max("anchor").over(recent), "step": F.max("line_id").over(earlier)}
         )
 
-    links = look_around(peaks, ["group_id", "run"], "ms", 2 * QUIET_MS, link_back).selectExpr(
+    linked = look_around(peaks, ["group_id", "stretch"], "ms", 2 * QUIET_MS, link_back)
+    links = linked.selectExpr(
         "struct(group_id, line_id) AS node",
         "IF(near_anchor = line_id, NULL, "
         "struct(group_id, coalesce(near_anchor, step) AS line_id)) AS parent",

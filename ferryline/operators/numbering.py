@@ -58,8 +58,8 @@ def first_rows(
     """The first ``limit`` rows with their ``row_no``.
 
     ``orderBy().limit()`` would send ``limit`` rows from every partition to one task. Here a sample
-    bounds the leading order column, and only the rows below the bound are sorted. If they turn
-    out too few, all rows are.
+    bounds the order, and only the rows before the bound are sorted. If they turn out too few, all
+    rows are.
     """
     require_at_least(0, limit=limit)
     early = None if fits_broadcast(rows) else _probably_early(rows, order_by, limit)
@@ -110,11 +110,22 @@ def cut_pages(rows: DataFrame, order_by: Sequence[str], pages: Sequence[Page]) -
 
 def _probably_early(rows: DataFrame, order_by: Sequence[str], limit: int) -> Column | None:
     """A filter that keeps the start of the order, most likely ``limit`` rows or more of it."""
-    leading = named(order_by[0])
-    values = rows.select(leading).where(leading.isNotNull())
-    sample = values.sample(min(1.0, _EXPECTED_IN_SAMPLE / max(limit, 1)), seed=0)
-    lowest = sample.orderBy(leading).limit(_BOUNDING_RANK)
-    found, bound = lowest.agg(F.count("*"), F.max(leading).cast("string")).first()
-    if found < _BOUNDING_RANK:
+    columns = [named(name) for name in order_by]
+    sample = rows.select(*columns).sample(min(1.0, _EXPECTED_IN_SAMPLE / max(limit, 1)), seed=0)
+    lowest = sample.orderBy(_position(columns)).limit(_BOUNDING_RANK)
+    texts = lowest.select(*[column.cast("string") for column in columns]).collect()
+    if len(texts) < _BOUNDING_RANK:
         return None
-    return leading <= F.lit(bound).try_cast(values.schema[0].dataType)
+    bound = [
+        F.lit(text).try_cast(field.dataType)
+        for text, field in zip(texts[-1], sample.schema, strict=True)
+    ]
+    # The first test adds nothing to the second, but a store can apply it while reading.
+    leads = bound[0].isNull() | (columns[0] <= bound[0])
+    return leads & (_position(columns) <= _position(bound))
+
+
+def _position(values: Sequence[Column]) -> Column:
+    """One value that sorts as these do with nulls last."""
+    parts = [part for value in values for part in (value.isNull(), value)]
+    return F.struct(*[part.alias(f"part_{place}") for place, part in enumerate(parts)])

@@ -21,6 +21,7 @@ from ferryline.operators.json_rows import with_json
 from ferryline.operators.rows import spread, with_once
 from ferryline.operators.sequences import KeyedSequence
 from ferryline.operators.skew import skew_safe_join
+from ferryline.sources.scratch import pin
 
 _DECIMAL = "struct<scale: int, value: string>"
 
@@ -92,7 +93,7 @@ def catch_up(copy: DataFrame, latest: DataFrame, table: ReplicatedTable) -> Data
 
 def row_history(messages: DataFrame, table: ReplicatedTable) -> DataFrame:
     """One row per version of a row: from its insert or update to the key's next change."""
-    changes = applicable_changes(decode_messages(messages, table)).distinct()
+    changes = pin(applicable_changes(decode_messages(messages, table)).distinct())
     return (
         KeyedSequence.of(changes, [table.key], "msg_offset")
         .with_running_sum("version_no", F.expr("int(op <> 'd')"))

@@ -1,5 +1,7 @@
 """Ordered window functions per key that never gather all rows of a key in one task."""
 
+import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -7,42 +9,55 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ferryline.functions.basics import floor_div
+from ferryline.session import shuffle_partitions
+from ferryline.sources.scratch import pin
 
-BLOCK_WIDTH = 4096
+_LEAST_BLOCK_ROWS = 4096
+_SAMPLED_PER_BLOCK = 16
 # A time block is this many times wider than the reach, so few rows lie near an edge.
 _REACHES_PER_TIME_BLOCK = 32
+_BLOCK = ["_key", "_block"]
 
 
 @dataclass(frozen=True)
 class KeyedSequence:
     """The rows of each key in the order of an integer, such as an offset, unique within the key.
 
-    The order is cut into blocks of fixed width and every window runs inside one block. Only the
-    rows at the ends of the blocks meet in a window per key, to carry values from block to block.
+    A key with more rows than a task should get is cut into ranges of about equally many rows, and
+    every window runs inside one such block. One row per block carries values from block to block,
+    so all windows together shuffle the table once.
     """
 
     blocked: DataFrame
-    keys: Sequence[str]
     order: str
+    has_cuts: bool
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: str, block_width: int = BLOCK_WIDTH
+        cls, rows: DataFrame, keys: Sequence[str], order: str, block_rows: int | None = None
     ) -> "KeyedSequence":
-        """Start from plain rows."""
-        return cls(rows.withColumn("_block", floor_div(F.col(order), block_width)), keys, order)
+        """Start from rows that are cheap to read more than once, such as pinned ones.
+
+        By default a block is one shuffle partition's share of the rows.
+        """
+        keyed = rows.withColumn("_key", F.struct(F.lit(0), *keys))
+        cuts = _sampled_cuts(keyed, order, block_rows)
+        own_cuts = F.from_json(F.lit(json.dumps(cuts)), "map<string, array<bigint>>")
+        block = _count_up_to(F.col("_block"), F.col(order), max(map(len, cuts.values()), default=1))
+        blocked = keyed.withColumn("_block", own_cuts[F.xxhash64("_key").cast("string")])
+        return cls(blocked.withColumn("_block", block), order, bool(cuts))
 
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.blocked.drop("_block")
+        return self.blocked.drop(*_BLOCK)
 
     def with_previous(self, name: str, value: Column) -> "KeyedSequence":
         """Add ``value`` as it is in the key's previous row; null in the first row."""
-        return self._with_neighbour(name, value, F.lag)
+        return self._with_neighbour(name, value, F.lag, F.max_by)
 
     def with_next(self, name: str, value: Column) -> "KeyedSequence":
         """Add ``value`` as it is in the key's next row; null in the last row."""
-        return self._with_neighbour(name, value, F.lead)
+        return self._with_neighbour(name, value, F.lead, F.min_by)
 
     def with_running_sum(self, name: str, value: Column) -> "KeyedSequence":
         """Add the sum of a non-null ``value`` over the key's rows up to and including this one."""
@@ -52,28 +67,22 @@ class KeyedSequence:
         """Add the greatest ``value`` over the key's rows up to and including this one."""
         return self._with_running(name, value, F.max, F.greatest)
 
-    def _window(self, part: Column) -> WindowSpec:
-        return Window.partitionBy(*self.keys, part).orderBy(self.order)
+    def with_running_min(self, name: str, value: Column) -> "KeyedSequence":
+        """Add the least ``value`` over the key's rows up to and including this one."""
+        return self._with_running(name, value, F.min, F.least)
 
     def _with_neighbour(
-        self, name: str, value: Column, shift: Callable[..., Column]
+        self, name: str, value: Column, shift: Callable[..., Column], end: Callable[..., Column]
     ) -> "KeyedSequence":
-        in_block = self._window(F.col("_block"))
-        is_inner = (
-            F.lag(self.order).over(in_block).isNotNull()
-            & F.lead(self.order).over(in_block).isNotNull()
-        )
-        marked = self.blocked.withColumns(
-            {
-                name: shift(value).over(in_block),
-                "_found": shift(self.order).over(in_block).isNotNull(),
-                "_inner_block": F.when(is_inner, F.col("_block")),
-            }
+        in_block = Window.partitionBy(*_BLOCK).orderBy(self.order)
+        at_edge = shift(self.order).over(in_block).isNull()
+        return self._with(
+            name,
+            shift(value).over(in_block),
+            end(value, self.order),
+            lambda ends, blocks: shift(ends).over(blocks),
+            lambda own, carried: F.when(at_edge, carried).otherwise(own),
         )
-        across_blocks = shift(value).over(self._window(F.col("_inner_block")))
-        neighbour = F.when(F.col("_found"), F.col(name)).otherwise(across_blocks)
-        done = marked.withColumn(name, neighbour)
-        return replace(self, blocked=done.drop("_found", "_inner_block"))
 
     def _with_running(
         self,
@@ -82,20 +91,59 @@ class KeyedSequence:
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> "KeyedSequence":
-        in_block = self._window(F.col("_block"))
-        is_inner = F.lead(self.order).over(in_block).isNotNull()
-        marked = self.blocked.withColumns(
-            {
-                name: aggregate(value).over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
-                "_inner_block": F.when(is_inner, F.col("_block")),
-            }
+        in_block, start = Window.partitionBy(*_BLOCK).orderBy(self.order), Window.unboundedPreceding
+        return self._with(
+            name,
+            aggregate(value).over(in_block.rowsBetween(start, 0)),
+            aggregate(value),
+            lambda totals, blocks: aggregate(totals).over(blocks.rowsBetween(start, -1)),
+            combine,
+        )
+
+    def _with(
+        self,
+        name: str,
+        in_block: Column,
+        summary: Column,
+        carry: Callable[[Column, WindowSpec], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> "KeyedSequence":
+        if not self.has_cuts:
+            return replace(self, blocked=self.blocked.withColumn(name, in_block))
+        blocks = Window.partitionBy("_key").orderBy("_block")
+        # There are at most two blocks for each cut, and the cuts are about as many as partitions.
+        carried = pin(
+            self.blocked.where("_block IS NOT NULL")
+            .groupBy(*_BLOCK)
+            .agg(summary.alias("_carried"))
+            .withColumn("_carried", carry(F.col("_carried"), blocks))
         )
-        # The last row of a block holds its total, and brings back the total of the blocks before.
-        earlier = self._window(F.col("_inner_block")).rowsBetween(Window.unboundedPreceding, -1)
-        past = F.when(F.col("_inner_block").isNull(), aggregate(F.col(name)).over(earlier))
-        shared = F.max("_past").over(Window.partitionBy(*self.keys, "_block"))
-        done = marked.withColumn("_past", past).withColumn(name, combine(F.col(name), shared))
-        return replace(self, blocked=done.drop("_past", "_inner_block"))
+        joined = self.blocked.join(F.broadcast(carried), _BLOCK, "left")
+        done = joined.withColumn(name, combine(in_block, F.col("_carried")))
+        return replace(self, blocked=done.drop("_carried"))
+
+
+def _sampled_cuts(keyed: DataFrame, order: str, block_rows: int | None) -> dict[int, list[int]]:
+    """By the hash of each key that fills more than a block, the places at which to cut it."""
+    if block_rows is None:
+        block_rows = max(keyed.count() // shuffle_partitions(keyed.sparkSession), _LEAST_BLOCK_ROWS)
+    per_block = min(_SAMPLED_PER_BLOCK, block_rows)
+    drawn = F.pmod(F.xxhash64("_key", order), F.lit(block_rows)) < per_block
+    sample = sorted(keyed.where(drawn).select(F.xxhash64("_key"), order).dropna().collect())
+    cuts = defaultdict(list)
+    for key_hash, place in sample[::per_block]:
+        cuts[key_hash].append(place)
+    return {key_hash: places for key_hash, places in cuts.items() if len(places) > 1}
+
+
+def _count_up_to(ascending: Column, value: Column, longest: int) -> Column:
+    """How many elements are at most ``value``, by binary search; null for a null array."""
+    steps = F.lit([2**power for power in reversed(range(longest.bit_length()))])
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.when(ascending.isNotNull(), F.aggregate(steps, F.lit(0), advance))
 
 
 def time_blocks(time: Column, reach: int, reaches_per_block: int) -> tuple[Column, Column]:

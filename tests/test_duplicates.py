@@ -23,8 +23,8 @@ def test_dropped_lines_are_not_remembered(spark):
     assert_same_rows(judged(spark, lines), expected)
 
 
-@pytest.mark.parametrize("replay_limit", [1, 256])
-def test_long_and_short_groups(spark, replay_limit):
+@pytest.mark.parametrize("block_rows", [7, None])
+def test_long_and_short_groups(spark, block_rows):
     dice, lines, clock = random.Random(5), [], -20_000
     for line_id in range(0, 30_000, 3):
         group = dice.choice([0, 0, 1, 2, dice.randrange(3, 500)])
@@ -34,7 +34,7 @@ def test_long_and_short_groups(spark, replay_limit):
         time = clock - dice.choice([0, 0, 0, 150]) if calm else dice.choice([None, clock + 300])
         lines.append((group, line_id, phase, time))
     expected = duplicate_verdicts(lines, 100)
-    assert_same_rows(judged(spark, lines, replay_limit=replay_limit), expected)
+    assert_same_rows(judged(spark, lines, block_rows=block_rows), expected)
 
 
 def test_a_long_group_that_never_falls_quiet(spark):

@@ -11,7 +11,7 @@ from ferryline.operators import numbering
 from ferryline.operators.numbering import Page, first_rows, number_rows, page_by_offset, row_chunks
 from ferryline.operators.rows import small_table
 from ferryline.operators.sequences import KeyedSequence, look_around
-from tests.support.rows import assert_same_rows
+from tests.support.rows import assert_same_rows, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,13 @@ def test_first_rows_recovers_from_a_bound_that_is_too_low(shuffled, no_broadcast
     assert_same_rows(first_rows(rows, ["shop", "id"], 1500), expected[:1500])
 
 
+def test_a_page_inside_a_hot_leading_value_sorts_few_rows(spark, no_broadcast):
+    rows = spark.range(50_000).withColumn("shop", F.lit(7))
+    first = first_rows(rows, ["shop", "id"], 500)
+    assert_same_rows(first, [(id_, 7, id_ + 1) for id_ in range(500)])
+    assert spark.read.parquet(*first.inputFiles()).count() < 1500
+
+
 def test_consecutive_pages_neither_overlap_nor_leave_gaps(shuffled):
     rows, expected = shuffled
     pages = [page_by_offset(rows, ["shop", "id"], offset, 1100) for offset in (0, 1100, 2200)]
@@ -68,8 +75,8 @@ def test_numbering_needs_an_order_and_a_chunk(spark):
         row_chunks(spark.range(3), ["id"], 0)
 
 
-@pytest.mark.parametrize("block_width", [1, 2, 7, 10_000])
-def test_keyed_sequence_equals_plain_windows(spark, block_width):
+@pytest.mark.parametrize("block_rows", [1, 2, 7, 10_000])
+def test_keyed_sequence_equals_plain_windows(spark, block_rows):
     dice = random.Random(2)
     rows = small_table(
         spark,
@@ -85,7 +92,7 @@ def test_keyed_sequence_equals_plain_windows(spark, block_width):
     )
     value, history = F.col("value"), Window.partitionBy("key").orderBy("at")
     sequence = (
-        KeyedSequence.of(rows, ["key"], "at", block_width)
+        KeyedSequence.of(rows, ["key"], "at", block_rows)
         .with_previous("previous", value)
         .with_running_sum("total", F.zeroifnull(value))
         .with_next("following", value)
@@ -95,6 +102,17 @@ def test_keyed_sequence_equals_plain_windows(spark, block_width):
     assert_same_rows(sequence.rows(), rows.select("*", *[part.over(history) for part in plain]))
 
 
+def test_a_hot_key_with_sparse_offsets_is_spread_over_many_tasks(spark, many_partitions):
+    rows = spark.range(120_000).selectExpr("IF(id % 4 = 0, id, -1) AS key", "id * 5000 AS at")
+    sequence = KeyedSequence.of(rows, ["key"], "at").with_running_sum("place", F.lit(1))
+    hot = sequence.with_previous("previous", F.col("place")).rows().where("key = -1")
+    assert physical_plan(hot).count("Exchange hashpartitioning") == 1
+    tasks = hot.groupBy(F.spark_partition_id()).agg(F.expr("sum(place - zeroifnull(previous))"))
+    loads = [load for _, load in tasks.collect()]
+    assert sum(loads) == 90_000
+    assert len(loads) >= 3 and max(loads) < 60_000
+
+
 def test_look_around_sees_across_the_edges_of_time_blocks(spark):
     def count_neighbours(rows, window):
         return rows.withColumn("near", F.count("*").over(window.orderBy("id").rangeBetween(-3, 3)))
