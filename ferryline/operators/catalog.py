@@ -71,12 +71,12 @@ class Catalog:
         on = ["schema_id", "side", "stored_name"]
         return skew_safe_join(stored, names, on, ["column_name"], "inner").drop("stored_name")
 
-    def declared_foreign_keys(self) -> DataFrame:
+    def declared_foreign_keys(self, ends: Sequence[str] = ("table_name", "ref_table")) -> DataFrame:
         """Foreign-key columns without the copies that an engine lists from and to partitions."""
         children = self.columns.where("parent_table IS NOT NULL")
         partitions = children.select("side", *TABLE).distinct()
         rows = self.keys_of_kind("R")
-        for end in ("table_name", "ref_table"):
+        for end in ends:
             on = ["side", "schema_id", end]
             rows = skew_safe_join(rows, partitions.toDF(*on), on, rows.columns, "left_anti")
         return rows

@@ -1,101 +1,42 @@
-"""Compare the structure of every source table with that of its migrated partner."""
+"""Compare the structure of every source table with that of its migrated partner.
 
-from functools import reduce
+One shuffle gathers both sides of each table into one row. Every check is an expression on that
+row's lists, which an engine's limit on the columns of a table keeps short.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.functions.basics import list_in_order
+from ferryline.functions.basics import let
 from ferryline.functions.column_types import is_sized
-from ferryline.operators.catalog import IS_SOURCE, IS_TARGET, TABLE, Catalog, expected_type
+from ferryline.operators.catalog import IS_SOURCE, TABLE, Catalog, expected_type
 
 INDEX_SUFFIX = "_IDX"
 CHECKS = ("columns", "not_null", "indexes", "foreign_keys", "primary_key")
 
+_SIDES = ("source", "target")
+
 
 def column_findings(catalog: Catalog) -> DataFrame:
     """Columns that are on one side only, or of the wrong ``type`` or ``length`` in the target."""
-    name = F.lower("column_name").alias("name")
-    length = F.zeroifnull("data_length")
-    source = catalog.source_columns().select(
-        *TABLE,
-        name,
-        F.col("column_name").alias("source_column"),
-        expected_type().alias("expected_type"),
-        F.when(is_sized(F.col("data_type")), length).alias("expected_length"),
-    )
-    target = catalog.under_source_name(catalog.columns.where(IS_TARGET)).select(
-        *TABLE,
-        name,
-        F.col("column_name").alias("target_column"),
-        "data_type",
-        length.alias("length"),
-    )
-    findings = """explode(array_compact(array(
-        IF(target_column IS NULL, 'source_only', NULL),
-        IF(source_column IS NULL, 'target_only', NULL),
-        IF(data_type <> expected_type, 'type', NULL),
-        IF(length <> expected_length, 'length', NULL)))) AS finding"""
-    pairs = source.join(target, [*TABLE, "name"], "full")
-    return pairs.selectExpr(*TABLE, "source_column", "target_column", findings)
+    return _table_pairs(catalog).select(*TABLE, F.inline(_column_findings()))
 
 
 def not_null_findings(catalog: Catalog) -> DataFrame:
     """Columns that are required on one side, and nullable or absent on the other."""
-    return (
-        catalog.under_source_name(catalog.columns)
-        .groupBy(*TABLE, F.lower("column_name").alias("column_name"))
-        .agg(
-            F.expr(f"bool_or(not_null AND {IS_SOURCE}) AS source_requires"),
-            F.expr(f"bool_or(not_null AND {IS_TARGET}) AS target_requires"),
-            F.expr(f"bool_or({IS_SOURCE}) AND bool_or({IS_TARGET}) AS on_both"),
-        )
-        .where("source_requires <> target_requires")
-        .selectExpr(
-            *TABLE,
-            "column_name",
-            "IF(source_requires, 'source', 'target') AS required_in",
-            "IF(on_both, 'nullable', 'absent') AS other_side",
-        )
-    )
+    return _table_pairs(catalog).select(*TABLE, F.inline(_not_null_findings())).drop("finding")
 
 
 def index_columns(catalog: Catalog) -> DataFrame:
     """Every index of a source table or its partner, with its upper-cased ``columns`` in order."""
-    indexes = catalog.under_source_name(catalog.keys_of_kind("I"))
-    return indexes.groupBy(*TABLE, "side", "key_name").agg(_columns_in_order().alias("columns"))
+    return _table_pairs(catalog, "I").select(*TABLE, F.inline(F.concat(*map(_indexes, _SIDES))))
 
 
 def index_findings(catalog: Catalog, suffix: str = INDEX_SUFFIX) -> DataFrame:
     """Indexes without a match, or matched with other columns. Target names end in ``suffix``."""
-    indexes = index_columns(catalog)
-
-    def side(name: str, added_suffix: str) -> DataFrame:
-        return indexes.where(F.col("side") == name).select(
-            *TABLE,
-            F.lower(F.concat("key_name", F.lit(added_suffix))).alias("name"),
-            F.col("key_name").alias(f"{name}_index"),
-            F.col("columns").alias(name),
-        )
-
-    finding = """CASE
-        WHEN target IS NULL THEN 'source_only'
-        WHEN source IS NULL THEN 'target_only'
-        WHEN sort_array(array_distinct(source)) <> sort_array(array_distinct(target)) THEN 'columns'
-    END AS finding"""
-    return (
-        side("source", suffix)
-        .join(side("target", ""), [*TABLE, "name"], "full")
-        .selectExpr(
-            *TABLE,
-            "source_index",
-            "target_index",
-            finding,
-            "array_join(source, ',') AS source_columns",
-            "array_join(target, ',') AS target_columns",
-        )
-        .where("finding IS NOT NULL")
-    )
+    return _table_pairs(catalog, "I").select(*TABLE, F.inline(_index_findings(suffix)))
 
 
 def foreign_key_findings(catalog: Catalog) -> DataFrame:
@@ -104,82 +45,246 @@ def foreign_key_findings(catalog: Catalog) -> DataFrame:
     The finding says whether the other side has these columns pointing at an ``other_table``, has
     ``other_columns`` pointing at this table, or is ``missing`` the key altogether.
     """
-    rows = catalog.declared_foreign_keys().where("ref_table IS NOT NULL")
-    key_columns = F.array_join(F.sort_array(F.collect_set(F.upper("column_name"))), ",")
-    keys = (
-        catalog.under_source_name(rows)
-        .groupBy(*TABLE, "side", "key_name", "ref_table")
-        .agg(key_columns.alias("key_columns"))
-        .select(*TABLE, "side", "key_columns", F.upper("ref_table").alias("ref_table"))
-        .repartition(*TABLE)
-        .distinct()
+    return _table_pairs(catalog, "R").select(*TABLE, F.inline(_foreign_key_findings()))
+
+
+def compare_primary_keys(catalog: Catalog) -> DataFrame:
+    """Both primary keys of every source table, compared by length and then place by place."""
+    compared = _table_pairs(catalog, "P").select(*TABLE, F.inline(_primary_keys()))
+    return compared.withColumnRenamed("finding", "status").fillna("match", "status")
+
+
+def findings_by_table(catalog: Catalog) -> DataFrame:
+    """Per source table, a list of ``findings``: ``check``, ``finding`` and ``details`` as JSON."""
+    per_check = (
+        _column_findings(),
+        _not_null_findings(),
+        _index_findings(INDEX_SUFFIX),
+        _foreign_key_findings(),
+        _with_finding(_primary_keys()),
     )
 
-    def on_both_sides(*traits: str) -> Column:
-        alike = Window.partitionBy(*TABLE, *traits)
-        return F.min("side").over(alike) != F.max("side").over(alike)
+    def uniform(check: str, findings: Column) -> Column:
+        return F.transform(
+            findings,
+            lambda found: _struct(
+                check=F.lit(check),
+                finding=found["finding"],
+                details=F.to_json(found.dropFields("finding")),
+            ),
+        )
+
+    findings = F.concat(*map(uniform, CHECKS, per_check)).alias("findings")
+    return _table_pairs(catalog, "I", "P", "R").select(*TABLE, findings)
 
-    finding = (
-        F.when(on_both_sides("key_columns", "ref_table"), None)
-        .when(on_both_sides("key_columns"), "other_table")
-        .when(on_both_sides("ref_table"), "other_columns")
-        .otherwise("missing")
+
+def all_findings(by_table: DataFrame) -> DataFrame:
+    """One row for each finding of :func:`findings_by_table`."""
+    return by_table.select(*TABLE, F.inline("findings"))
+
+
+def verdicts(by_table: DataFrame) -> DataFrame:
+    """Per source table, which checks found nothing, and ``status`` OK if none found anything."""
+    return by_table.select(
+        *TABLE,
+        *[(~F.array_contains("findings.check", check)).alias(f"{check}_ok") for check in CHECKS],
+        F.when(F.size("findings") == 0, "OK").otherwise("ERROR").alias("status"),
     )
-    return keys.withColumn("finding", finding).where("finding IS NOT NULL")
 
 
-def compare_primary_keys(catalog: Catalog) -> DataFrame:
-    """Both primary keys of every source table, compared by length and then place by place."""
-    key_rows = catalog.under_source_name(catalog.keys_of_kind("P"))
-    keys = (
-        key_rows.unionByName(catalog.source_tables(), allowMissingColumns=True)
-        .groupBy(*TABLE)
+def _table_pairs(catalog: Catalog, *key_kinds: str) -> DataFrame:
+    """Per chosen source table, the ``source_`` and ``target_`` lists of ``columns`` and ``keys``.
+
+    The partner is the target table of the same schema that bears the name in lower case.
+    """
+    length = F.zeroifnull("data_length")
+    column = _struct(
+        name=F.lower("column_name"),
+        stored=F.col("column_name"),
+        type=F.when(F.expr(IS_SOURCE), expected_type()).otherwise(F.col("data_type")),
+        length=F.when(~F.expr(IS_SOURCE) | is_sized(F.col("data_type")), length),
+        required=F.col("not_null"),
+        in_partition=F.col("parent_table").isNotNull(),
+    )
+    key = F.struct(
+        "key_position", F.upper("column_name").alias("name"), "key_kind", "key_name", "ref_table"
+    )
+    keys = catalog.keys_of_kind(*set(key_kinds) - {"R"})
+    if "R" in key_kinds:
+        foreign = catalog.declared_foreign_keys(ends=["ref_table"])
+        keys = keys.unionByName(foreign.where("ref_table IS NOT NULL"))
+    entries = catalog.columns.select(*TABLE, "side", column.alias("columns")).unionByName(
+        keys.select(*TABLE, "side", key.alias("keys")), allowMissingColumns=True
+    )
+    names_source = F.expr(f"IF({IS_SOURCE} AND columns IS NOT NULL, table_name, NULL)")
+    tables = (
+        entries.groupBy("schema_id", F.lower("table_name").alias("partner"))
         .agg(
-            _columns_in_order(IS_SOURCE).alias("source"),
-            _columns_in_order(IS_TARGET).alias("target"),
+            F.collect_list(F.struct("side", "table_name", "columns", "keys")).alias("entries"),
+            F.collect_set(names_source).alias("sources"),
         )
+        .withColumn("table_name", F.explode("sources"))
+        .where(F.col("table_name").ilike(catalog.table_pattern))
     )
-    first_difference = """IF(size(source) = size(target),
-        nullif(int(array_position(zip_with(source, target, (s, t) -> s = t), false)), 0), NULL)"""
-    return keys.withColumn("first_difference", F.expr(first_difference)).selectExpr(
-        *TABLE,
-        "array_join(source, ',') AS source_key",
-        "array_join(target, ',') AS target_key",
-        """CASE WHEN size(source) <> size(target) THEN 'length'
-                WHEN first_difference IS NOT NULL THEN 'position'
-                ELSE 'match' END AS status""",
-        "first_difference",
+    lists = [
+        f"filter(entries, e -> e.side = '{side}' AND e.table_name = {name}"
+        f" AND e.{kind} IS NOT NULL).{kind} AS {side}_{kind}"
+        for side, name in zip(_SIDES, ("table_name", "partner"), strict=True)
+        for kind in ("columns", "keys")
+    ]
+    return tables.selectExpr(*TABLE, *lists)
+
+
+def _column_findings() -> Column:
+    def judge(source: Column, target: Column) -> Column:
+        findings = F.array(
+            F.when(target["stored"].isNull(), "source_only"),
+            F.when(source["stored"].isNull(), "target_only"),
+            F.when(source["type"] != target["type"], "type"),
+            F.when(source["length"] != target["length"], "length"),
+        )
+        names = {"source_column": source["stored"], "target_column": target["stored"]}
+        return F.transform(F.array_compact(findings), lambda found: _struct(**names, finding=found))
+
+    return F.flatten(_full_join(F.col("source_columns"), F.col("target_columns"), judge))
+
+
+def _not_null_findings() -> Column:
+    def required(side: str) -> Column:
+        return F.filter(f"{side}_columns", lambda column: column["required"])["name"]
+
+    def only_in(side: str, other: str) -> Column:
+        return F.transform(
+            F.array_except(required(side), required(other)),
+            lambda name: _struct(
+                column_name=name,
+                required_in=F.lit(side),
+                other_side=F.when(
+                    F.exists(f"{other}_columns.name", name.eqNullSafe), "nullable"
+                ).otherwise("absent"),
+                finding=F.lit(f"required_in_{side}"),
+            ),
+        )
+
+    return F.concat(only_in("source", "target"), only_in("target", "source"))
+
+
+def _indexes(side: str) -> Column:
+    rows = _key_rows(side, "I")
+    return F.transform(
+        F.array_distinct(rows["key_name"]),
+        lambda name: _struct(
+            side=F.lit(side),
+            key_name=name,
+            columns=_names_in_order(F.filter(rows, lambda row: row["key_name"].eqNullSafe(name))),
+        ),
     )
 
 
-def all_findings(catalog: Catalog) -> DataFrame:
-    """The findings of all five checks: table, ``check``, ``finding`` and ``details`` as JSON."""
-    per_check = (
-        column_findings(catalog),
-        not_null_findings(catalog).withColumn("finding", F.expr("'required_in_' || required_in")),
-        index_findings(catalog),
-        foreign_key_findings(catalog),
-        compare_primary_keys(catalog)
-        .where("status <> 'match'")
-        .withColumnRenamed("status", "finding"),
+def _index_findings(suffix: str) -> Column:
+    def matchable(side: str, added: str) -> Column:
+        return F.transform(
+            _indexes(side),
+            lambda own: own.withField("name", F.lower(F.concat(own["key_name"], F.lit(added)))),
+        )
+
+    def judge(source: Column, target: Column) -> Column:
+        old, new = source["columns"], target["columns"]
+        return _struct(
+            source_index=source["key_name"],
+            target_index=target["key_name"],
+            finding=F.when(new.isNull(), "source_only")
+            .when(old.isNull(), "target_only")
+            .when(_as_set(old) != _as_set(new), "columns"),
+            source_columns=F.array_join(old, ","),
+            target_columns=F.array_join(new, ","),
+        )
+
+    return _with_finding(_full_join(matchable("source", suffix), matchable("target", ""), judge))
+
+
+def _foreign_key_findings() -> Column:
+    def keys(side: str) -> Column:
+        def identity(row: Column) -> Column:
+            return _struct(name=row["key_name"], table=row["ref_table"])
+
+        def described(row: Column) -> Column:
+            names = F.filter(rows, lambda other: identity(other) == identity(row))["name"]
+            return _struct(
+                side=F.lit(side),
+                key_columns=F.array_join(_as_set(names), ","),
+                ref_table=F.upper(row["ref_table"]),
+            )
+
+        rows = _key_rows(side, "R")
+        is_partition = F.array_contains(f"{side}_columns.in_partition", True)
+        declared = F.array_distinct(F.transform(rows, described))
+        return F.when(is_partition, F.array()).otherwise(declared)
+
+    def judged(key: Column, both: Column) -> Column:
+        others = F.filter(both, lambda other: other["side"] != key["side"])
+        return key.withField(
+            "finding",
+            F.when(F.exists(others, lambda one: one.withField("side", key["side"]) == key), None)
+            .when(F.array_contains(others["key_columns"], key["key_columns"]), "other_table")
+            .when(F.array_contains(others["ref_table"], key["ref_table"]), "other_columns")
+            .otherwise("missing"),
+        )
+
+    return let(
+        F.concat(*map(keys, _SIDES)),
+        lambda both: _with_finding(F.transform(both, lambda key: judged(key, both))),
     )
 
-    def uniform(check: str, findings: DataFrame) -> DataFrame:
-        details = F.to_json(F.struct(*findings.drop(*TABLE, "finding").columns)).alias("details")
-        return findings.select(*TABLE, F.lit(check).alias("check"), "finding", details)
 
-    return reduce(DataFrame.union, map(uniform, CHECKS, per_check))
+def _primary_keys() -> Column:
+    def judge(source: Column, target: Column) -> Column:
+        alike = F.zip_with(source, target, lambda old, new: old == new)
+        same_length = F.size(source) == F.size(target)
+        place = F.when(same_length, F.nullifzero(F.array_position(alike, False)).cast("int"))
+        return _struct(
+            source_key=F.array_join(source, ","),
+            target_key=F.array_join(target, ","),
+            finding=F.when(~same_length, "length").when(source != target, "position"),
+            first_difference=place,
+        )
 
+    return F.zip_with(*[F.array(_names_in_order(_key_rows(side, "P"))) for side in _SIDES], judge)
 
-def verdicts(catalog: Catalog, findings: DataFrame) -> DataFrame:
-    """Per source table, which checks found nothing, and ``status`` OK if none found anything."""
-    rows = findings.unionByName(catalog.source_tables(), allowMissingColumns=True)
-    return rows.groupBy(*TABLE).agg(
-        *[(F.count_if(F.col("check") == check) == 0).alias(f"{check}_ok") for check in CHECKS],
-        F.when(F.count("check") == 0, "OK").otherwise("ERROR").alias("status"),
+
+def _full_join(source: Column, target: Column, judge: Callable[[Column, Column], Column]) -> Column:
+    """``judge`` of each two elements with equal ``name``, and of each unmatched one with null."""
+
+    def with_partners(one: Column) -> Column:
+        partners = F.filter(target, lambda other: other["name"] == one["name"])
+        return F.zip_with(F.array(one), partners, lambda _, other: _struct(one=one, other=other))
+
+    def is_unmatched(other: Column) -> Column:
+        return ~F.array_contains(source["name"], other["name"]).eqNullSafe(True)
+
+    unmatched = F.filter(target, is_unmatched)
+    pairs = F.concat(
+        F.flatten(F.transform(source, with_partners)),
+        F.transform(unmatched, lambda other: _struct(one=F.lit(None), other=other)),
     )
+    return F.transform(pairs, lambda pair: judge(pair["one"], pair["other"]))
+
+
+def _key_rows(side: str, kind: str) -> Column:
+    return F.filter(f"{side}_keys", lambda row: row["key_kind"] == kind)
+
+
+def _names_in_order(key_rows: Column) -> Column:
+    return F.array_compact(F.sort_array(key_rows)["name"])
+
+
+def _as_set(names: Column) -> Column:
+    return F.sort_array(F.array_distinct(names))
+
+
+def _with_finding(judged: Column) -> Column:
+    return F.filter(judged, lambda one: one["finding"].isNotNull())
 
 
-def _columns_in_order(among: str = "true") -> Column:
-    name = F.when(F.expr(among), F.upper("column_name"))
-    return F.array_compact(list_in_order(name, F.col("key_position")))
+def _struct(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,16 +17,13 @@ from ferryline.functions.values import (
     digest,
     unpadded,
 )
-from ferryline.operators.rows import rename_columns, with_once
-from ferryline.operators.skew import fits_broadcast
+from ferryline.operators.rows import rename_columns, small_table, with_once
 from ferryline.sources.scratch import pin
 
-# The most 8-byte key hashes that the screening pass may broadcast.
-MOST_SUSPECTS = 4_000_000
 STATUSES = ("target_only", "source_only", "repeated", "changed")
 
-# Tables of a few broadcasts' size shuffle faster than they can be read a second time.
-_SCREEN_ABOVE_BROADCASTS = 16
+# Screening names the keys to look at by so many hash buckets, which bounds what it broadcasts.
+_SCREEN_BUCKETS = 2**22
 _CELL = (
     "struct<column_name: string, source_text: string, target_text: string, "
     "source_number: double, target_number: double>"
@@ -40,12 +37,27 @@ class TableDiff:
 
     keys: Sequence[str]
     fields: Sequence[T.StructField]
-    both_sides: DataFrame
-    differences: DataFrame
-
-    def pinned(self) -> "TableDiff":
-        """The same comparison, carried out once so that further reports cost little."""
-        return replace(self, differences=pin(self.differences))
+    compared: DataFrame
+    sizes: DataFrame
+    has_identical_keys: bool
+
+    @property
+    def differences(self) -> DataFrame:
+        """The keys that are not identical, with both of their rows."""
+        return self.compared.where("status IS NOT NULL")
+
+    def pinned(self, with_values: bool = True) -> "TableDiff":
+        """The same comparison, carried out once so that further reports read neither table."""
+        left_out = [] if with_values else ["source", "target"]
+        if not self.has_identical_keys:
+            return replace(self, compared=pin(self.differences.drop(*left_out)))
+        counted, names = Observation(), self.sizes.columns
+        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in names]
+        watched = replace(self, compared=self.compared.observe(counted, *totals))
+        differences = pin(watched.differences.drop(*left_out))
+        counts = [[counted.get[name] for name in names]]
+        sizes = small_table(differences.sparkSession, counts, self.sizes.schema.toDDL())
+        return replace(self, compared=differences, sizes=sizes, has_identical_keys=False)
 
     def rows(self) -> DataFrame:
         """One row per key that is not identical: its status, differing columns and row counts."""
@@ -61,7 +73,7 @@ class TableDiff:
             *[f"count_if(status = '{status}') AS {status}_ids" for status in STATUSES],
             "-sum(source_rows) AS equal_ids",
         )
-        sizes = self._sizes().withColumn("equal_ids", F.col("source_rows"))
+        sizes = self.sizes.withColumn("equal_ids", F.col("source_rows"))
         return (
             _added_up(sizes, found)
             .select("source_rows", "target_rows", *counters, "equal_ids")
@@ -100,8 +112,7 @@ class TableDiff:
         unpaired = self.differences.where("status <> 'changed'").selectExpr("-sum(source_rows)")
         every_column = F.explode(F.lit([field.name for field in self.fields]))
         compared = (
-            self._sizes()
-            .selectExpr("source_rows AS compared")
+            self.sizes.selectExpr("source_rows AS compared")
             .union(unpaired)
             .select(every_column.alias("column_name"), "compared")
         )
@@ -109,9 +120,6 @@ class TableDiff:
             "altered", F.expr("differing - lost - filled")
         )
 
-    def _sizes(self) -> DataFrame:
-        return self.both_sides.agg(*side_counts())
-
 
 def compare_tables(
     source: DataFrame,
@@ -120,7 +128,7 @@ def compare_tables(
     where: str | None = None,
     compare: Sequence[str] = (),
     ignore: Sequence[str] = (),
-    screen: bool = True,
+    screen: bool = False,
 ) -> TableDiff:
     """Compare the rows that pass ``where`` by ``keys``. Column names match in any case.
 
@@ -128,8 +136,9 @@ def compare_tables(
     trimmed, in keys too; null equals only null; floating-point values get a small tolerance. A key
     that is repeated on either side is reported and not compared, so it never multiplies rows.
 
-    With ``screen``, large tables first shuffle only two hashes per row, and whole rows only for
-    the keys whose hashes differ. Turn it off if most rows are expected to differ.
+    With ``screen``, only two 64-bit hashes per row are shuffled at first, and rows whose hashes
+    agree count as equal. That trusts a hash and reads both tables twice, and pays if rows are wide
+    and no more than about a million keys differ.
     """
     keys = _normalised(keys)
     require(keys=keys)
@@ -144,8 +153,7 @@ def compare_tables(
         trimmed_struct(stacked, keys).alias("key"),
         trimmed_struct(stacked, names).alias("row"),
     )
-    is_large = not fits_broadcast(stacked, times=_SCREEN_ABOVE_BROADCASTS)
-    candidates = _suspects(both_sides) if screen and is_large else both_sides
+    candidates = _suspects(both_sides) if screen else both_sides
     pairs = candidates.groupBy("key").agg(
         *side_counts(),
         F.expr("first(IF(is_source, row, NULL), true) AS source"),
@@ -165,7 +173,7 @@ def compare_tables(
     )
     judged = with_once(pairs, "differing", differing).withColumn("status", status)
     fields = both_sides.schema["row"].dataType.fields
-    return TableDiff(keys, fields, both_sides, judged.where("status IS NOT NULL"))
+    return TableDiff(keys, fields, judged, both_sides.agg(*side_counts()), not screen)
 
 
 def columns_to_compare(
@@ -238,7 +246,7 @@ def _differing_names(tolerances: Mapping[str, float]) -> Column:
 
 
 def _suspects(both_sides: DataFrame) -> DataFrame:
-    """The rows of all keys that may differ, or all rows if those keys are too many to broadcast."""
+    """The rows of all keys that may differ, and of the other keys in their buckets."""
     key_hash = F.xxhash64("key")
     structs = both_sides.select("key", "row").schema
     columns = [F.col(struct.name)[name] for struct in structs for name in struct.dataType.names]
@@ -247,11 +255,11 @@ def _suspects(both_sides: DataFrame) -> DataFrame:
         .groupBy("key_hash")
         .agg(*side_counts(), (F.min("digest") == F.max("digest")).alias("alike"))
         .where("NOT (alike AND source_rows = 1 AND target_rows = 1)")
-        .select("key_hash")
+        .select(F.pmod("key_hash", F.lit(_SCREEN_BUCKETS)).alias("bucket"))
+        .distinct()
     )
-    if suspects.count() > MOST_SUSPECTS:
-        return both_sides
-    return both_sides.join(F.broadcast(suspects), key_hash == suspects["key_hash"], "left_semi")
+    is_suspect = F.pmod(key_hash, F.lit(_SCREEN_BUCKETS)) == suspects["bucket"]
+    return both_sides.join(F.broadcast(suspects), is_suspect, "left_semi")
 
 
 def _added_up(first: DataFrame, second: DataFrame, *groups: str) -> DataFrame:
