@@ -11,8 +11,16 @@ _RECORD = r'((?:"[^"]*+"|[^"\n]++)*+)\n'
 
 
 def split_records(content: Column) -> Column:
-    """The LF-terminated records of a file; line breaks inside quotes end no record."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 1)
+    """The records of a file, each ended by an LF outside quotes or by the end of the file.
+
+    A file that ends inside quotes was cut short, and fails the job.
+    """
+    is_ended = content.endswith("\n") | (content == "")
+    ended = F.when(is_ended, content).otherwise(F.concat(content, F.lit("\n")))
+    quotes = F.octet_length(content) - F.octet_length(F.replace(content, F.lit('"')))
+    return F.when(quotes % 2 == 1, F.raise_error("a CSV file ends inside quotes")).otherwise(
+        F.regexp_extract_all(ended, F.lit(_RECORD), 1)
+    )
 
 
 def raw_fields(record: Column) -> Column:

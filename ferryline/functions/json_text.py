@@ -4,12 +4,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What ``from_json`` makes of a value that is no string, when it is asked for a string.
-_OTHER_THAN_STRING = r"\A(?:[\[{]|(?:true|false|-?\d+(?:\.\d+(?:E-?\d+)?)?)\z)"
+_OTHER_THAN_STRING = r"\A(?:[\[{]|(?:true|false|-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)\z)"
+
+_MAY_HAVE_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
+# All up to the next number outside strings that has a fraction or an exponent, and that number.
+_NEXT_FRACTION = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
+)
+# The key starts with a noncharacter, which Unicode sets aside for use inside a program.
+_WRAPPER = '{"\ufdd0number":"'
+
+
+def wrap_fractions(json_text: Column) -> Column:
+    """Hide from the parser the numbers that it would round to a double and spell in its own way."""
+    wrapped = F.regexp_replace(json_text, _NEXT_FRACTION, f'$1{_WRAPPER}$2"}}')
+    return F.when(json_text.rlike(_MAY_HAVE_FRACTION), wrapped).otherwise(json_text)
+
+
+def unwrap_fractions(parsed: Column) -> Column:
+    """A text parsed after :func:`wrap_fractions`, with its numbers as they were written."""
+    unwrapped = F.regexp_replace(parsed, rf'\Q{_WRAPPER}\E([^"]*+)"\}}', "$1")
+    return F.when(parsed.contains(_WRAPPER), unwrapped).otherwise(parsed)
 
 
 def members(json_object: Column) -> Column:
-    """A map in the order written: strings unquoted, null as null, the rest as compact JSON."""
-    return F.from_json(json_object, "map<string,string>")
+    """A map in the order written: strings unquoted, null as null, the rest as compact JSON.
+
+    Numbers keep every digit and their spelling.
+    """
+    parsed = F.from_json(wrap_fractions(json_object), "map<string,string>")
+    return F.transform_values(parsed, lambda _, value: unwrap_fractions(value))
 
 
 def typed_members(json_object: Column) -> Column:

@@ -43,10 +43,10 @@ class Check:
 
 @dataclass(frozen=True)
 class Reference:
-    """Rejects the rows whose non-null ``column`` is not in the one column of ``parents``."""
+    """Rejects the rows whose ``columns``, if none is null, are not a row of ``parents``."""
 
     reason: str
-    column: str
+    columns: Sequence[str]
     parents: DataFrame
 
 
@@ -91,7 +91,7 @@ def cascade_rejects(
     takes all its descendants with it. ``cause_id`` is the nearest directly rejected row going up,
     ``cause`` that row's reason and ``depth`` the steps to it.
     """
-    orphaned = Reference("parent_missing", parent, rows.select(key))
+    orphaned = Reference("parent_missing", [parent], rows.select(key))
     reasons = [F.when(check.fails, check.reason) for check in checks]
     cause = F.coalesce(*reasons, F.when(F.col("_orphaned"), orphaned.reason))
     judged = measured(
@@ -110,10 +110,10 @@ def cascade_rejects(
 
 
 def _flag_dangling(rows: DataFrame, key: str, rule: Reference, flag: str) -> DataFrame:
-    wanted = rows.select(rule.column).dropna().distinct()
-    absent = wanted.join(rule.parents.toDF(rule.column), rule.column, "left_anti")
+    wanted = rows.select(*rule.columns).dropna().distinct()
+    absent = wanted.join(rule.parents.toDF(*rule.columns), list(rule.columns), "left_anti")
     flagged = measured(absent).withColumn(flag, F.lit(True))
-    return skew_safe_join(rows, flagged, [rule.column], [key])
+    return skew_safe_join(rows, flagged, rule.columns, [key])
 
 
 def _reject_repeats(rows: DataFrame, key: str, rule: Unique) -> DataFrame:

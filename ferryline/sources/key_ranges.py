@@ -1,8 +1,10 @@
 """Equal-width ranges of a numeric column, the unit of a parallel read."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,12 +55,16 @@ class KeyRanges:
     def predicates(self, quoted_column: str) -> list[str]:
         """One SQL condition per range. The outer ones are open, so every row meets exactly one."""
         cuts = [low for low, _ in self.bounds()[1:] if low is not None]
-        if not cuts:
-            return ["1 = 1"]
-        key = quoted_column
-        inner = [f"{key} >= {low} AND {key} < {low + self._width}" for low in cuts[:-1]]
-        return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+        return range_predicates(quoted_column, cuts)
 
     @property
     def _width(self) -> int:
         return max(1, (self.highest - self.lowest + 1) // self.count)
+
+
+def range_predicates(key: str, cuts: Sequence[object]) -> list[str]:
+    """SQL conditions for the ranges between ascending literals; the first also takes null."""
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+    return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
