@@ -1,8 +1,6 @@
 """Small building blocks for other column expressions."""
 
-import operator
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,7 +26,9 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if any condition holds; false if there is none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    parts = list(conditions) or [F.lit(False)]
+    # A balanced tree stays shallow however many conditions there are.
+    return parts[0] if len(parts) == 1 else any_of(parts[::2]) | any_of(parts[1::2])
 
 
 def floor_div(value: Column, divisor: int) -> Column:

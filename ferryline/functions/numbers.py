@@ -6,10 +6,16 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ferryline.functions.basics import floor_div
+
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _BASE64 = r"\A[A-Za-z0-9+/]++={0,2}\z"
 _LONG_BYTES = 8
+_HEX_DIGITS = "0123456789ABCDEF"
+# A group of digits times a step of hexadecimal digits just fits a signed 64-bit number.
+_GROUP_DIGITS, _HEX_STEP = 11, 6
+_GROUP = 10**_GROUP_DIGITS
 
 
 def parse_integer(text: Column) -> Column:
@@ -46,17 +52,43 @@ def signed_long(data: Column) -> Column:
 def signed_integer_text(data: Column) -> Column:
     """Bytes of any length as a big-endian two's-complement integer, in decimal digits.
 
-    Spark has no integers of unlimited size, so values of over eight bytes, and only those, are
-    handed to Python.
+    Spark has no integers of unlimited size. A value of over eight bytes is therefore converted by
+    long multiplication, three bytes at a time, into groups of eleven digits.
     """
 
-    @F.udf("string", useArrow=True)
-    def wide_integer_text(wide: bytes | None) -> str | None:
-        return None if wide is None else str(Decimal(int.from_bytes(wide, "big", signed=True)))
-
-    return F.coalesce(
-        signed_long(data).cast("string"),
-        wide_integer_text(F.when(F.length(data) > _LONG_BYTES, data)),
+    def shift_in(groups: Column, incoming: Column) -> Column:
+        def carry_on(state: Column, group: Column) -> Column:
+            total = group * 16**_HEX_STEP + state["carry"]
+            done = F.array_append(state["done"], total % _GROUP)
+            return F.struct(floor_div(total, _GROUP).alias("carry"), done.alias("done"))
+
+        def close(state: Column) -> Column:
+            longer = F.array_append(state["done"], state["carry"])
+            return F.when(state["carry"] > 0, longer).otherwise(state["done"])
+
+        start = F.struct(incoming.alias("carry"), no_groups.alias("done"))
+        return F.aggregate(groups, start, carry_on, close)
+
+    no_groups, digits = F.array().cast("array<bigint>"), F.hex(data)
+    is_negative = digits >= "8"
+    # A negative number's size is its complement plus one, which is added to the last step.
+    complement = F.translate(digits, _HEX_DIGITS, _HEX_DIGITS[::-1])
+    steps = F.ceil(F.length(digits) / _HEX_STEP).cast("int")
+    padded = F.lpad(F.when(is_negative, complement).otherwise(digits), steps * _HEX_STEP, "0")
+    values = F.transform(
+        F.regexp_extract_all(padded, F.lit(f".{{{_HEX_STEP}}}"), 0),
+        lambda step, place: F.conv(step, 16, 10).cast("bigint")
+        + (is_negative & (place == steps - 1)).cast("int"),
+    )
+    texts = F.transform(
+        F.reverse(F.aggregate(values, no_groups, shift_in)),
+        lambda group, place: F.when(place > 0, F.lpad(group, _GROUP_DIGITS, "0")).otherwise(
+            group.cast("string")
+        ),
+    )
+    wide = F.concat_ws("", F.when(is_negative, "-"), texts)
+    return F.when(F.length(data) > _LONG_BYTES, F.regexp_replace(wide, r"\A\z", "0")).otherwise(
+        signed_long(data).cast("string")
     )
 
 

@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 from os.path import commonprefix
 from typing import NamedTuple
@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ferryline.functions.basics import let
 from ferryline.session import ship_with_tasks
 
 _SPANS = "array<struct<span_no: int, change: string, start: int, span_text: string>>"
@@ -40,6 +41,28 @@ def edit_spans(old: Column, new: Column) -> Column:
     return F.udf(_spans, _SPANS, useArrow=True)(old, new)
 
 
+def common_ends(old: Column, new: Column) -> Column:
+    """How many characters two texts share at their ``head``, and after those at their ``tail``."""
+    steps = F.lit([2**power for power in reversed(range(30))])
+    shorter = F.least(F.length(old), F.length(new))
+
+    def longest(end: Callable[[Column, Column], Column], most: Column) -> Column:
+        def extend(count: Column, step: Column) -> Column:
+            more = count + step
+            is_shared = (more <= most) & (end(old, more) == end(new, more))
+            return F.when(is_shared, more).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), extend)
+
+    def ends(most: Column) -> Column:
+        return let(
+            longest(F.left, most),
+            lambda head: F.struct(head.alias("head"), longest(F.right, most - head).alias("tail")),
+        )
+
+    return let(shorter, ends)
+
+
 def _spans(old: str, new: str) -> list[tuple[int, str, int, str]]:
     edits: list[_Edit] = []
     for stretch in _differing_stretches(old, new):

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from ferryline.functions import images
 from ferryline.functions.basics import any_of
-from ferryline.functions.json_text import members
+from ferryline.functions.json_text import members, unwrap_fractions, wrap_fractions
 from ferryline.functions.numbers import parse_integer
 from ferryline.functions.times import epoch_millis
 from ferryline.operators.json_rows import with_json
 from ferryline.operators.rows import spread, with_once
 from ferryline.operators.sequences import KeyedSequence
 from ferryline.operators.skew import is_frequent
+from ferryline.sources.scratch import pin
 
 MESSAGE_ID = ["topic", "msg_offset"]
 IS_EVENT = "op IN ('c', 'u', 'd')"
@@ -34,8 +35,12 @@ def parse_messages(messages: DataFrame, with_images: bool = True) -> DataFrame:
     """
     image_names = ["before", "after"] if with_images else []
     layout = "".join(f"{name}: string, " for name in ["op", *image_names]) + f"source: {_SOURCE}"
-    parsed = with_json(spread(messages), "body", "msg_value", f"struct<{layout}>").withColumns(
+    messages = spread(messages)
+    if with_images:
+        messages = messages.withColumn("msg_value", wrap_fractions(F.col("msg_value")))
+    parsed = with_json(messages, "body", "msg_value", f"struct<{layout}>").withColumns(
         {
+            **{name: unwrap_fractions(F.col(f"body.{name}")) for name in image_names},
             "key": members(F.col("msg_key")),
             "scn": parse_integer(F.col("body.source.scn")),
         }
@@ -45,7 +50,8 @@ def parse_messages(messages: DataFrame, with_images: bool = True) -> DataFrame:
         "msg_ts",
         "msg_key",
         "IF(body IS NULL, IF(msg_value IS NULL, 'tombstone', 'unreadable'), 'parsed') AS outcome",
-        *[f"body.{name}" for name in ["op", *image_names]],
+        "body.op",
+        *image_names,
         "body.source.connector",
         "body.source.schema AS schema_name",
         "body.source.table AS table_name",
@@ -109,16 +115,21 @@ def topic_report(messages: DataFrame, rules: Sequence[CaptureRule]) -> DataFrame
 
 def feed_entries(parsed: DataFrame, date_pattern: str = images.DATE_FIELD_PATTERN) -> DataFrame:
     """Parsed messages as people read them: with their ``actor`` and with dates as text."""
-    op, before, after = F.col("op"), F.col("before"), F.col("after")
-    return parsed.where("outcome = 'parsed'").select(
-        *MESSAGE_ID,
-        "msg_ts",
-        "op",
-        "connector",
-        "table_name",
-        images.actor(before, after).alias("actor"),
-        images.readable_fields(before, op.isin("c", "u", "d"), date_pattern).alias("before"),
-        images.readable_fields(after, op.isin("c", "u"), date_pattern).alias("after"),
+    names, op = ("before", "after"), F.col("op")
+    before, after = ((F.col(name), F.col(f"{name}_fields")) for name in names)
+    return (
+        parsed.where("outcome = 'parsed'")
+        .withColumns({f"{name}_fields": members(F.col(name)) for name in names})
+        .select(
+            *MESSAGE_ID,
+            "msg_ts",
+            "op",
+            "connector",
+            "table_name",
+            F.coalesce(images.actor(*after), images.actor(*before)).alias("actor"),
+            images.readable_fields(*before, op.isin("c", "u", "d"), date_pattern).alias("before"),
+            images.readable_fields(*after, op.isin("c", "u"), date_pattern).alias("after"),
+        )
     )
 
 
@@ -163,7 +174,7 @@ def chain_breaks(messages: DataFrame) -> DataFrame:
     Each is a sign that an event between the two was lost.
     """
     keyed = messages.where("msg_key IS NOT NULL")
-    events = change_events(keyed, "msg_key", "op", "before", "after")
+    events = pin(change_events(keyed, "msg_key", "op", "before", "after"))
     chained = (
         KeyedSequence.of(events, ["topic", "msg_key"], "msg_offset")
         .with_previous("previous", F.struct("msg_offset", "op", "after"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ferryline.functions import images
 from ferryline.functions.json_text import members
-from ferryline.functions.text_spans import edit_spans
+from ferryline.functions.text_spans import common_ends, edit_spans
 from ferryline.operators.change_events import IS_EVENT, MESSAGE_ID, parse_messages
 from ferryline.operators.rows import with_once
 from ferryline.operators.sequences import look_around, time_blocks
@@ -24,6 +24,7 @@ _CHANGE = ["table_name", "op", "row_id"]
 _INSTANT = ["ts_ms", *_CHANGE]
 _IS_SOURCE = f"connector = '{SOURCE_CONNECTOR}'"
 _IS_TARGET = f"connector = '{TARGET_CONNECTOR}'"
+_PAIR_FIELD = ["source_topic", "source_offset", "field_name", "target_topic", "target_offset"]
 _FOUR_IMAGES = ("source_before", "target_before", "source_after", "target_after")
 
 
@@ -91,42 +92,54 @@ def nearest_pairs(messages: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> Data
     return skew_safe_join(sources, chosen, _INSTANT, ["source_offset"], "inner").drop(*_INSTANT)
 
 
-def pair_fields(messages: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
-    """One row per nearest pair and lower-cased field, with its display text in all four images."""
+def pair_values(messages: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
+    """One row per nearest pair and lower-cased field, with its value in all four images."""
     pairs = nearest_pairs(messages, tolerance_ms).withColumns(
         {name: images.lower_cased(members(F.col(name))) for name in _FOUR_IMAGES}
     )
     names = images.all_names(*[F.col(f"{name}.names") for name in _FOUR_IMAGES])
-    texts = [
-        images.display_text(images.field_value(F.col(name), F.col("field_name")), trim=True)
-        for name in _FOUR_IMAGES
-    ]
-    labels = ["source_topic", "source_offset", "field_name", "target_topic", "target_offset"]
-    is_match = "source_before = target_before AND source_after = target_after"
-    return (
-        pairs.withColumn("field_name", F.explode(names))
-        .select(*labels, *map(Column.alias, texts, _FOUR_IMAGES))
-        .withColumn("is_match", F.expr(is_match))
-    )
+    field = F.col("field_name")
+    values = [images.field_value(F.col(name), field).alias(name) for name in _FOUR_IMAGES]
+    return pairs.withColumn("field_name", F.explode(names)).select(*_PAIR_FIELD, *values)
+
+
+def pair_fields(messages: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
+    """The :func:`pair_values` as trimmed display texts, and whether the engines agree in them."""
+    texts = {name: images.display_text(F.col(name), trim=True) for name in _FOUR_IMAGES}
+    is_match = F.expr("source_before = target_before AND source_after = target_after")
+    return pair_values(messages, tolerance_ms).withColumns(texts).withColumn("is_match", is_match)
 
 
-def changed_spans(fields: DataFrame) -> DataFrame:
-    """For :func:`pair_fields` rows, the stretches of characters in which the engines differ.
+def changed_spans(values: DataFrame) -> DataFrame:
+    """For :func:`pair_values` rows, the stretches of characters in which the engines differ.
 
     One row per pair, field, ``image`` and span. A ``removed`` span stands at ``start`` (from 1) in
-    the source's text, an ``added`` one in the target's. A null or empty value has no characters.
+    the source's value, an ``added`` one in the target's. A null value has no characters. Only what
+    lies between the common head and tail of two values is aligned, once per distinct such pair.
     """
-    sides = fields.where("NOT is_match").selectExpr(
-        *fields.drop("is_match", *_FOUR_IMAGES).columns,
+    sides = values.selectExpr(
+        *_PAIR_FIELD,
         "stack(2, 'before', source_before, target_before, 'after', source_after, target_after) "
-        "AS (image, source_text, target_text)",
+        "AS (image, old, new)",
+    )
+    differing = sides.fillna("", ["old", "new"]).where("old <> new")
+    middles = pin(
+        with_once(differing, "ends", common_ends(F.col("old"), F.col("new"))).selectExpr(
+            *_PAIR_FIELD,
+            "image",
+            "ends.head",
+            "substr(old, ends.head + 1, length(old) - ends.head - ends.tail) AS old",
+            "substr(new, ends.head + 1, length(new) - ends.head - ends.tail) AS new",
+        )
+    )
+    distinct = middles.select("old", "new").distinct()
+    aligned = pin(distinct.withColumn("spans", edit_spans(F.col("old"), F.col("new"))))
+    return (
+        skew_safe_join(middles, aligned, ["old", "new"], ["source_offset"], "inner")
+        .select(*_PAIR_FIELD, "image", "head", F.inline("spans"))
+        .withColumn("start", F.col("start") + F.col("head"))
+        .drop("head")
     )
-    texts = [
-        F.when(F.col(name).isin(images.NULL_MARK, images.EMPTY_MARK), "").otherwise(F.col(name))
-        for name in ("source_text", "target_text")
-    ]
-    differing = sides.where("source_text <> target_text").withColumn("spans", edit_spans(*texts))
-    return differing.select("*", F.inline("spans")).drop("source_text", "target_text", "spans")
 
 
 def _nearest_per_instant(events: DataFrame, tolerance_ms: int) -> DataFrame:

@@ -7,9 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferryline.functions import images, numbers, phrases, sql_text, times
-from ferryline.functions.text_spans import edit_spans
+from ferryline.functions.json_text import members
+from ferryline.functions.text_spans import common_ends, edit_spans
 from ferryline.operators.json_rows import with_json
 from ferryline.operators.rows import small_table
+from tests.support.rows import physical_plan
+
+EDGE_BYTES = [(b"\x00", b"\x00"), (b"\xff", b"\xff"), (b"\x80", b"\x00"), (b"\x7f", b"\xff")]
 
 
 @pytest.fixture
@@ -57,8 +61,11 @@ def test_epoch_microseconds(check):
 
 
 def test_only_unquoted_numbers_become_dates(check):
+    def shown(image):
+        return images.fields_text(images.readable_fields(image, members(image), F.lit(True)))
+
     check(
-        lambda image: images.fields_text(images.readable_fields(image, F.lit(True))),
+        shown,
         ["string"],
         ('{"date":5,"a":"5"}', "a=5|date=1970-01-01 00:00:00.000.005"),
         ('{"date":"5","n":{"date":5}}', 'date=5|n={"date":5}'),
@@ -96,6 +103,28 @@ def test_cleaning_keeps_the_quotes_of_the_original(check):
     )
 
 
+def test_integers_of_any_width_need_no_python(spark):
+    dice = random.Random(7)
+    widths = [*range(1, 20), 64, 300]
+    values = [dice.randbytes(width) for width in widths * 4]
+    values += [first + fill * width for width in widths for first, fill in EDGE_BYTES]
+    rows = small_table(spark, [(value,) for value in values], "data binary").repartition(2)
+    texts = rows.select("data", numbers.signed_integer_text(rows.data))
+    assert "Python" not in physical_plan(texts)
+    assert dict(texts.collect()) == {own: str(int.from_bytes(own, signed=True)) for own in values}
+
+
+def test_common_ends_never_overlap(check):
+    check(
+        common_ends,
+        ["string", "string"],
+        ("75.70", "75.90", (3, 1)),
+        ("aaa", "aaaaa", (3, 0)),
+        ("", "new", (0, 0)),
+        (" 😀 pie", "😀 pie", (0, 5)),
+    )
+
+
 def test_edit_spans(check):
     check(
         edit_spans,
