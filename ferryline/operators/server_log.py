@@ -9,7 +9,7 @@ from ferryline.functions import sql_text
 from ferryline.functions.basics import any_of
 from ferryline.functions.json_text import is_string_member, may_be_no_string
 from ferryline.functions.text import mentions
-from ferryline.functions.times import epoch_millis, parse_log_time
+from ferryline.functions.times import epoch_millis, from_epoch_micros, parse_log_time
 from ferryline.functions.values import fingerprint
 from ferryline.operators.duplicates import judge_duplicates
 from ferryline.operators.json_rows import with_json
@@ -146,25 +146,40 @@ def duplicate_verdicts(lines: DataFrame) -> DataFrame:
     return judge_duplicates(slim).select("line_id", "verdict", "kept_line_id")
 
 
-def application_statements(parsed: DataFrame, application: str = APPLICATION) -> DataFrame:
-    """The :func:`statement_lines` in which the application reads or writes its own tables."""
+def feed_lines(parsed: DataFrame, application: str = APPLICATION) -> DataFrame:
+    """The :func:`statement_lines` in which the application reads or writes its own tables.
+
+    Their ``sql_text`` still has its markers, for :func:`with_parameters`.
+    """
     statement = F.col("statement")
-    return statement_lines(parsed.where(F.col("application_name") == application)).where(
-        sql_text.statement_kind(statement).isNotNull() & ~mentions(statement, SYSTEM_PREFIX)
+    # A session's id begins with the second in which it started, in hexadecimal.
+    started = F.conv(F.regexp_substr("session_id", F.lit(r"\A[0-9a-f]{8}(?=\.)")), 16, 10)
+    return (
+        statement_lines(parsed.where(F.col("application_name") == application))
+        .where(sql_text.statement_kind(statement).isNotNull() & ~mentions(statement, SYSTEM_PREFIX))
+        .select(
+            "line_id",
+            "logged_at",
+            F.lower("remote_host").alias("userhost"),
+            F.col("user").alias("username"),
+            F.col("ps").alias("action_name"),
+            statement.alias("sql_text"),
+            _error_text().alias("error_text"),
+            "detail",
+            from_epoch_micros(started.cast("bigint") * 1_000_000).alias("session_start"),
+            "group_id",
+        )
     )
 
 
-def with_feed_columns(statements: DataFrame) -> DataFrame:
-    """Add what listeners get: userhost, username, action_name, sql_text and error_text."""
-    statement, detail = F.col("statement"), F.col("detail")
+def with_parameters(lines: DataFrame, is_wanted: Column) -> DataFrame:
+    """In the wanted :func:`feed_lines`, move the values of ``detail`` into ``sql_text``."""
+    statement, detail = F.col("sql_text"), F.col("detail")
     complete = sql_text.inline_parameters(statement, detail)["sql_text"]
-    return statements.withColumns(
+    return lines.withColumns(
         {
-            "userhost": F.lower("remote_host"),
-            "username": F.col("user"),
-            "action_name": F.col("ps"),
-            "sql_text": F.when(detail != "", complete).otherwise(statement),
-            "error_text": _error_text(),
+            "sql_text": F.when(is_wanted & (detail != ""), complete).otherwise(statement),
+            "detail": F.when(~is_wanted, detail),
         }
     )
 

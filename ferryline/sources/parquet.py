@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_TRIGGER_BYTES_PER_CORE = 64 << 20
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return it as read back. An existing path is refused."""
@@ -24,6 +26,17 @@ def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     writer.partitionBy(*partition_by).parquet(path)
 
 
+def bounded_triggers(spark: SparkSession, options: Mapping[str, str] | None) -> dict[str, str]:
+    """A file source's options, with a limit on each batch unless they set one.
+
+    A backlog is then worked off in batches of one split per core, each checkpointed by itself.
+    """
+    if options and "maxFilesPerTrigger" in options:
+        return dict(options)
+    limit = _TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"maxBytesPerTrigger": str(limit), **(options or {})}
+
+
 def stream_table(
     spark: SparkSession,
     path: str,
@@ -31,7 +44,8 @@ def stream_table(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """A Parquet file or folder as a stream that follows new files."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **(options or {}))
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = reader.options(**bounded_triggers(spark, options))
     # The file source accepts a single file only when it is named by a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

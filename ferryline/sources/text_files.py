@@ -9,6 +9,7 @@ from ferryline.functions.times import in_utc
 from ferryline.operators.numbering import number_rows
 from ferryline.operators.sequences import KeyedSequence
 from ferryline.operators.skew import measured, skew_safe_join
+from ferryline.sources.parquet import bounded_triggers
 from ferryline.sources.scratch import pin
 
 LINE_SCHEMA = (
@@ -35,7 +36,7 @@ def stream_lines(
     spark: SparkSession, folder: str, pattern: str = "*", options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The lines of each new file, for :func:`number_lines`. Files must appear whole."""
-    reader = spark.readStream.options(**(options or {}))
+    reader = spark.readStream.options(**bounded_triggers(spark, options))
     return _scanned(reader.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern))
 
 

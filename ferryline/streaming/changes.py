@@ -54,7 +54,8 @@ def follow_change_feed(
         parsed = parse_messages(batch).drop("msg_key", "row_id", "schema_name", "scn", "ts_ms")
         with cached(parsed):
             record_outcomes(parsed, folder, batch_id)
-            feed.append_new(feed_entries(parsed.distinct(), date_pattern), span_of=parsed)
+            once = parsed.where("outcome = 'parsed'").dropDuplicates(MESSAGE_ID)
+            feed.append_new(feed_entries(once, date_pattern), span_of=parsed)
 
     run_batches(messages, handle, folder, every)
     return feed
@@ -82,9 +83,15 @@ def follow_change_pairs(
         with cached(events):
             seen.append_new(events.distinct(), span_of=events)
             near = seen.around(events, timedelta(milliseconds=tolerance_ms))
-        found = change_pairs.all_pairs(near, tolerance_ms)
+        is_new = F.col("batch_id") == batch_id
+        is_source = F.col("connector") == change_pairs.SOURCE_CONNECTOR
+        # New source events meet all target events, and stored ones meet only the new.
+        of_new, of_stored = (
+            change_pairs.all_pairs(near.where(meets), tolerance_ms)
+            for meets in (is_new | ~is_source, is_new != is_source)
+        )
         pairs.append_new(
-            found.where(F.greatest("source.batch_id", "target.batch_id") == batch_id).selectExpr(
+            of_new.union(of_stored).selectExpr(
                 "source.topic AS source_topic",
                 "source.msg_offset AS source_offset",
                 "target.topic AS target_topic",

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from ferryline.operators.routing import route_changes, route_statements
 from ferryline.operators.skew import gathered_for_writing
 from ferryline.streaming.runner import run
-from ferryline.streaming.tables import FeedTable
+from ferryline.streaming.tables import FeedTable, standing
 
 
 @dataclass(frozen=True)
@@ -20,9 +20,11 @@ class Deliveries:
     schema: StructType
 
     def read(self, subscriber_id: int | None = None) -> DataFrame:
-        """All deliveries, or one subscriber's without reading the others'."""
+        """All deliveries that were not withdrawn, or one subscriber's without reading the others'."""
         rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        return rows if subscriber_id is None else rows.where(rows.subscriber_id == subscriber_id)
+        if subscriber_id is not None:
+            rows = rows.where(rows.subscriber_id == subscriber_id)
+        return standing(rows, ["subscriber_id", "line_id"]) if "change" in rows.columns else rows
 
 
 def deliver_changes(
@@ -39,13 +41,16 @@ def deliver_statements(
     folder: str,
     every: str | None = None,
 ) -> Deliveries:
-    """Deliver the statement feeds of both engines to the subscribers of each client host."""
+    """Deliver the statement feeds of both engines to the subscribers of each client host.
+
+    When the log feed withdraws a statement, those who got it get it again with a ``change`` of -1.
+    """
     sender = ["userhost", "username", "action_name"]
-    logged = log_feed.stream().selectExpr(
-        "'postgresql' AS engine", "logged_at AS sent_at", *sender, "sql_text", "error_text"
-    )
+    content = ["sql_text", "error_text", "line_id", "batch_id", "change"]
+    corrected = log_feed.stream().where("change <> 0")
+    logged = corrected.selectExpr("'postgresql' engine", "logged_at sent_at", *sender, *content)
     audited = audit_feed.stream().selectExpr(
-        "'oracle' AS engine", "audit_ts AS sent_at", *sender, "full_sql AS sql_text"
+        "'oracle' AS engine", "audit_ts AS sent_at", *sender, "full_sql AS sql_text", "1 AS change"
     )
     entries = logged.unionByName(audited, allowMissingColumns=True)
     return _deliver(route_statements(entries, subscribers), ["sent_at", "sql_text"], folder, every)

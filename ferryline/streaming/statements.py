@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from ferryline.functions.times import epoch_millis, parse_log_time
 from ferryline.operators import audit, server_log
 from ferryline.operators.duplicates import judge_duplicates
-from ferryline.operators.skew import skew_safe_join, top_per_group
+from ferryline.operators.skew import new_rows, skew_safe_join, top_per_group
 from ferryline.sources.scratch import pin
 from ferryline.sources.text_files import number_lines
 from ferryline.streaming.runner import cached, record_outcomes, run_batches
-from ferryline.streaming.tables import FeedTable, MergedTable
+from ferryline.streaming.tables import CorrectableFeed, FeedTable, MergedTable
 
 _STATEMENT_FEED = (
     "line_id bigint, logged_at timestamp_ntz, userhost string, username string, "
     "action_name string, sql_text string, error_text string, "
-    "session_id string, group_id binary, batch_id bigint"
+    "detail string, session_start timestamp_ntz, group_id binary, batch_id bigint, change int"
 )
 _PLAIN_FEED = "line_id bigint, statement_kind string, sql_text string, file_modified timestamp_ntz"
 _AUDIT_FEED = (
@@ -31,13 +31,12 @@ _AUDIT_FEED = (
 )
 _UNUSED_BY_FEED = ("dbname", "line_num", "query_id")
 _LINES_PER_BATCH = 1 << 38
-_BEFORE_ALL_LINES = -(2**63)
 
 
-def open_statement_feed(spark: SparkSession, folder: str) -> FeedTable:
+def open_statement_feed(spark: SparkSession, folder: str) -> CorrectableFeed:
     """The table of :func:`follow_statement_feed`, which is looked up by lower-case host."""
-    order = ["userhost", "line_id"]
-    return FeedTable(spark, f"{folder}/feed", _STATEMENT_FEED, ["line_id"], "logged_at", order)
+    keys, order = ["line_id", "batch_id"], ["userhost", "line_id"]
+    return CorrectableFeed(spark, f"{folder}/feed", _STATEMENT_FEED, keys, "session_start", order)
 
 
 def follow_statement_feed(
@@ -45,11 +44,11 @@ def follow_statement_feed(
     folder: str,
     every: str | None = None,
     application: str = server_log.APPLICATION,
-) -> FeedTable:
+) -> CorrectableFeed:
     """Store the application's statements, without duplicates and with their parameters put back.
 
-    Lines are judged by line_id within a batch, and after all lines of earlier batches. The feed is
-    its own memory: the line that a group remembers is its last one in the feed.
+    Lines are judged in the order of their ids, in whatever batches they arrive. The feed therefore
+    stores dropped lines too, judges each group that a batch touches again, and corrects itself.
     """
     feed = open_statement_feed(lines.sparkSession, folder)
     fields = [name for name in server_log.LOG_FIELDS if name not in _UNUSED_BY_FEED]
@@ -58,14 +57,19 @@ def follow_statement_feed(
         parsed = server_log.parse_lines(_numbered(batch, batch_id), fields).drop("line_text")
         with cached(parsed):
             record_outcomes(parsed, folder, batch_id)
-            statements = server_log.application_statements(parsed, application)
-            judged = statements
-            if batch_id > 0:
-                remembered = _remembered_lines(feed, statements, batch_id)
-                judged = statements.unionByName(remembered, allowMissingColumns=True)
-            kept = judge_duplicates(judged).where("verdict = 'kept' AND statement IS NOT NULL")
-            stamped = kept.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            feed.append_new(server_log.with_feed_columns(stamped), span_of=statements)
+            arrived = pin(server_log.feed_lines(parsed, application))
+        touched = arrived.withColumn("shown", F.lit(None).cast("int"))
+        if batch_id > 0:
+            stored = pin(_stored_lines(feed, arrived, batch_id))
+            touched = pin(stored.unionByName(new_rows(touched, stored, ["line_id"])))
+        rule_inputs = {"ps": F.col("action_name"), "logged_ms": epoch_millis(F.col("logged_at"))}
+        changes = (
+            judge_duplicates(touched.withColumns(rule_inputs))
+            .withColumn("change", F.expr("int(verdict = 'kept') - zeroifnull(shown)"))
+            .where("shown IS NULL OR change <> 0")
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        )
+        feed.append_new(server_log.with_parameters(changes, F.expr("change <> 0")), span_of=arrived)
 
     run_batches(lines, handle, folder, every)
     return feed
@@ -185,28 +189,19 @@ def _numbered(batch: DataFrame, batch_id: int) -> DataFrame:
     return batch if "line_id" in batch.columns else number_lines(batch, batch_id * _LINES_PER_BATCH)
 
 
-def _remembered_lines(feed: FeedTable, statements: DataFrame, batch_id: int) -> DataFrame:
-    """Each group's last kept line from earlier batches, placed before all lines of this one.
+def _stored_lines(feed: FeedTable, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The lines that earlier batches gave to the groups of this one, and whether each is ``shown``.
 
-    A session id begins with the session's start time, so the range of the batch's ids lets the scan
-    skip the files of sessions that are long over.
+    A group lies within a session, so only the sessions that began near this batch's are read.
     """
-    session = F.col("session_id")
-    lowest, highest, has_unnamed = statements.agg(
-        F.min(session), F.max(session), F.bool_or(session.isNull())
-    ).first()
-    recent = session.between(lowest, highest) | (session.isNull() & bool(has_unnamed))
-    earlier = feed.read().where(recent & (F.col("batch_id") < batch_id))
-    groups = statements.select("group_id").distinct()
-    line = F.struct("batch_id", "line_id", "action_name", "logged_at")
-    return pin(
+    earlier = feed.around(arrived).where(F.col("batch_id") < batch_id)
+    groups = arrived.select("group_id").distinct()
+    return (
         skew_safe_join(earlier, groups, ["group_id"], ["line_id"], "left_semi")
-        .groupBy("group_id")
-        .agg(F.max(line).alias("last"))
-        .select(
-            "group_id",
-            F.lit(_BEFORE_ALL_LINES).alias("line_id"),
-            F.col("last.action_name").alias("ps"),
-            epoch_millis(F.col("last.logged_at")).alias("logged_ms"),
+        .groupBy("line_id")
+        .agg(
+            F.max_by(F.struct(*arrived.columns), "batch_id").alias("line"),
+            F.sum("change").cast("int").alias("shown"),
         )
+        .select("line.*", "shown")
     )

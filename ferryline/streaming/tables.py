@@ -7,21 +7,24 @@ state only by dropping late rows, and a feed that proves a migration must not lo
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ferryline.functions.basics import any_of
 from ferryline.operators.rows import small_table
-from ferryline.operators.skew import new_rows
+from ferryline.operators.skew import measured, new_rows, skew_safe_join
 from ferryline.sources import folders
 from ferryline.sources.parquet import append_table, stream_table
-from ferryline.sources.versioned import VersionedTable
+from ferryline.sources.versioned import VersionedTable, Versions
 
 _NO_DAY = "none"
 # Reading a file costs about as much as reading this many more bytes.
 _FILE_COST = 4 << 20
 _CHEAP_TO_READ = 32 * _FILE_COST
+_FILES_PER_LOT = 256
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,11 @@ class FeedTable:
     """Parquet rows that are unique in ``keys``, in one folder per day of the column ``time``.
 
     Rows with equal keys have equal times. A batch is therefore checked only against the stored rows
-    of its own time span, and the cost follows how late its rows are, not how long the feed is.
+    near its own, and its cost does not follow how long the feed is or how late its rows are.
+
+    Batches are appended to the open *lot* below ``arrived``. When that has many small files, its
+    rows are packed into a few, which readers use from then on, and the next lot is opened. Packed
+    lots stay below ``arrived`` for the jobs that follow this feed.
     """
 
     spark: SparkSession
@@ -41,7 +48,7 @@ class FeedTable:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read_days(folders.children(self.spark, self.path))
+        return self._read_days(self._lots(), lambda _: True)
 
     def lookup(self, value: str) -> DataFrame:
         """The rows with this value in the first ``sort_by`` column, in the order of the others.
@@ -52,24 +59,20 @@ class FeedTable:
 
     def stream(self) -> DataFrame:
         """The rows as a stream, for a job that follows this one."""
-        folders.make_folder(self.spark, self.path)
-        return stream_table(self.spark, self.path, self.schema)
+        folders.make_folder(self.spark, f"{self.path}/arrived")
+        return stream_table(self.spark, f"{self.path}/arrived", self.schema)
 
     def around(self, rows: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
-        """The stored rows within the time span of ``rows``, widened by ``margin`` on both ends."""
+        """The stored rows within the time span that ``rows`` have on each day, plus ``margin``."""
         time = F.col(self.time)
         ends = [F.min(time) - margin, F.max(time) + margin]
-        first, last, first_day, last_day, has_untimed = rows.agg(
-            *[end.cast("string") for end in ends], *map(_day, ends), F.bool_or(time.isNull())
-        ).first()
-        days = [
-            name
-            for name in folders.children(self.spark, self.path)
-            if f"day={first_day}" <= name <= f"day={last_day}"
-            or (has_untimed and name == f"day={_NO_DAY}")
-        ]
-        span = [F.lit(end).cast("timestamp_ntz") for end in (first, last)]
-        return self._read_days(days).where(time.between(*span) | time.isNull())
+        days, times = F.array(*map(_day, ends)), F.array(*ends).cast("array<string>")
+        spans = rows.groupBy(_day(time)).agg(days.alias("days"), times.alias("times")).collect()
+        near = self._read_days(
+            self._lots(), lambda day: any(span.days[0] <= day <= span.days[1] for span in spans)
+        )
+        bounds = [[F.lit(end).cast("timestamp_ntz") for end in span.times] for span in spans]
+        return near.where(any_of([time.isNull(), *[time.between(*own) for own in bounds]]))
 
     def append_new(self, rows: DataFrame, span_of: DataFrame) -> None:
         """Of ``rows``, which are unique in ``keys``, append those that the table lacks.
@@ -77,15 +80,58 @@ class FeedTable:
         ``span_of`` is the batch that they come from, whose times are cheaper to scan.
         """
         fresh = rows.select(*_names(self.schema))
-        if folders.has_content(self.spark, self.path):
+        if folders.has_content(self.spark, lot := self._lots()[-1]):
+            size, files = folders.size_of(self.spark, lot)
+            if files > max(_FILES_PER_LOT, size / _FILE_COST):
+                self.compact()
+        if any(folders.has_content(self.spark, lot) for lot in self._lots()):
             fresh = new_rows(fresh, self.around(span_of), self.keys)
-        dated = fresh.withColumn("day", _day(F.col(self.time)))
-        append_table(dated.sortWithinPartitions("day", *self.sort_by), self.path, ["day"])
+        self._write(fresh.withColumn("day", _day(F.col(self.time))), self._lots()[-1])
 
-    def _read_days(self, days: Sequence[str]) -> DataFrame:
-        if not days:
+    def compact(self) -> None:
+        """Pack the open lot into few files, and open the next."""
+        rows = self._read_days(self._lots()[-1:], lambda _: True)
+        by_day = rows.withColumn("day", _day(F.col(self.time))).hint("rebalance", "day")
+        Versions(self.spark, f"{self.path}/packed").add(partial(self._write, by_day))
+
+    def _lots(self) -> list[str]:
+        """The folders that together hold every row once; the open lot is the last."""
+        names = folders.children(self.spark, f"{self.path}/packed")
+        packed = [f"{self.path}/packed/{name}" for name in names]
+        return [*packed, f"{self.path}/arrived/lot-{len(packed) + 1:08d}"]
+
+    def _write(self, dated: DataFrame, lot: str) -> None:
+        append_table(dated.sortWithinPartitions("day", *self.sort_by), lot, ["day"])
+
+    def _read_days(self, lots: Sequence[str], is_wanted: Callable[[str], bool]) -> DataFrame:
+        paths = [
+            f"{lot}/{name}"
+            for lot in lots
+            for name in folders.children(self.spark, lot)
+            if is_wanted(name.removeprefix("day="))
+        ]
+        if not paths:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{day}" for day in days])
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+class CorrectableFeed(FeedTable):
+    """A feed in which a later batch can withdraw an entry, and a yet later one restore it.
+
+    The last of ``keys`` is ``batch_id``. A row's ``change`` is 1 if it adds its entry, -1 if it
+    withdraws it, and 0 if it is stored only to be judged again. Streams get all three kinds.
+    """
+
+    def read(self) -> DataFrame:
+        """The entries that stand."""
+        return standing(super().read(), self.keys[:-1])
+
+
+def standing(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the rows of a :class:`CorrectableFeed`, those that add an entry that was not withdrawn."""
+    withdrawals = changes.where("change < 0").groupBy(*keys).agg(F.max("batch_id").alias("_until"))
+    added = skew_safe_join(changes.where("change > 0"), measured(withdrawals), keys)
+    return added.where("_until IS NULL OR _until < batch_id").select(changes.drop("change").columns)
 
 
 @dataclass(frozen=True)
