@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -68,7 +67,7 @@ def pack_documents(
     require_at_least(1, capacity=rules.capacity, window_tokens=rules.window_tokens)
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_sequence = TaskContext.get().partitionId() << 33
+        next_sequence = 0
         for doc_ids, token_lists in _windows(batches, tokenizer, rules.window_tokens):
             pieces = _pack_window(doc_ids, token_lists, next_sequence, rules)
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
@@ -77,7 +76,9 @@ def pack_documents(
     rows = docs.select(named(doc_id).alias("doc_id"), whole_text(text).alias("text"))
     layout = StructType([rows.schema["doc_id"], *StructType.fromDDL(_PIECE_FIELDS)])
     # A task that is run again must make the same sequences, in whatever order its rows arrive.
-    return rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack_partition, layout)
+    pieces = rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack_partition, layout)
+    first_of_partition = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    return pieces.withColumn("sequence_id", first_of_partition + F.col("sequence_id"))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:

@@ -15,6 +15,8 @@ from ferryline.functions.basics import named
 
 # A task's working memory is a fixed multiple of this, or of its longest text if that is longer.
 BLOCK_BYTES = 2**21
+# What a text weighs besides its bytes, so that a block of empty texts is bounded too.
+_BYTES_PER_TEXT = 64
 
 
 def whole_text(name: str) -> Column:
@@ -41,7 +43,7 @@ def per_text(
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.StringArray]:
     """Consecutive slices of at most ``block_bytes``; a longer text is a slice by itself."""
-    for span in spans(pc.binary_length(texts).to_numpy(), block_bytes):
+    for span in spans(pc.binary_length(texts).to_numpy() + _BYTES_PER_TEXT, block_bytes):
         yield texts[span].cast(pa.string())
 
 
