@@ -20,7 +20,7 @@ class Deliveries:
     schema: StructType
 
     def read(self, subscriber_id: int | None = None) -> DataFrame:
-        """All deliveries that were not withdrawn, or one subscriber's without reading the others'."""
+        """All deliveries that stand, or one subscriber's without reading the others'."""
         rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
         if subscriber_id is not None:
             rows = rows.where(rows.subscriber_id == subscriber_id)
