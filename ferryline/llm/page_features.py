@@ -62,9 +62,11 @@ class Forest:
     def marked_as_clutter(self) -> np.ndarray:
         """The nodes that markup sets apart from the article, unless they seem to hold its head."""
         prose = self.below(self.chars - self.link_chars)
-        most = 2 * prose > prose[self.root]
-        of_article = self.inside(self.is_a("article", "main")) | (self._column("content_hint") > 0)
+        most, hinted = 2 * prose > prose[self.root], self._column("content_hint") > 0
+        of_article = self.inside(self.is_a("article", "main")) | hinted
         excused = (self.below(self.is_a("headline", "main")) > 0) & (most | of_article)
+        heads_article = self.is_a("header") & (hinted | self.is_a("article")[self.parent])
+        excused |= heads_article & (self.below(self.is_a("heading")) > 0)
         return (self.is_a("header", "clutter") | (self._column("clutter_hint") > 0)) & ~excused
 
     def features(self) -> np.ndarray:
@@ -96,7 +98,7 @@ class Forest:
 
         columns = [
             *(self.kind == kind for kind in range(len(_KINDS) + 1)),
-            marked,
+            *(marked, unmarked),
             # On a page that marks its clutter, the lack of a mark says much.
             unmarked * np.minimum(self.below(marked)[self.root], 4) / 4,
             self._column("content_hint"),

@@ -51,8 +51,8 @@ def fit_tree_crf(
     depth: np.ndarray,
     states: np.ndarray,
     allowed: np.ndarray,
-    steps: int = 120,
-    rate: float = 0.15,
+    steps: int = 150,
+    rate: float = 0.3,
     penalty: float = 0.3,
 ) -> TreeCrf:
     """Maximise the likelihood of the given states, less a square penalty, by the Adam method."""
