@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from ferryline.operators.graphs import follow_to_root
 from ferryline.operators.sequences import KeyedSequence, look_around
+from ferryline.operators.skew import skew_safe_join
 from ferryline.sources.scratch import pin
 
 QUIET_MS = 100
 
+_PEAK = ["group_id", "stretch", "ms"]
+
 
 def judge_duplicates(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Add ``verdict`` (kept, after_bind or too_soon) and ``kept_line_id``, the line remembered.
@@ -31,7 +34,7 @@ def judge_duplicates(lines: DataFrame, block_rows: int | None = None) -> DataFra
     )
     crowded = marked.where("is_crowded")
     if not crowded.isEmpty():
-        judged = judged.unionByName(_with_kept_line(crowded, block_rows))
+        judged = judged.unionByName(_with_kept_line(crowded))
     return judged.selectExpr(
         *lines.columns,
         """CASE WHEN kept_line_id = line_id THEN 'kept'
@@ -66,46 +69,39 @@ def _with_anchors(lines: DataFrame, block_rows: int | None) -> DataFrame:
             *lines.columns,
             "first_bind",
             "anchor.line_id AS stretch",
+            "peak.ms",
             "peak.ms > earlier_ms AS is_peak",
             f"first_bind IS NULL AND {is_beyond} AS is_crowded",
         )
     )
 
 
-def _with_kept_line(crowded: DataFrame, block_rows: int | None) -> DataFrame:
-    peaks = crowded.where("is_peak").selectExpr("group_id", "stretch", "line_id", "logged_ms AS ms")
-    kept = _kept_lines(peaks).withColumn("own_id", F.col("line_id"))
-    marked = pin(crowded.join(kept, ["group_id", "line_id"], "left"))
-    sequence = KeyedSequence.of(marked, ["group_id"], "line_id", block_rows)
-    return sequence.with_running_max("kept_line_id", F.col("own_id")).rows().drop("own_id")
-
-
-def _kept_lines(peaks: DataFrame) -> DataFrame:
-    """The peaks that the rule keeps.
+def _with_kept_line(crowded: DataFrame) -> DataFrame:
+    """Give each crowded line the last kept one of the peaks up to its own.
 
-    Keeping every line that is quiet enough picks as many lines as can be picked at all, and so does
-    picking backwards from any line. A line is therefore kept exactly if the backward chain from it
-    is longer than that from the line before, and backward chains can be measured by pointer
+    Keeping every peak that is quiet enough picks as many as can be picked at all, and so does
+    picking backwards from any peak. A peak is therefore kept exactly if the backward chain from it
+    is longer than that from the peak before, and backward chains can be measured by pointer
     jumping. They end at the first peak of their stretch, which is kept in any case.
     """
 
-    def link_back(rows: DataFrame, block: WindowSpec) -> DataFrame:
+    def link_back(peaks: DataFrame, block: WindowSpec) -> DataFrame:
         by_time = block.orderBy("ms")
-        crowded = F.col("ms") - F.lag("ms").over(by_time) < QUIET_MS
-        anchored = rows.withColumn("anchor", F.when(crowded, None).otherwise(F.col("line_id")))
+        follows = F.col("ms") - F.lag("ms").over(by_time) < QUIET_MS
+        marked = peaks.withColumn("first", F.when(follows, None).otherwise(F.col("node")))
         recent = by_time.rangeBetween(1 - QUIET_MS, 0)
         earlier = by_time.rangeBetween(Window.unboundedPreceding, -QUIET_MS)
-        return anchored.withColumns(
-            {"near_anchor": F.max("anchor").over(recent), "step": F.max("line_id").over(earlier)}
+        return marked.withColumns(
+            {"near_first": F.max("first").over(recent), "step": F.max("node").over(earlier)}
         )
 
-    linked = look_around(peaks, ["group_id", "stretch"], "ms", 2 * QUIET_MS, link_back)
-    links = linked.selectExpr(
-        "struct(group_id, line_id) AS node",
-        "IF(near_anchor = line_id, NULL, "
-        "struct(group_id, coalesce(near_anchor, step) AS line_id)) AS parent",
-        "int(near_anchor IS NULL) AS length",
+    peaks = crowded.where("is_peak").select(*_PEAK, F.struct(*_PEAK, "line_id").alias("node"))
+    links = look_around(peaks, ["group_id", "stretch"], "ms", 2 * QUIET_MS, link_back).selectExpr(
+        "node",
+        "IF(near_first = node, NULL, coalesce(near_first, step)) AS parent",
+        "int(near_first IS NULL) AS length",
     )
-    first_of_depth = F.min("node.line_id").alias("line_id")
-    chains = follow_to_root(links).groupBy("root", "depth").agg(first_of_depth)
-    return chains.select("root.group_id", "line_id")
+    # The peaks of one depth lie within 100 ms, so there are at most 100 of them.
+    first_of_depth = F.min("node.line_id").over(Window.partitionBy("root", "depth"))
+    kept = follow_to_root(links).select("node.*", first_of_depth.alias("kept_line_id"))
+    return skew_safe_join(crowded, kept.drop("line_id"), _PEAK, ["line_id"], "inner")
