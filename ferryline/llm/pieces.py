@@ -61,6 +61,20 @@ def decode_pieces(
     return rows.withColumn(text, F.arrow_udf(decode, "string")(named(ids)))
 
 
+def encode_and_decode(
+    docs: DataFrame, model: PieceModel, text: str = "text", result: str = "pieces"
+) -> DataFrame:
+    """Both steps in one Python worker: add a struct of each text's ``ids`` and ``decoded`` text."""
+    encoder, decoder = PrefixTableEncoder(model), PieceDecoder(model)
+
+    def there_and_back(texts: pa.StringArray) -> pa.StructArray:
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    layout = "struct<ids: array<int>, decoded: string>"
+    return docs.withColumn(result, per_text(there_and_back, layout, text, 2 * BLOCK_BYTES))
+
+
 class MergeRules:
     """Tells which pieces may stand next to each other in an encoding."""
 
