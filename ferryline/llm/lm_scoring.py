@@ -34,6 +34,8 @@ from ferryline.sources.scratch import pin, short_lived_scratch
 
 _SYMBOL = np.dtype("<u2")
 _ENDING_BYTES = 3
+# A rarer word is never a symbol, so at most a million words are ranked in any corpus.
+_LEAST_SHARE = 1e-6
 # Large blocks let more equal words combine, and more texts share each step of the recursion.
 _LARGE_BLOCK = 4 * BLOCK_BYTES
 
@@ -101,11 +103,7 @@ def train_hmm_language_model(
     texts = docs.select(whole_text(text).alias("text"))
     partial_counts = texts.mapInArrow(_count_words, "word string, count bigint")
     word_counts = pin(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-
-    # Words seen once stay with their endings, which so learn how likely a new word is.
-    repeated = word_counts.where("count > 1 AND word <> ''").orderBy(F.desc("count"), "word")
-    frequent = ["", *sorted(repeated.limit(settings.frequent_words).toArrow()["word"].to_pylist())]
-    alphabet = Alphabet(pa.array(frequent), settings.ending_bits)
+    alphabet = Alphabet(_frequent(word_counts, settings.frequent_words), settings.ending_bits)
     tokens, words = _summed(word_counts, partial(_count_symbols, alphabet), (len(alphabet), 2)).T
 
     shares = (tokens + 1) / (tokens + 1).sum()
@@ -161,6 +159,17 @@ def score_likelihood(
     )
 
 
+def _frequent(word_counts: DataFrame, most: int) -> pa.StringArray:
+    """The end, and the commonest words.
+
+    Words seen once stay with their endings, which so learn how likely a new word is.
+    """
+    total = word_counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    common = word_counts.where("word <> ''").where(F.col("count") > max(1, total * _LEAST_SHARE))
+    commonest = common.orderBy(F.desc("count"), "word").limit(most).toArrow()
+    return pa.array(["", *sorted(commonest["word"].to_pylist())])
+
+
 def _summed(
     rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
 ) -> np.ndarray:
