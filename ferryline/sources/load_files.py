@@ -20,13 +20,14 @@ LARGEST_FILE_BYTES = 256 << 20
 
 # ``monotonically_increasing_id`` counts the rows of a task in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
+_SCALAR_BYTES = 16
 
 
 def write_load_files(rows: DataFrame, folder: str, file_bytes: int = USUAL_FILE_BYTES) -> int:
     """Write load files of about ``file_bytes``, each with a header, and return the row count."""
     records = rows.select(F.concat_ws(",", *map(_field, rows.schema)).alias("record"))
-    size = F.octet_length("record") + 1
-    count, usual, largest = records.agg(F.count("*"), F.avg(size), F.max(size)).first()
+    size = sum(map(_rough_size, rows.schema))
+    count, usual, largest = rows.agg(F.count("*"), F.avg(size), F.max(size)).first()
     per_file = max(1, int(min(file_bytes / usual, LARGEST_FILE_BYTES / largest))) if count else 1
 
     header = ",".join('"' + name.replace('"', '""') + '"' for name in rows.columns)
@@ -53,5 +54,15 @@ def _field(field: T.StructField) -> Column:
     return F.coalesce(text, F.lit(NULL_MARKER))
 
 
+def _rough_size(field: T.StructField) -> Column:
+    """About the bytes of a field as written, found without formatting numbers, times or texts."""
+    value = named(field.name)
+    if isinstance(field.dataType, T.BinaryType):
+        return 2 * F.zeroifnull(F.octet_length(value)).cast("bigint") + 3
+    if isinstance(field.dataType, (T.StringType, *NESTED_TYPES)):
+        return F.zeroifnull(F.octet_length(as_text(value, field.dataType))).cast("bigint") + 3
+    return F.lit(_SCALAR_BYTES)
+
+
 def _value(raw: Column, field: T.StructField) -> Column:
     return from_text(F.when(raw != NULL_MARKER, unquote(raw)), field.dataType).alias(field.name)
