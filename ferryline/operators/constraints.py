@@ -1,85 +1,95 @@
 """The rules by which a target table refuses rows, read from the catalog and not listed by hand."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ferryline.errors import SettingsError
 from ferryline.functions.basics import list_in_order, named
 from ferryline.operators.catalog import IS_TARGET, TABLE, Catalog, pair_foreign_key_columns
 from ferryline.operators.rejects import Check, Reference, Rule, Unique
 
-# The Spark type that holds the same numbers as a target type; decimals end at 38 digits.
-_NUMBER_TYPE = """CASE
-    WHEN data_type IN ('smallint', 'integer', 'bigint') THEN data_type
-    WHEN data_type = 'numeric' AND data_precision BETWEEN 1 AND 38
-         AND zeroifnull(data_scale) BETWEEN 0 AND data_precision
-    THEN format_string('decimal(%d,%d)', data_precision, zeroifnull(data_scale)) END"""
-_COLUMN_RULES = f"""stack(3,
-    'null', IF(not_null, '', NULL),
-    'too_long', IF(data_type IN ('character', 'character varying'), string(data_length), NULL),
-    'out_of_range', {_NUMBER_TYPE}) AS (fault, bound)"""
+# Why a row is refused; of several, the first in this order names its outcome.
+OUTCOMES = ("null_value", "too_long", "out_of_range", "parent_missing", "key_taken")
 
+_COLUMN_RULES = """stack(4,
+    'not_null', int(NULL),
+    'max_length', IF(data_type IN ('character', 'character varying'), data_length, NULL),
+    'integer_bits', map('smallint', 16, 'integer', 32, 'bigint', 64)[data_type],
+    'integer_digits', IF(data_type = 'numeric', data_precision - zeroifnull(data_scale), NULL)
+) AS (rule_kind, limit_value)"""
+_DECIMAL_DIGITS = 38
 
-def target_constraints(catalog: Catalog) -> DataFrame:
-    """One row for each way in which a target table can refuse a row.
 
-    The ``fault`` is null, too_long, out_of_range, taken or missing, and concerns ``columns``.
-    ``bound`` is the greatest length, the number type, or the table whose ``ref_columns`` are
-    referred to. ``reason`` is what a rejected row is marked with.
+def load_rules(catalog: Catalog) -> DataFrame:
+    """One row per rule of a target table: ``rule_kind``, ``rule_name`` and ``rule_columns``.
+
+    A length or number rule has a ``limit_value``. A foreign key has its ``ref_table`` and
+    ``ref_columns``; those are null if the key that it refers to is lost.
     """
-    name = F.lower("column_name")
     of_columns = (
         catalog.columns.where(IS_TARGET)
-        .select(*TABLE, name.alias("name"), F.array(name).alias("columns"), F.expr(_COLUMN_RULES))
-        .where("bound IS NOT NULL")
+        .selectExpr("*", _COLUMN_RULES)
+        .where("IF(rule_kind = 'not_null', not_null, limit_value IS NOT NULL)")
+        .selectExpr(
+            *TABLE,
+            "rule_kind",
+            "column_name AS rule_name",
+            "array(column_name) AS rule_columns",
+            "bigint(limit_value) AS limit_value",
+        )
     )
-    key = [*TABLE, F.lower("key_name").alias("name")]
-    columns = list_in_order(name, F.col("key_position")).alias("columns")
-    unique = catalog.keys_of_kind("P", "U").where(IS_TARGET).groupBy(*key).agg(columns)
+    name, place = F.col("key_name").alias("rule_name"), F.col("key_position")
+    columns = list_in_order(F.col("column_name"), place).alias("rule_columns")
+    kind = F.expr("IF(key_kind = 'P', 'primary_key', 'unique') AS rule_kind")
+    unique_columns = catalog.keys_of_kind("P", "U").where(IS_TARGET)
+    unique = unique_columns.groupBy(*TABLE, kind, name).agg(columns)
+    referred = F.when(F.every(F.isnotnull("ref_column")), list_in_order(F.col("ref_column"), place))
     foreign = (
         pair_foreign_key_columns(catalog)
         .where(IS_TARGET)
-        .groupBy(*key, F.col("ref_table").alias("bound"))
-        .agg(columns, list_in_order(F.lower("ref_column"), F.col("key_position")).alias("referred"))
-        .where(~F.exists("referred", F.isnull))
-    )
-    return (
-        of_columns.unionByName(unique.withColumn("fault", F.lit("taken")), allowMissingColumns=True)
-        .unionByName(foreign.withColumn("fault", F.lit("missing")), allowMissingColumns=True)
-        .selectExpr(
-            *TABLE,
-            "name || '_' || fault AS reason",
-            "fault",
-            "columns",
-            "nullif(bound, '') AS bound",
-            "referred AS ref_columns",
-        )
-        .distinct()
+        .groupBy(*TABLE, F.lit("foreign_key").alias("rule_kind"), name)
+        .agg(columns, F.min("ref_table").alias("ref_table"), referred.alias("ref_columns"))
     )
+    keys = foreign.unionByName(unique, allowMissingColumns=True)
+    return of_columns.unionByName(keys, allowMissingColumns=True)
+
+
+def rules_by_table(rules: DataFrame, schema_id: int, tables: Sequence[str]) -> dict[str, list[Row]]:
+    """The :func:`load_rules` of the listed tables, without foreign keys that refer to nothing."""
+    listed = rules.where((F.col("schema_id") == schema_id) & F.col("table_name").isin(list(tables)))
+    usable = listed.where("rule_kind <> 'foreign_key' OR ref_columns IS NOT NULL").collect()
+    usable.sort(key=lambda rule: (rule.rule_kind, rule.rule_name))
+    return {table: [rule for rule in usable if rule.table_name == table] for table in tables}
 
 
-def rules_of_table(
-    catalog: Catalog, schema_id: int, table: str, read_parents: Callable[[str], DataFrame]
-) -> list[Rule]:
-    """The reject rules of one target table. ``read_parents`` gives a referred table by its name."""
-    is_table = (F.col("schema_id") == schema_id) & (F.col("table_name") == table.lower())
-    if catalog.columns.where(IS_TARGET).where(is_table).isEmpty():
-        raise SettingsError(f"the catalog has no target table {table} in schema {schema_id}")
+def reject_rules(declared: Sequence[Row], read_parents: Callable[[str], DataFrame]) -> list[Rule]:
+    """One table's load rules as tests on its rows, each with a reason like ``too_long:name``."""
+    rules: list[Rule] = []
+    for rule in declared:
+        name, columns, limit = rule.rule_name, rule.rule_columns, rule.limit_value
+        if rule.rule_kind in ("not_null", "primary_key"):
+            rules += [Check.not_null(f"null_value:{column}", column) for column in columns]
+        match rule.rule_kind:
+            case "max_length":
+                rules.append(Check.max_length(f"too_long:{name}", name, limit))
+            case "integer_bits":
+                half = 2 ** (limit - 1)
+                rules.append(Check.between(f"out_of_range:{name}", name, -half, half - 1))
+            case "integer_digits":
+                exact = Decimal if abs(limit) < _DECIMAL_DIGITS else float
+                bound = exact(f"1e{limit}")
+                beyond = (named(name) <= -bound) | (named(name) >= bound)
+                rules.append(Check(f"out_of_range:{name}", beyond))
+            case "foreign_key":
+                parents = read_parents(rule.ref_table).select(*map(named, rule.ref_columns))
+                rules.append(Reference(f"parent_missing:{name}", columns, parents))
+            case "primary_key" | "unique":
+                rules.append(Unique(f"key_taken:{name}", columns))
+    return rules
 
-    def rule(found: Row) -> Rule:
-        match found.fault:
-            case "null":
-                return Check.not_null(found.reason, *found.columns)
-            case "too_long":
-                return Check.max_length(found.reason, *found.columns, int(found.bound))
-            case "out_of_range":
-                return Check.fits_type(found.reason, *found.columns, found.bound)
-            case "taken":
-                return Unique(found.reason, found.columns)
-        parents = read_parents(found.bound).select(*map(named, found.ref_columns))
-        return Reference(found.reason, found.columns, parents)
 
-    constraints = target_constraints(catalog).where(is_table).collect()
-    return [rule(found) for found in sorted(constraints, key=lambda found: found.reason)]
+def outcome(reasons: Column) -> Column:
+    """The first of the outcomes among a row's reasons from :func:`reject_rules`."""
+    return F.coalesce(*[F.when(reasons.rlike(f"(?:^|,){name}:"), name) for name in OUTCOMES])

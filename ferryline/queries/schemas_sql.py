@@ -223,3 +223,26 @@ reached AS (
 SELECT schema_id, table_name, min(other) AS group_name, count(*) AS group_size
 FROM reached GROUP BY ALL
 """
+
+CATALOG_LOAD_RULES = f"""
+SELECT schema_id, table_name, rule_kind, column_name AS rule_name, column_name AS rule_columns,
+       CASE WHEN rule_kind = 'max_length' AND data_type IN ('character', 'character varying')
+            THEN data_length
+            WHEN rule_kind = 'integer_bits'
+            THEN 8 << list_position(['smallint', 'integer', 'bigint'], data_type)
+            WHEN rule_kind = 'integer_digits' AND data_type = 'numeric'
+            THEN data_precision - coalesce(data_scale, 0) END::BIGINT AS limit_value,
+       NULL::VARCHAR AS ref_table, NULL::VARCHAR AS ref_columns
+FROM catalog_columns,
+     unnest(['not_null', 'max_length', 'integer_bits', 'integer_digits']) AS kinds(rule_kind)
+WHERE side = 'target' AND if(rule_kind = 'not_null', not_null, limit_value IS NOT NULL)
+UNION ALL
+SELECT schema_id, table_name, if(key_kind = 'P', 'primary_key', 'unique'), key_name,
+       string_agg(column_name, ',' ORDER BY key_position), NULL, NULL, NULL
+FROM catalog_keys WHERE side = 'target' AND key_kind IN ('P', 'U') GROUP BY 1, 2, 3, 4
+UNION ALL
+SELECT schema_id, table_name, 'foreign_key', key_name,
+       string_agg(column_name, ',' ORDER BY key_position), NULL, min(ref_table),
+       if(count(ref_column) = count(*), string_agg(ref_column, ',' ORDER BY key_position), NULL)
+FROM ({FOREIGN_KEY_COLUMNS}) WHERE side = 'target' GROUP BY 1, 2, 4
+"""
