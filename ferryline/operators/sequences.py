@@ -40,7 +40,7 @@ class KeyedSequence:
 
         By default a block is one shuffle partition's share of the rows.
         """
-        keyed = rows.withColumn("_key", F.struct(F.lit(0), *keys))
+        keyed = rows.withColumn("_key", F.struct(*keys))
         cuts = _sampled_cuts(keyed, order, block_rows)
         own_cuts = F.from_json(F.lit(json.dumps(cuts)), "map<string, array<bigint>>")
         block = _count_up_to(F.col("_block"), F.col(order), max(map(len, cuts.values()), default=1))

@@ -5,9 +5,10 @@ a line belongs to the range of bytes that holds its line feed. A half-written li
 once it is finished, and only then, also across restarts. Files are reached through PyArrow.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fnmatch import fnmatchcase
+from dataclasses import asdict, dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
@@ -15,26 +16,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from ferryline.session import ship_with_tasks
+from ferryline.sources.versioned import Mark
 
 _LOOK_BACK = 2**16
 _SCHEMA = (
     "file_path string, server_name string, file_name string, file_modified timestamp_ntz, "
-    "split_start bigint, line_text string"
+    "split_start bigint, line_text string, byte_offset bigint"
 )
 
 ship_with_tasks(__name__)
 
 
 def tail_lines(
-    spark: SparkSession, folder: str, pattern: str = "*", split_bytes: int = 2**25
+    spark: SparkSession,
+    folder: str,
+    prefix: str = "",
+    suffix: str = "",
+    from_end: Mark | None = None,
+    split_bytes: int = 2**25,
 ) -> DataFrame:
-    """The finished lines below a folder, as :func:`ferryline.sources.text_files.stream_lines` has.
+    """The finished lines of the files with such names, each with the ``byte_offset`` of its start.
 
-    Each task reads at most ``split_bytes``. A file that has shrunk is read again from its start.
+    The other columns are those of :func:`ferryline.sources.text_files.stream_lines`. With
+    ``from_end``, lines finished before the first run are skipped; that mark keeps where they end.
+    Each task reads about ``split_bytes``. A file that has shrunk is read again from its start.
     """
+    tail = _Tail(folder, prefix, suffix, split_bytes, {})
+    if from_end:
+        if from_end.load() is None:
+            from_end.save([json.dumps(tail.latestOffset())])
+        tail.skipped = json.loads(*from_end.load())
     spark.dataSource.register(_GrowingFiles)
-    reader = spark.readStream.format(_GrowingFiles.name())
-    return reader.options(folder=folder, pattern=pattern, split_bytes=split_bytes).load()
+    return spark.readStream.load(format=_GrowingFiles.name(), tail=json.dumps(asdict(tail)))
 
 
 class _GrowingFiles(DataSource):
@@ -46,8 +59,7 @@ class _GrowingFiles(DataSource):
         return _SCHEMA
 
     def streamReader(self, schema: object) -> DataSourceStreamReader:
-        options = self.options
-        return _Tail(options["folder"], options["pattern"], int(options["split_bytes"]))
+        return _Tail(**json.loads(self.options["tail"]))
 
 
 @dataclass
@@ -61,11 +73,13 @@ class _Split(InputPartition):
 @dataclass
 class _Tail(DataSourceStreamReader):
     folder: str
-    pattern: str
+    prefix: str
+    suffix: str
     split_bytes: int
+    skipped: dict
 
     def initialOffset(self) -> dict:
-        return {}
+        return self.skipped
 
     def latestOffset(self) -> dict:
         file_system, folder = self._locate()
@@ -73,7 +87,9 @@ class _Tail(DataSourceStreamReader):
         return {
             file.path: {"size": file.size, "modified": file.mtime_ns // 1000}
             for file in sorted(files, key=lambda file: file.path)
-            if file.is_file and fnmatchcase(file.base_name, self.pattern)
+            if file.is_file
+            and file.base_name.startswith(self.prefix)
+            and file.base_name.endswith(self.suffix)
         }
 
     def partitions(self, start: dict, end: dict) -> list[_Split]:
@@ -89,7 +105,7 @@ class _Tail(DataSourceStreamReader):
     def read(self, split: _Split) -> Iterator[pa.RecordBatch]:
         with self._locate()[0].open_input_file(split.path) as file:
             begin = _start_of_line(file, split.start)
-            *lines, _ = file.read_at(split.end - begin, begin).decode(errors="replace").split("\n")
+            *lines, _ = file.read_at(split.end - begin, begin).split(b"\n")
         *_, server_name, file_name = f"/{split.path}".split("/")
         alike = {
             "file_path": split.path,
@@ -99,8 +115,9 @@ class _Tail(DataSourceStreamReader):
             "split_start": split.start,
         }
         columns = {name: pa.repeat(value, len(lines)) for name, value in alike.items()}
-        texts = pa.array([line.removesuffix("\r") for line in lines], pa.string())
-        yield pa.record_batch({**columns, "line_text": texts})
+        texts = pa.array([line.decode(errors="replace") for line in lines], pa.string())
+        bounds = pa.array(accumulate((len(line) + 1 for line in lines), initial=begin), pa.int64())
+        yield pa.record_batch({**columns, "line_text": texts, "byte_offset": bounds[:-1]})
 
     def _locate(self) -> tuple[FileSystem, str]:
         is_uri = ":/" in self.folder

@@ -10,12 +10,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferryline.errors import SettingsError
 from ferryline.functions.times import epoch_millis, parse_log_time
 from ferryline.operators import audit, server_log
 from ferryline.operators.duplicates import judge_duplicates
 from ferryline.operators.skew import new_rows, skew_safe_join, top_per_group
+from ferryline.sources import folders
+from ferryline.sources.growing_files import tail_lines
 from ferryline.sources.scratch import pin
-from ferryline.sources.text_files import number_lines
+from ferryline.sources.text_files import LINE_SCHEMA, number_lines
+from ferryline.sources.versioned import Mark
 from ferryline.streaming.runner import cached, record_outcomes, run_batches
 from ferryline.streaming.tables import CorrectableFeed, FeedTable, MergedTable
 
@@ -31,6 +35,43 @@ _AUDIT_FEED = (
 )
 _UNUSED_BY_FEED = ("dbname", "line_num", "query_id")
 _LINES_PER_BATCH = 1 << 38
+_COLLECTED = "lines.parquet"
+
+
+def open_collected_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that :func:`collect_log` has stored, each with the ``batch_id`` that stored it."""
+    reader = spark.read.schema(f"{LINE_SCHEMA}, byte_offset bigint, batch_id bigint")
+    return reader.option("recursiveFileLookup", True).parquet(f"{folder}/{_COLLECTED}")
+
+
+def collect_log(
+    spark: SparkSession,
+    logs: str,
+    folder: str,
+    every: str | None = None,
+    prefix: str = server_log.LOG_FILE_PREFIX,
+    suffix: str = server_log.LOG_FILE_SUFFIX,
+    start: str = "beginning",
+) -> None:
+    """Store each finished line of growing log files once, in the table ``lines.parquet``.
+
+    The statement feeds can follow that table. ``start`` is beginning or end, and matters only on
+    the first run. How far each file was read is checkpointed after its lines are stored.
+    """
+    if start not in ("beginning", "end"):
+        raise SettingsError(f"start must be beginning or end, not {start!r}")
+    from_end = Mark(spark, f"{folder}/start") if start == "end" else None
+    table = f"{folder}/{_COLLECTED}"
+    folders.make_folder(spark, table)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        path, draft = f"{table}/batch-{batch_id:010d}", folders.draft_path(table)
+        if not folders.exists(spark, path):
+            stamp = F.lit(batch_id).cast("bigint")
+            _numbered(batch, batch_id).withColumn("batch_id", stamp).write.parquet(draft)
+            folders.publish(spark, draft, path)
+
+    run_batches(tail_lines(spark, logs, prefix, suffix, from_end), handle, folder, every)
 
 
 def open_statement_feed(spark: SparkSession, folder: str) -> CorrectableFeed:
