@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 # What ``from_json`` makes of a value that is no string, when it is asked for a string.
 _OTHER_THAN_STRING = r"\A(?:[\[{]|(?:true|false|-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)\z)"
 
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
 _MAY_HAVE_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
 # All up to the next number outside strings that has a fraction or an exponent, and that number.
 _NEXT_FRACTION = (
-    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    rf'\G((?:[^"\d-]++|"{_IN_QUOTES}"|-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
 )
 # The key starts with a noncharacter, which Unicode sets aside for use inside a program.
@@ -37,6 +38,12 @@ def members(json_object: Column) -> Column:
     return F.transform_values(parsed, lambda _, value: unwrap_fractions(value))
 
 
+def unquoted_members(json_object: Column) -> Column:
+    """A map in the order written in which every string is empty, so that 5 differs from "5"."""
+    blanked = F.regexp_replace(json_object, rf'("{_IN_QUOTES}"\s*+:)|"{_IN_QUOTES}(")', "$1$2$2")
+    return F.from_json(blanked, "map<string,string>")
+
+
 def typed_members(json_object: Column) -> Column:
     """A map of variants, which know their JSON type but are several times slower to use."""
     return F.from_json(json_object, "map<string,variant>")

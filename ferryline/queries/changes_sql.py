@@ -218,3 +218,59 @@ SELECT product_id, count(*) FILTER (op <> 'd') OVER history AS version_no, produ
 FROM sync_changes WINDOW history AS (PARTITION BY product_id ORDER BY msg_offset)
 QUALIFY op <> 'd'
 """
+
+SYNC_STATE_AS_OF = f"""
+SELECT product_id, as_of_offset, product_name, version_no, from_offset, valid_from, to_offset
+FROM ({SYNC_HISTORY}),
+     (SELECT (min(msg_offset) + max(msg_offset)) >> 1 AS as_of_offset FROM sync_messages)
+WHERE from_offset <= as_of_offset AND (to_offset IS NULL OR to_offset > as_of_offset)
+"""
+
+CHANGE_TRANSACTIONS = f"""{CHANGE_EVENTS},
+counted AS (
+    SELECT connector, body ->> '$.source.txId' AS tx_id, count(*) FILTER (op = 'c') AS c,
+           count(*) FILTER (op = 'u') AS u, count(*) FILTER (op = 'd') AS d,
+           string_agg(DISTINCT topic, ',' ORDER BY topic) AS topics,
+           min(msg_ts) AS first_at, max(msg_ts) AS last_at
+    FROM events
+    WHERE connector IN ('oracle', 'postgresql')
+      AND json_type(body, '$.source.txId') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+    GROUP BY ALL
+),
+markers AS (
+    SELECT 'postgresql' AS connector, body ->> 'id' AS tx_id,
+           max_by(body ->> 'event_count', msg_offset)::BIGINT AS declared_events
+    FROM messages
+    WHERE topic = 'postgres.transaction' AND (body ->> 'status') = 'END'
+      AND json_type(body, '$.id') = 'VARCHAR'
+      AND json_type(body, '$.event_count') IN ('BIGINT', 'UBIGINT')
+    GROUP BY 2
+)
+SELECT connector, tx_id, coalesce(c, 0) AS inserts, coalesce(u, 0) AS updates,
+       coalesce(d, 0) AS deletes, topics, first_at, last_at, declared_events,
+       declared_events = inserts + updates + deletes AS is_complete
+FROM counted FULL JOIN markers USING (connector, tx_id)
+"""
+
+CHANGE_TYPED_TABLES = f"""{CHANGE_EVENTS},
+imaged AS (
+    SELECT topic, msg_offset, if(op = 'd', 'before', 'after') AS image,
+           count(*) OVER (PARTITION BY topic) AS table_rows
+    FROM events WHERE json_type(body -> if(op = 'd', 'before', 'after')) = 'OBJECT'
+),
+cells AS (
+    SELECT topic, msg_offset, table_rows, lower(name) AS column_name, text,
+           if(json_type(value) IN ('BIGINT', 'UBIGINT'), try_cast(text AS BIGINT), NULL) AS number,
+           json_type(value) = 'BOOLEAN' AS is_boolean
+    FROM imaged JOIN fields USING (topic, msg_offset, image)
+    QUALIFY row_number() OVER (PARTITION BY topic, msg_offset, column_name ORDER BY place) = 1
+)
+SELECT topic, column_name,
+       CASE count(text) WHEN 0 THEN 'string' WHEN count(number) THEN 'bigint'
+            WHEN count_if(is_boolean) THEN 'boolean' ELSE 'string' END AS column_type,
+       table_rows, count(text) AS filled_rows,
+       min(msg_offset) FILTER (text IS NOT NULL) AS first_offset,
+       if(column_type = 'bigint', min(number), NULL) AS min_number,
+       if(column_type = 'bigint', max(number), NULL) AS max_number
+FROM cells GROUP BY topic, column_name, table_rows
+"""

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ferryline.functions import images
 from ferryline.functions.times import from_epoch_micros
-from ferryline.operators import change_pairs, replication
+from ferryline.operators import change_pairs, replication, transactions
 from ferryline.operators.change_events import IS_EVENT, MESSAGE_ID, feed_entries, parse_messages
 from ferryline.operators.skew import top_per_group
+from ferryline.operators.transactions import COUNTED_OPS
 from ferryline.streaming.runner import cached, record_outcomes, run_batches
 from ferryline.streaming.tables import FeedTable, MergedTable
 
@@ -31,7 +32,15 @@ _PAIRS = (
     "source_topic string, source_offset bigint, target_topic string, target_offset bigint, "
     "table_name string, op string, row_id string, gap_ms bigint, committed_at timestamp_ntz"
 )
-_COUNTED_OPS = {"inserts": "c", "updates": "u", "deletes": "d"}
+_IN_TRANSACTION = (
+    f"{_MESSAGE}, connector string, tx_id string, op string, ended string, "
+    "declared_events bigint, batch_id bigint"
+)
+_TRANSACTION_PARTS = (
+    "connector string, tx_id string, inserts bigint, updates bigint, deletes bigint, "
+    "topics array<string>, first_at timestamp_ntz, last_at timestamp_ntz, "
+    "marker struct<msg_offset: bigint, declared_events: bigint>, batch_id bigint"
+)
 # Commit times are filed under the days from 1970 to 2100; any beyond go to the nearer end.
 _LAST_FILED_MS = 4_102_444_800_000
 
@@ -141,7 +150,7 @@ def follow_recent_changes(
 
 def open_change_rates(spark: SparkSession, folder: str) -> MergedTable:
     """The table of :func:`follow_change_rates`."""
-    highest = [F.max(name).alias(name) for name in _COUNTED_OPS]
+    highest = [F.max(name).alias(name) for name in COUNTED_OPS]
     return MergedTable(
         spark,
         f"{folder}/rates",
@@ -165,7 +174,7 @@ def follow_change_rates(messages: DataFrame, folder: str, every: str | None = No
         with cached(parsed.select(*MESSAGE_ID, "msg_ts", "op")) as events:
             seen.append_new(events.distinct(), span_of=events)
             near = seen.around(events, timedelta(hours=1))
-        counts = [F.count_if(F.col("op") == op).alias(name) for name, op in _COUNTED_OPS.items()]
+        counts = [F.count_if(F.col("op") == op).alias(name) for name, op in COUNTED_OPS.items()]
         counted = near.groupBy("topic", F.window("msg_ts", "1 hour")).agg(*counts)
         rates.update(counted.withColumn("window_start", F.col("window.start")))
 
@@ -173,6 +182,32 @@ def follow_change_rates(messages: DataFrame, folder: str, every: str | None = No
     return rates
 
 
+def open_transaction_parts(spark: SparkSession, folder: str) -> MergedTable:
+    """The table of :func:`follow_transactions`."""
+    return MergedTable(spark, f"{folder}/transactions", _TRANSACTION_PARTS, DataFrame.distinct)
+
+
+def follow_transactions(messages: DataFrame, folder: str, every: str | None = None) -> MergedTable:
+    """Keep what each batch adds to each transaction, counting every message once.
+
+    :func:`ferryline.operators.transactions.whole_transactions` adds these parts up, so a batch
+    never reads the earlier events of a transaction, however long that runs.
+    """
+    spark = messages.sparkSession
+    seen = FeedTable(spark, f"{folder}/messages", _IN_TRANSACTION, MESSAGE_ID, "msg_ts")
+    parts = open_transaction_parts(spark, folder)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stamp = {"batch_id": F.lit(batch_id).cast("bigint")}
+        with cached(transactions.transaction_messages(batch).withColumns(stamp)) as arrived:
+            seen.append_new(arrived.distinct(), span_of=arrived)
+            new = seen.around(arrived).where(F.col("batch_id") == batch_id)
+        parts.update(transactions.transaction_parts(new).withColumns(stamp))
+
+    run_batches(messages, handle, folder, every)
+    return parts
+
+
 def open_replica(
     spark: SparkSession, table: replication.ReplicatedTable, folder: str
 ) -> MergedTable:

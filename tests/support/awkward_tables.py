@@ -152,12 +152,16 @@ def change_messages(dice: Dice) -> Iterator[dict]:
             table=dice.mostly("SLIP" if upper else "slip", "Other", "", None),
             ts_ms=dice.mostly(64_000 * 27_210_740 + 500 * dice.randrange(-30, 30), -1, "9", 2**62),
             scn=dice.mostly(str(dice.randrange(6)), 3, "x", "2.0", ABSENT),
+            txId=[offset % 9, str(offset % 9), "", 1.5, True, None, ABSENT][offset % 7],
         )
         body = present(
             before=change_image(dice, upper),
             after=change_image(dice, upper),
             source=dice.mostly(source, source, source, None, ABSENT),
             op=dice.mostly(dice.choice("cuuud"), "r", "t", ABSENT),
+            status=["END", "END", "BEGIN"][offset % 3],
+            id=[str(offset % 11), str(offset % 11), offset % 11, ABSENT][offset % 4],
+            event_count=[1, 2, offset % 20, "3", ABSENT][offset % 5],
         )
         key = {"ID" if upper else "id": dice.pick(1, 1, 1, "1", dice.randrange(20), None)}
         topic = "oracle.SHOP.SLIP" if upper else "postgres.public.slip"
