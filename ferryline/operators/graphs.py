@@ -32,7 +32,7 @@ def follow_to_root(links: DataFrame) -> DataFrame:
                 "node", "onward AS reached", "depth + further AS depth", "ends AS arrived"
             )
         resting = walkers.where("arrived").withColumn("is_news", F.lit(False))
-        return resting.union(moving.withColumn("is_news", F.col("arrived"))).hint("rebalance")
+        return resting.union(moving.withColumn("is_news", F.col("arrived")))
 
     def goes_on(walkers: DataFrame) -> bool:
         # Once a pass brings no node to a root, the remaining nodes will never get to one.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ferryline.functions.basics import named
 from ferryline.session import shuffle_partitions
-from ferryline.sources.scratch import pin
+from ferryline.sources.scratch import estimated_bytes, pin
 
 _MOST_SALTS = 1024
 # The fewest; adaptive execution splits the share of a large folder further.
@@ -16,11 +16,10 @@ _WRITERS_PER_FOLDER = 16
 _HOT_SHARE_LIMITS = (0.0001, 0.02)
 
 
-def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
-    """Whether the optimizer puts the rows' size within ``times`` the session's broadcast limit."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer puts the rows' size within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit * times
+    return estimated_bytes(rows) <= limit
 
 
 def measured(rows: DataFrame) -> DataFrame:

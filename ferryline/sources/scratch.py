@@ -12,6 +12,8 @@ from ferryline.errors import SettingsError
 from ferryline.sources import folders
 from ferryline.sources.parquet import write_table
 
+_BYTES_PER_PASS_FILE = 2 << 20
+
 _application_folders: dict[tuple[str, str], str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
@@ -41,10 +43,18 @@ def pin(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "pinned"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of the rows' size, which for pinned rows is that of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def iterate(
     start: DataFrame, step: Callable[[DataFrame], DataFrame], goes_on: Callable[[DataFrame], bool]
 ) -> DataFrame:
-    """Apply ``step`` while ``goes_on`` holds. Each pass is pinned, and frees the pass before it."""
+    """Apply ``step``, which keeps the rows about as many, while ``goes_on`` holds.
+
+    Each pass is pinned, in as few files as the size of the pass before allows, and frees that pass.
+    """
     spark = start.sparkSession
     home = scratch_path(spark, "passes")
     folder = folders.OwnFolder(spark, home)
@@ -53,7 +63,7 @@ def iterate(
     while goes_on(rows):
         earlier, folder = folder, folders.OwnFolder(spark, home)
         with _scratch_in(folder):
-            rows = pin(step(rows))
+            rows = pin(step(rows).coalesce(1 + estimated_bytes(rows) // _BYTES_PER_PASS_FILE))
         earlier.remove()
     return rows
 
