@@ -5,7 +5,7 @@ segment. Such segments are long, so few unrelated fingerprints share one. Every
 once per bit with that bit as a wildcard, equal variants are joined, and the whole fingerprints of
 what meets are compared.
 
-Nothing grows with the square of a group: copies collapse into one fingerprint, fingerprints that
+The pairs of a large group are never listed: copies collapse into one fingerprint, fingerprints that
 share a segment travel as lists of bounded length, and a task keeps only a spanning forest of the
 links that it verifies.
 """
@@ -34,7 +34,7 @@ from ferryline.llm.texts import (
     word_lists,
 )
 from ferryline.operators.graphs import connected_components
-from ferryline.operators.skew import skew_safe_join
+from ferryline.operators.skew import skew_safe_join, top_per_group
 from ferryline.sources.scratch import pin
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
@@ -87,8 +87,11 @@ def drop_near_copies(
     prints = pin(docs.select(identity, fingerprint(text, settings)))
     least = _least_in_component(prints, F.col("identity"), settings)
     staying = least.select(F.col("least").alias("identity")).distinct()
-    rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(staying, "identity", "left_semi").select("row.*")
+    # With the key in the very type of the stored one, the next two steps share one shuffle.
+    stored = identity.cast(staying.schema["identity"].dataType).alias("identity")
+    rows = docs.select(stored, F.struct("*").alias("row"))
+    once = top_per_group(rows, ["identity"], [F.col("identity")], 1)
+    return once.join(staying, "identity").select("row.*")
 
 
 def fingerprint(text: str, settings: SimHashSettings = SimHashSettings()) -> Column:
