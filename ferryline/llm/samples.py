@@ -15,10 +15,14 @@ from ferryline.sources.scratch import pin, short_lived_scratch
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that a classifier is fitted on: so many whole texts, of so many bytes in all."""
+    """The most that a classifier is fitted on: so many whole texts, of so many bytes in all.
+
+    A text of more than ``longest_bytes`` is scored like any other, but is not learned from.
+    """
 
     rows: int = 8000
     text_bytes: int = 24 * 2**20
+    longest_bytes: int = 2**19
 
 
 def in_fold(folds: int, fold: int, doc_id: str = "doc_id") -> Column:
@@ -70,7 +74,7 @@ def labelled_sample(
             .groupBy("text")
             .agg(F.max("label").alias("label"))
             .withColumns({"rank": F.xxhash64("text"), "size": F.octet_length("text")})
-            .where(F.col("size") <= bound.text_bytes)
+            .where(F.col("size") <= min(bound.longest_bytes, bound.text_bytes))
         )
         sizes = drawn.select("rank", "size").orderBy("rank").limit(bound.rows).toArrow()
         within = np.cumsum(sizes["size"].to_numpy(), dtype=np.int64) <= bound.text_bytes

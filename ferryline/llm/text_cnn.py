@@ -6,6 +6,7 @@ word's embedding is the sum of one for its spelling and one for its stem, which
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -46,7 +47,9 @@ class CnnSettings:
     filters_per_width: int = 16
     # A bucket in fewer training texts has no embedding; it would only serve to memorise them.
     least_texts: int = 2
+    # Training ends after so many steps, or once its batches have held so many words.
     steps: int = 2000
+    most_words: int = 20_000_000
     batch_size: int = 16
     rate: float = 0.1
     embedding_rate: float = 0.01
@@ -148,8 +151,7 @@ def fit_text_cnn(texts: pa.StringArray, targets: np.ndarray, settings: CnnSettin
     rows, lengths = network.rows(buckets), np.diff(words.bounds)
     histories = [np.full_like(weight, 0.1) for weight in network.dense_weights()]
     row_history = np.full(len(network.embeddings), 0.1)
-    for _ in range(settings.steps if len(texts) else 0):
-        batch = random.integers(len(texts), size=settings.batch_size)
+    for batch in _batches(lengths, settings, random):
         seen = rows.take(words.codes[ranges(words.bounds[batch], lengths[batch])], axis=0)
         vectors = network.vectors(seen)
         vectors[:-1, :2] -= leanings.own_part[seen, targets[batch].repeat(lengths[batch])[:, None]]
@@ -166,6 +168,18 @@ def fit_text_cnn(texts: pa.StringArray, targets: np.ndarray, settings: CnnSettin
     return network
 
 
+def _batches(
+    lengths: np.ndarray, settings: CnnSettings, random: np.random.Generator
+) -> Iterator[np.ndarray]:
+    words_left = settings.most_words if len(lengths) else 0
+    for _ in range(settings.steps):
+        if words_left <= 0:
+            return
+        batch = random.choice(len(lengths), min(settings.batch_size, len(lengths)), replace=False)
+        words_left -= int(lengths[batch].sum())
+        yield batch
+
+
 @dataclass(frozen=True)
 class _Leanings:
     """How far each bucket leans towards label 1, as the start of its embedding.
