@@ -1,7 +1,8 @@
 """A hidden Markov model over numbered symbols, with Rabiner's scaled recursions.
 
-Many sequences advance together, one position per step. They are sorted longest first, so those
-still running at a step are always the first ones.
+Sequences are cut into stretches, and many stretches advance together, one position per step. They
+are sorted longest first, so those still running at a step are always the first ones. The cuts change
+no result: each stretch is told exactly what the symbols before and after it say about its states.
 """
 
 from dataclasses import dataclass
@@ -11,17 +12,44 @@ import numpy as np
 
 from ferryline.llm.texts import bounds_of, ranges, spans
 
-# The recursions hold a few numbers per state for so many symbols, or for one longer sequence.
+# The recursions hold a few numbers per state for so many symbols, however long a sequence is.
 _SYMBOLS_AT_ONCE = 2**19
 
 
+@dataclass(frozen=True)
+class _Stretches:
+    """The stretches of some sequences, in order; ``goes_on`` marks all but the last of each."""
+
+    sequence: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    opens: np.ndarray
+    goes_on: np.ndarray
+
+    @classmethod
+    def of(cls, bounds: np.ndarray, longest: int) -> "_Stretches":
+        counts = -(-np.diff(bounds) // longest)
+        sequence = np.repeat(np.arange(len(counts)), counts)
+        number = ranges(np.zeros_like(counts), counts)
+        starts = bounds[sequence] + longest * number
+        rest = bounds[sequence + 1] - starts
+        return cls(sequence, starts, np.minimum(rest, longest), number == 0, rest > longest)
+
+    def longest_first(self) -> np.ndarray:
+        return np.argsort(-self.lengths, kind="stable")
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """``start`` is by state, ``moves`` by two states, ``emissions`` by symbol and state."""
+    """``start`` is by state, ``moves`` by two states, ``emissions`` by symbol and state.
+
+    ``stretch`` only shapes the work: no recursion takes more steps than that.
+    """
 
     start: np.ndarray
     moves: np.ndarray
     emissions: np.ndarray
+    stretch: int = 4096
 
     @classmethod
     def first_guess(cls, shares: np.ndarray, states: int, seed: int) -> "HiddenMarkovModel":
@@ -46,48 +74,100 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each sequence, summed over all paths of states."""
-        result = np.zeros(len(bounds) - 1)
-        ones = np.ones(len(self.start))
-        order = np.argsort(-np.diff(bounds), kind="stable")
-        starts, lengths = bounds[order], np.diff(bounds)[order]
-        expected = np.tile(self.start, (len(order), 1))
-        for position, running in enumerate(_running(lengths).tolist()):
+        stretches = _Stretches.of(bounds, self.stretch)
+        order = stretches.longest_first()
+        starts, expected = stretches.starts[order], self._surroundings(symbols, stretches)[0][order]
+        result, ones = np.zeros(len(order)), np.ones(len(self.start))
+        for position, running in enumerate(_running(stretches.lengths[order]).tolist()):
             forward = self.emissions.take(symbols.take(starts[:running] + position), axis=0)
             forward *= expected[:running]
             scale = forward @ ones
             result[:running] += np.log10(scale)
             expected = forward @ self.moves
             expected /= scale[:, None]
-        return result[np.argsort(order)]
+        return np.bincount(stretches.sequence[order], result, len(bounds) - 1)
 
     def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The expectation step: stacked counts of first states, of moves and of emissions."""
         states = len(self.start)
         counts = np.zeros((1 + states + len(self.emissions), states))
-        order = np.argsort(-np.diff(bounds), kind="stable")
-        starts, lengths = bounds[order], np.diff(bounds)[order]
-        for span in spans(lengths, _SYMBOLS_AT_ONCE):
-            running = _running(lengths[span])
-            sequence = ranges(np.zeros_like(running), running)
-            position = np.repeat(np.arange(len(running)), running)
-            counts += self._forward_backward(symbols[starts[span][sequence] + position], running)
+        stretches = _Stretches.of(bounds, self.stretch)
+        before, after = self._surroundings(symbols, stretches)
+        order = stretches.longest_first()
+        for span in spans(stretches.lengths[order], _SYMBOLS_AT_ONCE):
+            chosen = order[span]
+            counts += self._forward_backward(
+                symbols, stretches, chosen, before[chosen], after[chosen]
+            )
         return counts
 
-    def _forward_backward(self, symbols: np.ndarray, running: np.ndarray) -> np.ndarray:
-        """Counts for symbols that are ordered by position, with ``running`` of them at each."""
+    def _surroundings(
+        self, symbols: np.ndarray, stretches: _Stretches
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """What the rest of its sequence tells each stretch.
+
+        That is the distribution of its first state given all earlier symbols, and the relative
+        probability of all later symbols given each state that could follow its last.
+        """
+        before = np.tile(self.start, (len(stretches.starts), 1))
+        after = np.ones_like(before)
+        order = stretches.longest_first()
+        cut = order[(stretches.goes_on | ~stretches.opens)[order]]
+        crossing = self._crossings(symbols, stretches.starts[cut], stretches.lengths[cut])
+        crossing = dict(zip(cut.tolist(), crossing, strict=True))
+        continued = np.flatnonzero(stretches.goes_on).tolist()
+        for stretch in continued:
+            reached = before[stretch] @ crossing[stretch]
+            before[stretch + 1] = reached / reached.sum()
+        for stretch in reversed(continued):
+            future = crossing[stretch + 1] @ after[stretch + 1]
+            after[stretch] = future / future.sum()
+        return before, after
+
+    def _crossings(
+        self, symbols: np.ndarray, starts: np.ndarray, descending_lengths: np.ndarray
+    ) -> np.ndarray:
+        """Per stretch, the relative probability of emitting it, by its first state and the next."""
+        states = len(self.start)
+        crossings, ones = np.tile(np.eye(states), (len(starts), 1, 1)), np.ones(states**2)
+        for position, running in enumerate(_running(descending_lengths).tolist()):
+            so_far = crossings[:running]
+            emitted = self.emissions.take(symbols.take(starts[:running] + position), axis=0)
+            emitted /= (so_far.reshape(running, -1) @ ones)[:, None]
+            weighted = (so_far * emitted[:, None]).reshape(-1, states)
+            np.dot(weighted, self.moves, out=so_far.reshape(-1, states))
+        return crossings
+
+    def _forward_backward(
+        self,
+        symbols: np.ndarray,
+        stretches: _Stretches,
+        chosen: np.ndarray,
+        before: np.ndarray,
+        after: np.ndarray,
+    ) -> np.ndarray:
+        """The counts of the ``chosen`` stretches, which come longest first."""
+        lengths = stretches.lengths[chosen]
+        running = _running(lengths)
+        position = np.repeat(np.arange(len(running)), running)
+        symbols = symbols[stretches.starts[chosen][ranges(0 * running, running)] + position]
         steps = [slice(*ends) for ends in pairwise(bounds_of(running).tolist())]
         moves, ones = self.moves.astype(np.float32), np.ones(len(self.start), np.float32)
         # `expected` is the state's distribution given the past. `evidence` starts as the scaled
         # emission, and the backward pass multiplies in what the future says.
         evidence = self.emissions.astype(np.float32).take(symbols, axis=0)
         expected = np.empty_like(evidence)
-        expected[steps[0]] = self.start
+        expected[steps[0]] = before
         for now, following in zip(steps, [*steps[1:], slice(0, 0)], strict=True):
             here, prior, ahead = evidence[now], expected[now], expected[following]
             here /= ((prior * here) @ ones)[:, None]
             np.dot((prior * here)[: len(ahead)], moves, out=ahead)
 
-        moved = np.zeros_like(self.moves)
+        lasts = bounds_of(running)[lengths - 1] + np.arange(len(chosen))
+        leaving = expected[lasts] * evidence[lasts]
+        beyond = after / ((leaving @ self.moves) * after).sum(axis=1, keepdims=True)
+        moved = (leaving * stretches.goes_on[chosen, None]).T @ beyond
+        evidence[lasts] *= beyond @ self.moves.T
         for following, now in pairwise(reversed(steps)):
             future = evidence[following]
             going_on = slice(now.start, now.start + len(future))
@@ -97,7 +177,7 @@ class HiddenMarkovModel:
 
         posterior = np.multiply(expected, evidence, out=expected)
         emitted = [np.bincount(symbols, weights, len(self.emissions)) for weights in posterior.T]
-        first = posterior[steps[0]].sum(axis=0, dtype=float)
+        first = posterior[steps[0]][stretches.opens[chosen]].sum(axis=0, dtype=float)
         return np.vstack([first, moved * self.moves, np.column_stack(emitted)])
 
 
