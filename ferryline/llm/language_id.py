@@ -28,7 +28,7 @@ UNDETERMINED = "und"
 _FILL, _GAP, _STRANGE, _FIRST_LETTER = range(4)
 # In a script with more letters than fit, rare letters share the symbols of frequent ones.
 _SYMBOLS = 64
-# Texts are parsed in stretches of this length, side by side; no phrase spans two stretches.
+# Texts are parsed in stretches of this length, side by side; phrases run on across their ends.
 _STRETCH = 256
 # A text that needs more phrases per symbol than this is likelier in none of the languages.
 _PHRASES_IN_NO_LANGUAGE = 2 / 3
@@ -78,15 +78,40 @@ class PhraseCounter:
         return cls(symbols, moves.ravel(), float(np.log2(len(reference) * _SYMBOLS)))
 
     def count(self, stretches: np.ndarray) -> np.ndarray:
-        """The phrases of each column of letters."""
-        row = np.zeros(stretches.shape[1], np.int32)
-        phrases = np.zeros_like(row)
-        for symbols in self.symbols.take(stretches):
-            move = self.moves.take(row + symbols)
-            phrases += move & 1
-            row = move >> 1
+        """The phrases that start in each column of letters; a column continues the one before.
+
+        Two parses of a stretch soon fall into step, so one from any state nearly always tells the
+        state in which the next stretch starts. Where it did not, that stretch is parsed again.
+        """
+        symbols = self.symbols.take(stretches)
+        _, guesses = self._parse_together(symbols, np.zeros(symbols.shape[1], np.int32))
+        # The last stretch of a text ends in filling, which leads to the state that starts a text.
+        starts = np.roll(guesses, 1)
+        phrases, ends = self._parse_together(symbols, starts)
+        for at in np.flatnonzero(np.roll(ends, 1) != starts).tolist():
+            while at < len(starts) and starts[at] != ends[at - 1]:
+                starts[at] = ends[at - 1]
+                phrases[at], ends[at] = self._parse_alone(symbols[:, at], starts.item(at))
+                at += 1
         return phrases
 
+    def _parse_together(
+        self, symbols: np.ndarray, rows: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros_like(rows)
+        for step in symbols:
+            moves = self.moves.take(rows + step)
+            phrases += moves & 1
+            rows = moves >> 1
+        return phrases, rows
+
+    def _parse_alone(self, symbols: np.ndarray, row: int) -> tuple[int, int]:
+        phrases = 0
+        for symbol in symbols.tolist():
+            row, is_new = divmod(self.moves.item(row + symbol), 2)
+            phrases += is_new
+        return phrases, row
+
 
 @dataclass(frozen=True)
 class LanguageModel:
