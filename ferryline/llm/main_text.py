@@ -1,9 +1,9 @@
 """Extracting the main text of web pages with a graphical model over their DOM trees.
 
-Every node is in one of three states. *Content* is the smallest subtree that holds all of the main
-text, less its clutter. The *frame* is the path from the root to that subtree. *Clutter* holds no
-main text: menus, adverts, comments and so on. A block of text is kept if its marginal probability
-of being content is at least a half.
+Every node is in one of three states. *Content* is the subtree that holds the main text, less its
+clutter. The *frame* is the path from the root to that subtree. *Clutter* holds no main text: menus,
+adverts, comments and so on. A block of text is kept if its marginal probability of being content is
+at least a half.
 """
 
 from collections.abc import Sequence
@@ -19,38 +19,55 @@ from pyspark.sql import functions as F
 from ferryline.functions.basics import named
 from ferryline.llm.page_features import Forest
 from ferryline.llm.page_trees import page_tree
-from ferryline.llm.samples import draw
+from ferryline.llm.samples import draw, within_bytes
 from ferryline.llm.texts import BLOCK_BYTES, per_text, whole_text
 from ferryline.llm.tree_crf import TreeCrf, fit_tree_crf
+from ferryline.sources.scratch import short_lived_scratch
 
 BLOCK_SEPARATOR = "\n\n"
 
 _FRAME, _CONTENT, _CLUTTER = range(3)
 # A child never has an earlier state than its parent.
 _ALLOWED = np.triu(np.ones((3, 3), bool))
+_MOST_NAME_WORDS = 4096
 
 
 @dataclass(frozen=True)
 class PageBound:
-    """The most that the model is fitted on: so many whole pages, each of at most so many bytes."""
+    """The most that the model is fitted on: so many whole pages, of so many bytes each and in all.
 
-    pages: int = 800
+    A longer page is extracted like any other, but is not learned from.
+    """
+
+    pages: int = 1800
     page_bytes: int = 2**18
+    total_bytes: int = 2**24
+
+
+@dataclass(frozen=True)
+class Extractor:
+    """The fitted ``field``, and the words of class names, ids and roles that it has weights for."""
+
+    field: TreeCrf
+    name_words: list[str]
 
 
 def train_extractor(
     labelled: DataFrame, bound: PageBound = PageBound(), html: str = "html", text: str = "text"
-) -> TreeCrf:
+) -> Extractor:
     """Fit on pages whose main ``text`` is known, as blocks joined by an empty line.
 
     With no pages to learn from, the model is fitted on one paragraph that is a page's main text.
     """
-    rows = sample_pages(labelled, bound, html).select(whole_text(html), whole_text(text)).collect()
+    pages = labelled.select(whole_text(html).alias("html"), whole_text(text).alias("text"))
+    with short_lived_scratch(labelled.sparkSession):
+        sample = within_bytes(sample_pages(pages, bound), "html", bound.pages, bound.total_bytes)
+    rows = list(zip(sample["html"].to_pylist(), sample["text"].to_pylist(), strict=True))
     return fit_extractor(rows or [("<p>Text.</p>", "Text.")])
 
 
 def extract_main_text(
-    pages: DataFrame, model: TreeCrf, html: str = "html", text: str = "text"
+    pages: DataFrame, model: Extractor, html: str = "html", text: str = "text"
 ) -> DataFrame:
     """Add the main ``text`` of each whole page: its blocks in order, joined by an empty line.
 
@@ -76,7 +93,7 @@ def sample_pages(pages: DataFrame, bound: PageBound, html: str = "html") -> Data
     return drawn.where(F.octet_length(named(html)) <= bound.page_bytes)
 
 
-def fit_extractor(labelled: Sequence[tuple[str, str]]) -> TreeCrf:
+def fit_extractor(labelled: Sequence[tuple[str, str]]) -> Extractor:
     """Fit on pairs of a page and its main text."""
     trees = [page_tree(html) for html, _ in labelled]
     is_main = []
@@ -93,13 +110,19 @@ def fit_extractor(labelled: Sequence[tuple[str, str]]) -> TreeCrf:
     holds_all = (held == held[forest.root]) & (forest.depth > 0) & ~forest.is_a("text")
     passes_all_on = np.isin(forest.place, forest.parent[holds_all])
     states = np.select([held == 0, passes_all_on], [_CLUTTER, _FRAME], _CONTENT)
-    return fit_tree_crf(forest.features(), forest.parent, forest.depth, states, _ALLOWED)
+    words = forest.common_name_words(_MOST_NAME_WORDS)
+    # Labels tell only the blocks of text apart; where the frame ends is left to the model.
+    field = fit_tree_crf(
+        forest.features(words), forest.parent, forest.depth, states, forest.is_a("text"), _ALLOWED
+    )
+    return Extractor(field, words)
 
 
-def main_texts(model: TreeCrf, pages: pa.StringArray) -> pa.StringArray:
+def main_texts(model: Extractor, pages: pa.StringArray) -> pa.StringArray:
     """The main text of each page of a block."""
     forest = Forest([page_tree(html) for html in pages.to_pylist()])
-    pairs = model.pair_marginals(forest.features(), forest.parent, forest.depth)
+    features = forest.features(model.name_words)
+    pairs = model.field.pair_marginals(features, forest.parent, forest.depth)
     return _joined(forest, pairs[:, :, _CONTENT].sum(axis=1) >= 0.5)
 
 

@@ -1,6 +1,8 @@
-"""What the extraction model sees of each node: its tag, hints, text and place in the page."""
+"""What the extraction model sees of each node: its tag, names, text and place in the page."""
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import pairwise
 from operator import attrgetter
 
 import numpy as np
@@ -8,6 +10,7 @@ import pyarrow as pa
 
 from ferryline.llm.page_trees import TEXT, Node
 from ferryline.llm.texts import bounds_of
+from ferryline.llm.tree_crf import NodeFeatures
 
 # Tags that the model does not tell apart; all other tags form one more kind.
 _KINDS = {
@@ -69,8 +72,26 @@ class Forest:
         excused |= heads_article & (self.below(self.is_a("heading")) > 0)
         return (self.is_a("header", "clutter") | (self._column("clutter_hint") > 0)) & ~excused
 
-    def features(self) -> np.ndarray:
-        """One row per node."""
+    def common_name_words(self, most: int) -> list[str]:
+        """The words of class names, ids and roles that the most pages use, and at least two."""
+        pages = Counter()
+        for start, end in pairwise(self.bounds):
+            pages.update(set().union(*[node.name_words for node in self.nodes[start:end]]))
+        shared = [word for word in pages if pages[word] > 1]
+        return sorted(shared, key=lambda word: (-pages[word], word))[:most]
+
+    def features(self, name_words: Sequence[str]) -> NodeFeatures:
+        """Each node's measures, and a flag for each of the ``name_words`` that its names have."""
+        numbers = {word: number for number, word in enumerate(name_words)}
+        set_flags = [
+            (place, numbers[word])
+            for place, node in enumerate(self.nodes)
+            for word in sorted(node.name_words)
+            if word in numbers
+        ]
+        return NodeFeatures(self._measures(), np.array(set_flags, int).reshape(-1, 2), len(numbers))
+
+    def _measures(self) -> np.ndarray:
         marked, is_text = self.marked_as_clutter(), self.is_a("text")
         unmarked = ~self.inside(marked)
         chars, blocks = self.below(self.chars), self.below(is_text)

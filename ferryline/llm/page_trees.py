@@ -71,6 +71,7 @@ class Node:
     depth: int
     end: int = 0
     name: str = ""
+    name_words: frozenset[str] = frozenset()
     clutter_hint: bool = False
     content_hint: bool = False
     has_control: bool = False
@@ -82,8 +83,7 @@ class _Looks(NamedTuple):
     """What an element's attributes say about it."""
 
     name: str = ""
-    clutter_hint: bool = False
-    content_hint: bool = False
+    words: frozenset[str] = frozenset()
     hidden: bool = False
 
 
@@ -185,13 +185,15 @@ class _TreeBuilder:
         _, node, block_place, unread, linked, hinted = self._stack[-1]
         looks = _looks(attributes) if attributes else _Looks()
         unread = unread or looks.hidden or tag in _UNREAD
-        hinted = hinted or looks.clutter_hint
+        hinted = hinted or not looks.words.isdisjoint(_CLUTTER_WORDS)
         if tag in _BLOCKS:
             block_place = len(self._stack)
             if not unread:
                 self._end_block(node)
-                depth = self.nodes[node].depth + 1
-                self.nodes.append(Node(tag, node, depth, 0, looks.name, hinted, looks.content_hint))
+                block = Node(tag, node, self.nodes[node].depth + 1, 0, looks.name, looks.words)
+                block.clutter_hint = hinted
+                block.content_hint = not looks.words.isdisjoint(_CONTENT_WORDS)
+                self.nodes.append(block)
                 node, hinted = len(self.nodes) - 1, False
         self._places[tag].append(len(self._stack))
         self._stack.append(_Open(tag, node, block_place, unread, linked or tag == "a", hinted))
@@ -210,10 +212,8 @@ class _TreeBuilder:
 def _looks(attributes: str) -> _Looks:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join([values[key] for key in ("class", "id", "role") if key in values])
-    words = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
     return _Looks(
         values.get("class", ""),
-        not words.isdisjoint(_CLUTTER_WORDS),
-        not words.isdisjoint(_CONTENT_WORDS),
+        frozenset(map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", names)))),
         "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", ""))),
     )

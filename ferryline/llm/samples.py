@@ -45,6 +45,21 @@ def likely_drawn(key: Column, count: int, total: Column) -> Column:
     return lot(key) * total <= 3 * count + 100
 
 
+def within_bytes(rows: DataFrame, text: str, most_rows: int, most_bytes: int) -> pa.Table:
+    """Fetch rows in the order of their text's hash, for as long as both bounds hold."""
+    ranked = pin(
+        rows.select(
+            F.xxhash64(named(text)).alias("rank"),
+            F.octet_length(named(text)).alias("size"),
+            F.struct("*").alias("row"),
+        ).where(F.col("size") <= most_bytes)
+    )
+    sizes = ranked.select("rank", "size").orderBy("rank").limit(most_rows).toArrow()
+    ranks = sizes["rank"].filter(np.cumsum(sizes["size"].to_numpy(), dtype=np.int64) <= most_bytes)
+    chosen = ranked.where(F.col("rank") <= max(ranks.to_pylist(), default=0))
+    return chosen.orderBy("rank").limit(len(ranks)).select("row.*").toArrow()
+
+
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
@@ -69,15 +84,11 @@ def labelled_sample(
     )
     with short_lived_scratch(docs.sparkSession):
         chosen = draw(pin(known), bound.rows, F.col("id"))
-        drawn = pin(
+        drawn = (
             texts.join(F.broadcast(chosen), "id")
             .groupBy("text")
             .agg(F.max("label").alias("label"))
-            .withColumns({"rank": F.xxhash64("text"), "size": F.octet_length("text")})
-            .where(F.col("size") <= min(bound.longest_bytes, bound.text_bytes))
+            .where(F.octet_length("text") <= bound.longest_bytes)
         )
-        sizes = drawn.select("rank", "size").orderBy("rank").limit(bound.rows).toArrow()
-        within = np.cumsum(sizes["size"].to_numpy(), dtype=np.int64) <= bound.text_bytes
-        last_rank = max(sizes["rank"].filter(within).to_pylist(), default=0)
-        sample = drawn.where(F.col("rank") <= last_rank).toArrow().sort_by("rank")
+        sample = within_bytes(drawn, "text", bound.rows, bound.text_bytes)
     return sample["text"].combine_chunks().cast(pa.string()), sample["label"].to_numpy()

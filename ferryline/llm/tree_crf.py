@@ -4,10 +4,46 @@ Each node has a potential for every pair of its parent's state and its own, log-
 features. A root counts as the child of a node in state 0.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
+# The log weight of a state that a label rules out.
+_RULED_OUT = -1000.0
+# For this share of the training, guessed states are taken as true, which gives each its meaning.
+_GUIDED_SHARE = 0.3
+# Directions in which the measures vary less than this are not stretched any further.
+_LEAST_VARIANCE = 0.03
+
+
+@dataclass(frozen=True)
+class NodeFeatures:
+    """A row of ``measures`` for each node, followed by ``flag_count`` flags that are seldom set.
+
+    ``set_flags`` has a row with the node and the flag for each one that is.
+    """
+
+    measures: np.ndarray
+    set_flags: np.ndarray
+    flag_count: int
+
+    @property
+    def width(self) -> int:
+        return self.measures.shape[1] + self.flag_count
+
+    def sum_by_node(self, by_feature: np.ndarray) -> np.ndarray:
+        """For each node, the features' tables weighted by its values."""
+        of_measures, of_flags = np.split(by_feature, [self.measures.shape[1]])
+        sums = np.tensordot(self.measures, of_measures, 1)
+        np.add.at(sums, self.set_flags[:, 0], of_flags[self.set_flags[:, 1]])
+        return sums
+
+    def sum_by_feature(self, by_node: np.ndarray) -> np.ndarray:
+        """For each feature, the nodes' tables weighted by their values of it."""
+        of_flags = np.zeros((self.flag_count, *by_node.shape[1:]))
+        np.add.at(of_flags, self.set_flags[:, 1], by_node[self.set_flags[:, 0]])
+        return np.concatenate([np.tensordot(self.measures.T, by_node, 1), of_flags])
+
 
 @dataclass(frozen=True)
 class TreeCrf:
@@ -17,19 +53,24 @@ class TreeCrf:
     allowed: np.ndarray
 
     def pair_marginals(
-        self, features: np.ndarray, parent: np.ndarray, depth: np.ndarray
+        self,
+        features: NodeFeatures,
+        parent: np.ndarray,
+        depth: np.ndarray,
+        evidence: np.ndarray | float = 0.0,
     ) -> np.ndarray:
         """The probability, by node, of each pair of the parent's state and the node's own.
 
-        All nodes of a depth, in all trees, are handled in one step.
+        ``evidence`` adds a log weight by node and state. All nodes of a depth, in all trees, are
+        handled in one step.
         """
         states = len(self.allowed)
         levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
-        pairs = np.where(self.allowed, np.tensordot(features, self.weights, 1), -np.inf)
+        pairs = np.where(self.allowed, features.sum_by_node(self.weights), -np.inf)
 
         # Upwards, a node tells its parent the log weight of its subtree for each parent state, and
         # its own table becomes the distribution of its state given the parent's.
-        from_children = np.zeros((len(depth), states))
+        from_children = np.zeros((len(depth), states)) + evidence
         for level in reversed(levels):
             joint = pairs[level] + from_children[level, None, :]
             peak = joint.max(axis=2, keepdims=True)
@@ -46,25 +87,44 @@ class TreeCrf:
 
 
 def fit_tree_crf(
-    features: np.ndarray,
+    features: NodeFeatures,
     parent: np.ndarray,
     depth: np.ndarray,
     states: np.ndarray,
+    is_labelled: np.ndarray,
     allowed: np.ndarray,
-    steps: int = 150,
-    rate: float = 0.3,
+    steps: int = 80,
+    rate: float = 0.5,
     penalty: float = 0.3,
 ) -> TreeCrf:
-    """Maximise the likelihood of the given states, less a square penalty, by the Adam method."""
-    model = TreeCrf(np.zeros((features.shape[1], *allowed.shape)), allowed)
+    """Maximise the likelihood of the labelled nodes' states, less a square penalty, by Adam.
+
+    The ``states`` of other nodes are guesses to start from; after that they are summed over.
+    """
+    model = TreeCrf(np.zeros((features.width, *allowed.shape)), allowed)
     seen = np.zeros((len(states), *allowed.shape))
     seen[np.arange(len(states)), np.where(depth > 0, states[parent], 0), states] = 1
-    features = features.astype(float)
+    labels = _RULED_OUT * (is_labelled[:, None] & (states[:, None] != np.arange(len(allowed))))
+    features = replace(features, measures=features.measures.astype(float))
+    whitening = _whitening(features.measures)
+
+    def whitened(by_feature: np.ndarray) -> np.ndarray:
+        of_measures, of_flags = np.split(by_feature, [len(whitening)])
+        return np.concatenate([np.tensordot(whitening, of_measures, 1), of_flags])
+
     mean = square = np.zeros_like(model.weights)
     for step in range(1, steps + 1):
+        if step > _GUIDED_SHARE * steps:
+            seen = model.pair_marginals(features, parent, depth, labels)
         surplus = model.pair_marginals(features, parent, depth) - seen
-        slope = np.tensordot(features.T, surplus, 1) + penalty * model.weights
+        slope = whitened(features.sum_by_feature(surplus) + penalty * model.weights)
         mean, square = 0.8 * mean + 0.2 * slope, 0.9 * square + 0.1 * slope**2
         direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-8)
-        model.weights[:] -= rate * (1 - step / (steps + 1)) * direction
+        model.weights[:] -= rate * (1 - step / (steps + 1)) * whitened(direction)
     return model
+
+
+def _whitening(measures: np.ndarray) -> np.ndarray:
+    """A change of coordinates that undoes the measures' correlation, which would slow the fit."""
+    variances, directions = np.linalg.eigh(measures.T @ measures / len(measures))
+    return (directions / np.sqrt(1 + variances / _LEAST_VARIANCE)) @ directions.T
