@@ -1,8 +1,8 @@
 """A hidden Markov model over numbered symbols, with Rabiner's scaled recursions.
 
 Sequences are cut into stretches, and many stretches advance together, one position per step. They
-are sorted longest first, so those still running at a step are always the first ones. The cuts change
-no result: each stretch is told exactly what the symbols before and after it say about its states.
+are sorted longest first, so those still running at a step are always the first ones. Cuts change no
+result: each stretch is told exactly what the symbols before and after it say about its states.
 """
 
 from dataclasses import dataclass
