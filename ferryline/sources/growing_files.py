@@ -1,17 +1,28 @@
-"""Following text files while they are still being written, such as a server's active log.
+"""Following text files while they are written and rotated, such as a server's active log.
 
 Spark's own file source reads a file once. This source keeps each file's length as its offset, and
 a line belongs to the range of bytes that holds its line feed. A half-written line is therefore read
 once it is finished, and only then, also across restarts. Files are reached through PyArrow.
+
+A file is known by its content and not by its name: beside the length, the offset holds a digest of
+the first and the last bytes up to there. Whichever file of the same folder still has those bytes is
+read on from that length, and every other file from its start. That covers rotation by renaming, by
+replacing, by truncating, and by copying and truncating between two batches.
 """
 
+import hashlib
 import json
+import logging
+import posixpath
+from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -19,11 +30,14 @@ from ferryline.session import ship_with_tasks
 from ferryline.sources.versioned import Mark
 
 _LOOK_BACK = 2**16
+_DIGESTED_BYTES = 2**12
+_LISTING_ATTEMPTS = 4
 _SCHEMA = (
     "file_path string, server_name string, file_name string, file_modified timestamp_ntz, "
     "split_start bigint, line_text string, byte_offset bigint"
 )
 
+_log = logging.getLogger(__name__)
 ship_with_tasks(__name__)
 
 
@@ -39,9 +53,9 @@ def tail_lines(
 
     The other columns are those of :func:`ferryline.sources.text_files.stream_lines`. With
     ``from_end``, lines finished before the first run are skipped; that mark keeps where they end.
-    Each task reads about ``split_bytes``. A file that has shrunk is read again from its start.
+    Each task reads about ``split_bytes``. A renamed file is finished if its new name fits too.
     """
-    tail = _Tail(folder, prefix, suffix, split_bytes, {})
+    tail = Tail(folder, prefix, suffix, split_bytes, {})
     if from_end:
         if from_end.load() is None:
             from_end.save([json.dumps(tail.latestOffset())])
@@ -59,59 +73,83 @@ class _GrowingFiles(DataSource):
         return _SCHEMA
 
     def streamReader(self, schema: object) -> DataSourceStreamReader:
-        return _Tail(**json.loads(self.options["tail"]))
+        return Tail(**json.loads(self.options["tail"]))
+
+
+class _Content(NamedTuple):
+    """What a file held when it was seen."""
+
+    size: int
+    digest: str
+    modified: int
+
+    def is_in(self, file: pa.NativeFile) -> bool:
+        return file.size() >= self.size and _digest(file, self.size) == self.digest
 
 
 @dataclass
 class _Split(InputPartition):
     path: str
-    modified: int
+    content: _Content
     start: int
     end: int
 
 
 @dataclass
-class _Tail(DataSourceStreamReader):
+class Tail(DataSourceStreamReader):
+    """The reader behind :func:`tail_lines`. An offset gives each path the content seen there."""
+
     folder: str
     prefix: str
     suffix: str
     split_bytes: int
     skipped: dict
 
+    def __post_init__(self) -> None:
+        is_uri = ":/" in self.folder
+        located = FileSystem.from_uri(self.folder) if is_uri else (LocalFileSystem(), self.folder)
+        self._file_system, self._root = located
+        self._latest: dict[str, _Content] = {}
+
     def initialOffset(self) -> dict:
         return self.skipped
 
     def latestOffset(self) -> dict:
-        file_system, folder = self._locate()
-        files = file_system.get_file_info(FileSelector(folder, recursive=True))
-        return {
-            file.path: {"size": file.size, "modified": file.mtime_ns // 1000}
-            for file in sorted(files, key=lambda file: file.path)
-            if file.is_file
-            and file.base_name.startswith(self.prefix)
-            and file.base_name.endswith(self.suffix)
-        }
+        # A file that is rotated just now could be missed under both names, and then pass for new.
+        files = self._followed_files()
+        for _ in range(_LISTING_ATTEMPTS):
+            self._latest = dict(self._contents(files))
+            files = self._followed_files()
+            if [file.path for file in files] == list(self._latest):
+                break
+        return self._latest
 
     def partitions(self, start: dict, end: dict) -> list[_Split]:
-        splits = []
-        for path, now in end.items():
-            done, size = start.get(path, {"size": 0})["size"], now["size"]
+        earlier, splits = _by_folder(start), []
+        for folder, contents in _by_folder(end).items():
+            done = self._bytes_done(earlier[folder], contents)
             splits += [
-                _Split(path, now["modified"], begin, min(begin + self.split_bytes, size))
-                for begin in range(done if done <= size else 0, size, self.split_bytes)
+                _Split(path, content, begin, min(begin + self.split_bytes, content.size))
+                for path, content in contents.items()
+                for begin in range(done.get(path, 0), content.size, self.split_bytes)
             ]
         return splits
 
     def read(self, split: _Split) -> Iterator[pa.RecordBatch]:
-        with self._locate()[0].open_input_file(split.path) as file:
+        if (file := self._open(split.path, split.content)) is None:
+            _log.warning("%s was overwritten before byte %d was read", split.path, split.start)
+            return
+        with file:
             begin = _start_of_line(file, split.start)
             *lines, _ = file.read_at(split.end - begin, begin).split(b"\n")
+            if not split.content.is_in(file):
+                raise OSError(f"{split.path} was truncated while it was read")
         *_, server_name, file_name = f"/{split.path}".split("/")
         alike = {
             "file_path": split.path,
             "server_name": server_name,
             "file_name": file_name,
-            "file_modified": pa.scalar(split.modified, pa.timestamp("us")),
+            "file_modified": pa.scalar(split.content.modified // 1000, pa.timestamp("us")),
             "split_start": split.start,
         }
         columns = {name: pa.repeat(value, len(lines)) for name, value in alike.items()}
@@ -119,9 +157,77 @@ class _Tail(DataSourceStreamReader):
         bounds = pa.array(accumulate((len(line) + 1 for line in lines), initial=begin), pa.int64())
         yield pa.record_batch({**columns, "line_text": texts, "byte_offset": bounds[:-1]})
 
-    def _locate(self) -> tuple[FileSystem, str]:
-        is_uri = ":/" in self.folder
-        return FileSystem.from_uri(self.folder) if is_uri else (LocalFileSystem(), self.folder)
+    def _followed_files(self) -> list[FileInfo]:
+        files = self._file_system.get_file_info(FileSelector(self._root, recursive=True))
+        return [
+            file
+            for file in sorted(files, key=lambda file: file.path)
+            if file.is_file
+            and file.size > 0
+            and file.base_name.startswith(self.prefix)
+            and file.base_name.endswith(self.suffix)
+        ]
+
+    def _contents(self, files: list[FileInfo]) -> Iterator[tuple[str, _Content]]:
+        """Only the files that have changed since the last look are opened."""
+        for listed in files:
+            known = self._latest.get(listed.path)
+            if known and (known.size, known.modified) == (listed.size, listed.mtime_ns):
+                yield listed.path, known
+                continue
+            with suppress(FileNotFoundError), self._file_system.open_input_file(listed.path) as file:
+                size = file.size()
+                yield listed.path, _Content(size, _digest(file, size), listed.mtime_ns)
+
+    def _bytes_done(self, earlier: dict[str, _Content], now: dict[str, _Content]) -> dict[str, int]:
+        """For the files of one folder, how much of each was read before under whatever name.
+
+        An earlier content is continued by one file only, and the file at its own path comes first.
+        """
+        unclaimed, done = dict(earlier), {}
+
+        def claim(path: str, names: list[str]) -> None:
+            same = [name for name in names if unclaimed[name][:2] == now[path][:2]]
+            shorter = [name for name in names if unclaimed[name].size < now[path].size]
+            if shorter and not same and (file := self._open(path, now[path])) is not None:
+                with file:
+                    same = [name for name in shorter if unclaimed[name].is_in(file)]
+            if same:
+                done[path] = unclaimed.pop(max(same, key=unclaimed.get)).size
+
+        for path in sorted(now.keys() & earlier.keys()):
+            claim(path, [path])
+        for path in sorted(now.keys() - done.keys()):
+            claim(path, sorted(unclaimed))
+        return done
+
+    def _open(self, path: str, content: _Content) -> pa.NativeFile | None:
+        """The file that has this content now; it may have been renamed since it was seen."""
+
+        def candidates() -> Iterator[str]:
+            yield path
+            beside = FileSelector(posixpath.dirname(path), allow_not_found=True)
+            yield from (own.path for own in self._file_system.get_file_info(beside) if own.is_file)
+
+        for candidate in candidates():
+            with suppress(FileNotFoundError):
+                if content.is_in(file := self._file_system.open_input_file(candidate)):
+                    return file
+                file.close()
+        return None
+
+
+def _by_folder(offset: dict) -> dict[str, dict[str, _Content]]:
+    folders = defaultdict(dict)
+    for path, content in offset.items():
+        folders[posixpath.dirname(path)][path] = _Content(*content)
+    return folders
+
+
+def _digest(file: pa.NativeFile, size: int) -> str:
+    length = min(size, _DIGESTED_BYTES)
+    ends = file.read_at(length, 0) + file.read_at(length, size - length)
+    return hashlib.blake2b(ends, digest_size=12).hexdigest()
 
 
 def _start_of_line(file: pa.NativeFile, place: int) -> int:
