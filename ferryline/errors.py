@@ -9,6 +9,10 @@ class VerificationError(RuntimeError):
     """What a job wrote does not agree with what it read."""
 
 
+class RefusedError(RuntimeError):
+    """A table refused some rows because of what is in them, and took none of them."""
+
+
 def require(**settings: object) -> None:
     """Refuse settings that are missing, empty or blank."""
     missing = [

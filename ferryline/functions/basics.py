@@ -36,6 +36,16 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("bigint")
 
 
+def count_up_to(ascending: Column, value: Column, longest: int) -> Column:
+    """How many elements are at most ``value``, by binary search; null for a null array."""
+    steps = F.lit([2**power for power in reversed(range(max(longest, 1).bit_length()))])
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.when(ascending.isNotNull(), F.aggregate(steps, F.lit(0), advance))
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The labels whose condition holds, in alphabetical order and joined by commas."""
     return F.concat_ws(",", *[F.when(conditions[label], label) for label in sorted(conditions)])

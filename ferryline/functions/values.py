@@ -63,6 +63,16 @@ def digest(values: Sequence[Column], seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *values, *[value.isNull() for value in values])
 
 
+def row_digest(schema: T.StructType, seed: int = 0) -> Column:
+    """The :func:`digest` of a whole row, whatever its types."""
+
+    def hashable(field: T.StructField) -> Column:
+        value = named(field.name)
+        return F.to_json(value) if isinstance(field.dataType, NESTED_TYPES) else value
+
+    return digest(list(map(hashable, schema)), seed)
+
+
 def fingerprint(*columns: str) -> Column:
     """Sixteen bytes that stand for the columns' values, as a narrow key. Nulls are equal."""
     texts = [named(name).cast("string") for name in columns]

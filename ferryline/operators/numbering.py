@@ -12,23 +12,27 @@ from ferryline.operators.skew import fits_broadcast
 from ferryline.sources.scratch import pin
 
 DEFAULT_PAGE_SIZE = 10
+# The columns of a span of row numbers; both ends are included.
+SPAN = ["first_row", "last_row"]
 
 # The sample that bounds the first rows expects this many of them; the bound is read six standard
 # deviations further on, so it is almost never too low.
 _EXPECTED_IN_SAMPLE = 100
 _BOUNDING_RANK = 160
+_ROWS_PER_STRIP = 256
 
 
 def number_rows(
-    rows: DataFrame, order_by: Sequence[str], row_no: str = "row_no"
+    rows: DataFrame, order_by: Sequence[str], row_no: str = "row_no", nulls_first: bool = False
 ) -> tuple[DataFrame, int]:
-    """Add ``row_no`` from 1 in ascending order, nulls last, and also return the row count.
+    """Add ``row_no`` from 1 in ascending order, by default nulls last, and return the count too.
 
     The rows are range-sorted and pinned, so the numbers survive the loss of an executor. Each
     range counts its own rows; only one count per range is collected to shift those counts.
     """
     require(order_by=order_by)
-    order = [named(name).asc_nulls_last() for name in order_by]
+    ascending = F.asc_nulls_first if nulls_first else F.asc_nulls_last
+    order = [ascending(named(name)) for name in order_by]
     ranged = pin(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -44,6 +48,15 @@ def number_rows(
     return ranged.withColumn(row_no, F.col("_tick") + shift).drop("_range", "_tick"), total
 
 
+def join_spans(rows: DataFrame, spans: DataFrame, row_no: str, how: str = "inner") -> DataFrame:
+    """Join numbered rows to the disjoint spans that hold them, on equal strips of a few numbers."""
+    strips = F.explode(F.sequence(*[floor_div(spans[end], _ROWS_PER_STRIP) for end in SPAN]))
+    spans = spans.withColumn("_strip", strips)
+    is_near = floor_div(rows[row_no], _ROWS_PER_STRIP) == spans["_strip"]
+    is_inside = rows[row_no].between(*[spans[end] for end in SPAN])
+    return rows.join(spans, is_near & is_inside, how).drop("_strip")
+
+
 def row_chunks(rows: DataFrame, order_by: Sequence[str], chunks: int) -> DataFrame:
     """Add ``row_no`` and ``chunk_no``: equal chunks from 0, of which the last may be short."""
     require_at_least(1, chunks=chunks)

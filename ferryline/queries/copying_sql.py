@@ -58,6 +58,25 @@ judged AS (
 SELECT product_id, reasons IS NULL AS loaded, reasons FROM judged
 """
 
+COPY_ISOLATING_REFUSALS = """
+WITH RECURSIVE numbered AS (
+    SELECT product_id, price, row_number() OVER (ORDER BY product_id) - 1 AS place,
+           count(*) OVER () AS total
+    FROM product_source
+),
+offered AS (
+    SELECT product_id, price, place, place // 50000 * 50000 AS low,
+           least(50000, total - low) AS size, 1 AS offers
+    FROM numbered
+    UNION ALL
+    SELECT product_id, price, place, if(place < low + size // 2, low, low + size // 2),
+           if(place < low + size // 2, size // 2, size - size // 2), offers + 1
+    FROM (SELECT * FROM offered QUALIFY size > 1 AND bool_or(price < 0) OVER (PARTITION BY low))
+)
+SELECT product_id, price, coalesce(price >= 0, true) AS loaded, max(offers) AS offers
+FROM offered GROUP BY product_id, price
+"""
+
 REJECT_CASCADE = """
 WITH RECURSIVE rejected AS (
     SELECT product_id, product_id AS cause_id,

@@ -5,6 +5,8 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_OWN_PREFIX = "block-"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -51,16 +53,48 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
-class OwnFolder:
-    """A folder of a new name below ``parent``. Only such folders are ever removed."""
+class OwnPath:
+    """A file or folder that this application has just made. Only such are ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/block-{uuid.uuid4().hex}"
-        self._file_system, self._location = _locate(spark, self.path)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        self._file_system, self._location = _locate(spark, path)
 
     def remove(self) -> None:
-        """Remove the folder with all that was put in it."""
+        """Remove it with all that was put in it."""
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+    def remove_at_exit(self) -> None:
+        """Have it removed when the application ends, if it is still there."""
+        self._file_system.deleteOnExit(self._location)
+
+
+class OwnFolder(OwnPath):
+    """A folder of a new name below ``parent``."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/{_OWN_PREFIX}{uuid.uuid4().hex}")
+
+    def contents(self) -> dict[str, OwnPath]:
+        """What was put in it, by name."""
+        names = children(self.spark, self.path)
+        return {name: OwnPath(self.spark, f"{self.path}/{name}") for name in names}
+
+
+def own_folders_below(spark: SparkSession, folder: str) -> list[str]:
+    """The paths, two levels down, that some application made as an :class:`OwnFolder`."""
+    return [
+        f"{folder}/{parent}/{name}"
+        for parent in children(spark, folder)
+        for name in children(spark, f"{folder}/{parent}")
+        if name.startswith(_OWN_PREFIX)
+    ]
+
+
+def scheme_of(spark: SparkSession, path: str) -> str:
+    """The kind of file system that a path is on, such as ``file`` or ``hdfs``."""
+    return _locate(spark, path)[0].getUri().getScheme()
 
 
 def draft_path(folder: str) -> str:
@@ -77,7 +111,7 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not rename {draft} to {path}")
 
 
-def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def write_text(spark: SparkSession, folder: str, name: str, text: str) -> OwnPath:
     """Create a small UTF-8 file that appears whole or not at all."""
     draft = draft_path(folder)
     file_system, location = _locate(spark, draft)
@@ -87,6 +121,7 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     finally:
         stream.close()
     publish(spark, draft, f"{folder}/{name}")
+    return OwnPath(spark, f"{folder}/{name}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,4 +1,4 @@
-"""Equal-width ranges of a numeric column, the unit of a parallel read."""
+"""Ranges of a column, equally wide or equally full: the unit of a parallel read."""
 
 import math
 from collections.abc import Sequence
@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from decimal import Decimal
 from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.errors import require_at_least
-from ferryline.functions.basics import named
+from ferryline.functions.basics import count_up_to, named
 
 Number = int | float | Decimal
 
@@ -54,14 +54,43 @@ class KeyRanges:
 
     def predicates(self, quoted_column: str) -> list[str]:
         """One SQL condition per range. The outer ones are open, so every row meets exactly one."""
-        cuts = [low for low, _ in self.bounds()[1:] if low is not None]
-        return range_predicates(quoted_column, cuts)
+        return range_predicates(quoted_column, self.cuts)
+
+    @property
+    def cuts(self) -> list[int]:
+        """The lowest key of each range but the first."""
+        return [low for low, _ in self.bounds()[1:] if low is not None]
 
     @property
     def _width(self) -> int:
         return max(1, (self.highest - self.lowest + 1) // self.count)
 
 
+@dataclass(frozen=True)
+class EvenRanges:
+    """Ranges that hold about equally many rows, however far apart the keys lie.
+
+    ``cuts`` has the lowest key of each range but the first, as text. Range 0 also takes the null
+    keys. All rows of one key are in one range, so a very common key leaves some ranges empty.
+    """
+
+    column: str
+    cuts: Sequence[str]
+
+    def range_no(self, rows: DataFrame) -> Column:
+        """The range that one of the rows belongs to."""
+        key = named(self.column)
+        key_type = rows.select(key).schema[0].dataType
+        cuts = F.array(*[F.lit(cut).cast(key_type) for cut in self.cuts])
+        return count_up_to(cuts, key, len(self.cuts)) if self.cuts else F.lit(0).cast("int")
+
+
+def even_places(row_count: int, range_count: int) -> list[int]:
+    """Where in sorted rows each of equally full ranges begins, from 0, except the first."""
+    require_at_least(1, range_count=range_count)
+    return [row_count * number // range_count for number in range(1, range_count) if row_count]
+
+
 def range_predicates(key: str, cuts: Sequence[object]) -> list[str]:
     """SQL conditions for the ranges between ascending literals; the first also takes null."""
     if not cuts:

@@ -366,7 +366,11 @@ def sales(dice: Dice) -> dict[str, list[dict]]:
         for key in range(120)
     ]
     customer = [{"c_custkey": key, "c_name": name} for key, name in enumerate(TEXTS)]
-    return {"orders": orders, "customer": customer}
+    lineitem = [
+        {"l_orderkey": key, "l_linenumber": key % 2 or None, "l_extendedprice": float(key % 3)}
+        for key in [*range(60), *[7] * 30, -(2**63), 2**63 - 1]
+    ]
+    return {"orders": orders, "customer": customer, "lineitem": lineitem}
 
 
 def all_tables(seed: int = 1) -> dict[str, list[dict]]:
