@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ferryline.functions import images
+from ferryline.functions.basics import floor_div
 from ferryline.functions.json_text import members
 from ferryline.functions.text_spans import common_ends, edit_spans
+from ferryline.functions.times import from_epoch_micros
 from ferryline.operators.change_events import IS_EVENT, MESSAGE_ID, parse_messages
 from ferryline.operators.rows import with_once
 from ferryline.operators.sequences import look_around, time_blocks
@@ -26,20 +28,27 @@ _IS_SOURCE = f"connector = '{SOURCE_CONNECTOR}'"
 _IS_TARGET = f"connector = '{TARGET_CONNECTOR}'"
 _PAIR_FIELD = ["source_topic", "source_offset", "field_name", "target_topic", "target_offset"]
 _FOUR_IMAGES = ("source_before", "target_before", "source_after", "target_after")
+_LAST_FILED_MS = 4_102_444_800_000
 
 
 def matchable_events(messages: DataFrame, with_images: bool = False) -> DataFrame:
     """The events of the two engines that have all it takes to be matched, repeats included."""
     traits = F.struct("connector", F.lower("table_name").alias("table_name"), "row_id", "ts_ms")
     parsed = parse_messages(messages, with_images).where(IS_EVENT)
+    kept_images = ["before", "after"] if with_images else []
     return (
         with_once(parsed, "traits", traits)
-        .select(*MESSAGE_ID, "op", "traits.*", *(["before", "after"] if with_images else []))
+        .select(*MESSAGE_ID, "msg_ts", "op", "traits.*", *kept_images)
         .where(f"{_IS_SOURCE} OR {_IS_TARGET}")
         .dropna(subset=_INSTANT)
     )
 
 
+def filing_time() -> Column:
+    """The commit time to store an event under; one outside 1970 to 2100 goes to the nearer end."""
+    return from_epoch_micros(F.least(F.greatest("ts_ms", F.lit(0)), F.lit(_LAST_FILED_MS)) * 1000)
+
+
 def all_pairs(events: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
     """Every matching pair of events, as the structs ``source`` and ``target``.
 
@@ -68,6 +77,39 @@ def unmatched_events(messages: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> D
     return unmatched.select(*MESSAGE_ID, "connector", *_CHANGE)
 
 
+def with_first_match(
+    asking: DataFrame, events: DataFrame, tolerance_ms: int = TOLERANCE_MS
+) -> DataFrame:
+    """Add ``first_match`` to some of ``events``: of the matches, that which reached the broker first.
+
+    No pairs are listed, and no window slides. Time is cut into slots as wide as the tolerance, so an
+    event's matches are those of its own slot, an end of the one before and a start of the one after.
+    Each of the three is a running minimum that begins anew with every slot.
+    """
+    moment, slot = F.col("ts_ms").cast("decimal(21)"), floor_div(F.col("ts_ms"), tolerance_ms + 1)
+
+    def look(instants: DataFrame, block: WindowSpec) -> DataFrame:
+        def first(side: str, rank: Column, order: Column, reach: int) -> Column:
+            ranked = F.when(F.col(side).isNotNull(), F.struct(rank, side, "ts_ms"))
+            so_far = block.orderBy(order).rangeBetween(Window.unboundedPreceding, reach)
+            least = F.min(ranked).over(so_far)
+            return F.when(F.abs(least["ts_ms"] - moment) <= tolerance_ms, least[side])
+
+        back = F.bitwise_not(slot)
+        parts = (slot, -moment, tolerance_ms), (back, slot, 0), (back, moment, tolerance_ms)
+        return instants.withColumns(
+            {own: F.least(*[first(own, *part) for part in parts]) for own in ("source", "target")}
+        )
+
+    instants = events.groupBy(*_INSTANT).agg(
+        F.expr(f"min(IF({_IS_SOURCE}, struct(msg_ts, topic, msg_offset), NULL)) AS source"),
+        F.expr(f"min(IF({_IS_TARGET}, struct(msg_ts, topic, msg_offset), NULL)) AS target"),
+    )
+    firsts = pin(look_around(instants, _CHANGE, "ts_ms", tolerance_ms, look))
+    matched = skew_safe_join(asking, firsts, _INSTANT, MESSAGE_ID)
+    return matched.selectExpr(*asking.columns, f"IF({_IS_SOURCE}, target, source) AS first_match")
+
+
 def nearest_pairs(messages: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
     """Each source event that has a match, with the nearest one in time and all four images."""
     events = pin(matchable_events(messages, with_images=True).distinct())

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferryline.functions.basics import named
 from ferryline.functions.numbers import (
     decode_base64,
     scaled_text,
@@ -18,11 +19,15 @@ from ferryline.functions.numbers import (
 )
 from ferryline.operators.change_events import IS_EVENT
 from ferryline.operators.json_rows import with_json
-from ferryline.operators.rows import spread, with_once
+from ferryline.operators.rows import in_layout_of, spread, with_once
 from ferryline.operators.sequences import KeyedSequence
 from ferryline.operators.skew import skew_safe_join
 from ferryline.sources.scratch import pin
 
+# The column that says what some changes come to for a key, and its values.
+ACTION = "ferryline_action"
+REMOVE, UPDATE, REPLACE = range(3)
+
 _DECIMAL = "struct<scale: int, value: string>"
 
 
@@ -45,6 +50,11 @@ class ReplicatedTable:
         """The table's columns, key first."""
         return [self.key, *self.text_fields]
 
+    @property
+    def schema(self) -> str:
+        """The columns with their types."""
+        return ", ".join([f"`{self.key}` bigint", *[f"`{own}` string" for own in self.text_fields]])
+
 
 def decode_messages(messages: DataFrame, table: ReplicatedTable) -> DataFrame:
     """Add ``op``, the table's columns, and the ``problem`` that keeps a message from applying."""
@@ -91,6 +101,48 @@ def catch_up(copy: DataFrame, latest: DataFrame, table: ReplicatedTable) -> Data
     return untouched.unionByName(live_rows(latest, table).drop("last_offset"))
 
 
+def judge_changes(
+    changes: DataFrame, present: DataFrame, table: ReplicatedTable, upsert: bool = False
+) -> DataFrame:
+    """Add to distinct changes whether the key ``was_present`` and the change ``is_conflict``.
+
+    ``present`` has the keys that have a row before their first change. After that, the latest insert
+    or delete alone tells, since it leaves the key present or absent even if it is a conflict.
+    """
+    tells = F.lit(upsert) | (F.col("op") != "u")
+    telling = F.when(tells, F.expr("struct(msg_offset, op <> 'd' AS is_present)"))
+    ordered = KeyedSequence.of(changes, [table.key], "msg_offset").with_earlier_max(told=telling)
+    at_first = present.withColumn("at_first", F.lit(True))
+    return (
+        skew_safe_join(ordered.rows(), at_first, [table.key], ["msg_offset"])
+        .withColumn("was_present", F.expr("coalesce(told.is_present, at_first, false)"))
+        .withColumn("is_conflict", F.lit(not upsert) & F.expr("(op = 'c') = was_present"))
+        .drop("told", "at_first")
+    )
+
+
+def net_effects(judged: DataFrame, table: ReplicatedTable) -> DataFrame:
+    """What :func:`judge_changes` come to: one row per key with its texts and its ``ACTION``."""
+    action = f"CASE WHEN op = 'd' THEN {REMOVE} WHEN was_present THEN {UPDATE} ELSE {REPLACE} END"
+    return _folded(judged.where("NOT is_conflict").withColumn(ACTION, F.expr(action)), table)
+
+
+def with_effects(rows: DataFrame, effects: DataFrame, table: ReplicatedTable) -> DataFrame:
+    """A table's rows after several :func:`net_effects`, which ``msg_offset`` puts in order."""
+    net = pin(_folded(effects, table))
+    packed = net.select(table.key, F.struct(ACTION, *table.text_fields).alias("_effect"))
+    effect = F.col("_effect")
+    texts = {
+        own: F.when(effect.isNull(), named(own)).otherwise(effect[own]) for own in table.text_fields
+    }
+    staying = (
+        skew_safe_join(rows, packed, [table.key])
+        .where(effect.isNull() | (effect[ACTION] == UPDATE))
+        .withColumns(texts)
+    )
+    return in_layout_of(staying, rows).union(in_layout_of(net.where(net[ACTION] == REPLACE), rows))
+
+
 def row_history(messages: DataFrame, table: ReplicatedTable) -> DataFrame:
     """One row per version of a row: from its insert or update to the key's next change."""
     changes = pin(applicable_changes(decode_messages(messages, table)).distinct())
@@ -139,6 +191,15 @@ def decode_decimals(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def _folded(actions: DataFrame, table: ReplicatedTable) -> DataFrame:
+    """Each key's last action, except that an update of a row just made is part of making it."""
+    last = F.max_by(F.struct(ACTION, *table.text_fields), "msg_offset").alias("last")
+    only_updates = F.bool_and(F.col(ACTION) == UPDATE).alias("only_updates")
+    action = f"IF(last.{ACTION} = {REMOVE} OR only_updates, last.{ACTION}, {REPLACE}) AS {ACTION}"
+    texts = [f"last.`{name}`" for name in table.text_fields]
+    return actions.groupBy(table.key).agg(last, only_updates).selectExpr(table.key, *texts, action)
+
+
 def _with_payload(messages: DataFrame, image_layout: str) -> DataFrame:
     payload = f"struct<op: string, before: struct<{image_layout}>, after: struct<{image_layout}>>"
     parsed = with_json(spread(messages), "envelope", "msg_value", f"struct<payload: {payload}>")

@@ -4,11 +4,12 @@ import json
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ferryline.functions.basics import floor_div
+from ferryline.functions.basics import count_up_to, floor_div
 from ferryline.session import shuffle_partitions
 from ferryline.sources.scratch import pin
 
@@ -19,6 +20,16 @@ _REACHES_PER_TIME_BLOCK = 32
 _BLOCK = ["_key", "_block"]
 
 
+class _Step(NamedTuple):
+    """A window ``in_block``, and how each block's ``summary`` is carried on and combined with it."""
+
+    name: str
+    in_block: Column
+    summary: Column
+    carry: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+
 @dataclass(frozen=True)
 class KeyedSequence:
     """The rows of each key in the order of an integer, such as an offset, unique within the key.
@@ -31,6 +42,8 @@ class KeyedSequence:
     blocked: DataFrame
     order: str
     has_cuts: bool
+    added: tuple[tuple[str, Column], ...] = ()
+    carried: DataFrame | None = None
 
     @classmethod
     def of(
@@ -42,14 +55,19 @@ class KeyedSequence:
         """
         keyed = rows.withColumn("_key", F.struct(*keys))
         cuts = _sampled_cuts(keyed, order, block_rows)
-        own_cuts = F.from_json(F.lit(json.dumps(cuts)), "map<string, array<bigint>>")
-        block = _count_up_to(F.col("_block"), F.col(order), max(map(len, cuts.values()), default=1))
+        layout = f"map<string, array<{rows.schema[order].dataType.simpleString()}>>"
+        own_cuts = F.from_json(F.lit(json.dumps(cuts)), layout)
+        block = count_up_to(F.col("_block"), F.col(order), max(map(len, cuts.values()), default=1))
         blocked = keyed.withColumn("_block", own_cuts[F.xxhash64("_key").cast("string")])
         return cls(blocked.withColumn("_block", block), order, bool(cuts))
 
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.blocked.drop(*_BLOCK)
+        return self._so_far().drop(*(_BLOCK if self.carried is None else self.carried.columns))
+
+    def with_column(self, name: str, value: Column) -> "KeyedSequence":
+        """Add a value that depends on its own row alone."""
+        return replace(self, added=(*self.added, (name, value)))
 
     def with_previous(self, name: str, value: Column) -> "KeyedSequence":
         """Add ``value`` as it is in the key's previous row; null in the first row."""
@@ -71,18 +89,34 @@ class KeyedSequence:
         """Add the least ``value`` over the key's rows up to and including this one."""
         return self._with_running(name, value, F.min, F.least)
 
+    def with_earlier_max(self, **values: Column) -> "KeyedSequence":
+        """Add the greatest of each value over the key's rows before this one, all in one pass."""
+        in_block = Window.partitionBy(*_BLOCK).orderBy(self.order)
+        steps = [
+            _Step(
+                name,
+                F.max(value).over(_before(in_block)),
+                F.max(value),
+                lambda maxima, blocks: F.max(maxima).over(_before(blocks)),
+                F.greatest,
+            )
+            for name, value in values.items()
+        ]
+        return self._with(*steps)
+
     def _with_neighbour(
         self, name: str, value: Column, shift: Callable[..., Column], end: Callable[..., Column]
     ) -> "KeyedSequence":
         in_block = Window.partitionBy(*_BLOCK).orderBy(self.order)
         at_edge = shift(self.order).over(in_block).isNull()
-        return self._with(
+        step = _Step(
             name,
             shift(value).over(in_block),
             end(value, self.order),
             lambda ends, blocks: shift(ends).over(blocks),
             lambda own, carried: F.when(at_edge, carried).otherwise(own),
         )
+        return self._with(step)
 
     def _with_running(
         self,
@@ -92,35 +126,43 @@ class KeyedSequence:
         combine: Callable[[Column, Column], Column],
     ) -> "KeyedSequence":
         in_block, start = Window.partitionBy(*_BLOCK).orderBy(self.order), Window.unboundedPreceding
-        return self._with(
+        step = _Step(
             name,
             aggregate(value).over(in_block.rowsBetween(start, 0)),
             aggregate(value),
-            lambda totals, blocks: aggregate(totals).over(blocks.rowsBetween(start, -1)),
+            lambda totals, blocks: aggregate(totals).over(_before(blocks)),
             combine,
         )
+        return self._with(step)
 
-    def _with(
-        self,
-        name: str,
-        in_block: Column,
-        summary: Column,
-        carry: Callable[[Column, WindowSpec], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> "KeyedSequence":
+    def _with(self, *steps: _Step) -> "KeyedSequence":
         if not self.has_cuts:
-            return replace(self, blocked=self.blocked.withColumn(name, in_block))
+            return replace(self, added=(*self.added, *[step[:2] for step in steps]))
         blocks = Window.partitionBy("_key").orderBy("_block")
+        by_column = {f"_carried_{place}": step for place, step in enumerate(steps, len(self.added))}
         # There are at most two blocks for each cut, and the cuts are about as many as partitions.
+        # One table has all that was carried so far, so a pass costs the same however many precede.
         carried = pin(
-            self.blocked.where("_block IS NOT NULL")
-            .groupBy(*_BLOCK)
-            .agg(summary.alias("_carried"))
-            .withColumn("_carried", carry(F.col("_carried"), blocks))
+            replace(self, blocked=self.blocked.where("_block IS NOT NULL"))
+            ._so_far()
+            .groupBy(*(_BLOCK if self.carried is None else self.carried.columns))
+            .agg(*[step.summary.alias(name) for name, step in by_column.items()])
+            .withColumns({name: step.carry(F.col(name), blocks) for name, step in by_column.items()})
         )
-        joined = self.blocked.join(F.broadcast(carried), _BLOCK, "left")
-        done = joined.withColumn(name, combine(in_block, F.col("_carried")))
-        return replace(self, blocked=done.drop("_carried"))
+        added = [(own.name, own.combine(own.in_block, F.col(name))) for name, own in by_column.items()]
+        return replace(self, added=(*self.added, *added), carried=carried)
+
+    def _so_far(self) -> DataFrame:
+        rows = self.blocked
+        if self.carried is not None:
+            rows = rows.join(F.broadcast(self.carried), _BLOCK, "left")
+        for name, value in self.added:
+            rows = rows.withColumn(name, value)
+        return rows
+
+
+def _before(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _sampled_cuts(keyed: DataFrame, order: str, block_rows: int | None) -> dict[int, list[int]]:
@@ -132,20 +174,10 @@ def _sampled_cuts(keyed: DataFrame, order: str, block_rows: int | None) -> dict[
     sample = sorted(keyed.where(drawn).select(F.xxhash64("_key"), order).dropna().collect())
     cuts = defaultdict(list)
     for key_hash, place in sample[::per_block]:
-        cuts[key_hash].append(place)
+        cuts[key_hash].append(int(place))
     return {key_hash: places for key_hash, places in cuts.items() if len(places) > 1}
 
 
-def _count_up_to(ascending: Column, value: Column, longest: int) -> Column:
-    """How many elements are at most ``value``, by binary search; null for a null array."""
-    steps = F.lit([2**power for power in reversed(range(longest.bit_length()))])
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.when(ascending.isNotNull(), F.aggregate(steps, F.lit(0), advance))
-
-
 def time_blocks(time: Column, reach: int, reaches_per_block: int) -> tuple[Column, Column]:
     """The block that an integer time lies in, and the array of all blocks within its reach."""
     width = max(reach, 1) * reaches_per_block

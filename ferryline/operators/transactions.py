@@ -70,17 +70,23 @@ def transaction_parts(distinct_messages: DataFrame) -> DataFrame:
     )
 
 
+def added_up(parts: DataFrame) -> DataFrame:
+    """The :func:`transaction_parts` of each transaction as one part."""
+    return parts.groupBy(*_TRANSACTION).agg(
+        *[F.sum(name).alias(name) for name in COUNTED_OPS],
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("topics")))).alias("topics"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.max("marker").alias("marker"),
+    )
+
+
 def whole_transactions(parts: DataFrame) -> DataFrame:
     """Add up :func:`transaction_parts`; one ``is_complete`` if its last marker's count is met."""
-    topics = F.sort_array(F.array_distinct(F.flatten(F.collect_set("topics"))))
     return (
-        parts.groupBy(*_TRANSACTION)
-        .agg(
-            *[F.sum(name).alias(name) for name in COUNTED_OPS],
-            F.when(F.size(topics) > 0, F.array_join(topics, ",")).alias("topics"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.max("marker")["declared_events"].alias("declared_events"),
-        )
+        added_up(parts)
+        .withColumn("topics", F.when(F.size("topics") > 0, F.array_join("topics", ",")))
+        .withColumn("declared_events", F.col("marker.declared_events"))
         .withColumn("is_complete", F.expr(f"declared_events = {' + '.join(COUNTED_OPS)}"))
+        .drop("marker")
     )

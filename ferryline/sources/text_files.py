@@ -16,6 +16,7 @@ LINE_SCHEMA = (
 )
 
 _SPLIT = ["file_modified", "file_path", "split_start"]
+_LINES_PER_BATCH = 1 << 38
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +56,11 @@ def number_lines(scanned: DataFrame, after: int = 0) -> DataFrame:
     return shifted.select(line_id, *scanned.drop("file_path", "split_start").columns)
 
 
+def with_line_ids(batch: DataFrame, batch_id: int) -> DataFrame:
+    """A batch of a stream of lines. If they have no ids yet, they get ids above earlier batches'."""
+    return batch if "line_id" in batch.columns else number_lines(batch, batch_id * _LINES_PER_BATCH)
+
+
 def _file_columns() -> list[Column]:
     # Spark reports the path as a URI, in which a plus sign stands for itself.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))

@@ -35,6 +35,10 @@ class Versions:
         write(draft)
         folders.publish(self.spark, draft, f"{self.folder}/{name}")
 
+    def add_text(self, text: str) -> folders.OwnPath:
+        """Make a small file the current version."""
+        return folders.write_text(self.spark, self.folder, self._next_name(), text)
+
     def _highest_number(self) -> int:
         names = folders.children(self.spark, self.folder)
         numbers = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
@@ -73,4 +77,4 @@ class Mark(Versions):
 
     def save(self, values: Sequence[str]) -> None:
         """Store new values."""
-        folders.write_text(self.spark, self.folder, self._next_name(), json.dumps(list(values)))
+        self.add_text(json.dumps(list(values)))

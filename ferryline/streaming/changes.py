@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.functions import images
-from ferryline.functions.times import from_epoch_micros
 from ferryline.operators import change_pairs, replication, transactions
 from ferryline.operators.change_events import IS_EVENT, MESSAGE_ID, feed_entries, parse_messages
 from ferryline.operators.skew import top_per_group
@@ -33,21 +32,18 @@ _PAIRS = (
     "table_name string, op string, row_id string, gap_ms bigint, committed_at timestamp_ntz"
 )
 _IN_TRANSACTION = (
-    f"{_MESSAGE}, connector string, tx_id string, op string, ended string, "
-    "declared_events bigint, batch_id bigint"
+    f"{_MESSAGE}, connector string, tx_id string, op string, ended string, declared_events bigint"
 )
 _TRANSACTION_PARTS = (
     "connector string, tx_id string, inserts bigint, updates bigint, deletes bigint, "
     "topics array<string>, first_at timestamp_ntz, last_at timestamp_ntz, "
-    "marker struct<msg_offset: bigint, declared_events: bigint>, batch_id bigint"
+    "marker struct<msg_offset: bigint, declared_events: bigint>"
 )
-# Commit times are filed under the days from 1970 to 2100; any beyond go to the nearer end.
-_LAST_FILED_MS = 4_102_444_800_000
 
 
 def open_change_feed(spark: SparkSession, folder: str) -> FeedTable:
     """The table of :func:`follow_change_feed`, which is looked up by topic."""
-    return FeedTable(spark, f"{folder}/feed", _FEED, MESSAGE_ID, "msg_ts", MESSAGE_ID)
+    return FeedTable(spark, folder, "feed", _FEED, MESSAGE_ID, "msg_ts", sort_by=MESSAGE_ID)
 
 
 def follow_change_feed(
@@ -59,10 +55,10 @@ def follow_change_feed(
     """Store each readable message once, with readable dates, and count those that are skipped."""
     feed = open_change_feed(messages.sparkSession, folder)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         parsed = parse_messages(batch).drop("msg_key", "row_id", "schema_name", "scn", "ts_ms")
         with cached(parsed):
-            record_outcomes(parsed, folder, batch_id)
+            record_outcomes(parsed, folder)
             once = parsed.where("outcome = 'parsed'").dropDuplicates(MESSAGE_ID)
             feed.append_new(feed_entries(once, date_pattern), span_of=parsed)
 
@@ -78,14 +74,13 @@ def follow_change_pairs(
 ) -> FeedTable:
     """Store each pair of matching events as soon as the later of the two arrives."""
     spark = messages.sparkSession
-    seen = FeedTable(spark, f"{folder}/events", _MATCHABLE, MESSAGE_ID, "committed_at")
-    pairs = FeedTable(spark, f"{folder}/pairs", _PAIRS, _PAIR_ID, "committed_at")
-    filed_ms = F.least(F.greatest("ts_ms", F.lit(0)), F.lit(_LAST_FILED_MS))
+    seen = FeedTable(spark, folder, "events", _MATCHABLE, MESSAGE_ID, "committed_at")
+    pairs = FeedTable(spark, folder, "pairs", _PAIRS, _PAIR_ID, "committed_at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         events = change_pairs.matchable_events(batch).withColumns(
             {
-                "committed_at": from_epoch_micros(filed_ms * 1000),
+                "committed_at": change_pairs.filing_time(),
                 "batch_id": F.lit(batch_id).cast("bigint"),
             }
         )
@@ -123,7 +118,8 @@ def open_recent_changes(spark: SparkSession, folder: str, size: int = 100) -> Me
     newest_first = [F.desc(name) for name in ("msg_ts", "topic", "msg_offset")]
     return MergedTable(
         spark,
-        f"{folder}/timeline",
+        folder,
+        "timeline",
         f"connector string, {_MESSAGE}, operation string, table_name string",
         lambda events: top_per_group(events.distinct(), ["connector"], newest_first, size),
     )
@@ -153,7 +149,8 @@ def open_change_rates(spark: SparkSession, folder: str) -> MergedTable:
     highest = [F.max(name).alias(name) for name in COUNTED_OPS]
     return MergedTable(
         spark,
-        f"{folder}/rates",
+        folder,
+        "rates",
         "topic string, window_start timestamp_ntz, inserts bigint, updates bigint, deletes bigint",
         lambda rows: rows.groupBy("topic", "window_start").agg(*highest),
     )
@@ -166,7 +163,7 @@ def follow_change_rates(messages: DataFrame, folder: str, every: str | None = No
     grow, so the highest one stored for an hour is the right one.
     """
     spark = messages.sparkSession
-    seen = FeedTable(spark, f"{folder}/events", f"{_MESSAGE}, op string", MESSAGE_ID, "msg_ts")
+    seen = FeedTable(spark, folder, "events", f"{_MESSAGE}, op string", MESSAGE_ID, "msg_ts")
     rates = open_change_rates(spark, folder)
 
     def handle(batch: DataFrame, _: int) -> None:
@@ -184,25 +181,24 @@ def follow_change_rates(messages: DataFrame, folder: str, every: str | None = No
 
 def open_transaction_parts(spark: SparkSession, folder: str) -> MergedTable:
     """The table of :func:`follow_transactions`."""
-    return MergedTable(spark, f"{folder}/transactions", _TRANSACTION_PARTS, DataFrame.distinct)
+    return MergedTable(spark, folder, "transactions", _TRANSACTION_PARTS, transactions.added_up)
 
 
 def follow_transactions(messages: DataFrame, folder: str, every: str | None = None) -> MergedTable:
     """Keep what each batch adds to each transaction, counting every message once.
 
-    :func:`ferryline.operators.transactions.whole_transactions` adds these parts up, so a batch
-    never reads the earlier events of a transaction, however long that runs.
+    The parts are added up when their lots are merged or read, so a batch never reads the earlier
+    events of a transaction. :func:`ferryline.operators.transactions.whole_transactions` judges them.
     """
     spark = messages.sparkSession
-    seen = FeedTable(spark, f"{folder}/messages", _IN_TRANSACTION, MESSAGE_ID, "msg_ts")
+    seen = FeedTable(spark, folder, "messages", _IN_TRANSACTION, MESSAGE_ID, "msg_ts")
     parts = open_transaction_parts(spark, folder)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stamp = {"batch_id": F.lit(batch_id).cast("bigint")}
-        with cached(transactions.transaction_messages(batch).withColumns(stamp)) as arrived:
-            seen.append_new(arrived.distinct(), span_of=arrived)
-            new = seen.around(arrived).where(F.col("batch_id") == batch_id)
-        parts.update(transactions.transaction_parts(new).withColumns(stamp))
+    def handle(batch: DataFrame, _: int) -> None:
+        with cached(transactions.transaction_messages(batch).distinct()) as arrived:
+            new = seen.unseen(arrived, span_of=arrived)
+            seen.append(new)
+            parts.update(transactions.transaction_parts(new))
 
     run_batches(messages, handle, folder, every)
     return parts
@@ -212,15 +208,21 @@ def open_replica(
     spark: SparkSession, table: replication.ReplicatedTable, folder: str
 ) -> MergedTable:
     """The table of :func:`follow_replication`."""
-    texts = "".join(f", {column} string" for column in table.text_fields)
     return MergedTable(
         spark,
-        f"{folder}/table",
-        f"{table.key} bigint{texts}, msg_offset bigint, op string",
+        folder,
+        "table",
+        f"{table.schema}, msg_offset bigint, op string",
         lambda changes: replication.latest_changes(changes, table.key),
     )
 
 
+def open_set_aside(spark: SparkSession, folder: str) -> FeedTable:
+    """The messages of a replication topic that change nothing, each with its ``problem``."""
+    schema = "msg_offset bigint, msg_ts timestamp_ntz, msg_value string, problem string"
+    return FeedTable(spark, folder, "set_aside", schema, ["msg_offset"], "msg_ts")
+
+
 def follow_replication(
     messages: DataFrame, table: replication.ReplicatedTable, folder: str, every: str | None = None
 ) -> tuple[MergedTable, FeedTable]:
@@ -231,13 +233,7 @@ def follow_replication(
     """
     spark = messages.sparkSession
     latest = open_replica(spark, table, folder)
-    set_aside = FeedTable(
-        spark,
-        f"{folder}/set_aside",
-        "msg_offset bigint, msg_ts timestamp_ntz, msg_value string, problem string",
-        ["msg_offset"],
-        "msg_ts",
-    )
+    set_aside = open_set_aside(spark, folder)
 
     def handle(batch: DataFrame, _: int) -> None:
         decoded = replication.decode_messages(batch, table)

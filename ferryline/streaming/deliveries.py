@@ -1,37 +1,40 @@
-"""Jobs that follow stored feeds and write each subscriber's deliveries to a folder of their own."""
+"""Jobs that follow stored feeds and write each subscriber's deliveries."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ferryline.operators.routing import route_changes, route_statements
-from ferryline.operators.skew import gathered_for_writing
-from ferryline.streaming.runner import run
-from ferryline.streaming.tables import FeedTable, standing
+from ferryline.operators.rows import small_table
+from ferryline.sources.manifests import SHELF
+from ferryline.streaming.runner import follow_tables
+from ferryline.streaming.tables import FeedTable, JobTable, standing
 
+_SHELVES = 8
 
-@dataclass(frozen=True)
-class Deliveries:
-    """What a routing job has delivered so far."""
 
-    spark: SparkSession
-    path: str
-    schema: StructType
+class Deliveries(JobTable):
+    """What a routing job has delivered so far, shelved and sorted by subscriber."""
 
     def read(self, subscriber_id: int | None = None) -> DataFrame:
-        """All deliveries that stand, or one subscriber's without reading the others'."""
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        if subscriber_id is not None:
-            rows = rows.where(rows.subscriber_id == subscriber_id)
+        """All deliveries that stand, or one subscriber's without reading most of the others'."""
+        if subscriber_id is None:
+            rows = super().read()
+        else:
+            shelf = self._on_shelves(lambda shelf: shelf == str(subscriber_id % _SHELVES))
+            rows = shelf.where(shelf.subscriber_id == subscriber_id)
         return standing(rows, ["subscriber_id", "line_id"]) if "change" in rows.columns else rows
 
+    def _shelved(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SHELF, F.pmod("subscriber_id", F.lit(_SHELVES)))
+
 
 def deliver_changes(
     feed: FeedTable, subscribers: DataFrame, folder: str, every: str | None = None
 ) -> Deliveries:
     """Deliver the entries of a change feed to the subscribers of their user, or to all."""
-    return _deliver(route_changes(feed.stream(), subscribers), ["msg_offset"], folder, every)
+    return _deliver([feed], lambda entries: route_changes(entries, subscribers), folder, every)
 
 
 def deliver_statements(
@@ -47,18 +50,23 @@ def deliver_statements(
     """
     sender = ["userhost", "username", "action_name"]
     content = ["sql_text", "error_text", "line_id", "batch_id", "change"]
-    corrected = log_feed.stream().where("change <> 0")
-    logged = corrected.selectExpr("'postgresql' engine", "logged_at sent_at", *sender, *content)
-    audited = audit_feed.stream().selectExpr(
-        "'oracle' AS engine", "audit_ts AS sent_at", *sender, "full_sql AS sql_text", "1 AS change"
-    )
-    entries = logged.unionByName(audited, allowMissingColumns=True)
-    return _deliver(route_statements(entries, subscribers), ["sent_at", "sql_text"], folder, every)
-
-
-def _deliver(routed: DataFrame, spread_by: list[str], folder: str, every: str | None) -> Deliveries:
-    path = f"{folder}/deliveries"
-    gathered = gathered_for_writing(routed, "subscriber_id", spread_by)
-    writer = gathered.writeStream.partitionBy("subscriber_id")
-    run(writer.format("parquet").option("path", path), folder, every)
-    return Deliveries(routed.sparkSession, path, routed.schema)
+
+    def route(lines: DataFrame, calls: DataFrame) -> DataFrame:
+        shown = lines.where("change <> 0")
+        logged = shown.selectExpr("'postgresql' engine", "logged_at sent_at", *sender, *content)
+        audited = calls.selectExpr(
+            "'oracle' engine", "audit_ts sent_at", *sender, "full_sql sql_text", "1 AS change"
+        )
+        return route_statements(logged.unionByName(audited, allowMissingColumns=True), subscribers)
+
+    return _deliver([log_feed, audit_feed], route, folder, every)
+
+
+def _deliver(
+    feeds: Sequence[FeedTable], route: Callable[..., DataFrame], folder: str, every: str | None
+) -> Deliveries:
+    spark = feeds[0].spark
+    layout = route(*[small_table(spark, [], feed.schema) for feed in feeds]).schema.toNullable()
+    deliveries = Deliveries(spark, folder, "deliveries", layout.toDDL(), sort_by=["subscriber_id"])
+    follow_tables(feeds, lambda *gains: deliveries.append(route(*gains)), folder, every)
+    return deliveries

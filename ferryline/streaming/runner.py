@@ -5,24 +5,50 @@ With an interval such as ``"5 seconds"`` it returns at once and keeps running in
 Either way it goes on from its checkpoint the next time.
 """
 
-import json
 import threading
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from ferryline.operators.rows import small_table
 from ferryline.sources import folders
+from ferryline.sources.manifests import manifests_of, transaction
 from ferryline.sources.scratch import short_lived_scratch
+from ferryline.streaming.tables import JobTable
 
 # The first ``foreachBatch`` of a session sets up calls from the JVM, which is not thread-safe.
 _CALLBACK_SETUP = threading.Lock()
 
 
-def run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
-    """Run a query with its checkpoint in the job's folder."""
+def run_batches(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None,
+    then: Callable[[], None] = lambda: None,
+) -> None:
+    """Call ``handle`` once for each batch, with the checkpoint in the job's folder.
+
+    What it writes to the folder's tables is committed together with the batch's id, so a batch that
+    comes again after a stop is passed over. ``then`` follows each commit, also in that case.
+    """
+
+    def handle_once(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        identity = [spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id]
+        with short_lived_scratch(spark):
+            with transaction(spark, folder) as manifest:
+                if manifest.notes.get("batch") != identity:
+                    handle(batch, batch_id)
+                    manifest.notes["batch"] = identity
+            then()
+
+    with _CALLBACK_SETUP:
+        writer = stream.writeStream.foreachBatch(handle_once)
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
     if every:
         writer.trigger(processingTime=every).start()
@@ -30,18 +56,30 @@ def run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
         writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def run_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None
+def follow_tables(
+    tables: Sequence[JobTable], handle: Callable[..., None], folder: str, every: str | None
 ) -> None:
-    """Call ``handle`` for each batch. After a stop, the last batch may be handed over again."""
+    """Call ``handle`` with the rows that each of other jobs' tables has gained since the last call.
 
-    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with short_lived_scratch(batch.sparkSession):
-            handle(batch, batch_id)
+    Their commits are the stream. Each row knows its commit, so a follower may start late or fall
+    behind without keeping those jobs from merging and freeing their files.
+    """
+    spark = tables[0].spark
 
-    with _CALLBACK_SETUP:
-        writer = stream.writeStream.foreachBatch(handle_and_tidy)
-    run(writer, folder, every)
+    def handle_gains(*_: object) -> None:
+        gains = []
+        with transaction(spark, folder) as own:
+            followed = own.notes.setdefault("followed", [0] * len(tables))
+            for place, table in enumerate(tables):
+                with transaction(spark, table.folder) as manifest:
+                    gains.append(table.added_after(followed[place]))
+                    followed[place] = manifest.commits
+            handle(*gains)
+
+    for table in tables:
+        folders.make_folder(spark, manifests_of(table.folder))
+    commits = [spark.readStream.text(manifests_of(table.folder)) for table in tables]
+    run_batches(reduce(DataFrame.union, commits), handle_gains, folder, every)
 
 
 @contextmanager
@@ -54,16 +92,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def record_outcomes(parsed: DataFrame, folder: str, batch_id: int) -> None:
-    """Store how many of a batch's rows had each ``outcome``, once however often it is handled."""
-    spark, name = parsed.sparkSession, f"batch-{batch_id:010d}.json"
-    if not folders.exists(spark, f"{folder}/outcomes/{name}"):
-        counts = parsed.groupBy("outcome").count().collect()
-        text = "".join(json.dumps(count.asDict()) + "\n" for count in counts)
-        folders.write_text(spark, f"{folder}/outcomes", name, text)
+def advance_clock(rows: DataFrame, time: str, folder: str) -> tuple[Column, Column]:
+    """The latest ``time`` that a job had seen before these rows, and the latest with them."""
+    with transaction(rows.sparkSession, folder) as manifest:
+        before = F.lit(manifest.notes.get("clock")).cast("timestamp_ntz")
+        manifest.notes["clock"] = rows.agg(F.greatest(F.max(time), before).cast("string")).first()[0]
+        return before, F.lit(manifest.notes["clock"]).cast("timestamp_ntz")
+
+
+def record_outcomes(parsed: DataFrame, folder: str) -> None:
+    """Add how many of a batch's rows had each ``outcome`` to the job's totals."""
+    counts = Counter(dict(parsed.groupBy("outcome").count().collect()))
+    with transaction(parsed.sparkSession, folder) as manifest:
+        manifest.notes["outcomes"] = Counter(manifest.notes.get("outcomes")) + counts
 
 
 def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows a job has parsed or skipped so far, by ``outcome``."""
-    batches = spark.read.json(f"{folder}/outcomes", "outcome string, count bigint")
-    return batches.groupBy("outcome").agg(F.sum("count").alias("count"))
+    with transaction(spark, folder) as manifest:
+        counts = sorted(manifest.notes.get("outcomes", {}).items())
+    return small_table(spark, counts, "outcome string, count bigint")

@@ -18,7 +18,7 @@ from ferryline.operators.skew import new_rows, skew_safe_join, top_per_group
 from ferryline.sources import folders
 from ferryline.sources.growing_files import tail_lines
 from ferryline.sources.scratch import pin
-from ferryline.sources.text_files import LINE_SCHEMA, number_lines
+from ferryline.sources.text_files import LINE_SCHEMA, with_line_ids
 from ferryline.sources.versioned import Mark
 from ferryline.streaming.runner import cached, record_outcomes, run_batches
 from ferryline.streaming.tables import CorrectableFeed, FeedTable, MergedTable
@@ -34,7 +34,6 @@ _AUDIT_FEED = (
     "full_sql string, call_id binary, host string"
 )
 _UNUSED_BY_FEED = ("dbname", "line_num", "query_id")
-_LINES_PER_BATCH = 1 << 38
 _COLLECTED = "lines.parquet"
 
 
@@ -56,7 +55,8 @@ def collect_log(
     """Store each finished line of growing log files once, in the table ``lines.parquet``.
 
     The statement feeds can follow that table. ``start`` is beginning or end, and matters only on
-    the first run. How far each file was read is checkpointed after its lines are stored.
+    the first run. How far each file was read is checkpointed after its lines are stored, and a
+    file that was renamed, replaced or truncated since is recognised by its content.
     """
     if start not in ("beginning", "end"):
         raise SettingsError(f"start must be beginning or end, not {start!r}")
@@ -68,7 +68,7 @@ def collect_log(
         path, draft = f"{table}/batch-{batch_id:010d}", folders.draft_path(table)
         if not folders.exists(spark, path):
             stamp = F.lit(batch_id).cast("bigint")
-            _numbered(batch, batch_id).withColumn("batch_id", stamp).write.parquet(draft)
+            with_line_ids(batch, batch_id).withColumn("batch_id", stamp).write.parquet(draft)
             folders.publish(spark, draft, path)
 
     run_batches(tail_lines(spark, logs, prefix, suffix, from_end), handle, folder, every)
@@ -76,8 +76,8 @@ def collect_log(
 
 def open_statement_feed(spark: SparkSession, folder: str) -> CorrectableFeed:
     """The table of :func:`follow_statement_feed`, which is looked up by lower-case host."""
-    keys, order = ["line_id", "batch_id"], ["userhost", "line_id"]
-    return CorrectableFeed(spark, f"{folder}/feed", _STATEMENT_FEED, keys, "session_start", order)
+    layout = _STATEMENT_FEED, ["line_id"], "session_start"
+    return CorrectableFeed(spark, folder, "feed", *layout, sort_by=["userhost", "line_id"])
 
 
 def follow_statement_feed(
@@ -95,13 +95,13 @@ def follow_statement_feed(
     fields = [name for name in server_log.LOG_FIELDS if name not in _UNUSED_BY_FEED]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = server_log.parse_lines(_numbered(batch, batch_id), fields).drop("line_text")
+        parsed = server_log.parse_lines(with_line_ids(batch, batch_id), fields).drop("line_text")
         with cached(parsed):
-            record_outcomes(parsed, folder, batch_id)
+            record_outcomes(parsed, folder)
             arrived = pin(server_log.feed_lines(parsed, application))
         touched = arrived.withColumn("shown", F.lit(None).cast("int"))
-        if batch_id > 0:
-            stored = pin(_stored_lines(feed, arrived, batch_id))
+        if feed.lots():
+            stored = pin(_stored_lines(feed, arrived))
             touched = pin(stored.unionByName(new_rows(touched, stored, ["line_id"])))
         rule_inputs = {"ps": F.col("action_name"), "logged_ms": epoch_millis(F.col("logged_at"))}
         changes = (
@@ -110,7 +110,7 @@ def follow_statement_feed(
             .where("shown IS NULL OR change <> 0")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        feed.append_new(server_log.with_parameters(changes, F.expr("change <> 0")), span_of=arrived)
+        feed.append(server_log.with_parameters(changes, F.expr("change <> 0")))
 
     run_batches(lines, handle, folder, every)
     return feed
@@ -119,12 +119,13 @@ def follow_statement_feed(
 def follow_plain_feed(lines: DataFrame, folder: str, every: str | None = None) -> FeedTable:
     """Store the data statements of all clients as logged, and count the unreadable lines."""
     spark = lines.sparkSession
-    feed = FeedTable(spark, f"{folder}/feed", _PLAIN_FEED, ["line_id"], "file_modified")
+    feed = FeedTable(spark, folder, "feed", _PLAIN_FEED, ["line_id"], "file_modified")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = server_log.parse_lines(_numbered(batch, batch_id), ["message", "application_name"])
+        fields = ["message", "application_name"]
+        parsed = server_log.parse_lines(with_line_ids(batch, batch_id), fields)
         with cached(parsed.drop("line_text")) as slim:
-            record_outcomes(slim, folder, batch_id)
+            record_outcomes(slim, folder)
             feed.append_new(server_log.plain_statements(slim), span_of=slim)
 
     run_batches(lines, handle, folder, every)
@@ -135,7 +136,8 @@ def open_error_rates(spark: SparkSession, folder: str) -> MergedTable:
     """The table of :func:`follow_error_rates`."""
     return MergedTable(
         spark,
-        f"{folder}/windows",
+        folder,
+        "windows",
         "server_name string, window_start timestamp_ntz, line_count bigint, error_count bigint",
         lambda rows: rows.groupBy("server_name", "window_start").agg(
             F.max("line_count").alias("line_count"),
@@ -154,7 +156,8 @@ def follow_error_rates(lines: DataFrame, folder: str, every: str | None = None)
     spark = lines.sparkSession
     seen = FeedTable(
         spark,
-        f"{folder}/lines",
+        folder,
+        "lines",
         "line_key binary, server_name string, logged_at timestamp_ntz, is_error boolean",
         ["line_key"],
         "logged_at",
@@ -183,7 +186,8 @@ def follow_error_rates(lines: DataFrame, folder: str, every: str | None = None)
 
 def open_audit_feed(spark: SparkSession, folder: str) -> FeedTable:
     """The table of :func:`follow_audit_feed`; a lookup by lower-case host is in scn order."""
-    return FeedTable(spark, f"{folder}/feed", _AUDIT_FEED, ["call_id"], "audit_ts", ["host", "scn"])
+    layout = _AUDIT_FEED, ["call_id"], "audit_ts"
+    return FeedTable(spark, folder, "feed", *layout, sort_by=["host", "scn"])
 
 
 def follow_audit_feed(
@@ -205,7 +209,8 @@ def open_recent_audit(spark: SparkSession, folder: str, size: int = 100) -> Merg
     newest_first = [F.desc_nulls_last(name) for name in ("audit_ts", "scn", "entry_id")]
     return MergedTable(
         spark,
-        f"{folder}/recent",
+        folder,
+        "recent",
         "userhost string, entry_id bigint, audit_ts timestamp_ntz, scn bigint, "
         "action_name string, sql_text string",
         lambda entries: top_per_group(entries.distinct(), ["userhost"], newest_first, size),
@@ -226,16 +231,12 @@ def follow_recent_audit(
     return recent
 
 
-def _numbered(batch: DataFrame, batch_id: int) -> DataFrame:
-    return batch if "line_id" in batch.columns else number_lines(batch, batch_id * _LINES_PER_BATCH)
-
-
-def _stored_lines(feed: FeedTable, arrived: DataFrame, batch_id: int) -> DataFrame:
+def _stored_lines(feed: FeedTable, arrived: DataFrame) -> DataFrame:
     """The lines that earlier batches gave to the groups of this one, and whether each is ``shown``.
 
     A group lies within a session, so only the sessions that began near this batch's are read.
     """
-    earlier = feed.around(arrived).where(F.col("batch_id") < batch_id)
+    earlier = feed.around(arrived)
     groups = arrived.select("group_id").distinct()
     return (
         skew_safe_join(earlier, groups, ["group_id"], ["line_id"], "left_semi")

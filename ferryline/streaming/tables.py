@@ -1,13 +1,12 @@
-"""The two kinds of table that streaming jobs write. Writing a batch again changes neither.
+"""The kinds of table that streaming jobs keep, all of them listed in the job's manifest.
 
 The jobs keep their state in these tables and not in executors. A watermark would bound executor
 state only by dropping late rows, and a feed that proves a migration must not lose any.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
-from functools import partial
+from dataclasses import KW_ONLY, dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,39 +15,100 @@ from pyspark.sql.types import StructType
 from ferryline.functions.basics import any_of
 from ferryline.operators.rows import small_table
 from ferryline.operators.skew import measured, new_rows, skew_safe_join
-from ferryline.sources import folders
-from ferryline.sources.parquet import append_table, stream_table
-from ferryline.sources.versioned import VersionedTable, Versions
+from ferryline.sources.manifests import SHELF, Lot, due_for_merging, transaction
 
 _NO_DAY = "none"
 # Reading a file costs about as much as reading this many more bytes.
 _FILE_COST = 4 << 20
 _CHEAP_TO_READ = 32 * _FILE_COST
-_FILES_PER_LOT = 256
 
 
 @dataclass(frozen=True)
-class FeedTable:
-    """Parquet rows that are unique in ``keys``, in one folder per day of the column ``time``.
+class JobTable:
+    """Parquet rows in lots. Small lots are merged in tiers, so a row is rewritten only a few times.
 
-    Rows with equal keys have equal times. A batch is therefore checked only against the stored rows
-    near its own, and its cost does not follow how long the feed is or how late its rows are.
-
-    Batches are appended to the open *lot* below ``arrived``. When that has many small files, its
-    rows are packed into a few, which readers use from then on, and the next lot is opened. Packed
-    lots stay below ``arrived`` for the jobs that follow this feed.
+    ``grace`` is how long the files of a replaced lot stay for those who are reading them.
     """
 
     spark: SparkSession
-    path: str
+    folder: str
+    name: str
     schema: str
-    keys: Sequence[str]
-    time: str
+    _: KW_ONLY
     sort_by: Sequence[str] = ()
+    grace: timedelta | None = None
+
+    def lots(self) -> list[Lot]:
+        """The lots that hold the rows now."""
+        with transaction(self.spark, self.folder) as manifest:
+            return manifest.lots(self.name)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read_days(self._lots(), lambda _: True)
+        return self._on_shelves(lambda _: True)
+
+    def added_after(self, commits: int) -> DataFrame:
+        """The rows that later commits appended, whether or not they have been merged since."""
+        rows = self._stamped_rows([lot for lot in self.lots() if lot.commit_no > commits])
+        return rows.where(F.col("commit_no") > commits).drop("commit_no")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, and merge the lots that are due."""
+        with transaction(self.spark, self.folder) as manifest:
+            commit_no = F.lit(manifest.commits + 1).cast("bigint")
+            stamped = rows.to(StructType.fromDDL(self.schema)).withColumn("commit_no", commit_no)
+            manifest.add(self.name, self._sorted(self._shelved(stamped)))
+            self._merge(due_for_merging(manifest.lots(self.name), manifest.commits))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these the only rows."""
+        with transaction(self.spark, self.folder) as manifest:
+            manifest.drop(self.lots(), self.grace)
+            self.append(rows)
+
+    def compact(self) -> None:
+        """Rewrite each shelf as one lot."""
+        with transaction(self.spark, self.folder):
+            self._merge(self.lots())
+
+    def _shelved(self, rows: DataFrame) -> DataFrame:
+        """What is written for some rows, new or merged, with the shelf of each."""
+        return rows.withColumn(SHELF, F.lit("all"))
+
+    def _merge(self, lots: Sequence[Lot]) -> None:
+        if lots:
+            gathered = self._shelved(self._stamped_rows(lots)).hint("rebalance", SHELF)
+            with transaction(self.spark, self.folder) as manifest:
+                manifest.add(self.name, self._sorted(gathered), merged_from=lots)
+                manifest.drop(lots, self.grace)
+
+    def _sorted(self, shelved: DataFrame) -> DataFrame:
+        return shelved.sortWithinPartitions(SHELF, *self.sort_by)
+
+    def _on_shelves(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        lots = [lot for lot in self.lots() if is_wanted(lot.shelf)]
+        return self._stamped_rows(lots).drop("commit_no")
+
+    def _stamped_rows(self, lots: Sequence[Lot]) -> DataFrame:
+        schema, paths = f"{self.schema}, commit_no bigint", [self._path(lot) for lot in lots]
+        if not paths:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _path(self, lot: Lot) -> str:
+        return f"{self.folder}/{lot.path}"
+
+
+@dataclass(frozen=True)
+class FeedTable(JobTable):
+    """Rows that are unique in ``keys``, on one shelf per day of the column ``time``.
+
+    Rows with equal keys have equal times. A batch is therefore checked only against the stored rows
+    near its own, and its cost does not follow how long the feed is or how late its rows are.
+    """
+
+    keys: Sequence[str]
+    time: str
 
     def lookup(self, value: str) -> DataFrame:
         """The rows with this value in the first ``sort_by`` column, in the order of the others.
@@ -57,127 +117,148 @@ class FeedTable:
         """
         return self.read().where(F.col(self.sort_by[0]) == value).orderBy(*self.sort_by)
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream, for a job that follows this one."""
-        folders.make_folder(self.spark, f"{self.path}/arrived")
-        return stream_table(self.spark, f"{self.path}/arrived", self.schema)
+    def on(self, day: date) -> DataFrame:
+        """The stored rows of one day, without opening the others'."""
+        return self._on_shelves(lambda shelf: shelf == day.isoformat())
 
     def around(self, rows: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
         """The stored rows within the time span that ``rows`` have on each day, plus ``margin``."""
         time = F.col(self.time)
         ends = [F.min(time) - margin, F.max(time) + margin]
         days, times = F.array(*map(_day, ends)), F.array(*ends).cast("array<string>")
-        spans = rows.groupBy(_day(time)).agg(days.alias("days"), times.alias("times")).collect()
-        near = self._read_days(
-            self._lots(), lambda day: any(span.days[0] <= day <= span.days[1] for span in spans)
-        )
-        bounds = [[F.lit(end).cast("timestamp_ntz") for end in span.times] for span in spans]
+        by_day = rows.groupBy(_day(time)).agg(days.alias("days"), times.alias("times"))
+        spans = by_day.collect() if self.lots() else []
+        near = self._on_shelves(lambda day: any(own.days[0] <= day <= own.days[1] for own in spans))
+        bounds = [list(map(_time, span.times)) for span in spans]
         return near.where(any_of([time.isNull(), *[time.between(*own) for own in bounds]]))
 
-    def append_new(self, rows: DataFrame, span_of: DataFrame) -> None:
-        """Of ``rows``, which are unique in ``keys``, append those that the table lacks.
+    def onward_of(self, rows: DataFrame, margin: timedelta) -> DataFrame:
+        """The stored rows from ``margin`` before the earliest of ``rows`` on."""
+        start = F.min(self.time) - margin
+        first_day, text = rows.agg(_day(start), start.cast("string")).first()
+        return self._on_shelves(lambda day: day >= first_day).where(F.col(self.time) >= _time(text))
+
+    def unseen(self, rows: DataFrame, span_of: DataFrame) -> DataFrame:
+        """Of ``rows``, which are unique in ``keys``, those that the table lacks.
 
         ``span_of`` is the batch that they come from, whose times are cheaper to scan.
         """
-        fresh = rows.select(*_names(self.schema))
-        if folders.has_content(self.spark, lot := self._lots()[-1]):
-            size, files = folders.size_of(self.spark, lot)
-            if files > max(_FILES_PER_LOT, size / _FILE_COST):
-                self.compact()
-        if any(folders.has_content(self.spark, lot) for lot in self._lots()):
-            fresh = new_rows(fresh, self.around(span_of), self.keys)
-        self._write(fresh.withColumn("day", _day(F.col(self.time))), self._lots()[-1])
+        return new_rows(rows, self.around(span_of), self.keys) if self.lots() else rows
 
-    def compact(self) -> None:
-        """Pack the open lot into few files, and open the next."""
-        rows = self._read_days(self._lots()[-1:], lambda _: True)
-        by_day = rows.withColumn("day", _day(F.col(self.time))).hint("rebalance", "day")
-        Versions(self.spark, f"{self.path}/packed").add(partial(self._write, by_day))
-
-    def _lots(self) -> list[str]:
-        """The folders that together hold every row once; the open lot is the last."""
-        names = folders.children(self.spark, f"{self.path}/packed")
-        packed = [f"{self.path}/packed/{name}" for name in names]
-        return [*packed, f"{self.path}/arrived/lot-{len(packed) + 1:08d}"]
-
-    def _write(self, dated: DataFrame, lot: str) -> None:
-        append_table(dated.sortWithinPartitions("day", *self.sort_by), lot, ["day"])
-
-    def _read_days(self, lots: Sequence[str], is_wanted: Callable[[str], bool]) -> DataFrame:
-        paths = [
-            f"{lot}/{name}"
-            for lot in lots
-            for name in folders.children(self.spark, lot)
-            if is_wanted(name.removeprefix("day="))
-        ]
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def append_new(self, rows: DataFrame, span_of: DataFrame) -> None:
+        """Append the :meth:`unseen` ones of some rows."""
+        with transaction(self.spark, self.folder):
+            self.append(self.unseen(rows, span_of))
+
+    def _shelved(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SHELF, _day(F.col(self.time)))
+
+
+class ExpiringFeed(FeedTable):
+    """A feed that holds no row from before its horizon, which only moves forward."""
+
+    def expire(self, rows: DataFrame, retention: timedelta) -> DataFrame:
+        """Move the horizon to ``retention`` before the latest of ``rows``; return those not behind.
+
+        The days that it has passed are freed without being read.
+        """
+        with transaction(self.spark, self.folder) as manifest:
+            time = F.col(self.time)
+            horizon = F.greatest(F.max(time) - retention, _time(self._horizon()[1]))
+            day, text = rows.agg(_day(horizon), horizon.cast("string")).first()
+            if text:
+                manifest.notes[f"{self.name}.horizon"] = [day, text]
+                manifest.drop([lot for lot in self.lots() if lot.shelf < day], self.grace)
+            return self._unexpired(rows)
+
+    def trim(self) -> None:
+        """Rewrite the horizon's own day, whose expired rows were only hidden so far."""
+        with transaction(self.spark, self.folder) as manifest:
+            day, text = self._horizon()
+            if manifest.notes.get(f"{self.name}.trimmed") != text:
+                manifest.notes[f"{self.name}.trimmed"] = text
+                self._merge([lot for lot in self.lots() if lot.shelf == day])
+
+    def _on_shelves(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        with transaction(self.spark, self.folder):
+            return super()._on_shelves(is_wanted)
+
+    def _stamped_rows(self, lots: Sequence[Lot]) -> DataFrame:
+        return self._unexpired(super()._stamped_rows(lots))
+
+    def _unexpired(self, rows: DataFrame) -> DataFrame:
+        text = self._horizon()[1]
+        return rows.where(F.col(self.time) >= _time(text)) if text else rows
+
+    def _horizon(self) -> list[str | None]:
+        with transaction(self.spark, self.folder) as manifest:
+            return manifest.notes.get(f"{self.name}.horizon", [None, None])
 
 
 class CorrectableFeed(FeedTable):
-    """A feed in which a later batch can withdraw an entry, and a yet later one restore it.
+    """A feed in which a later batch can withdraw an entry, and give it again, changed or not.
 
-    The last of ``keys`` is ``batch_id``. A row's ``change`` is 1 if it adds its entry, -1 if it
-    withdraws it, and 0 if it is stored only to be judged again. Streams get all three kinds.
+    Beside its entry, each row has a ``batch_id`` and a ``change``: 1 if it adds the entry, -1 if it
+    withdraws what earlier batches added, and 0 if it is stored only to be judged again.
     """
 
     def read(self) -> DataFrame:
         """The entries that stand."""
-        return standing(super().read(), self.keys[:-1])
+        return standing(super().read(), self.keys)
+
+    def correct(self, stood: DataFrame, stand: DataFrame, batch_id: int) -> None:
+        """Replace the entries that ``stood`` by those that ``stand``; equal ones are left alone."""
+        entry = StructType.fromDDL(self.schema)
+        entry = StructType([own for own in entry if own.name not in ("batch_id", "change")])
+        old, new = (
+            rows.to(entry).withColumn("change", F.lit(sign))
+            for rows, sign in ((stood, -1), (stand, 1))
+        )
+        changes = old.union(new).groupBy(*entry.names).agg(F.sum("change").alias("change"))
+        self.append(changes.where("change <> 0").withColumn("batch_id", F.lit(batch_id)))
 
 
 def standing(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of the rows of a :class:`CorrectableFeed`, those that add an entry that was not withdrawn."""
     withdrawals = changes.where("change < 0").groupBy(*keys).agg(F.max("batch_id").alias("_until"))
     added = skew_safe_join(changes.where("change > 0"), measured(withdrawals), keys)
-    return added.where("_until IS NULL OR _until < batch_id").select(changes.drop("change").columns)
+    return added.where("_until IS NULL OR _until <= batch_id").select(changes.drop("change").columns)
 
 
 @dataclass(frozen=True)
-class MergedTable:
+class MergedTable(JobTable):
     """A table whose content is ``merge`` of all rows ever written, such as the latest per key.
 
-    ``merge`` must give the same result if rows are repeated or merged in parts first. An update
-    only appends its own merged rows. The table is rewritten once the updates cost more to read than
-    the rest, so the total writing stays proportional to the updates however large the table is.
+    ``merge`` must give the same result if rows are merged in parts first. An update only appends
+    its own merged rows. The table is rewritten once the updates cost more to read than the rest, so
+    the total writing stays about proportional to the updates however large the table is.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
     merge: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
         """The merged content."""
-        current = VersionedTable(self.spark, self.path).current()
-        if current is None:
-            return self.merge(small_table(self.spark, [], self.schema))
-        if not folders.has_content(self.spark, f"{current}/updates"):
-            return self.spark.read.parquet(current)
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return self.merge(reader.parquet(current))
+        lots = self.lots()
+        if len(lots) == 1:
+            return self.spark.read.parquet(self._path(*lots))
+        return self.merge(self._stamped_rows(lots).drop("commit_no"))
 
     def update(self, rows: DataFrame) -> None:
         """Merge rows in."""
-        merged = self.merge(rows.select(*_names(self.schema)))
-        versions = VersionedTable(self.spark, self.path)
-        current = versions.current()
-        if current is None:
-            versions.replace(merged)
-            return
-        append_table(merged, f"{current}/updates")
-        updates = self._reading_cost(f"{current}/updates")
-        if updates > max(self._reading_cost(current) - updates, _CHEAP_TO_READ):
-            self.compact()
+        with transaction(self.spark, self.folder):
+            self.append(rows)
+            lots = sorted(self.lots(), key=lambda lot: lot.size)
+            if outweighs(lots[:-1], lots[-1:]):
+                self.compact()
+
+    def _shelved(self, rows: DataFrame) -> DataFrame:
+        return super()._shelved(self.merge(rows.drop("commit_no")))
 
-    def compact(self) -> None:
-        """Write the merged content as a new version without updates."""
-        VersionedTable(self.spark, self.path).replace(self.read())
 
-    def _reading_cost(self, folder: str) -> int:
-        size, files = folders.size_of(self.spark, folder)
-        return size + files * _FILE_COST
+def outweighs(updates: Sequence[Lot], rest: Sequence[Lot]) -> bool:
+    """Whether some updates cost so much to read that they should be folded into the rest."""
+    costs = [sum(lot.size + lot.files * _FILE_COST for lot in lots) for lots in (updates, rest)]
+    return costs[0] > max(costs[1], _CHEAP_TO_READ)
 
 
 def _day(time: Column) -> Column:
@@ -186,5 +267,5 @@ def _day(time: Column) -> Column:
     return F.when(time.isNull(), _NO_DAY).otherwise(day.cast("string"))
 
 
-def _names(schema: str) -> list[str]:
-    return StructType.fromDDL(schema).names
+def _time(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")
