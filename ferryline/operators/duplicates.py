@@ -50,6 +50,9 @@ def _with_anchors(lines: DataFrame, block_rows: int | None) -> DataFrame:
     line that ``is_peak`` can be kept. A line ``is_crowded`` if its anchor is too old to settle it.
     """
     continues = "previous.ps = ps AND previous.logged_ms IS NOT NULL AND logged_ms IS NOT NULL"
+    # The first BIND ranks highest, so that one pass finds both it and the previous line.
+    bind_rank = F.expr("IF(ps = 'BIND', -1 - line_id, NULL)")
+    moment = F.struct("run", F.zeroifnull("logged_ms").alias("ms"))
     this_line = F.struct("line_id", "peak.ms")
     after_quiet = F.expr(f"run = line_id OR peak.ms - earlier_ms >= {QUIET_MS}")
     is_beyond = f"peak.ms - anchor.ms >= {QUIET_MS}"
@@ -57,11 +60,12 @@ def _with_anchors(lines: DataFrame, block_rows: int | None) -> DataFrame:
     first_beyond = F.expr(f"{is_beyond} AND earlier_ms - anchor.ms < {QUIET_MS}")
     return (
         KeyedSequence.of(lines, ["group_id"], "line_id", block_rows)
-        .with_running_min("first_bind", F.expr("IF(ps = 'BIND', line_id, NULL)"))
-        .with_previous("previous", F.struct("ps", "logged_ms"))
+        .with_earlier_max(previous=F.struct("line_id", "ps", "logged_ms"), bind_rank=bind_rank)
+        .with_column("first_bind", -1 - F.greatest("bind_rank", bind_rank))
         .with_running_max("run", F.expr(f"IF({continues}, NULL, line_id)"))
-        .with_running_max("peak", F.struct("run", F.zeroifnull("logged_ms").alias("ms")))
-        .with_previous("earlier_ms", F.col("peak.ms"))
+        .with_earlier_max(earlier_peak=moment)
+        .with_column("peak", F.greatest("earlier_peak", moment))
+        .with_column("earlier_ms", F.col("earlier_peak.ms"))
         .with_running_max("anchor", F.when(after_quiet, this_line))
         .with_running_max("anchor", F.when(first_beyond, this_line).otherwise(F.col("anchor")))
         .rows()

@@ -8,6 +8,7 @@ from ferryline.operators.duplicates import judge_duplicates
 from ferryline.operators.rows import small_table
 from tests.support.models import duplicate_verdicts
 from tests.support.rows import assert_same_rows
+from tests.support.streams import jobs_of
 
 
 def judged(spark, lines, **settings):
@@ -40,3 +41,10 @@ def test_long_and_short_groups(spark, block_rows):
 def test_a_long_group_that_never_falls_quiet(spark):
     lines = [(1, line_id, "SELECT", 60 * line_id) for line_id in range(9000)]
     assert_same_rows(judged(spark, lines), duplicate_verdicts(lines, 100))
+
+
+def test_a_group_with_a_third_of_all_lines_takes_few_jobs(spark):
+    lines = spark.range(200_000).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS group_id", "id AS line_id", "'SELECT' AS ps", "id * 50 logged_ms"
+    )
+    assert jobs_of(spark, lambda: judge_duplicates(lines).count()) <= 30
