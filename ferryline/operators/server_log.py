@@ -33,6 +33,8 @@ LOG_FIELDS = {
     "application_name": "STRING",
     "query_id": "BIGINT",
 }
+# The fields that the duplicate rules need.
+RULE_FIELDS = ("timestamp", "session_id", "pid", "vxid", "ps", "message")
 ERROR_SEVERITIES = ("ERROR", "FATAL", "PANIC")
 STATEMENT_PHASES = ("BIND", *sql_text.DATA_VERBS)
 
@@ -141,7 +143,7 @@ def statement_lines(parsed: DataFrame) -> DataFrame:
 
 def duplicate_verdicts(lines: DataFrame) -> DataFrame:
     """For every statement line of any client, its ``verdict`` and ``kept_line_id``."""
-    parsed = parse_lines(lines, ["timestamp", "session_id", "pid", "vxid", "ps", "message"])
+    parsed = parse_lines(lines, RULE_FIELDS)
     slim = pin(statement_lines(parsed).select("group_id", "line_id", "ps", "logged_ms"))
     return judge_duplicates(slim).select("line_id", "verdict", "kept_line_id")
 

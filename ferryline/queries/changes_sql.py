@@ -92,6 +92,33 @@ WHERE (topic, msg_offset) NOT IN (SELECT source_topic, source_offset FROM matche
                                   UNION ALL SELECT target_topic, target_offset FROM matches)
 """
 
+CHANGE_OVERDUE_ALERTS = f"""{_MATCHES},
+partners AS (
+    SELECT own.*, m.msg_ts AS partner_ts
+    FROM (SELECT source_topic, source_offset, target_topic, target_offset FROM matches
+          UNION ALL SELECT target_topic, target_offset, source_topic, source_offset FROM matches
+         ) own (topic, msg_offset, partner_topic, partner_offset)
+    JOIN messages m ON (m.topic, m.msg_offset) = (partner_topic, partner_offset)
+    QUALIFY row_number() OVER (PARTITION BY own.topic, own.msg_offset
+                               ORDER BY m.msg_ts, partner_topic, partner_offset) = 1
+)
+SELECT topic, msg_offset, matchable.connector, msg_ts + INTERVAL 10 SECOND AS deadline,
+       if(partner_ts IS NULL, 'missing', 'late') AS status, partner_topic, partner_offset, partner_ts
+FROM matchable JOIN messages USING (topic, msg_offset) LEFT JOIN partners USING (topic, msg_offset)
+WHERE deadline < (SELECT max(msg_ts) FROM change_messages) AND (partner_ts <= deadline) IS NOT TRUE
+"""
+
+CHANGE_FEED_RETENTION = """
+SELECT topic, msg_ts::DATE AS msg_day, sum(copies)::BIGINT AS deliveries,
+       count(*) FILTER (is_kept) AS kept,
+       coalesce(sum(strlen(msg_value)) FILTER (is_kept), 0)::BIGINT AS kept_bytes,
+       min(msg_offset) FILTER (is_kept) AS first_offset,
+       max(msg_offset) FILTER (is_kept) AS last_offset
+FROM (SELECT *, msg_ts >= max(msg_ts) OVER () - INTERVAL 24 HOUR AS is_kept
+      FROM (SELECT *, count(*) AS copies FROM change_messages GROUP BY ALL))
+GROUP BY topic, msg_day
+"""
+
 CHANGE_PAIR_FIELDS = f"""{_MATCHES},
 nearest AS (
     SELECT source_topic, source_offset, target_topic, target_offset FROM matches
@@ -199,6 +226,32 @@ SELECT product_id, product_name, msg_offset AS last_offset FROM sync_changes
 QUALIFY msg_offset = max(msg_offset) OVER (PARTITION BY product_id) AND op <> 'd'
 """
 
+SYNC_INTO_LOADED_TABLE = f"""
+WITH {SYNC_CHANGES},
+judged AS (
+    SELECT *, (op = 'c') = coalesce(
+                  lag(nullif(op, 'u') IGNORE NULLS) OVER (PARTITION BY product_id
+                                                          ORDER BY msg_offset) = 'c',
+                  product_id IN (SELECT product_id FROM product_target)) AS is_conflict
+    FROM sync_changes
+),
+totals AS (
+    SELECT product_id, count(*) FILTER (NOT is_conflict) AS applied,
+           count(*) FILTER (is_conflict) AS conflicts,
+           count(*) FILTER (op <> 'u' AND NOT is_conflict) > 0 AS is_renewed,
+           arg_max({{'op': op, 'name': product_name}}, msg_offset) FILTER (NOT is_conflict) AS latest
+    FROM judged GROUP BY product_id
+),
+old_rows AS (
+    SELECT product_id, product_name, price, true AS is_old FROM product_target
+    WHERE product_id NOT IN (SELECT product_id FROM totals WHERE is_renewed)
+)
+SELECT product_id, coalesce(is_old, latest.op <> 'd', false) AS present,
+       CASE WHEN latest IS NULL THEN product_name WHEN present THEN latest.name END AS product_name,
+       price, coalesce(applied, 0) AS applied, coalesce(conflicts, 0) AS conflicts
+FROM old_rows FULL JOIN totals USING (product_id)
+"""
+
 SYNC_UNUSABLE_MESSAGES = f"""
 WITH {SYNC_CHANGES}
 SELECT DISTINCT msg_offset, msg_ts,

@@ -5,6 +5,7 @@ from ferryline.queries.shared_sql import json_of_type, trimmed
 
 _LOG_TIME = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d\.\d{3} [+-]([01]\d|2[0-3])"
 _EXECUTION = r"(?s)duration: +(\d+\.\d+) +ms +execute +[^ :]+: +(.*)"
+_PHASE_PREFIX = r"(?i)^\s*duration:\s*\d+\.\d+\s*ms\s*(bind|execute|parse)\s*(<unnamed>|S_\d+):"
 
 _LOG = f"""
 WITH entries AS (
@@ -49,6 +50,40 @@ SELECT * FROM (
 QUALIFY row_number() OVER (PARTITION BY server_name ORDER BY file_modified DESC, file_name DESC) = 1
 """
 
+PG_DUPLICATE_EXPIRY = f"""{_LOG.replace("WITH", "WITH RECURSIVE", 1)},
+lines AS MATERIALIZED (
+    SELECT line_id, logged_at, entry ->> 'ps' AS ps,
+           date_trunc('second', logged_at + INTERVAL 1100 MILLISECOND) AS forgotten_at,
+           dense_rank() OVER (
+               ORDER BY server_name, entry ->> 'session_id', entry ->> 'pid', entry ->> 'vxid',
+                        {trimmed(f"regexp_replace(message, '{_PHASE_PREFIX}', '')")}) AS group_no
+    FROM entries
+    WHERE message IS NOT NULL
+      AND (entry ->> 'ps') IN ('BIND', 'SELECT', 'INSERT', 'UPDATE', 'DELETE', 'TRUNCATE')
+),
+timed AS MATERIALIZED (
+    SELECT *, row_number() OVER (own ORDER BY logged_at, line_id) AS place, count(*) OVER own AS size
+    FROM lines WHERE logged_at IS NOT NULL WINDOW own AS (PARTITION BY group_no)
+),
+successors AS MATERIALIZED (
+    SELECT a.*, min(b.place) AS next_place, min(b.logged_at) AS next_at
+    FROM timed a LEFT JOIN timed b
+      ON b.group_no = a.group_no AND b.place > a.place
+     AND (b.logged_at >= a.forgotten_at OR a.ps <> 'BIND' AND (
+              b.ps <> a.ps OR b.logged_at >= a.logged_at + INTERVAL 100 MILLISECOND))
+    GROUP BY ALL
+),
+kept AS (
+    SELECT * FROM successors WHERE place = 1
+    UNION ALL
+    SELECT s.* FROM kept k JOIN successors s ON s.group_no = k.group_no AND s.place = k.next_place
+)
+SELECT line_id, logged_at, coalesce(next_place, size + 1) - place - 1 AS suppressed,
+       least(forgotten_at, next_at) AS held_until
+FROM kept
+UNION ALL SELECT line_id, NULL, 0, NULL FROM lines WHERE logged_at IS NULL
+"""
+
 PG_STATEMENT_STATS = f"""{_LOG}
 SELECT md5(statement) AS statement_md5,
        coalesce(nullif(upper(regexp_extract(
