@@ -3,12 +3,14 @@
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from ferryline.functions.phrases import translated_workbook_name
 from ferryline.operators import language_model, translation
 from ferryline.sources.glossaries import read_glossary, store_glossary
 from ferryline.sources.parquet import write_table
 from ferryline.sources.scratch import pin
+from ferryline.sources.workbooks import list_workbooks, read_cells, save_copies
 
 _log = logging.getLogger(__name__)
 
@@ -21,6 +23,21 @@ def translate_workbooks(cells: DataFrame, glossary_path: str, folder: str) -> Da
     return write_table(translated.sortWithinPartitions(*place), folder)
 
 
+def translate_files(
+    spark: SparkSession, folder: str, glossary_path: str, out: str, suffix: str = ".xlsx"
+) -> DataFrame:
+    """Save a translated copy of each spreadsheet file in the new folder ``out``.
+
+    Only the text cells that the glossary knows change. Returns the cells as they were read.
+    """
+    files = list_workbooks(spark, folder, suffix)
+    cells = read_cells(files)
+    results = translation.translate_cells(cells.where("is_text"), read_glossary(spark, glossary_path))
+    changes = results.where("outcome = 'translated'").withColumnRenamed("result_text", "cell_text")
+    save_copies(files.withColumn("workbook", translated_workbook_name(files.workbook)), changes, out)
+    return cells
+
+
 def refresh_glossary(cells: DataFrame, glossary_path: str, folder: str) -> DataFrame:
     """Add the cells' hits to the usage counts and store the entries that are worth keeping."""
     entries = pin(translation.count_usage(cells, read_glossary(cells.sparkSession, glossary_path)))
