@@ -9,6 +9,7 @@ Only letters count, in lower case; every run of other characters is one gap betw
 """
 
 import sys
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.errors import SettingsError, require_at_least
+from ferryline.errors import require_at_least
 from ferryline.functions.basics import named
 from ferryline.llm.samples import likely_drawn, lot
 from ferryline.llm.texts import bounds_of, code_points, per_text, whole_text
@@ -24,10 +25,10 @@ from ferryline.operators.skew import top_per_group
 
 UNDETERMINED = "und"
 
-# Symbols before the letters: filling after a text, a gap, and a letter that the reference lacks.
+# Symbols before the letters: filling after a text, a gap, and a letter that no reference has.
 _FILL, _GAP, _STRANGE, _FIRST_LETTER = range(4)
-# In a script with more letters than fit, rare letters share the symbols of frequent ones.
-_SYMBOLS = 64
+# What a phrase's own symbol costs, the same in every script.
+_BITS_PER_SYMBOL = 6
 # Texts are parsed in stretches of this length, side by side; phrases run on across their ends.
 _STRETCH = 256
 # A text that needs more phrases per symbol than this is likelier in none of the languages.
@@ -38,52 +39,46 @@ _PHRASES_IN_NO_LANGUAGE = 2 / 3
 class ReferenceBound:
     """The most that is learned from: per language, so many passages out of so many texts.
 
-    An automaton takes at most 512 bytes per character of its reference, usually 200. More than
-    ``languages`` languages are refused.
+    An automaton takes about 50 bytes per character of its reference, or 100 in a large script.
     """
 
     texts: int = 400
     passages: int = 160
     passage_chars: int = 200
-    languages: int = 64
 
 
 @dataclass(frozen=True)
 class PhraseCounter:
-    """The suffix automaton of one reference as a table of moves, one row per state.
+    """The suffix automaton of one reference, as a sparse table of moves by state and symbol.
 
-    A move holds twice the place of the next row, plus one if the symbol starts a new phrase.
+    A state has a run of slots, just so many that the low bits of its symbols differ. A slot holds
+    the whole symbol, and the first slot and the bit mask of the state that it leads to. The first
+    slots are those of the empty phrase, one per symbol; an unused slot leads to a dead end.
     """
 
     symbols: np.ndarray
-    moves: np.ndarray
+    firsts: np.ndarray
+    masks: np.ndarray
     bits_per_phrase: float
 
     @classmethod
     def of(cls, reference: np.ndarray, letters: int) -> "PhraseCounter":
-        counts = np.bincount(reference, minlength=letters)[_FIRST_LETTER:]
-        by_use = _FIRST_LETTER + np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
-        symbols = np.minimum(np.arange(letters), _STRANGE).astype(np.uint8)
-        symbols[by_use] = _FIRST_LETTER + np.arange(len(by_use)) % (_SYMBOLS - _FIRST_LETTER)
-
-        # Row 0 is the state that nothing continues, and row 1 that of the empty phrase.
-        states = _suffix_automaton(symbols[reference].tolist())
-        rows = np.zeros((len(states) + 1, int(symbols.max()) + 1), np.int32)
-        for row, state in zip(rows[1:], states, strict=True):
-            for symbol, following in state.items():
-                row[symbol] = following + 1
-        stuck = rows == 0
-        moves = 2 * rows.shape[1] * np.where(stuck, rows[1], rows) + stuck
-        moves[:, _FILL] = 0
-        return cls(symbols, moves.ravel(), float(np.log2(len(reference) * _SYMBOLS)))
-
-    def count(self, stretches: np.ndarray) -> np.ndarray:
-        """The phrases that start in each column of letters; a column continues the one before.
+        states = _suffix_automaton(reference.tolist())
+        masks = np.array([_telling_mask(range(letters)), *map(_telling_mask, states[1:])])
+        firsts = bounds_of(masks + 1)
+        moves = [(state, *move) for state, own in enumerate(states) for move in own.items()]
+        state, symbol, target = np.array(moves).T
+        slots = np.zeros((3, firsts[-1]), np.int32)
+        slots[0] = -1
+        slots[:, firsts[state] + (symbol & masks[state])] = symbol, firsts[target], masks[target]
+        return cls(*slots, float(np.log2(len(reference)) + _BITS_PER_SYMBOL))
+
+    def count(self, symbols: np.ndarray) -> np.ndarray:
+        """The phrases and fillings in each column of letters; a column continues the one before.
 
         Two parses of a stretch soon fall into step, so one from any state nearly always tells the
         state in which the next stretch starts. Where it did not, that stretch is parsed again.
         """
-        symbols = self.symbols.take(stretches)
         _, guesses = self._parse_together(symbols, np.zeros(symbols.shape[1], np.int32))
         # The last stretch of a text ends in filling, which leads to the state that starts a text.
         starts = np.roll(guesses, 1)
@@ -96,21 +91,23 @@ class PhraseCounter:
         return phrases
 
     def _parse_together(
-        self, symbols: np.ndarray, rows: np.ndarray
+        self, symbols: np.ndarray, slots: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        phrases = np.zeros_like(rows)
+        phrases = np.zeros_like(slots)
         for step in symbols:
-            moves = self.moves.take(rows + step)
-            phrases += moves & 1
-            rows = moves >> 1
-        return phrases, rows
+            slots = self.firsts.take(slots) + (self.masks.take(slots) & step)
+            is_new = self.symbols.take(slots) != step
+            slots += is_new * (step - slots)
+            phrases += is_new
+        return phrases, slots
 
-    def _parse_alone(self, symbols: np.ndarray, row: int) -> tuple[int, int]:
+    def _parse_alone(self, symbols: np.ndarray, slot: int) -> tuple[int, int]:
         phrases = 0
         for symbol in symbols.tolist():
-            row, is_new = divmod(self.moves.item(row + symbol), 2)
-            phrases += is_new
-        return phrases, row
+            slot = self.firsts.item(slot) + (self.masks.item(slot) & symbol)
+            if self.symbols.item(slot) != symbol:
+                slot, phrases = symbol, phrases + 1
+        return phrases, slot
 
 
 @dataclass(frozen=True)
@@ -147,9 +144,10 @@ class LanguageModel:
         filled[bounds[1:] - 1] = lengths % _STRETCH
         stretches = np.full((bounds[-1], _STRETCH), _FILL, spelled.dtype)
         stretches[np.arange(_STRETCH) < filled[:, None]] = spelled
-        stretches = np.ascontiguousarray(stretches.T)
+        stretches = np.ascontiguousarray(stretches.T, np.int32)
+        fillings = _STRETCH - lengths % _STRETCH
         counts = [
-            np.add.reduceat(counter.count(stretches), bounds[:-1])
+            np.add.reduceat(counter.count(stretches), bounds[:-1]) - fillings
             for counter in self.counters.values()
         ]
         return np.reshape(counts, (len(counts), len(texts))), lengths
@@ -181,9 +179,7 @@ def train_language_model(
         named(language).cast("string").alias("language"),
         whole_text(text).alias("text"),
     ).where("language IS NOT NULL")
-    sizes = labelled.groupBy("language").count().limit(bound.languages + 1).collect()
-    if len(sizes) > bound.languages:
-        raise SettingsError(f"the texts have more than {bound.languages} languages")
+    sizes = labelled.groupBy("language").count().collect()
     if not sizes:
         return LanguageModel.of({})
 
@@ -226,6 +222,14 @@ def _spell(texts: pa.StringArray, letters: np.ndarray) -> tuple[np.ndarray, np.n
     return spelled.take(kept), np.diff(np.searchsorted(kept, bounds))
 
 
+def _telling_mask(symbols: Collection[int]) -> int:
+    """The fewest low bits that tell all the symbols apart."""
+    mask = 0
+    while len({symbol & mask for symbol in symbols}) < len(symbols):
+        mask = 2 * mask + 1
+    return mask
+
+
 def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     """The moves of the least automaton that can read exactly the substrings (Blumer et al.)."""
     moves: list[dict[int, int]] = [{}]
