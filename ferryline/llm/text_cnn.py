@@ -47,10 +47,9 @@ class CnnSettings:
     filters_per_width: int = 16
     # A bucket in fewer training texts has no embedding; it would only serve to memorise them.
     least_texts: int = 2
-    # Training ends after so many steps, or once its batches have held so many words.
-    steps: int = 2000
-    most_words: int = 20_000_000
-    batch_size: int = 16
+    # Every pass takes each whole text once, in so many batches, or singly if there are fewer.
+    passes: int = 8
+    batches_per_pass: int = 256
     rate: float = 0.1
     embedding_rate: float = 0.01
     seed: int = 0
@@ -151,7 +150,7 @@ def fit_text_cnn(texts: pa.StringArray, targets: np.ndarray, settings: CnnSettin
     rows, lengths = network.rows(buckets), np.diff(words.bounds)
     histories = [np.full_like(weight, 0.1) for weight in network.dense_weights()]
     row_history = np.full(len(network.embeddings), 0.1)
-    for batch in _batches(lengths, settings, random):
+    for batch in _batches(len(lengths), settings, random):
         seen = rows.take(words.codes[ranges(words.bounds[batch], lengths[batch])], axis=0)
         vectors = network.vectors(seen)
         vectors[:-1, :2] -= leanings.own_part[seen, targets[batch].repeat(lengths[batch])[:, None]]
@@ -169,15 +168,10 @@ def fit_text_cnn(texts: pa.StringArray, targets: np.ndarray, settings: CnnSettin
 
 
 def _batches(
-    lengths: np.ndarray, settings: CnnSettings, random: np.random.Generator
+    texts: int, settings: CnnSettings, random: np.random.Generator
 ) -> Iterator[np.ndarray]:
-    words_left = settings.most_words if len(lengths) else 0
-    for _ in range(settings.steps):
-        if words_left <= 0:
-            return
-        batch = random.choice(len(lengths), min(settings.batch_size, len(lengths)), replace=False)
-        words_left -= int(lengths[batch].sum())
-        yield batch
+    for _ in range(settings.passes if texts else 0):
+        yield from np.array_split(random.permutation(texts), min(texts, settings.batches_per_pass))
 
 
 @dataclass(frozen=True)

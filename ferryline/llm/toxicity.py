@@ -2,16 +2,22 @@
 
 The score depends on the text alone. Languages differ in how many labels they have, and so in how
 sure the scores are; each language therefore gets its own threshold, from all of its labelled rows.
+A network is too sure of the texts that it learned from, so those rows are scored out of fold.
 """
 
+import pickle
+from dataclasses import dataclass
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferryline.errors import require_at_least
 from ferryline.functions.basics import named
 from ferryline.llm.samples import SampleBound, labelled_sample
 from ferryline.llm.text_cnn import CnnSettings, TextCnn, fit_text_cnn
-from ferryline.llm.texts import per_text
+from ferryline.llm.texts import hash_strings, per_text
 from ferryline.operators.skew import skew_safe_join
 from ferryline.sources.scratch import pin
 
@@ -20,21 +26,55 @@ DEFAULT_THRESHOLD = 0.3
 _STEPS = 1000
 
 
+@dataclass(frozen=True)
+class OutOfFold:
+    """Networks that each learned without one fold of the texts; equal texts are in one fold."""
+
+    networks: list[TextCnn]
+
+    def probabilities(self, texts: pa.StringArray) -> np.ndarray:
+        """For each text, the probability by the network that cannot have seen it."""
+        folds, result = _folds(texts, len(self.networks)), np.zeros(len(texts))
+        for fold in np.unique(folds):
+            result[folds == fold] = self.networks[fold].probabilities(texts.filter(folds == fold))
+        return result
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The ``network`` to score with, and its like for scores that thresholds can be set by."""
+
+    network: TextCnn
+    out_of_fold: OutOfFold
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
     sample: SampleBound = SampleBound(),
     settings: CnnSettings = CnnSettings(),
+    folds: int = 3,
     doc_id: str = "doc_id",
     text: str = "text",
-) -> TextCnn:
-    """Fit the network on at most ``sample`` of the labelled texts."""
-    return fit_text_cnn(*labelled_sample(docs, labels, label, sample, doc_id, text), settings)
+) -> ToxicityModel:
+    """Fit the networks, one per task, on at most ``sample`` of the labelled texts."""
+    require_at_least(2, folds=folds)
+    texts, targets = labelled_sample(docs, labels, label, sample, doc_id, text)
+
+    @F.arrow_udf("binary")
+    def weights_without(left_out: pa.Array) -> pa.Array:
+        choices = (_folds(texts, folds) != fold for fold in left_out.to_pylist())
+        networks = (fit_text_cnn(texts.filter(own), targets[own], settings) for own in choices)
+        return pa.array([pickle.dumps(list(vars(own).values())[1:]) for own in networks])
+
+    fitted = docs.sparkSession.range(0, folds + 1, 1, folds + 1).select(weights_without("id"))
+    *of_folds, whole = (TextCnn(settings, *pickle.loads(own)) for (own,) in fitted.collect())
+    return ToxicityModel(whole, OutOfFold(of_folds))
 
 
 def score_toxicity(
-    docs: DataFrame, model: TextCnn, text: str = "text", score: str = "score"
+    docs: DataFrame, model: TextCnn | OutOfFold, text: str = "text", score: str = "score"
 ) -> DataFrame:
     """Add the ``score`` of each whole text, however long: the probability that it is toxic.
 
@@ -113,3 +153,7 @@ def flag_toxic(
     threshold = F.coalesce("threshold", F.lit(default))
     rows = joined.select(F.col("row").withField("threshold", threshold).alias("row"))
     return rows.select("row.*").withColumn("flagged", named(score) >= F.col("threshold"))
+
+
+def _folds(texts: pa.StringArray, count: int) -> np.ndarray:
+    return hash_strings(texts) % np.uint64(count)
