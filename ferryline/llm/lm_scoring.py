@@ -4,11 +4,13 @@ A text is its words, with A-Z in lower case and split at ASCII white space, and
 Each frequent word is a symbol of the model, and each other word belongs to a symbol that stands for
 its ending. A word's probability in a state is that of its symbol, times the word's add-one share of
 the symbol. The model thus has a fixed size, while the counts of all words stay a distributed table.
+Where tasks have the memory for it, every word of the corpus can be a symbol instead.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferryline.errors import SettingsError, require_at_least
+from ferryline.errors import require_at_least
 from ferryline.functions.basics import named
 from ferryline.llm.hmm import HiddenMarkovModel
 from ferryline.llm.texts import (
@@ -32,21 +34,24 @@ from ferryline.llm.texts import (
 )
 from ferryline.sources.scratch import pin, short_lived_scratch
 
-_SYMBOL = np.dtype("<u2")
 _ENDING_BYTES = 3
-# A rarer word is never a symbol, so at most a million words are ranked in any corpus.
-_LEAST_SHARE = 1e-6
 # Large blocks let more equal words combine, and more texts share each step of the recursion.
 _LARGE_BLOCK = 4 * BLOCK_BYTES
 
 
 @dataclass(frozen=True)
 class HmmSettings:
-    """The size of the model, and the number of Baum-Welch passes over all training texts."""
+    """The size of the model, and the number of Baum-Welch passes over all training texts.
+
+    The commonest ``frequent_words`` of those seen ``least_count`` times get emissions of their own;
+    with ``None`` all of them do, at about 40 bytes per word and state in every task. Words seen
+    once are best left to their endings, which so learn how likely a new word is.
+    """
 
     states: int = 8
     passes: int = 4
-    frequent_words: int = 60_000
+    frequent_words: int | None = 60_000
+    least_count: int = 2
     ending_bits: int = 11
     seed: int = 0
 
@@ -61,9 +66,13 @@ class Alphabet:
     def __len__(self) -> int:
         return len(self.frequent) + 2**self.ending_bits
 
+    @property
+    def dtype(self) -> np.dtype:
+        return np.min_scalar_type(len(self))
+
     def symbols(self, words: pa.StringArray) -> np.ndarray:
         places = pc.index_in(words, self.frequent)
-        symbols = places.fill_null(0).to_numpy().astype(_SYMBOL)
+        symbols = places.fill_null(0).to_numpy().astype(self.dtype)
         rare = pc.indices_nonzero(places.is_null()).to_numpy()
         data, bounds = raw_bytes(words)
         starts, ends = bounds[:-1][rare], bounds[1:][rare]
@@ -97,13 +106,11 @@ def train_hmm_language_model(
     In each pass every task sums the expected counts of its texts, and Spark adds those up.
     """
     require_at_least(1, states=settings.states, ending_bits=settings.ending_bits)
-    require_at_least(0, passes=settings.passes, frequent_words=settings.frequent_words)
-    if 1 + settings.frequent_words + 2**settings.ending_bits > 256**_SYMBOL.itemsize:
-        raise SettingsError("frequent words and endings must number fewer than 65,536")
+    require_at_least(0, passes=settings.passes, frequent_words=settings.frequent_words or 0)
     texts = docs.select(whole_text(text).alias("text"))
     partial_counts = texts.mapInArrow(_count_words, "word string, count bigint")
     word_counts = pin(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    alphabet = Alphabet(_frequent(word_counts, settings.frequent_words), settings.ending_bits)
+    alphabet = Alphabet(_frequent(word_counts, settings), settings.ending_bits)
     tokens, words = _summed(word_counts, partial(_count_symbols, alphabet), (len(alphabet), 2)).T
 
     shares = (tokens + 1) / (tokens + 1).sum()
@@ -113,7 +120,7 @@ def train_hmm_language_model(
         symbols = per_text(partial(_encode, alphabet), "binary", text)
         coded = pin(docs.select(symbols.alias("symbols")))
         for _ in range(settings.passes):
-            counts = _summed(coded, partial(_expected_counts, hmm), shape)
+            counts = _summed(coded, partial(_expected_counts, hmm, alphabet.dtype), shape)
             hmm = HiddenMarkovModel.from_counts(counts, shares)
     return HmmLanguageModel(word_counts, alphabet, tokens, words, hmm)
 
@@ -140,7 +147,7 @@ def score_likelihood(
             F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*"
         )
     )
-    # Only words outside the frequent ones are shuffled; a skewed partition is split adaptively.
+    # Only words outside the frequent ones are shuffled, so none has more than a tiny share.
     rare_sums = (
         scored.where("rare <> ''")
         .select("row", F.explode(F.split("rare", " ")).alias("word"))
@@ -159,15 +166,17 @@ def score_likelihood(
     )
 
 
-def _frequent(word_counts: DataFrame, most: int) -> pa.StringArray:
-    """The end, and the commonest words.
-
-    Words seen once stay with their endings, which so learn how likely a new word is.
-    """
-    total = word_counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
-    common = word_counts.where("word <> ''").where(F.col("count") > max(1, total * _LEAST_SHARE))
-    commonest = common.orderBy(F.desc("count"), "word").limit(most).toArrow()
-    return pa.array(["", *sorted(commonest["word"].to_pylist())])
+def _frequent(word_counts: DataFrame, settings: HmmSettings) -> pa.StringArray:
+    """The end, and the commonest words."""
+    common = word_counts.where("word <> ''").where(F.col("count") >= settings.least_count)
+    if settings.frequent_words is not None:
+        # N tokens have fewer than the root of 2N different counts, and these tell what to rank.
+        counts = sorted(common.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+        ranks = accumulate(words for _, words in counts)
+        enough = (own[0] for own, rank in zip(counts, ranks) if rank >= settings.frequent_words)
+        ranked = common.where(F.col("count") >= next(enough, 0)).orderBy(F.desc("count"), "word")
+        common = ranked.limit(settings.frequent_words)
+    return pa.array(["", *sorted(common.toArrow()["word"].to_pylist())])
 
 
 def _summed(
@@ -207,13 +216,13 @@ def _count_symbols(alphabet: Alphabet, counts: pa.RecordBatch) -> np.ndarray:
 
 def _encode(alphabet: Alphabet, texts: pa.StringArray) -> pa.Array:
     lists = word_lists(pc.ascii_lower(texts))
-    bounds = lists.offsets.to_numpy() * _SYMBOL.itemsize
+    bounds = lists.offsets.to_numpy() * alphabet.dtype.itemsize
     return from_bytes(alphabet.symbols(lists.values), bounds, pa.binary())
 
 
-def _expected_counts(hmm: HiddenMarkovModel, coded: pa.RecordBatch) -> np.ndarray:
+def _expected_counts(hmm: HiddenMarkovModel, symbol: np.dtype, coded: pa.RecordBatch) -> np.ndarray:
     data, bounds = raw_bytes(coded["symbols"].cast(pa.binary()))
-    return hmm.expected_counts(data.view(_SYMBOL), bounds // _SYMBOL.itemsize)
+    return hmm.expected_counts(data.view(symbol), bounds // symbol.itemsize)
 
 
 def _score_symbols(
