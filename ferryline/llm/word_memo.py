@@ -4,21 +4,31 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from ferryline.llm.texts import from_bytes, raw_bytes
+from ferryline.llm.texts import from_bytes, raw_bytes, spans
 
 _ID_LISTS = pa.list_(pa.int32())
-_WORDS_AT_ONCE = 4096
+_BYTES_AT_ONCE = 2**16
+# A longer word, such as a whole text in a script without spaces, is unlikely to come again.
+_LONGEST_REMEMBERED = 64
+# What a word takes beside its bytes and ids: two offsets, and bits that say it is not null.
+_PER_WORD = 9
 
 
 class WordMemo:
-    """Encodes texts word by word, and remembers the ids of the first ``capacity`` words."""
+    """Encodes texts word by word, and remembers short words until they fill ``capacity`` bytes."""
 
-    def __init__(self, capacity: int = 2**19) -> None:
+    def __init__(self, capacity: int = 2**24) -> None:
         self._capacity = capacity
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], _ID_LISTS)
 
+    @property
+    def held_bytes(self) -> int:
+        """The memory that the remembered words and their ids take."""
+        return self._words.nbytes + self._ids.nbytes
+
     def encode(
         self,
         texts: pa.StringArray,
@@ -39,11 +49,16 @@ class WordMemo:
         words = from_bytes(data, starts, pa.string())
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         parts = [self._ids]
-        for start in range(known, len(coded.dictionary), _WORDS_AT_ONCE):
-            new = coded.dictionary[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
+        word_bytes = pc.binary_length(coded.dictionary).to_numpy()
+        for span in spans(word_bytes[known:], _BYTES_AT_ONCE):
+            new = coded.dictionary[known:][span].to_numpy(zero_copy_only=False)
             parts.append(pa.array(list(encode_words(new.tolist())), _ID_LISTS))
         ids = pa.concat_arrays(parts)
-        self._words, self._ids = coded.dictionary[: self._capacity], ids[: self._capacity]
+
+        is_short = word_bytes <= _LONGEST_REMEMBERED
+        held = np.cumsum(is_short * (word_bytes + 4 * ids.value_lengths().to_numpy() + _PER_WORD))
+        is_kept = pa.array(is_short & (held <= self._capacity))
+        self._words, self._ids = coded.dictionary.filter(is_kept), ids.filter(is_kept)
 
         per_word = ids.take(coded.indices[known:])
         per_text = per_word.offsets.take(np.searchsorted(starts, bounds))
