@@ -1,16 +1,20 @@
 """Nearest neighbours by inner product, from randomly rotated one-bit codes (Gao and Long, RaBitQ).
 
 A vector's offset from the centre is rotated at random and reduced to its signs. With three scalars,
-those bits give an unbiased estimate of any inner product and a bound on its error. The exact
-product is computed only for vectors whose upper bound reaches the best ones found.
+those bits give an unbiased estimate of any inner product and a bound on its error.
 
-The index is cut into shards and the queries into blocks, both of bounded size, and one task
-searches one shard for one block.
+The index is cut into shards of bounded size. A task holds one shard, and the queries stream past it
+in blocks, twice. The first pass reads only codes; each query's best estimates over all shards are
+reranked, and set its *bar*. The second computes exact products only where an upper bound reaches
+that bar. The index is therefore never copied, and more shards do not mean more exact products.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache, partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +26,28 @@ from pyspark.sql.types import StructType
 from ferryline.errors import require_at_least
 from ferryline.functions.basics import named
 from ferryline.llm.samples import draw
-from ferryline.operators.skew import top_per_group
+from ferryline.llm.texts import bounds_of
+from ferryline.llm.vectors import as_matrix, is_usable
+from ferryline.operators.skew import skew_safe_join, top_per_group
+from ferryline.session import shuffle_partitions
 from ferryline.sources.scratch import pin
 
 _CODE_FIELDS = "bits binary, scale double, error double, with_centre double"
-_QUERIES_AT_ONCE = 128
+_SHARD = ["dimensions", "shard"]
+_ESTIMATES_AT_ONCE = 2**20
+_FIRST_PER_WANTED = 3
+# A bound is widened by this share, so that rounding excludes no vector that just ties the bar.
+_ROUNDING = 1e-9
+
+# The places of queries in their block and of vectors in their shard, and a score for each pair.
+type _Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class CodeSettings:
     """A code has a bit per dimension, but ``least_bits`` or more; more bits narrow the bounds.
 
-    The centre is the mean of at most ``centre_sample`` vectors, drawn by hash.
+    A centre is the mean of the vectors of its length among ``centre_sample``, drawn by hash.
     """
 
     least_bits: int = 256
@@ -45,12 +59,11 @@ class CodeSettings:
 class SearchSettings:
     """``confidence`` is the width of the error bound in standard deviations.
 
-    A task holds about ``shard_values`` components of the index and ``block_values`` of queries.
+    A task holds about ``shard_values`` components of the index.
     """
 
     confidence: float = 2.5
-    shard_values: int = 2**21
-    block_values: int = 2**21
+    shard_values: int = 2**22
 
 
 @dataclass(frozen=True)
@@ -76,29 +89,47 @@ class Quantizer:
             "with_centre": offsets @ self.centre,
         }
 
-    def estimates(
-        self, codes: pa.Table, queries: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, its estimated product with every code and that estimate's deviation."""
-        packed = np.frombuffer(b"".join(codes["bits"].to_numpy()), np.uint8)
-        signs = np.unpackbits(packed).reshape(len(codes), -1) * np.float32(2) - 1
-        scale, error, with_centre = (
-            codes[name].to_numpy() for name in ("scale", "error", "with_centre")
-        )
-        for some in np.split(queries, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)):
-            offsets = some - self.centre
-            lengths = np.linalg.norm(offsets, axis=1)
-            directions = offsets @ self.rotation / np.where(lengths > 0, lengths, 1)[:, None]
-            agreements = directions.astype(np.float32) @ signs.T
-            for query, length, agreement in zip(some, lengths, agreements, strict=True):
-                yield length * scale * agreement + with_centre + query @ self.centre, length * error
+    def terms(self, codes: pa.Table) -> np.ndarray:
+        """A row per code, whose product with a query's :meth:`factors` is an upper bound.
+
+        The signs are rotated back once, which is cheaper than meeting every query bit by bit.
+        """
+
+        def of_some(some: pa.RecordBatch) -> np.ndarray:
+            packed = np.frombuffer(b"".join(some["bits"].to_pylist()), np.uint8)
+            signs = np.unpackbits(packed).reshape(len(some), -1) * 2.0 - 1
+            offsets = signs @ self.rotation.T * some["scale"].to_numpy()[:, None]
+            scalars = some["error"], some["with_centre"], np.ones(len(some))
+            return np.column_stack([offsets, *scalars])
+
+        return np.vstack([of_some(some) for some in codes.to_batches(4096) if len(some)])
+
+    def factors(self, queries: np.ndarray, confidence: float) -> np.ndarray:
+        """A row per query, for bounds that lie ``confidence`` deviations above the estimate."""
+        offsets, ones = queries - self.centre, np.ones(len(queries))
+        widths = confidence * np.linalg.norm(offsets, axis=1)
+        return np.column_stack([offsets, widths, ones, queries @ self.centre])
+
+
+@dataclass(frozen=True)
+class CodeBook:
+    """What fixes the quantizer for vectors of each length."""
+
+    settings: CodeSettings
+    centres: dict[int, np.ndarray]
+
+    def quantizer(self, dimensions: int) -> Quantizer:
+        bits = 64 * math.ceil(max(dimensions, self.settings.least_bits) / 64)
+        gaussian = np.random.default_rng(self.settings.seed).normal(size=(bits, dimensions))
+        centre = self.centres.get(dimensions, np.zeros(dimensions))
+        return Quantizer(centre, np.linalg.qr(gaussian).Q.T)
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``codes`` has the ``vec_id``, the code and, for reranking, the ``vector`` of every row."""
+    """``codes`` has each row's ``vec_id``, ``dimensions``, code and, for reranking, ``vector``."""
 
-    quantizer: Quantizer
+    book: CodeBook
     codes: DataFrame
 
 
@@ -110,29 +141,28 @@ def build_index(
 ) -> VectorIndex:
     """Encode every usable vector.
 
-    A row takes no part if its id is null, or its vector is null, zero, not of the commonest length,
-    or has a null or non-finite component. A repeated id counts once, with its greatest vector.
+    A row takes no part if its id is null, or its vector is null, zero, or has a null or non-finite
+    component. A repeated id counts once, with its greatest vector.
     Other columns are ignored, and an empty table gives an empty index.
     """
     require_at_least(1, least_bits=settings.least_bits, centre_sample=settings.centre_sample)
-    usable = _usable(vectors, vec_id, vector)
-    commonest = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
-    dimensions = commonest or 1
-    rows = pin(_one_per_id(usable, dimensions))
-
+    rows = pin(_usable(vectors, vec_id, vector))
     sample = draw(rows, settings.centre_sample, F.col("vec_id")).toArrow()
-    centre = _matrix(sample["vector"], dimensions).sum(axis=0) / max(len(sample), 1)
-    bits = 64 * math.ceil(max(dimensions, settings.least_bits) / 64)
-    gaussian = np.random.default_rng(settings.seed).normal(size=(bits, dimensions))
-    quantizer = Quantizer(centre, np.linalg.qr(gaussian).Q.T)
+    centres = {
+        dimensions: as_matrix(some["vector"], dimensions).mean(axis=0)
+        for dimensions, some in _by_length(sample)
+    }
+    book = CodeBook(settings, centres)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        quantizer = cache(book.quantizer)
         for batch in batches:
-            code = quantizer.encode(_matrix(batch["vector"], dimensions))
-            yield pa.record_batch({"vec_id": batch["vec_id"], "vector": batch["vector"], **code})
+            for dimensions, some in _by_length(batch):
+                code = quantizer(dimensions).encode(as_matrix(some["vector"], dimensions))
+                yield pa.record_batch({name: some[name] for name in some.schema.names} | code)
 
     layout = StructType([*rows.schema, *StructType.fromDDL(_CODE_FIELDS)])
-    return VectorIndex(quantizer, pin(rows.mapInArrow(encode, layout)))
+    return VectorIndex(book, pin(rows.mapInArrow(encode, layout)))
 
 
 def search(
@@ -147,96 +177,144 @@ def search(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product in
     double precision. Ties go to the smaller id. The row with the query's own id is no candidate.
-    Queries must be usable in the sense of :func:`build_index`; others get no rows.
+    Queries must be usable in the sense of :func:`build_index`; others get no rows. Only vectors
+    of a query's own length have a product with it.
     """
     require_at_least(1, count=count)
-    quantizer, dimensions = index.quantizer, len(index.quantizer.centre)
-    asked = pin(_one_per_id(_usable(queries, vec_id, vector), dimensions).toDF("query_id", "query"))
-    # Even a small search is cut into enough cells for all cores.
-    fewest = math.isqrt(queries.sparkSession.sparkContext.defaultParallelism - 1) + 1
-    shards = max(fewest, math.ceil(index.codes.count() * dimensions / settings.shard_values))
-    blocks = max(fewest, math.ceil(asked.count() * dimensions / settings.block_values))
-
-    def in_cells(rows: DataFrame, key: str, own: tuple[str, int], every: tuple[str, int]):
-        cell = {
-            own[0]: F.pmod(F.xxhash64(key), F.lit(own[1])).cast("int"),
-            every[0]: F.explode(F.sequence(F.lit(0), F.lit(every[1] - 1))),
-        }
-        return rows.withColumns(cell).groupBy("shard", "block")
-
-    def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(quantizer, shard, block, count, settings.confidence)
-
-    layout = StructType([asked.schema["query_id"], index.codes.schema["vec_id"]])
-    found = (
-        in_cells(index.codes, "vec_id", ("shard", shards), ("block", blocks))
-        .cogroup(in_cells(asked, "query_id", ("block", blocks), ("shard", shards)))
-        .applyInArrow(search_cell, layout.add("score", "double"))
+    asked = pin(_usable(queries, vec_id, vector).toDF("query_id", "query", "dimensions"))
+    # Even a small index is cut into enough shards for all cores.
+    cores = F.lit(queries.sparkSession.sparkContext.defaultParallelism)
+    needed = F.greatest(F.ceil(F.sum("dimensions") / settings.shard_values), cores)
+    shards = pin(index.codes.groupBy("dimensions").agg(needed.alias("shards")))
+    best_first, first_count = [F.desc("score"), F.asc("vec_id")], _FIRST_PER_WANTED * count
+
+    estimate = partial(_best_estimates, count=first_count + 1)
+    estimated = _past_shards(index.book, index.codes.drop("vector"), asked, shards, estimate)
+    promising = pin(top_per_group(estimated, ["query_id"], best_first, first_count))
+    first = pin(
+        skew_safe_join(promising, index.codes.select("vec_id", "vector"), ["vec_id"], ["query_id"])
+        .join(asked, "query_id")
+        .select("query_id", "vec_id", F.arrow_udf(_of_pairs, "double")("query", "vector"))
+        .toDF("query_id", "vec_id", "score")
     )
-    ranked = top_per_group(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], count)
+    bar = F.get(F.sort_array(F.collect_list("score"), asc=False), count - 1).alias("bar")
+    barred = asked.join(first.groupBy("query_id").agg(bar).dropna(), "query_id")
+
+    rerank = partial(_reranked, count=count + 1, confidence=settings.confidence)
+    found = first.union(_past_shards(index.book, index.codes, barred, shards, rerank))
+    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    ranked = top_per_group(once, ["query_id"], best_first, count)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
-def _search_shard(
-    quantizer: Quantizer, shard: pa.Table, block: pa.Table, count: int, confidence: float
-) -> pa.Table:
-    shard = shard.sort_by("vec_id")
-    ids, dimensions = shard["vec_id"].to_numpy(), len(quantizer.centre)
-    vectors, queries = _matrix(shard["vector"], dimensions), _matrix(block["query"], dimensions)
-    askers, nearest, scores = [], [], []
-    estimates = quantizer.estimates(shard, queries) if len(shard) else []
-    for asker, (own_id, (estimate, deviation)) in enumerate(
-        zip(block["query_id"].to_pylist(), estimates)
-    ):
-        upper = np.where(ids == own_id, -np.inf, estimate + confidence * deviation)
-        places, exact = _rerank(vectors, queries[asker], upper, count)
-        askers += [asker] * len(places)
-        nearest += places.tolist()
-        scores += exact.tolist()
-    return pa.table(
-        {
-            "query_id": block["query_id"].take(pa.array(askers, pa.int32())),
-            "vec_id": shard["vec_id"].take(pa.array(nearest, pa.int32())),
-            "score": pa.array(scores, pa.float64()),
-        }
+@dataclass(frozen=True)
+class _Shard:
+    quantizer: Quantizer
+    ids: pa.Array
+    terms: np.ndarray
+    vectors: np.ndarray | None
+
+    @classmethod
+    def of(cls, quantizer: Quantizer, batches: Iterable[pa.RecordBatch]) -> "_Shard":
+        rows = pa.Table.from_batches(batches).sort_by("vec_id")
+        has_vectors, dimensions = "vector" in rows.column_names, len(quantizer.centre)
+        vectors = as_matrix(rows["vector"], dimensions) if has_vectors else None
+        return cls(quantizer, rows["vec_id"].combine_chunks(), quantizer.terms(rows), vectors)
+
+    def meet(self, asked: pa.RecordBatch, score: Callable) -> Iterator[pa.RecordBatch]:
+        at_once = 1 + _ESTIMATES_AT_ONCE // len(self.ids)
+        for start in range(0, len(asked), at_once):
+            block = asked[start : start + at_once]
+            queries = as_matrix(block["query"], len(self.quantizer.centre))
+            askers, places, scores = score(self, queries, block)
+            columns = [block["query_id"].take(askers), self.ids.take(places), scores]
+            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+
+def _past_shards(
+    book: CodeBook, codes: DataFrame, asked: DataFrame, shards: DataFrame, score: Callable
+) -> DataFrame:
+    """What ``score`` finds as all queries pass each shard of their length, except themselves."""
+    held = skew_safe_join(codes, shards, ["dimensions"], ["vec_id"]).withColumns(
+        {"shard": F.pmod(F.xxhash64("vec_id"), "shards"), "is_query": F.lit(False)}
+    )
+    passing = skew_safe_join(asked, shards, ["dimensions"], ["query_id"], "inner").withColumns(
+        {"shard": F.explode(F.sequence(F.lit(0), F.col("shards") - 1)), "is_query": F.lit(True)}
     )
 
+    def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = shard = None
+        for (*own_key, is_query), runs in groupby(_runs(batches), itemgetter(0)):
+            if not is_query:
+                key, quantizer = own_key, book.quantizer(own_key[0])
+                shard = _Shard.of(quantizer, map(itemgetter(1), runs))
+            elif own_key == key:
+                for _, queries in runs:
+                    yield from shard.meet(queries, score)
+
+    layout = StructType([asked.schema["query_id"], codes.schema["vec_id"]]).add("score", "double")
+    return (
+        held.unionByName(passing, allowMissingColumns=True)
+        .repartitionById(shuffle_partitions(codes.sparkSession), F.col("shard").cast("int"))
+        .sortWithinPartitions(*_SHARD, "is_query")
+        .mapInArrow(visit, layout)
+        .where("query_id <> vec_id")
+    )
 
-def _rerank(
-    vectors: np.ndarray, query: np.ndarray, upper: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best places and their exact products.
 
-    The most promising vectors set a bar, and only those whose upper bound reaches it are added.
-    """
-    first = min(3 * count, len(upper))
-    chosen = upper >= np.partition(upper, -first)[-first]
-    chosen &= upper > -np.inf
-    if np.count_nonzero(chosen) >= count:
-        chosen |= upper >= np.partition(vectors[chosen] @ query, -count)[-count]
-    places = np.flatnonzero(chosen)
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """The batches, cut wherever another shard, or a shard's queries, begin."""
+    for batch in batches:
+        keys = np.column_stack([np.asarray(batch[name], int) for name in (*_SHARD, "is_query")])
+        starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
+            yield keys[start].tolist(), batch[start:end]
+
+
+def _best_estimates(shard: _Shard, queries: np.ndarray, _: pa.RecordBatch, count: int) -> _Scored:
+    estimates = shard.quantizer.factors(queries, 0) @ shard.terms.T
+    count = min(count, len(shard.ids))
+    places = np.argpartition(estimates, -count, axis=1)[:, -count:].ravel()
+    askers = np.arange(len(queries)).repeat(count)
+    return askers, places, estimates[askers, places]
+
+
+def _reranked(
+    shard: _Shard, queries: np.ndarray, block: pa.RecordBatch, count: int, confidence: float
+) -> _Scored:
+    bars, factors = block["bar"].to_numpy(), shard.quantizer.factors(queries, confidence)
+    slack = _ROUNDING * (np.abs(bars) + np.abs(factors[:, -1]))
+    found = []
+    for asker, may_reach in enumerate(factors @ shard.terms.T >= (bars - slack)[:, None]):
+        places = np.flatnonzero(may_reach)
+        products = shard.vectors[places] * queries[asker]
+        exact = _sums(products.ravel(), np.full(len(places), queries.shape[1]))
+        best = np.argsort(-exact, kind="stable")[:count]
+        best = best[exact[best] >= bars[asker]]
+        found.append((np.full(len(best), asker), places[best], exact[best]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _of_pairs(queries: pa.Array, vectors: pa.Array) -> pa.Array:
+    products = as_matrix(queries, 1) * as_matrix(vectors, 1)
+    return pa.array(_sums(products.ravel(), pc.list_value_length(queries).to_numpy()))
+
+
+def _sums(products: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     # Unlike a matrix product, this adds every row in the same order, so equal vectors tie exactly.
-    exact = (vectors[places] * query).sum(axis=1)
-    best = np.argsort(-exact, kind="stable")[:count]
-    return places[best], exact[best]
+    return np.add.reduceat(products, bounds_of(lengths)[:-1])
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    # Spark sorts NaN above infinity, so the two extremes show all that is not finite or is zero.
-    lowest, highest = F.array_min("vector"), F.array_max("vector")
-    return rows.select(named(vec_id).alias("vec_id"), named(vector).alias("vector")).where(
-        F.col("vec_id").isNotNull()
-        & ~F.exists("vector", F.isnull)
-        & (lowest > -math.inf)
-        & (highest < math.inf)
-        & ((lowest != 0) | (highest != 0))
+    return (
+        rows.select(named(vec_id).alias("vec_id"), named(vector).alias("vector"))
+        .where(F.col("vec_id").isNotNull() & is_usable(F.col("vector")))
+        .groupBy("vec_id")
+        .agg(F.max("vector").alias("vector"))
+        .withColumn("dimensions", F.size("vector"))
     )
 
 
-def _one_per_id(usable: DataFrame, dimensions: int) -> DataFrame:
-    fitting = usable.where(F.size("vector") == dimensions)
-    return fitting.groupBy("vec_id").agg(F.max("vector").alias("vector"))
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    return np.asarray(pc.list_flatten(lists), float).reshape(-1, dimensions)
+def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
+    for dimensions in pc.unique(rows["dimensions"]).to_pylist():
+        yield dimensions, rows.filter(pc.equal(rows["dimensions"], dimensions))
