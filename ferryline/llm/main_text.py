@@ -6,7 +6,7 @@ adverts, comments and so on. A block of text is kept if its marginal probability
 at least a half.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import compress, pairwise
@@ -18,18 +18,21 @@ from pyspark.sql import functions as F
 
 from ferryline.functions.basics import named
 from ferryline.llm.page_features import Forest
-from ferryline.llm.page_trees import page_tree
+from ferryline.llm.page_layouts import Layout
+from ferryline.llm.page_trees import TEXT, Node, page_tree
 from ferryline.llm.samples import draw, within_bytes
 from ferryline.llm.texts import BLOCK_BYTES, per_text, whole_text
 from ferryline.llm.tree_crf import TreeCrf, fit_tree_crf
-from ferryline.sources.scratch import short_lived_scratch
+from ferryline.operators.rows import small_table
+from ferryline.sources.scratch import pin, short_lived_scratch
 
 BLOCK_SEPARATOR = "\n\n"
 
 _FRAME, _CONTENT, _CLUTTER = range(3)
 # A child never has an earlier state than its parent.
 _ALLOWED = np.triu(np.ones((3, 3), bool))
-_MOST_NAME_WORDS = 4096
+# So many pages lend their words, and their own markup as labels, to so many composed pages.
+_LENDING_PAGES, _COMPOSED_PAGES = 100, 1500
 
 
 @dataclass(frozen=True)
@@ -44,17 +47,9 @@ class PageBound:
     total_bytes: int = 2**24
 
 
-@dataclass(frozen=True)
-class Extractor:
-    """The fitted ``field``, and the words of class names, ids and roles that it has weights for."""
-
-    field: TreeCrf
-    name_words: list[str]
-
-
 def train_extractor(
     labelled: DataFrame, bound: PageBound = PageBound(), html: str = "html", text: str = "text"
-) -> Extractor:
+) -> TreeCrf:
     """Fit on pages whose main ``text`` is known, as blocks joined by an empty line.
 
     With no pages to learn from, the model is fitted on one paragraph that is a page's main text.
@@ -67,7 +62,7 @@ def train_extractor(
 
 
 def extract_main_text(
-    pages: DataFrame, model: Extractor, html: str = "html", text: str = "text"
+    pages: DataFrame, model: TreeCrf, html: str = "html", text: str = "text"
 ) -> DataFrame:
     """Add the main ``text`` of each whole page: its blocks in order, joined by an empty line.
 
@@ -87,45 +82,73 @@ def label_by_markup(pages: DataFrame, html: str = "html", text: str = "text") ->
     return pages.withColumn(text, per_text(_marked_texts, "string", html)).where(named(text) != "")
 
 
+def training_pages(pages: DataFrame, html: str = "html") -> DataFrame:
+    """Labelled pages, with ``html`` and ``text``, for a corpus that has none.
+
+    A few pages are labelled by their own markup, and their words are set in many other layouts.
+    """
+    drawn = sample_pages(pages.select(named(html).alias("html")), PageBound(_LENDING_PAGES))
+    # With the blank page, layouts are composed even if every drawn page is null or too long.
+    sample = pin(drawn.union(small_table(pages.sparkSession, [("",)], "html string")).distinct())
+    copies = F.explode(F.sequence(F.lit(1), F.lit(-(-_COMPOSED_PAGES // sample.count()))))
+    seeded = sample.withColumn("copy", copies).select(
+        whole_text("html").alias("html"), F.xxhash64("html", "copy").alias("seed")
+    )
+    composed = seeded.mapInArrow(_composed, "html string, text string")
+    return pin(label_by_markup(sample).unionByName(composed))
+
+
 def sample_pages(pages: DataFrame, bound: PageBound, html: str = "html") -> DataFrame:
     """Pages within the bound, drawn by hash."""
     drawn = draw(pages, bound.pages, named(html))
     return drawn.where(F.octet_length(named(html)) <= bound.page_bytes)
 
 
-def fit_extractor(labelled: Sequence[tuple[str, str]]) -> Extractor:
+def fit_extractor(labelled: Sequence[tuple[str, str]]) -> TreeCrf:
     """Fit on pairs of a page and its main text."""
     trees = [page_tree(html) for html, _ in labelled]
-    is_main = []
-    for tree, (_, text) in zip(trees, labelled, strict=True):
-        # Matching in order keeps a later repeat of a block, as in a teaser, from counting too.
-        present = {node.text for node in tree} - {""}
-        wanted, matched = [block for block in text.split(BLOCK_SEPARATOR) if block in present], 0
-        for node in tree:
-            is_main.append(matched < len(wanted) and node.text == wanted[matched])
-            matched += is_main[-1]
-
+    texts = (text for _, text in labelled)
+    is_main = np.concatenate([_in_text(*own) for own in zip(trees, texts, strict=True)])
     forest = Forest(trees)
-    held = forest.below(np.array(is_main))
-    holds_all = (held == held[forest.root]) & (forest.depth > 0) & ~forest.is_a("text")
+    held = forest.below(is_main)
+    is_leaf = forest.is_a("text", "inset")
+    holds_all = (held == held[forest.root]) & (forest.depth > 0) & ~is_leaf
     passes_all_on = np.isin(forest.place, forest.parent[holds_all])
     states = np.select([held == 0, passes_all_on], [_CLUTTER, _FRAME], _CONTENT)
-    words = forest.common_name_words(_MOST_NAME_WORDS)
-    # Labels tell only the blocks of text apart; where the frame ends is left to the model.
-    field = fit_tree_crf(
-        forest.features(words), forest.parent, forest.depth, states, forest.is_a("text"), _ALLOWED
-    )
-    return Extractor(field, words)
+    # Labels tell only the leaves apart; where the frame ends is left to the model.
+    return fit_tree_crf(forest.features(), forest.parent, forest.depth, states, is_leaf, _ALLOWED)
 
 
-def main_texts(model: Extractor, pages: pa.StringArray) -> pa.StringArray:
+def main_texts(model: TreeCrf, pages: pa.StringArray) -> pa.StringArray:
     """The main text of each page of a block."""
     forest = Forest([page_tree(html) for html in pages.to_pylist()])
-    features = forest.features(model.name_words)
-    pairs = model.field.pair_marginals(features, forest.parent, forest.depth)
+    pairs = model.pair_marginals(forest.features(), forest.parent, forest.depth)
     return _joined(forest, pairs[:, :, _CONTENT].sum(axis=1) >= 0.5)
 
 
+def _in_text(tree: list[Node], text: str) -> np.ndarray:
+    """Which nodes of a page are leaves that its main text has."""
+    is_main, everything = np.zeros(len(tree), bool), range(len(tree))
+    whole = [node.text_with(everything) for node in tree]
+    present = {*whole, *(node.text for node in tree)} - {""}
+    # Matching in order keeps a later repeat of a block, as in a teaser, from counting too.
+    wanted = [block for block in reversed(text.split(BLOCK_SEPARATOR)) if block in present]
+    for place, node in enumerate(tree):
+        if wanted and node.tag == TEXT and wanted[-1] in (node.text, whole[place]):
+            is_main[[place + after for after, _ in node.pieces]] = wanted.pop() != node.text
+            is_main[place] = True
+    return is_main
+
+
+def _composed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        made = [
+            Layout(" ".join(node.text for node in page_tree(page)), seed).page()
+            for page, seed in zip(*batch.to_pydict().values(), strict=True)
+        ]
+        yield pa.record_batch(list(map(list, zip(*made, strict=True))), ["html", "text"])
+
+
 def _marked_texts(pages: pa.StringArray) -> pa.StringArray:
     forest = Forest([page_tree(html) for html in pages.to_pylist()])
     in_article = forest.inside(forest.is_a("article", "main"))
@@ -134,6 +157,9 @@ def _marked_texts(pages: pa.StringArray) -> pa.StringArray:
 
 def _joined(forest: Forest, chosen: np.ndarray) -> pa.StringArray:
     kept = (chosen & forest.is_a("text")).tolist()
-    blocks = [node.text for node in forest.nodes]
+    blocks = [
+        node.text_with({after for after, _ in node.pieces if chosen[place + after]})
+        for place, node in enumerate(forest.nodes)
+    ]
     spans = (slice(*ends) for ends in pairwise(forest.bounds))
     return pa.array([BLOCK_SEPARATOR.join(compress(blocks[own], kept[own])) for own in spans])

@@ -1,20 +1,19 @@
 """What the extraction model sees of each node: its tag, names, text and place in the page."""
 
-from collections import Counter
 from collections.abc import Sequence
-from itertools import pairwise
 from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 
-from ferryline.llm.page_trees import TEXT, Node
-from ferryline.llm.texts import bounds_of
+from ferryline.llm.page_trees import INSET, TEXT, Node
+from ferryline.llm.texts import bounds_of, hash_strings, to_buckets
 from ferryline.llm.tree_crf import NodeFeatures
 
 # Tags that the model does not tell apart; all other tags form one more kind.
 _KINDS = {
     "text": [TEXT],
+    "inset": [INSET],
     "root": ["body"],
     "paragraph": ["p"],
     "headline": ["h1"],
@@ -27,9 +26,11 @@ _KINDS = {
     "main": ["main"],
     "section": ["section"],
     "header": ["header"],
-    "clutter": ["nav", "menu", "footer", "aside", "form", "dialog"],
+    "clutter": ["nav", "menu", "footer", "aside", "dialog"],
+    "form": ["form"],
 }
 _KIND_OF_TAG = {tag: number for number, tags in enumerate(_KINDS.values()) for tag in tags}
+_NAME_WORD_BITS = 16
 _SENTENCE_ENDS = tuple(".!?…。！？\"”")
 
 
@@ -63,33 +64,22 @@ class Forest:
         return np.cumsum(chosen - closing) > 0
 
     def marked_as_clutter(self) -> np.ndarray:
-        """The nodes that markup sets apart from the article, unless they seem to hold its head."""
+        """The nodes that tags or plain names set apart, unless they seem to hold the article."""
         prose = self.below(self.chars - self.link_chars)
-        most, hinted = 2 * prose > prose[self.root], self._column("content_hint") > 0
+        most, hinted = 2 * prose > prose[self.root], self._flag("looks.content_hint")
         of_article = self.inside(self.is_a("article", "main")) | hinted
         excused = (self.below(self.is_a("headline", "main")) > 0) & (most | of_article)
         heads_article = self.is_a("header") & (hinted | self.is_a("article")[self.parent])
         excused |= heads_article & (self.below(self.is_a("heading")) > 0)
-        return (self.is_a("header", "clutter") | (self._column("clutter_hint") > 0)) & ~excused
-
-    def common_name_words(self, most: int) -> list[str]:
-        """The words of class names, ids and roles that the most pages use, and at least two."""
-        pages = Counter()
-        for start, end in pairwise(self.bounds):
-            pages.update(set().union(*[node.name_words for node in self.nodes[start:end]]))
-        shared = [word for word in pages if pages[word] > 1]
-        return sorted(shared, key=lambda word: (-pages[word], word))[:most]
-
-    def features(self, name_words: Sequence[str]) -> NodeFeatures:
-        """Each node's measures, and a flag for each of the ``name_words`` that its names have."""
-        numbers = {word: number for number, word in enumerate(name_words)}
-        set_flags = [
-            (place, numbers[word])
-            for place, node in enumerate(self.nodes)
-            for word in sorted(node.name_words)
-            if word in numbers
-        ]
-        return NodeFeatures(self._measures(), np.array(set_flags, int).reshape(-1, 2), len(numbers))
+        excused |= self.is_a("form") & (prose == prose[self.root])
+        return (self.is_a("header", "clutter", "form") | self._flag("looks.plain_hint")) & ~excused
+
+    def features(self) -> NodeFeatures:
+        """Each node's measures, and a hashed flag for each word of its classes, role and id."""
+        words = pa.array([sorted(node.looks.words) for node in self.nodes], pa.list_(pa.string()))
+        flags = to_buckets(hash_strings(words.values), _NAME_WORD_BITS)
+        set_flags = np.column_stack([words.value_parent_indices(), flags])
+        return NodeFeatures(self._measures(), set_flags, 2**_NAME_WORD_BITS)
 
     def _measures(self) -> np.ndarray:
         marked, is_text = self.marked_as_clutter(), self.is_a("text")
@@ -99,6 +89,13 @@ class Forest:
         prose = self.below((self.chars - self.link_chars) * unmarked)
         of_page = _share(prose, prose[self.root])
 
+        # A name that only mentions clutter, like "side-effects", may as well be the article's own.
+        by_class, by_id = (self._flag(f"looks.{own}_hint") & unmarked for own in ("class", "id"))
+        doubted = by_class | by_id
+        undoubted = self.below((self.chars - self.link_chars) * (unmarked & ~self.inside(doubted)))
+        little_else = 4 * undoubted[self.root] < prose[self.root]
+        all_prose = self.below(self.chars - self.link_chars)
+
         # The body of an article tends to be the element with the most prose in single blocks.
         gathered = self._sum_by(self.parent, prose * (blocks == 1)) * (blocks > 1)
         densest = self._best_of_page(gathered)
@@ -109,7 +106,7 @@ class Forest:
         article = self._best_of_page(self.is_a("article") * unmarked * (holds_headline + of_page))
 
         # Comments and teasers are alike siblings of several blocks each.
-        looks = pa.array([f"{node.tag} {node.name}" for node in self.nodes], pa.string())
+        looks = pa.array([f"{node.tag} {node.looks.name}" for node in self.nodes], pa.string())
         look = looks.dictionary_encode().indices.to_numpy()
         _, kin = np.unique(self.parent * len(look) + look, return_inverse=True)
         repeated = (self._sum_by(kin, blocks > 1)[kin] > 1) & (blocks > 1)
@@ -117,14 +114,20 @@ class Forest:
         block_places = np.where(is_text, self.place, self.place[-1])
         first_block = np.minimum.accumulate(block_places[::-1])[::-1]
 
+        # Some frameworks put the whole page in a form, which then is an element like any other.
+        wraps_page = self.is_a("form") & ~marked
+        kinds = np.where(wraps_page, len(_KINDS), self.kind)
+
         columns = [
-            *(self.kind == kind for kind in range(len(_KINDS) + 1)),
-            *(marked, unmarked),
+            *(kinds == kind for kind in range(len(_KINDS) + 1)),
+            *(marked, unmarked, _share(all_prose, all_prose[self.root])),
+            *(by_class, by_id, doubted & little_else, doubted * of_page),
+            *(marked & self.is_a("inset"), doubted & self.is_a("inset")),
             # On a page that marks its clutter, the lack of a mark says much.
             unmarked * np.minimum(self.below(marked)[self.root], 4) / 4,
-            self._column("content_hint"),
-            self._column("has_control"),
-            np.array([bool(node.name) for node in self.nodes]),
+            self._flag("looks.content_hint"),
+            self._flag("has_control") & (self.below(wraps_page) == 0),
+            np.array([bool(node.looks.name) for node in self.nodes]),
             self.below(np.array(["©" in node.text for node in self.nodes])) > 0,
             np.log1p(np.minimum(chars, 2000)) / 5,
             np.log1p(np.minimum(_share(chars, blocks), 500)) / 5,
@@ -137,7 +140,7 @@ class Forest:
             *(densest, densest[self.parent], self.below(densest) > 0, self.inside(densest)),
             *(article, self.below(article) > 0, self.inside(article)),
             *(self.inside(article) & unmarked, self.inside(self.is_a("main")) & unmarked),
-            self.inside(self._column("content_hint") > 0) & unmarked,
+            self.inside(self._flag("looks.content_hint")) & unmarked,
             (self.below(article)[self.root] > 0) & ~self.inside(article),
             *(holds_headline, holds_headline[self.parent], after_headline),
             holds_headline[self.root] & ~after_headline & ~holds_headline,
@@ -150,6 +153,9 @@ class Forest:
     def _column(self, field: str) -> np.ndarray:
         return np.fromiter(map(attrgetter(field), self.nodes), int, len(self.nodes))
 
+    def _flag(self, field: str) -> np.ndarray:
+        return self._column(field) > 0
+
     def _sum_by(self, groups: np.ndarray, values: np.ndarray) -> np.ndarray:
         return np.bincount(groups, values, len(groups))
 

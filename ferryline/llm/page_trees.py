@@ -2,11 +2,14 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Container, Iterable
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
-TEXT = "#text"
+TEXT, INSET = "#text", "#inset"
 
 # A tag, a comment or a declaration. Each may be cut off by the end of the page.
 _MARKUP = re.compile(
@@ -56,35 +59,55 @@ _CLUTTER_WORDS = set(
     " sponsor sponsored subscribe teaser toolbar topbar trending widget".split()
 )
 _CONTENT_WORDS = set("article body content entry main post prose story text".split())
+# Words that say where an element is or how it is built, and so leave a hint beside them plain.
+_LAYOUT_WORDS = set(
+    "area bar block bottom box buttons col column container form global inner left links list page"
+    " panel posts primary right secondary section site slot top unit wrap wrapper".split()
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A name like "has-sidebar" tells what is near an element, not what it is.
 _STATE_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Looks(NamedTuple):
+    """What an element's attributes say about it. The ``words`` of its id begin with ``#``.
+
+    A name hints plainly at clutter if it has a word for that, and none but words about layout.
+    """
+
+    name: str = ""
+    words: frozenset[str] = frozenset()
+    hidden: bool = False
+    content_hint: bool = False
+    class_hint: bool = False
+    id_hint: bool = False
+    plain_hint: bool = False
+
+
 @dataclass
 class Node:
-    """An element or a block of text. Its subtree is the nodes from itself up to before ``end``."""
+    """An element or a block of text. Its subtree is the nodes from itself up to before ``end``.
+
+    A stretch of a block whose markup hints at clutter is an *inset*, a node of its own after the
+    block. The block's ``pieces`` are then its texts in order, each with the distance to its node.
+    """
 
     tag: str
     parent: int
     depth: int
     end: int = 0
-    name: str = ""
-    name_words: frozenset[str] = frozenset()
-    clutter_hint: bool = False
-    content_hint: bool = False
+    looks: Looks = Looks()
     has_control: bool = False
     text: str = ""
     link_chars: int = 0
+    pieces: tuple[tuple[int, str], ...] = ()
 
-
-class _Looks(NamedTuple):
-    """What an element's attributes say about it."""
-
-    name: str = ""
-    words: frozenset[str] = frozenset()
-    hidden: bool = False
+    def text_with(self, insets: Container[int]) -> str:
+        """A block's text with those of its insets that lie so many nodes after it."""
+        if not self.pieces:
+            return self.text
+        return _spaced(text for after, text in self.pieces if not after or after in insets)
 
 
 class _Open(NamedTuple):
@@ -95,7 +118,7 @@ class _Open(NamedTuple):
     block_place: int
     unread: bool = False
     linked: bool = False
-    hinted: bool = False
+    hinted: Looks | None = None
 
 
 def page_tree(html: str) -> list[Node]:
@@ -129,9 +152,7 @@ class _TreeBuilder:
         self.nodes = [Node("body", -1, 0)]
         self._stack = [_Open("", 0, 0)]
         self._places: dict[str, list[int]] = defaultdict(list, {"": [0]})
-        self._parts: list[str] = []
-        self._link_chars = 0
-        self._all_hinted = True
+        self._parts: list[tuple[Looks | None, str, int]] = []
         self._after_break = False
 
     def start_tag(self, tag: str, attributes: str) -> None:
@@ -162,11 +183,10 @@ class _TreeBuilder:
         inside = self._stack[-1]
         if inside.unread:
             return
-        self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
-        if text and not text.isspace():
-            self._after_break = False
-            self._all_hinted &= inside.hinted
-            self._link_chars += inside.linked * len(text)
+        is_seen = bool(text) and not text.isspace()
+        self._after_break &= not is_seen
+        decoded = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+        self._parts.append((inside.hinted, decoded, is_seen * inside.linked * len(text)))
 
     def close_from(self, place: int) -> None:
         while len(self._stack) > place:
@@ -183,37 +203,70 @@ class _TreeBuilder:
 
     def _open(self, tag: str, attributes: str) -> None:
         _, node, block_place, unread, linked, hinted = self._stack[-1]
-        looks = _looks(attributes) if attributes else _Looks()
+        looks = _looks(attributes) if attributes else Looks()
         unread = unread or looks.hidden or tag in _UNREAD
-        hinted = hinted or not looks.words.isdisjoint(_CLUTTER_WORDS)
+        hinted = hinted or (looks if looks.class_hint or looks.id_hint else None)
         if tag in _BLOCKS:
             block_place = len(self._stack)
             if not unread:
                 self._end_block(node)
-                block = Node(tag, node, self.nodes[node].depth + 1, 0, looks.name, looks.words)
-                block.clutter_hint = hinted
-                block.content_hint = not looks.words.isdisjoint(_CONTENT_WORDS)
-                self.nodes.append(block)
-                node, hinted = len(self.nodes) - 1, False
+                self.nodes.append(Node(tag, node, self.nodes[node].depth + 1, 0, hinted or looks))
+                node, hinted = len(self.nodes) - 1, None
         self._places[tag].append(len(self._stack))
         self._stack.append(_Open(tag, node, block_place, unread, linked or tag == "a", hinted))
 
     def _end_block(self, parent: int) -> None:
         if not self._parts:
             return
-        if text := " ".join("".join(self._parts).split()):
-            leaf = Node(TEXT, parent, self.nodes[parent].depth + 1, len(self.nodes) + 1)
-            leaf.text, leaf.link_chars = text, min(self._link_chars, len(text))
-            leaf.clutter_hint = self._all_hinted
+        parts, self._parts, first = self._parts, [], len(self.nodes)
+        plain = [part for part in parts if not part[0]]
+        if not self._add_leaf(TEXT, parent, plain):
+            self._add_leaf(TEXT, parent, parts)
+        elif len(plain) < len(parts):
+            pieces = []
+            for hinted, stretch in groupby(parts, itemgetter(0)):
+                stretch = list(stretch)
+                is_inset = bool(hinted) and self._add_leaf(INSET, parent, stretch)
+                after = is_inset * (len(self.nodes) - 1 - first)
+                pieces += [(after, text) for _, text, _ in stretch]
+            self.nodes[first].pieces = tuple(pieces)
+
+    def _add_leaf(self, tag: str, parent: int, parts: list[tuple[Looks | None, str, int]]) -> bool:
+        if text := _spaced([text for _, text, _ in parts]):
+            hints, _, linked = zip(*parts, strict=True)
+            leaf = Node(tag, parent, self.nodes[parent].depth + 1, len(self.nodes) + 1)
+            leaf.text, leaf.link_chars = text, min(sum(linked), len(text))
+            leaf.looks = next(filter(None, hints), leaf.looks)
             self.nodes.append(leaf)
-        self._parts, self._link_chars, self._all_hinted = [], 0, True
+        return bool(text)
+
 
+def _spaced(texts: Iterable[str]) -> str:
+    return " ".join("".join(texts).split())
 
-def _looks(attributes: str) -> _Looks:
+
+def _looks(attributes: str) -> Looks:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join([values[key] for key in ("class", "id", "role") if key in values])
-    return _Looks(
+    hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    if values.keys().isdisjoint(("class", "id", "role")):
+        return Looks(hidden=hidden)
+    classes, ids = _names(values, "class") + _names(values, "role"), _names(values, "id")
+    class_words, id_words = set().union(*classes), set().union(*ids)
+    return Looks(
         values.get("class", ""),
-        frozenset(map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", names)))),
-        "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", ""))),
+        frozenset([*class_words, *(f"#{word}" for word in id_words)]),
+        hidden,
+        content_hint=bool((class_words | id_words) & _CONTENT_WORDS),
+        class_hint=bool(class_words & _CLUTTER_WORDS),
+        id_hint=bool(id_words & _CLUTTER_WORDS),
+        plain_hint=any(
+            name & _CLUTTER_WORDS and not name - _CLUTTER_WORDS - _CONTENT_WORDS - _LAYOUT_WORDS
+            for name in classes + ids
+        ),
     )
+
+
+def _names(values: dict[str, str], key: str) -> list[set[str]]:
+    """The words of each name that an attribute lists."""
+    names = _STATE_NAME.sub("", values.get(key, "")).split()
+    return [set(map(str.lower, _NAME_WORD.findall(name))) for name in names]

@@ -4,10 +4,13 @@ Each node has a potential for every pair of its parent's state and its own, log-
 features. A root counts as the child of a node in state 0.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
+from ferryline.llm.texts import bounds_of
+
 # The log weight of a state that a label rules out.
 _RULED_OUT = -1000.0
 # For this share of the training, guessed states are taken as true, which gives each its meaning.
@@ -34,15 +37,14 @@ class NodeFeatures:
     def sum_by_node(self, by_feature: np.ndarray) -> np.ndarray:
         """For each node, the features' tables weighted by its values."""
         of_measures, of_flags = np.split(by_feature, [self.measures.shape[1]])
-        sums = np.tensordot(self.measures, of_measures, 1)
-        np.add.at(sums, self.set_flags[:, 0], of_flags[self.set_flags[:, 1]])
-        return sums
+        sums = np.tensordot(self.measures, of_measures.astype(self.measures.dtype), 1)
+        return sums + _sum_by(self.set_flags[:, 0], of_flags[self.set_flags[:, 1]], len(sums))
 
     def sum_by_feature(self, by_node: np.ndarray) -> np.ndarray:
         """For each feature, the nodes' tables weighted by their values of it."""
-        of_flags = np.zeros((self.flag_count, *by_node.shape[1:]))
-        np.add.at(of_flags, self.set_flags[:, 1], by_node[self.set_flags[:, 0]])
-        return np.concatenate([np.tensordot(self.measures.T, by_node, 1), of_flags])
+        of_measures = np.tensordot(self.measures.T, by_node.astype(self.measures.dtype), 1)
+        of_flags = _sum_by(self.set_flags[:, 1], by_node[self.set_flags[:, 0]], self.flag_count)
+        return np.concatenate([of_measures, of_flags])
 
 
 @dataclass(frozen=True)
@@ -64,26 +66,32 @@ class TreeCrf:
         ``evidence`` adds a log weight by node and state. All nodes of a depth, in all trees, are
         handled in one step.
         """
-        states = len(self.allowed)
-        levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
-        pairs = np.where(self.allowed, features.sum_by_node(self.weights), -np.inf)
+        # With the nodes last and sorted by depth, each step works on a few contiguous rows.
+        order, bounds = np.argsort(depth, kind="stable"), bounds_of(np.bincount(depth))
+        places, levels = np.empty_like(order), [slice(*ends) for ends in pairwise(bounds)]
+        places[order] = np.arange(len(order))
+        parent = places[parent[order]]
+        pairs = np.moveaxis(features.sum_by_node(self.weights).take(order, axis=0), 0, -1).copy()
+        pairs[~self.allowed] = -np.inf
 
         # Upwards, a node tells its parent the log weight of its subtree for each parent state, and
         # its own table becomes the distribution of its state given the parent's.
-        from_children = np.zeros((len(depth), states)) + evidence
-        for level in reversed(levels):
-            joint = pairs[level] + from_children[level, None, :]
-            peak = joint.max(axis=2, keepdims=True)
-            joint = np.exp(joint - peak)
-            total = joint.sum(axis=2, keepdims=True)
-            pairs[level] = joint / total
-            np.add.at(from_children, parent[level], (peak + np.log(total))[:, :, 0])
+        from_children = (np.zeros((len(depth), len(self.allowed))) + evidence).T.take(order, axis=1)
+        for level, above in pairwise([*reversed(levels), levels[0]]):
+            joint = pairs[..., level] + from_children[:, level]
+            peak = joint.max(axis=1)
+            joint = np.exp(joint - peak[:, None])
+            total = joint.sum(axis=1)
+            pairs[..., level] = joint / total[:, None]
+            told, parents = (peak + np.log(total)).T, above.stop - above.start
+            from_children[:, above] += _sum_by(parent[level] - above.start, told, parents).T
 
         # Downwards, a parent tells its children its marginal.
-        pairs[levels[0], 1:] = 0
-        for level in levels[1:]:
-            pairs[level] *= pairs[parent[level]].sum(axis=1)[:, :, None]
-        return pairs
+        pairs[1:, :, levels[0]] = 0
+        for above, level in pairwise(levels):
+            marginals = pairs[..., above].sum(axis=0)
+            pairs[..., level] *= marginals.take(parent[level] - above.start, axis=1)[:, None]
+        return np.moveaxis(pairs.take(places, axis=-1), -1, 0)
 
 
 def fit_tree_crf(
@@ -101,12 +109,16 @@ def fit_tree_crf(
 
     The ``states`` of other nodes are guesses to start from; after that they are summed over.
     """
+    # Flags that no node has keep a weight of zero, and are left out of the fit.
+    weights = np.zeros((features.width, *allowed.shape), np.float32)
+    nodes, flags = features.set_flags.T
+    used, flags = np.unique(flags, return_inverse=True)
+    features = NodeFeatures(features.measures, np.column_stack([nodes, flags]), len(used))
     model = TreeCrf(np.zeros((features.width, *allowed.shape)), allowed)
     seen = np.zeros((len(states), *allowed.shape))
     seen[np.arange(len(states)), np.where(depth > 0, states[parent], 0), states] = 1
     labels = _RULED_OUT * (is_labelled[:, None] & (states[:, None] != np.arange(len(allowed))))
-    features = replace(features, measures=features.measures.astype(float))
-    whitening = _whitening(features.measures)
+    whitening = _whitening(features.measures.astype(float))
 
     def whitened(by_feature: np.ndarray) -> np.ndarray:
         of_measures, of_flags = np.split(by_feature, [len(whitening)])
@@ -121,7 +133,14 @@ def fit_tree_crf(
         mean, square = 0.8 * mean + 0.2 * slope, 0.9 * square + 0.1 * slope**2
         direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-8)
         model.weights[:] -= rate * (1 - step / (steps + 1)) * whitened(direction)
-    return model
+    weights[np.append(np.arange(len(whitening)), len(whitening) + used)] = model.weights
+    return TreeCrf(weights, allowed)
+
+
+def _sum_by(groups: np.ndarray, tables: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` groups, the sum of its members' tables."""
+    sums = [np.bincount(groups, tables[:, *cell], count) for cell in np.ndindex(tables.shape[1:])]
+    return np.array(sums, float).T.reshape(count, *tables.shape[1:])
 
 
 def _whitening(measures: np.ndarray) -> np.ndarray:
