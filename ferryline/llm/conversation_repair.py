@@ -74,8 +74,8 @@ def repair_conversations(
     repairs, that wins whose edits' initials sort first.
 
     Turns are ordered by number, nulls first, and ties by role and text. A null role or text is
-    empty, the rows with a null id are one conversation, and a repeated row is a duplicate. Texts may
-    have any length. Other columns are ignored, and an empty table gives empty results.
+    empty, the rows with a null id are one conversation, and a repeated row is a duplicate. Texts
+    may have any length. Other columns are ignored, and an empty table gives empty results.
 
     ``chunk_turns`` only shapes the work. One or two fix-up passes usually settle a conversation of
     any length; a stretch in which no role tells whose turn it is needs a pass for each chunk.

@@ -78,6 +78,7 @@ def drop_near_copies(
     """Of each component the row with the smallest id, with all its columns, whatever their names.
 
     Exactly one row stays even if ids or whole rows are repeated. A null id is the last choice.
+    While the rows that have a near copy are few enough to broadcast, no other row is shuffled.
     """
     identity = F.struct(
         named(doc_id).isNull().alias("nameless"),
@@ -86,12 +87,19 @@ def drop_near_copies(
     ).alias("identity")
     prints = pin(docs.select(identity, fingerprint(text, settings)))
     least = _least_in_component(prints, F.col("identity"), settings)
-    staying = least.select(F.col("least").alias("identity")).distinct()
-    # With the key in the very type of the stored one, the next two steps share one shuffle.
-    stored = identity.cast(staying.schema["identity"].dataType).alias("identity")
-    rows = docs.select(stored, F.struct("*").alias("row"))
-    once = top_per_group(rows, ["identity"], [F.col("identity")], 1)
-    return once.join(staying, "identity").select("row.*")
+    members = pin(skew_safe_join(prints, least, ["fingerprint"], ["identity"], "inner"))
+    crowded = pin(members.groupBy("least").count().where("count > 1"))
+    contested = skew_safe_join(members, crowded, ["least"], ["identity"], "left_semi")
+
+    def keys(rows: DataFrame, column: str) -> DataFrame:
+        return rows.select(F.col(column).cast("string").alias("key"))
+
+    rows = docs.select(identity.cast("string").alias("key"), F.struct("*").alias("row"))
+    has_copy = pin(keys(contested, "identity").distinct())
+    alone = skew_safe_join(rows, has_copy, ["key"], how="left_anti")
+    winners = skew_safe_join(rows, keys(crowded, "least"), ["key"], how="left_semi")
+    once = top_per_group(winners, ["key"], [F.col("key")], 1)
+    return alone.select("row.*").union(once.select("row.*"))
 
 
 def fingerprint(text: str, settings: SimHashSettings = SimHashSettings()) -> Column:

@@ -35,7 +35,8 @@ def cheapest_repair(turns, costs=EditCosts()):
     queue, best = [(0, "", 0, "", ())], {}
     while True:
         cost, audit, done, initials, result = heapq.heappop(queue)
-        if not WELL_BEGUN.fullmatch(initials) or best.setdefault((done, initials[-1:]), cost) < cost:
+        situation = done, initials[-1:]
+        if not WELL_BEGUN.fullmatch(initials) or best.setdefault(situation, cost) < cost:
             continue
         if done == len(turns) and WELL_FORMED.fullmatch(initials):
             return cost, audit, list(result)
@@ -95,7 +96,8 @@ def random_rows(chance, conv_id, count):
     for turn in range(count):
         role = chance.choice([*[SPEAKERS[turn % 2]] * 4, *SPEAKERS, "system", "tool"])
         text = f"line {chance.randrange(2 * count)}{chance.choice(['.', '!', '?\n', ''])}"
-        yield conv_id, turn + chance.choice([0, 0, 0, 1, 3]), role, chance.choice([text] * 9 + [" "])
+        number = turn + chance.choice([0, 0, 0, 1, 3])
+        yield conv_id, number, role, chance.choice([text] * 9 + [" "])
 
 
 def test_the_lattice_equals_the_search_on_all_short_conversations():
