@@ -80,11 +80,11 @@ def unmatched_events(messages: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> D
 def with_first_match(
     asking: DataFrame, events: DataFrame, tolerance_ms: int = TOLERANCE_MS
 ) -> DataFrame:
-    """Add ``first_match`` to some of ``events``: of the matches, that which reached the broker first.
+    """Add ``first_match`` to some of ``events``: the match that reached the broker first.
 
-    No pairs are listed, and no window slides. Time is cut into slots as wide as the tolerance, so an
-    event's matches are those of its own slot, an end of the one before and a start of the one after.
-    Each of the three is a running minimum that begins anew with every slot.
+    No pairs are listed, and no window slides. Time is cut into slots as wide as the tolerance, so
+    an event's matches are those of its own slot, an end of the one before and a start of the one
+    after. Each of the three is a running minimum that begins anew with every slot.
     """
     moment, slot = F.col("ts_ms").cast("decimal(21)"), floor_div(F.col("ts_ms"), tolerance_ms + 1)
 

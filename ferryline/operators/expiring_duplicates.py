@@ -50,10 +50,13 @@ def kept_lines(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
         "group_id", F.col("place").alias("line_id"), as_any_phase, "logged_ms", "suppressed", line
     )
     judged = judge_duplicates(left, block_rows).selectExpr(
-        "group_id", "kept_line_id AS place", "suppressed", "IF(verdict = 'kept', line, NULL) AS line"
+        "group_id", "kept_line_id AS place", "suppressed", "IF(verdict = 'kept', line, NULL) line"
+    )
+    after_bind = bound.where("place > bind").selectExpr(
+        "group_id", "bind AS place", "suppressed", "NULL AS line"
     )
     kept = pin(
-        judged.union(bound.where("place > bind").selectExpr("group_id", "bind", "suppressed", "NULL"))
+        judged.union(after_bind)
         .groupBy("group_id", "place")
         .agg(F.max("line").alias("line"), F.expr("sum(suppressed + 1) - 1 AS suppressed"))
         .select("group_id", "place", "suppressed", "line.*")

@@ -106,8 +106,9 @@ def judge_changes(
 ) -> DataFrame:
     """Add to distinct changes whether the key ``was_present`` and the change ``is_conflict``.
 
-    ``present`` has the keys that have a row before their first change. After that, the latest insert
-    or delete alone tells, since it leaves the key present or absent even if it is a conflict.
+    ``present`` has the keys that have a row before their first change. After that, the latest
+    insert or delete alone tells, since it leaves the key present or absent even if it is a
+    conflict.
     """
     tells = F.lit(upsert) | (F.col("op") != "u")
     telling = F.when(tells, F.expr("struct(msg_offset, op <> 'd' AS is_present)"))

@@ -21,7 +21,7 @@ _BLOCK = ["_key", "_block"]
 
 
 class _Step(NamedTuple):
-    """A window ``in_block``, and how each block's ``summary`` is carried on and combined with it."""
+    """A window ``in_block``, and how a block's ``summary`` is carried on and combined with it."""
 
     name: str
     in_block: Column
@@ -147,9 +147,12 @@ class KeyedSequence:
             ._so_far()
             .groupBy(*(_BLOCK if self.carried is None else self.carried.columns))
             .agg(*[step.summary.alias(name) for name, step in by_column.items()])
-            .withColumns({name: step.carry(F.col(name), blocks) for name, step in by_column.items()})
+            .withColumns({name: own.carry(F.col(name), blocks) for name, own in by_column.items()})
         )
-        added = [(own.name, own.combine(own.in_block, F.col(name))) for name, own in by_column.items()]
+        added = [
+            (step.name, step.combine(step.in_block, F.col(name)))
+            for name, step in by_column.items()
+        ]
         return replace(self, added=(*self.added, *added), carried=carried)
 
     def _so_far(self) -> DataFrame:

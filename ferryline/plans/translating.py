@@ -32,9 +32,11 @@ def translate_files(
     """
     files = list_workbooks(spark, folder, suffix)
     cells = read_cells(files)
-    results = translation.translate_cells(cells.where("is_text"), read_glossary(spark, glossary_path))
+    glossary = read_glossary(spark, glossary_path)
+    results = translation.translate_cells(cells.where("is_text"), glossary)
     changes = results.where("outcome = 'translated'").withColumnRenamed("result_text", "cell_text")
-    save_copies(files.withColumn("workbook", translated_workbook_name(files.workbook)), changes, out)
+    renamed = files.withColumn("workbook", translated_workbook_name(files.workbook))
+    save_copies(renamed, changes, out)
     return cells
 
 

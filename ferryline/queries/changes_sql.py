@@ -103,7 +103,8 @@ partners AS (
                                ORDER BY m.msg_ts, partner_topic, partner_offset) = 1
 )
 SELECT topic, msg_offset, matchable.connector, msg_ts + INTERVAL 10 SECOND AS deadline,
-       if(partner_ts IS NULL, 'missing', 'late') AS status, partner_topic, partner_offset, partner_ts
+       if(partner_ts IS NULL, 'missing', 'late') AS status,
+       partner_topic, partner_offset, partner_ts
 FROM matchable JOIN messages USING (topic, msg_offset) LEFT JOIN partners USING (topic, msg_offset)
 WHERE deadline < (SELECT max(msg_ts) FROM change_messages) AND (partner_ts <= deadline) IS NOT TRUE
 """
@@ -239,7 +240,7 @@ totals AS (
     SELECT product_id, count(*) FILTER (NOT is_conflict) AS applied,
            count(*) FILTER (is_conflict) AS conflicts,
            count(*) FILTER (op <> 'u' AND NOT is_conflict) > 0 AS is_renewed,
-           arg_max({{'op': op, 'name': product_name}}, msg_offset) FILTER (NOT is_conflict) AS latest
+           arg_max({{'op': op, 'name': product_name}}, msg_offset) FILTER (NOT is_conflict) latest
     FROM judged GROUP BY product_id
 ),
 old_rows AS (

@@ -62,7 +62,8 @@ lines AS MATERIALIZED (
       AND (entry ->> 'ps') IN ('BIND', 'SELECT', 'INSERT', 'UPDATE', 'DELETE', 'TRUNCATE')
 ),
 timed AS MATERIALIZED (
-    SELECT *, row_number() OVER (own ORDER BY logged_at, line_id) AS place, count(*) OVER own AS size
+    SELECT *, row_number() OVER (own ORDER BY logged_at, line_id) AS place,
+           count(*) OVER own AS size
     FROM lines WHERE logged_at IS NOT NULL WINDOW own AS (PARTITION BY group_no)
 ),
 successors AS MATERIALIZED (

@@ -175,7 +175,10 @@ class Tail(DataSourceStreamReader):
             if known and (known.size, known.modified) == (listed.size, listed.mtime_ns):
                 yield listed.path, known
                 continue
-            with suppress(FileNotFoundError), self._file_system.open_input_file(listed.path) as file:
+            with (
+                suppress(FileNotFoundError),
+                self._file_system.open_input_file(listed.path) as file,
+            ):
                 size = file.size()
                 yield listed.path, _Content(size, _digest(file, size), listed.mtime_ns)
 

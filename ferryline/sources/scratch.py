@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -43,6 +43,19 @@ def pin(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "pinned"))
 
 
+def pin_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply steps one after another. Each result is pinned, and frees the one before."""
+    spark, earlier = rows.sparkSession, None
+    for step in steps:
+        folder = folders.OwnFolder(spark, scratch_path(spark, "step"))
+        with short_lived_scratch(spark):
+            rows = write_table(step(rows), folder.path)
+        if earlier:
+            earlier.remove()
+        earlier = folder
+    return rows
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's idea of the rows' size, which for pinned rows is that of their files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -57,7 +57,7 @@ def number_lines(scanned: DataFrame, after: int = 0) -> DataFrame:
 
 
 def with_line_ids(batch: DataFrame, batch_id: int) -> DataFrame:
-    """A batch of a stream of lines. If they have no ids yet, they get ids above earlier batches'."""
+    """A batch of a stream of lines; if they have no ids, with ids above those of earlier ones."""
     return batch if "line_id" in batch.columns else number_lines(batch, batch_id * _LINES_PER_BATCH)
 
 

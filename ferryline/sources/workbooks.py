@@ -24,7 +24,6 @@ from zipfile import ZIP_DEFLATED, ZipFile
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,7 +44,7 @@ _BYTES_AT_ONCE = 2**16
 _LARGE_PART = 2**29
 # The format writes as _xHHHH_ what XML cannot hold, and an underscore that would read as that.
 _ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
-_TO_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_TO_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 _PLACE = re.compile(r"([A-Z]+)(\d+)")
 
 ship_with_tasks(__name__)
@@ -62,13 +61,13 @@ def list_workbooks(spark: SparkSession, folder: str, suffix: str = ".xlsx") -> D
 def read_cells(workbooks: DataFrame) -> DataFrame:
     """The cells of all sheets that are not empty, each with a ``cell_id`` for :func:`save_copies`.
 
-    ``cell_text`` is the stored value. A cell ``is_text`` unless it holds a number, a truth value, an
-    error or a formula.
+    ``cell_text`` is the stored value. A cell ``is_text`` unless it holds a number, a truth value,
+    an error or a formula.
     """
     tasks = shuffle_partitions(workbooks.sparkSession)
     parts = _flat_map(workbooks.select("path").repartition(tasks), _parts, _PARTS)
     items = pin(_flat_map(parts.repartition(tasks), _items, _ITEMS))
-    shared = items.where("sheet_name IS NULL").selectExpr("path", "shared_no", "cell_text AS shared")
+    shared = items.where("sheet_name IS NULL").selectExpr("path", "shared_no", "cell_text shared")
     cells = skew_safe_join(items.where("sheet_name IS NOT NULL"), shared, ["path", "shared_no"])
     return cells.selectExpr(
         "struct(path, part, first_byte, end_byte, tag, style, row_no, col_no) AS cell_id",
@@ -86,7 +85,8 @@ def save_copies(workbooks: DataFrame, changes: DataFrame, folder: str) -> None:
     if folders.exists(spark, folder):
         raise SettingsError(f"{folder} exists already")
     folders.make_folder(spark, folder)
-    edits = changes.select("cell_id.*", "cell_text").unionByName(workbooks, allowMissingColumns=True)
+    cells = changes.select("cell_id.*", "cell_text")
+    edits = cells.unionByName(workbooks, allowMissingColumns=True)
     by_file = edits.repartition(shuffle_partitions(spark), "path")
     in_order = by_file.sortWithinPartitions("path", "part", "first_byte")
     _flat_map(in_order, partial(_copies, folder), "workbook string").count()
@@ -260,5 +260,6 @@ def _archive(path: str) -> Iterator[ZipFile]:
 def _locate(path: str) -> tuple[FileSystem, str]:
     # Only the folder is read as a URI, since a file's name may hold any character.
     folder, name = posixpath.split(path)
-    file_system, root = FileSystem.from_uri(folder) if ":/" in folder else (LocalFileSystem(), folder)
+    is_uri = ":/" in folder
+    file_system, root = FileSystem.from_uri(folder) if is_uri else (LocalFileSystem(), folder)
     return file_system, posixpath.join(root, name)

@@ -1,8 +1,9 @@
 """Alerts for the changes that the other engine has not matched in time.
 
 An event that is matched in time is settled for good, and is only kept for others to match. One that
-is not waits in a small table until the topics' clock passes its deadline, and then becomes an alert.
-A batch judges its own events, those that wait, and the alerts that were committed near its own.
+is not waits in a small table until the topics' clock passes its deadline, and then becomes an
+alert. A batch judges its own events, those that wait, and the alerts that were committed near its
+own.
 """
 
 from datetime import timedelta

@@ -188,7 +188,7 @@ def follow_transactions(messages: DataFrame, folder: str, every: str | None = No
     """Keep what each batch adds to each transaction, counting every message once.
 
     The parts are added up when their lots are merged or read, so a batch never reads the earlier
-    events of a transaction. :func:`ferryline.operators.transactions.whole_transactions` judges them.
+    events of a transaction. See also :func:`ferryline.operators.transactions.whole_transactions`.
     """
     spark = messages.sparkSession
     seen = FeedTable(spark, folder, "messages", _IN_TRANSACTION, MESSAGE_ID, "msg_ts")

@@ -96,7 +96,8 @@ def advance_clock(rows: DataFrame, time: str, folder: str) -> tuple[Column, Colu
     """The latest ``time`` that a job had seen before these rows, and the latest with them."""
     with transaction(rows.sparkSession, folder) as manifest:
         before = F.lit(manifest.notes.get("clock")).cast("timestamp_ntz")
-        manifest.notes["clock"] = rows.agg(F.greatest(F.max(time), before).cast("string")).first()[0]
+        latest = F.greatest(F.max(time), before)
+        manifest.notes["clock"] = rows.agg(latest.cast("string")).first()[0]
         return before, F.lit(manifest.notes["clock"]).cast("timestamp_ntz")
 
 

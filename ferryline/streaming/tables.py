@@ -222,7 +222,8 @@ def standing(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of the rows of a :class:`CorrectableFeed`, those that add an entry that was not withdrawn."""
     withdrawals = changes.where("change < 0").groupBy(*keys).agg(F.max("batch_id").alias("_until"))
     added = skew_safe_join(changes.where("change > 0"), measured(withdrawals), keys)
-    return added.where("_until IS NULL OR _until <= batch_id").select(changes.drop("change").columns)
+    entries = added.where("_until IS NULL OR _until <= batch_id")
+    return entries.select(changes.drop("change").columns)
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from ferryline.streaming import runner
 
 
 class Inbox:
-    """A folder in which rows arrive; a job that is run after each arrival gets them as one batch."""
+    """A folder in which rows arrive; a job that runs after each arrival gets them as one batch."""
 
     def __init__(self, spark: SparkSession, folder: Path, schema: str) -> None:
         self.spark, self.folder, self.schema = spark, folder / "inbox", StructType.fromDDL(schema)
@@ -33,7 +33,7 @@ class Inbox:
 
 @contextmanager
 def stopped(moment: str) -> Iterator[None]:
-    """Expect a job to be stopped ``before`` or ``after`` its next commit, and so before its checkpoint."""
+    """Stop a job ``before`` or ``after`` its next commit; either is before its checkpoint."""
     transaction = runner.transaction
     depth = 0
 

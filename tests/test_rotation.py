@@ -146,6 +146,7 @@ def test_the_collector_follows_rotations_across_restarts(spark, tmp_path):
     write_and_collect("d\n\n")
     by_truncating(live)
     write_and_collect("e\ne\n")
-    stored = open_collected_log(spark, job).select("batch_id", "file_name", "byte_offset", "line_text")
+    lines = open_collected_log(spark, job)
+    stored = lines.select("batch_id", "file_name", "byte_offset", "line_text")
     expected = [(0, "log", 0, "a"), (1, "log.1", 2, "b"), (1, "log", 0, "c"), (2, "log", 0, "d")]
     assert_same_rows(stored, [*expected, (2, "log", 2, ""), (3, "log", 0, "e"), (3, "log", 2, "e")])
