@@ -5,9 +5,9 @@ each shard gets a small-world graph, and every node is a query to every shard of
 holds two shards and searches both ways, so a link counts for both ends if either end finds it.
 
 Before a graph is searched, its recall is audited against brute force, and the beam is doubled until
-the audit passes. A node whose beam is full of links may have more, so it is compared with the whole
-shard. Links are verified in double precision and never leave the task: it returns their counts and
-a spanning forest, and the forests are united into components.
+the audit passes. A query that meets a crowd may have more links than a beam holds, so it is
+compared with the whole shard. Links are verified in double precision and never leave the task: it
+returns their counts and a spanning forest, and the forests are united into components.
 """
 
 from collections.abc import Iterator
@@ -95,7 +95,8 @@ def find_near_vectors(
     rows = pin(given.withColumn("node", F.when(takes_part, fingerprint("label", "vector"))))
     members = rows.where("node IS NOT NULL")
 
-    findings = pin(_meet_shards(_build_graphs(members, settings), least_cosine, settings))
+    graphs = _build_graphs(members, least_cosine, settings)
+    findings = pin(_meet_shards(graphs, least_cosine, settings))
     links = findings.where("n_links > 0").groupBy("node").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(findings.where("parent <> node"))
     linked = links.join(components, "node", "left").withColumn(
@@ -112,7 +113,7 @@ def find_near_vectors(
     return NearVectors(judged, findings.where("node IS NULL").select(findings.columns[3:]))
 
 
-def _build_graphs(members: DataFrame, settings: GraphSettings) -> DataFrame:
+def _build_graphs(members: DataFrame, least_cosine: float, settings: GraphSettings) -> DataFrame:
     """One row per node, with its ``shard`` and its ``links`` in that shard's graph."""
     nodes = pin(
         members.withColumn("dimensions", F.size("vector"))
@@ -124,8 +125,8 @@ def _build_graphs(members: DataFrame, settings: GraphSettings) -> DataFrame:
     sharded = sharded.withColumn("shard", F.pmod(F.xxhash64("node"), "shards"))
 
     def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("node")
-        graph = SmallWorld.build(_directions(shard), settings.links, settings.build_beam)
+        directions = _directions(shard := shard.sort_by("node"))
+        graph = SmallWorld.build(directions, settings.links, settings.build_beam, least_cosine)
         return shard.append_column("links", _links_by_node(graph))
 
     layout = sharded.withColumn("links", F.lit(None).cast("array<int>")).schema
@@ -169,14 +170,16 @@ class _Shard:
             starts = starts + width
         return cls(stored["node"].combine_chunks(), stored["copies"].to_numpy(), directions, graph)
 
-    def found_pairs(self, queries: np.ndarray, beam: int, least_cosine: float) -> _Pairs:
-        """The places of queries and of the nodes in their beams that may be near enough."""
-        pairs = []
+    def search(self, queries: np.ndarray, beam: int, least_cosine: float) -> list[np.ndarray]:
+        """The places of queries and nodes that may be near enough, and which queries have more."""
+        if beam >= len(self.nodes):
+            return [np.empty(0, int), np.empty(0, int), np.ones(len(queries), bool)]
+        found, bar = [], least_cosine - _ROUNDING
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             nodes, cosines = self.graph.search(queries[start : start + _QUERIES_AT_ONCE], beam)
-            is_near = cosines >= least_cosine - _ROUNDING
-            pairs.append([start + np.nonzero(is_near)[0], nodes[is_near]])
-        return tuple(np.hstack(pairs))
+            has_more = self.graph.may_miss(nodes, cosines, bar)
+            found.append((start + np.nonzero(cosines >= bar)[0], nodes[cosines >= bar], has_more))
+        return list(map(np.concatenate, zip(*found, strict=True)))
 
     def exact_pairs(self, queries: np.ndarray, least_cosine: float) -> Iterator[_Pairs]:
         """The places of queries and of all nodes that are near enough, a block at a time."""
@@ -194,24 +197,15 @@ class _Shard:
         targets, probes = _probes(self.directions, least_cosine, settings.audit_queries)
         audit = {"shard_rows": size, "audited_links": int(wanted.sum()) + len(probes)}
         beam = settings.first_beam
-        while beam < size:
-            hits = np.bincount(self.found_pairs(real, beam, least_cosine)[0], minlength=len(real))
-            missed = np.maximum(wanted - hits, 0)[hits < beam].sum()
-            askers, nodes = self.found_pairs(probes, beam, least_cosine)
-            is_met = np.bincount(askers, minlength=len(probes)) == beam
+        while True:
+            askers, _, is_exact = self.search(real, beam, least_cosine)
+            missed = np.maximum(wanted - np.bincount(askers, minlength=len(real)), 0)
+            askers, nodes, is_met = self.search(probes, beam, least_cosine)
             is_met[askers[nodes == targets[askers]]] = True
-            recall = min(1 - missed / max(wanted[hits < beam].sum(), 1), is_met.mean())
-            if recall >= settings.least_recall:
-                return {**audit, "beam": beam, "recall": float(recall)}
+            of_real = 1 - missed[~is_exact].sum() / max(wanted[~is_exact].sum(), 1)
+            if (recall := min(of_real, is_met.mean())) >= min(settings.least_recall, 1):
+                return {**audit, "beam": min(beam, size), "recall": float(recall)}
             beam *= 2
-        return {**audit, "beam": size, "recall": 1.0}
-
-    def search(self, queries: np.ndarray, beam: int, least_cosine: float) -> tuple[np.ndarray, ...]:
-        """The :meth:`found_pairs`, and which queries need the whole shard instead."""
-        if beam >= len(self.nodes):
-            return np.empty(0, int), np.empty(0, int), np.ones(len(queries), bool)
-        askers, nodes = self.found_pairs(queries, beam, least_cosine)
-        return askers, nodes, np.bincount(askers, minlength=len(queries)) == beam
 
 
 def _findings(left: _Shard, right: _Shard, cosine: float, settings: GraphSettings) -> pa.Table:
@@ -243,14 +237,15 @@ def _links(
     """Each verified pair of a place in the left shard and a place in the right one, once."""
     forth = right.search(left.directions, beam, least_cosine)
     back = forth if left is right else left.search(right.directions, beam_back, least_cosine)
-    is_left_full, is_right_full = forth[2], back[2]
-    for askers, other in right.exact_pairs(left.directions[is_left_full], least_cosine):
-        yield np.flatnonzero(is_left_full)[askers], other
-    for askers, own in left.exact_pairs(right.directions[is_right_full], least_cosine):
-        yield own[~is_left_full[own]], np.flatnonzero(is_right_full)[askers[~is_left_full[own]]]
+    is_left_exact, is_right_exact = forth[2], back[2]
+    for askers, other in right.exact_pairs(left.directions[is_left_exact], least_cosine):
+        yield np.flatnonzero(is_left_exact)[askers], other
+    for askers, own in left.exact_pairs(right.directions[is_right_exact], least_cosine):
+        is_new = ~is_left_exact[own]
+        yield own[is_new], np.flatnonzero(is_right_exact)[askers[is_new]]
 
     pairs = np.unique(np.hstack([forth[:2], back[1::-1]]), axis=1)
-    pairs = pairs[:, ~is_left_full[pairs[0]] & ~is_right_full[pairs[1]]]
+    pairs = pairs[:, ~is_left_exact[pairs[0]] & ~is_right_exact[pairs[1]]]
     parts = 1 + pairs.shape[1] * left.directions.shape[1] // _COSINES_AT_ONCE
     for own, other in np.array_split(pairs, parts, axis=1):
         is_link = np.vecdot(left.directions[own], right.directions[other]) >= least_cosine

@@ -2,9 +2,14 @@
 
 Every step works on many vectors at once: a batch of searches moves through the graph in lockstep,
 and a batch of new nodes is linked both to what those searches find and to one another.
+
+A crowd of nearly equal vectors would fill every beam that passes it and lead nowhere. Only its
+first few nodes therefore get links to them. The others are *leaves*: they link to a host, and a
+search that comes near that host says that it has not seen everything.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -12,6 +17,7 @@ NO_NODE = -1
 
 _QUERIES_AT_ONCE = 256
 _EXPANDED_AT_ONCE = 4
+_LINKED_PER_CROWD = 4
 
 
 @dataclass(frozen=True)
@@ -33,8 +39,11 @@ class SmallWorld:
         return cls(vectors.astype(np.float32), layers)
 
     @classmethod
-    def build(cls, vectors: np.ndarray, links: int, beam: int) -> "SmallWorld":
-        """Insert all nodes. Each chooses ``links`` neighbours per layer from ``beam`` found."""
+    def build(cls, vectors: np.ndarray, links: int, beam: int, crowding: float) -> "SmallWorld":
+        """Insert all nodes. Each chooses ``links`` neighbours per layer from ``beam`` found.
+
+        Nodes whose cosine reaches ``crowding`` are of one crowd.
+        """
         graph = cls.unlinked(vectors, links)
         strengths = [np.full(layer.shape, -np.inf, np.float32) for layer in graph.layers]
         done = 1
@@ -44,19 +53,34 @@ class SmallWorld:
             for layer, strength in zip(graph.layers[::-1], strengths[::-1], strict=True):
                 found, cosines = graph._search_layer(layer, graph.vectors[new], found, beam)
                 if (is_in := new < len(layer)).any():
-                    chosen = graph._choose(new[is_in], found[is_in], cosines[is_in], links)
-                    _link_both_ways(layer, strength, *chosen)
+                    offers = new[is_in], found[is_in], cosines[is_in]
+                    _add_links(layer, strength, *graph._choose(*offers, links, crowding))
             done += len(new)
         return graph
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each query the ``beam`` nearest nodes found, and their cosines in single precision."""
+        """For each query the ``beam`` nearest nodes found, and their single-precision cosines."""
         found = np.zeros((len(queries), 1), np.int32)
         for layer in reversed(self.layers):
             width = beam if layer is self.layers[0] else -(-beam // 4)
             found, cosines = self._search_layer(layer, queries.astype(np.float32), found, width)
         return found, cosines
 
+    def may_miss(self, nodes: np.ndarray, cosines: np.ndarray, least_cosine: float) -> np.ndarray:
+        """Which searches may have more nodes that near: their beam is full, or is near a host."""
+        nearest_leaf = _angle(cosines) - self._leaf_reach[nodes]
+        return (cosines[:, -1] >= least_cosine) | (nearest_leaf <= _angle(least_cosine)).any(axis=1)
+
+    @cached_property
+    def _leaf_reach(self) -> np.ndarray:
+        """For each node the widest angle to a leaf that it hosts; minus infinity without one."""
+        is_leaf = np.ones(len(self.vectors) + 1, bool)
+        is_leaf[self.layers[0]] = is_leaf[[0, NO_NODE]] = False
+        leaves, reach = np.flatnonzero(is_leaf), np.full(len(is_leaf), -np.inf)
+        hosts = self.layers[0][leaves, 0]
+        np.maximum.at(reach, hosts, _angle(np.vecdot(self.vectors[leaves], self.vectors[hosts])))
+        return reach
+
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -87,11 +111,13 @@ class SmallWorld:
         return nodes, cosines
 
     def _choose(
-        self, new: np.ndarray, found: np.ndarray, cosines: np.ndarray, links: int
+        self, new: np.ndarray, found: np.ndarray, cosines: np.ndarray, links: int, crowding: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Links from new nodes, passing over a candidate that is nearer to one chosen before."""
+        """Links of new nodes, passing over a candidate that is nearer to one chosen before."""
         among_new = self.vectors[new] @ self.vectors[new].T
         among_new[np.triu_indices(len(new))] = -np.inf
+        is_leaf = (np.hstack([cosines, among_new]) >= crowding).sum(axis=1) >= _LINKED_PER_CROWD
+        among_new[:, is_leaf] = -np.inf
         offered = np.hstack([found, np.broadcast_to(new, among_new.shape)])
         cosines, offered = _best(found.shape[1], np.hstack([cosines, among_new]), offered)
         vectors = self.vectors.take(offered, axis=0)
@@ -104,20 +130,21 @@ class SmallWorld:
             is_chosen[best] |= is_free[best]
             is_free[best] = False
             is_free &= is_apart[best]
-        return new.repeat(is_chosen.sum(axis=1)), offered[is_chosen], cosines[is_chosen]
+        choosers, chosen, cosines = np.nonzero(is_chosen)[0], offered[is_chosen], cosines[is_chosen]
+        forth, is_mutual = (new[choosers], chosen, cosines), ~is_leaf[choosers]
+        back = (own[is_mutual] for own in (chosen, new[choosers], cosines))
+        return tuple(map(np.append, forth, back))
 
 
-def _link_both_ways(
-    layer: np.ndarray, strength: np.ndarray, new: np.ndarray, old: np.ndarray, cosines: np.ndarray
-) -> None:
-    """Add links; a node whose row is full keeps its strongest."""
-    order = np.argsort(ends := np.append(new, old), kind="stable")
-    nodes, firsts, rows = np.unique(ends[order], return_index=True, return_inverse=True)
+def _add_links(layer: np.ndarray, strength: np.ndarray, *links: np.ndarray) -> None:
+    """A node whose row is full keeps its strongest links."""
+    tails, heads, cosines = links
+    order = np.argsort(tails, kind="stable")
+    nodes, firsts, rows = np.unique(tails[order], return_index=True, return_inverse=True)
     columns = np.arange(len(order)) - firsts[rows]
     added = np.full((len(nodes), columns.max() + 1), NO_NODE, np.int32)
     added_strength = np.full(added.shape, -np.inf, np.float32)
-    added[rows, columns] = np.append(old, new)[order]
-    added_strength[rows, columns] = np.tile(cosines, 2)[order]
+    added[rows, columns], added_strength[rows, columns] = heads[order], cosines[order]
     strength[nodes], layer[nodes] = _best(
         layer.shape[1],
         np.hstack([strength[nodes], added_strength]),
@@ -137,3 +164,7 @@ def _once_each(nodes: np.ndarray) -> np.ndarray:
     nodes = np.sort(nodes, axis=1)
     nodes[:, :-1][nodes[:, :-1] == nodes[:, 1:]] = NO_NODE
     return nodes[:, (nodes != NO_NODE).any(axis=0)]
+
+
+def _angle(cosines: np.ndarray | float) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
