@@ -6,7 +6,8 @@ remembered, so each verdict depends on all earlier ones, and ``lag`` cannot expr
 
 Some lines, the *anchors*, are kept whatever came before: the first of a phase, and one after a
 quiet gap. They cut a group of any length into stretches. Most stretches are settled by their anchor
-alone, and only one that stays crowded for long needs pointer jumping.
+alone. A fold settles the first seconds of the others, and only what stays crowded beyond those
+needs pointer jumping.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -19,7 +20,10 @@ from ferryline.sources.scratch import pin
 
 QUIET_MS = 100
 
-_PEAK = ["group_id", "stretch", "ms"]
+_STRETCH = ["group_id", "stretch"]
+_PEAK = [*_STRETCH, "ms"]
+# A stretch has at most one peak per millisecond, so this bounds the list that is folded.
+_FOLDED_MS = 20_000
 
 
 def judge_duplicates(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
@@ -33,8 +37,9 @@ def judge_duplicates(lines: DataFrame, block_rows: int | None = None) -> DataFra
         "kept_line_id", F.coalesce("first_bind", "stretch")
     )
     crowded = marked.where("is_crowded")
-    if not crowded.isEmpty():
-        judged = judged.unionByName(_with_kept_line(crowded))
+    judged = judged.unionByName(_folded(crowded.where("is_early")))
+    if not crowded.where("NOT is_early").isEmpty():
+        judged = judged.unionByName(_with_kept_line(crowded).where("NOT is_early"))
     return judged.selectExpr(
         *lines.columns,
         """CASE WHEN kept_line_id = line_id THEN 'kept'
@@ -76,12 +81,27 @@ def _with_anchors(lines: DataFrame, block_rows: int | None) -> DataFrame:
             "peak.ms",
             "peak.ms > earlier_ms AS is_peak",
             f"first_bind IS NULL AND {is_beyond} AS is_crowded",
+            f"peak.ms - anchor.ms < {_FOLDED_MS} AS is_early",
         )
     )
 
 
+def _folded(early: DataFrame) -> DataFrame:
+    """Give each crowded line the last kept one of the peaks up to its own, taking them in turn."""
+    keep = f"IF(peak.ms - try_element_at(kept, -1).ms < {QUIET_MS}, kept, array_append(kept, peak))"
+    kept = (
+        early.where("is_peak")
+        .groupBy(*_STRETCH)
+        .agg(F.expr("sort_array(collect_list(struct(ms, line_id))) AS peaks"))
+        .selectExpr(*_STRETCH, f"aggregate(peaks, slice(peaks, 1, 0), (kept, peak) -> {keep}) kept")
+    )
+    latest = F.expr("array_max(filter(kept.line_id, kept_id -> kept_id <= line_id))")
+    joined = skew_safe_join(early, kept, _STRETCH, ["line_id"], "inner")
+    return joined.withColumn("kept_line_id", latest).drop("kept")
+
+
 def _with_kept_line(crowded: DataFrame) -> DataFrame:
-    """Give each crowded line the last kept one of the peaks up to its own.
+    """As :func:`_folded`, for stretches of any length.
 
     Keeping every peak that is quiet enough picks as many as can be picked at all, and so does
     picking backwards from any peak. A peak is therefore kept exactly if the backward chain from it
@@ -100,7 +120,7 @@ def _with_kept_line(crowded: DataFrame) -> DataFrame:
         )
 
     peaks = crowded.where("is_peak").select(*_PEAK, F.struct(*_PEAK, "line_id").alias("node"))
-    links = look_around(peaks, ["group_id", "stretch"], "ms", 2 * QUIET_MS, link_back).selectExpr(
+    links = look_around(peaks, _STRETCH, "ms", 2 * QUIET_MS, link_back).selectExpr(
         "node",
         "IF(near_first = node, NULL, coalesce(near_first, step)) AS parent",
         "int(near_first IS NULL) AS length",
