@@ -26,26 +26,25 @@ DEFAULT_THRESHOLD = 0.3
 _STEPS = 1000
 
 
-@dataclass(frozen=True)
-class OutOfFold:
-    """Networks that each learned without one fold of the texts; equal texts are in one fold."""
-
-    networks: list[TextCnn]
-
-    def probabilities(self, texts: pa.StringArray) -> np.ndarray:
-        """For each text, the probability by the network that cannot have seen it."""
-        folds, result = _folds(texts, len(self.networks)), np.zeros(len(texts))
-        for fold in np.unique(folds):
-            result[folds == fold] = self.networks[fold].probabilities(texts.filter(folds == fold))
-        return result
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``network`` to score with, and its like for scores that thresholds can be set by."""
+    """The ``network``, the hashes of the texts that it has ``seen``, and a network for each fold.
+
+    Each of those learned without its fold of the texts. Equal texts are in one fold.
+    """
 
     network: TextCnn
-    out_of_fold: OutOfFold
+    seen: np.ndarray
+    without_fold: list[TextCnn]
+
+    def scores(self, texts: pa.StringArray) -> pa.StructArray:
+        """Each text's probability by the network, and by one that has not seen the text."""
+        scores, folds = self.network.probabilities(texts), _folds(texts, len(self.without_fold))
+        unseen, is_seen = scores.copy(), np.isin(hash_strings(texts), self.seen)
+        for fold in np.unique(folds[is_seen]):
+            own = is_seen & (folds == fold)
+            unseen[own] = self.without_fold[fold].probabilities(texts.filter(own))
+        return pa.StructArray.from_arrays([scores, unseen], ["score", "out_of_fold"])
 
 
 def train_toxicity_model(
@@ -70,11 +69,11 @@ def train_toxicity_model(
 
     fitted = docs.sparkSession.range(0, folds + 1, 1, folds + 1).select(weights_without("id"))
     *of_folds, whole = (TextCnn(settings, *pickle.loads(own)) for (own,) in fitted.collect())
-    return ToxicityModel(whole, OutOfFold(of_folds))
+    return ToxicityModel(whole, hash_strings(texts), of_folds)
 
 
 def score_toxicity(
-    docs: DataFrame, model: TextCnn | OutOfFold, text: str = "text", score: str = "score"
+    docs: DataFrame, model: TextCnn, text: str = "text", score: str = "score"
 ) -> DataFrame:
     """Add the ``score`` of each whole text, however long: the probability that it is toxic.
 
@@ -87,6 +86,14 @@ def score_toxicity(
     )
 
 
+def score_for_calibration(
+    docs: DataFrame, model: ToxicityModel, text: str = "text", result: str = "toxicity"
+) -> DataFrame:
+    """As :func:`score_toxicity`, but add a struct with the ``score`` and that ``out_of_fold``."""
+    scores = per_text(model.scores, "struct<score: double, out_of_fold: double>", text)
+    return docs.withColumn(result, scores)
+
+
 def calibrate_thresholds(
     scored: DataFrame,
     labels: DataFrame,
