@@ -39,6 +39,7 @@ from ferryline.sources.scratch import pin
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 _COMPARISONS_AT_ONCE = 2**20
+_BITMAP_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ def drop_near_copies(
     """Of each component the row with the smallest id, with all its columns, whatever their names.
 
     Exactly one row stays even if ids or whole rows are repeated. A null id is the last choice.
-    While the rows that have a near copy are few enough to broadcast, no other row is shuffled.
+    A bitmap of fixed size lets most rows that have no near copy pass without being shuffled.
     """
     identity = F.struct(
         named(doc_id).isNull().alias("nameless"),
@@ -88,18 +89,21 @@ def drop_near_copies(
     prints = pin(docs.select(identity, fingerprint(text, settings)))
     least = _least_in_component(prints, F.col("identity"), settings)
     members = pin(skew_safe_join(prints, least, ["fingerprint"], ["identity"], "inner"))
-    crowded = pin(members.groupBy("least").count().where("count > 1"))
-    contested = skew_safe_join(members, crowded, ["least"], ["identity"], "left_semi")
-
-    def keys(rows: DataFrame, column: str) -> DataFrame:
-        return rows.select(F.col(column).cast("string").alias("key"))
-
-    rows = docs.select(identity.cast("string").alias("key"), F.struct("*").alias("row"))
-    has_copy = pin(keys(contested, "identity").distinct())
-    alone = skew_safe_join(rows, has_copy, ["key"], how="left_anti")
-    winners = skew_safe_join(rows, keys(crowded, "least"), ["key"], how="left_semi")
-    once = top_per_group(winners, ["key"], [F.col("key")], 1)
-    return alone.select("row.*").union(once.select("row.*"))
+    staying = pin(members.groupBy(F.col("least").alias("identity")).count())
+    contested = members.where("identity <> least").unionByName(
+        staying.where("count > 1"), allowMissingColumns=True
+    )
+    word = F.pmod(F.xxhash64("identity"), F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, hash(identity))")
+    bitmap = F.broadcast(contested.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+
+    # With the key in the very type of the stored one, the last two steps share one shuffle.
+    stored = identity.cast(staying.schema["identity"].dataType).alias("identity")
+    rows = docs.select(stored, F.struct("*").alias("row")).select("*", word)
+    rows, is_alone = rows.join(bitmap, "word", "left"), F.zeroifnull("bits").bitwiseAND(bit) == 0
+    once = top_per_group(rows.where(~is_alone), ["identity"], [F.col("identity")], 1)
+    winners = once.join(staying, "identity").select("row.*")
+    return rows.where(is_alone).select("row.*").union(winners)
 
 
 def fingerprint(text: str, settings: SimHashSettings = SimHashSettings()) -> Column:
