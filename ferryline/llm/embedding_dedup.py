@@ -38,7 +38,7 @@ _ROUNDING = 1e-4
 _COSINES_AT_ONCE = 2**21
 _QUERIES_AT_ONCE = 256
 
-type _Pairs = tuple[np.ndarray, np.ndarray]
+_Pairs = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)

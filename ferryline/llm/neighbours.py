@@ -40,7 +40,7 @@ _FIRST_PER_WANTED = 3
 _ROUNDING = 1e-9
 
 # The places of queries in their block and of vectors in their shard, and a score for each pair.
-type _Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
+_Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)

@@ -24,9 +24,9 @@ _DUE_ROLES = ("user", "user", "assistant", "user")
 # The turns that each state lacks if the conversation ends there.
 _CLOSING_TURNS = ((), ("user", "assistant"), ("assistant",), ())
 
-type Vector = tuple[int, ...]
+Vector = tuple[int, ...]
 # An edit's initial, and the role that it gives, if any.
-type Edit = tuple[str, str | None]
+Edit = tuple[str, str | None]
 
 
 @dataclass(frozen=True)
