@@ -85,10 +85,6 @@ class KeyedSequence:
         """Add the greatest ``value`` over the key's rows up to and including this one."""
         return self._with_running(name, value, F.max, F.greatest)
 
-    def with_running_min(self, name: str, value: Column) -> "KeyedSequence":
-        """Add the least ``value`` over the key's rows up to and including this one."""
-        return self._with_running(name, value, F.min, F.least)
-
     def with_earlier_max(self, **values: Column) -> "KeyedSequence":
         """Add the greatest of each value over the key's rows before this one, all in one pass."""
         in_block = Window.partitionBy(*_BLOCK).orderBy(self.order)

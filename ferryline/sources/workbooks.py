@@ -19,7 +19,7 @@ from typing import IO
 from xml.etree import ElementTree
 from xml.parsers import expat
 from xml.sax.saxutils import escape
-from zipfile import ZIP_DEFLATED, ZipFile
+from zipfile import ZIP_DEFLATED, ZipFile, is_zipfile
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
@@ -39,6 +39,8 @@ _ITEMS = (
     f"{_PARTS}, row_no int, col_no int, cell_text string, is_text boolean, shared_no bigint, "
     "tag string, style string, first_byte bigint, end_byte bigint"
 )
+# How the files begin with which spreadsheet programs mark a workbook as open.
+_LOCK = "~$"
 _ROWS_AT_ONCE = 10_000
 _BYTES_AT_ONCE = 2**16
 _LARGE_PART = 2**29
@@ -54,7 +56,8 @@ def list_workbooks(spark: SparkSession, folder: str, suffix: str = ".xlsx") -> D
     """The name, as ``workbook``, and the ``path`` of each file of a folder that has the suffix."""
     file_system, root = _locate(folder)
     names = [own.base_name for own in file_system.get_file_info(FileSelector(root)) if own.is_file]
-    files = [(name, f"{folder}/{name}") for name in names if name.lower().endswith(suffix)]
+    fitting = [own for own in names if own.lower().endswith(suffix) and not own.startswith(_LOCK)]
+    files = [(name, f"{folder}/{name}") for name in fitting]
     return small_table(spark, files, "workbook string, path string")
 
 
@@ -253,8 +256,11 @@ def _copy_part(old: ZipFile, new: ZipFile, part: str, cells: Iterable[dict]) ->
 @contextmanager
 def _archive(path: str) -> Iterator[ZipFile]:
     file_system, location = _locate(path)
-    with file_system.open_input_file(location) as file, ZipFile(file) as archive:
-        yield archive
+    with file_system.open_input_file(location) as file:
+        if not is_zipfile(file):
+            raise OSError(f"{path} is no .xlsx file")
+        with ZipFile(file) as archive:
+            yield archive
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
