@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ferryline.operators.graphs import follow_to_root
 from ferryline.operators.sequences import KeyedSequence, look_around
 from ferryline.operators.skew import skew_safe_join
-from ferryline.sources.scratch import pin
+from ferryline.sources.scratch import pin_and_test
 
 QUIET_MS = 100
 
@@ -32,13 +32,14 @@ def judge_duplicates(lines: DataFrame, block_rows: int | None = None) -> DataFra
     ``lines`` has group_id, line_id, ps and logged_ms, and is read more than once. ``block_rows`` is
     passed to :class:`KeyedSequence`, which spreads a long group over many tasks.
     """
-    marked = pin(_with_anchors(lines, block_rows))
+    anchored = _with_anchors(lines, block_rows)
+    marked, stays_crowded = pin_and_test(anchored, "is_crowded AND NOT is_early")
     judged = marked.where("NOT is_crowded").withColumn(
         "kept_line_id", F.coalesce("first_bind", "stretch")
     )
     crowded = marked.where("is_crowded")
     judged = judged.unionByName(_folded(crowded.where("is_early")))
-    if not crowded.where("NOT is_early").isEmpty():
+    if stays_crowded:
         judged = judged.unionByName(_with_kept_line(crowded).where("NOT is_early"))
     return judged.selectExpr(
         *lines.columns,

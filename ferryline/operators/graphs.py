@@ -34,10 +34,6 @@ def follow_to_root(links: DataFrame) -> DataFrame:
         resting = walkers.where("arrived").withColumn("is_news", F.lit(False))
         return resting.union(moving.withColumn("is_news", F.col("arrived")))
 
-    def goes_on(walkers: DataFrame) -> bool:
-        # Once a pass brings no node to a root, the remaining nodes will never get to one.
-        return not (walkers.where("NOT arrived").isEmpty() or walkers.where("is_news").isEmpty())
-
     start = links.selectExpr(
         "node",
         "coalesce(parent, node) AS reached",
@@ -45,7 +41,8 @@ def follow_to_root(links: DataFrame) -> DataFrame:
         "parent IS NULL AS arrived",
         "parent IS NULL AS is_news",
     )
-    arrived = iterate(start, jump, goes_on).where("arrived")
+    # Once a pass brings no node to a root, the remaining nodes will never get to one.
+    arrived = iterate(start, jump, "NOT arrived", "is_news").where("arrived")
     return arrived.selectExpr("node", "reached AS root", "depth")
 
 
@@ -69,7 +66,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     # Edges that are not open say which node each node has been merged into.
     start = edges.select("node", "parent", F.lit(True).alias("is_open"))
-    settled = iterate(start, merge, lambda graph: not graph.where("is_open").isEmpty())
+    settled = iterate(start, merge, "is_open")
     return settled.selectExpr("node", "parent AS component")
 
 
@@ -125,7 +122,7 @@ def _deepest_walks(links: DataFrame) -> DataFrame:
         .agg(longest)
         .selectExpr("node", "0L AS depth", "best.parent IS NULL AS is_chosen", "best.*")
     )
-    settled = iterate(start, improve, lambda choices: not choices.where("NOT is_chosen").isEmpty())
+    settled = iterate(start, improve, "NOT is_chosen")
     return settled.select("node", "depth")
 
 

@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ferryline.errors import SettingsError
 from ferryline.sources import folders
@@ -43,6 +44,17 @@ def pin(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "pinned"))
 
 
+def pin_and_test(rows: DataFrame, *conditions: str) -> tuple[DataFrame, bool]:
+    """Pin the rows, and tell whether each SQL condition holds for at least one of them.
+
+    The write itself takes the answer, so it costs no job, and a repeated task cannot change it.
+    """
+    seen = Observation()
+    flags = [F.bool_or(F.expr(own)).alias(f"holds_{place}") for place, own in enumerate(conditions)]
+    pinned = pin(rows.observe(seen, *flags))
+    return pinned, all(seen.get[f"holds_{place}"] for place in range(len(conditions)))
+
+
 def pin_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply steps one after another. Each result is pinned, and frees the one before."""
     spark, earlier = rows.sparkSession, None
@@ -61,22 +73,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def iterate(
-    start: DataFrame, step: Callable[[DataFrame], DataFrame], goes_on: Callable[[DataFrame], bool]
-) -> DataFrame:
-    """Apply ``step``, which keeps the rows about as many, while ``goes_on`` holds.
+def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], *goes_on: str) -> DataFrame:
+    """Apply ``step`` while each SQL condition of ``goes_on`` holds for at least one row.
 
-    Each pass is pinned, in as few files as the size of the pass before allows, and frees that pass.
+    The step must keep the rows about as many. Each pass is pinned, in as few files as the size of
+    the pass before allows, and frees that pass.
     """
     spark = start.sparkSession
     home = scratch_path(spark, "passes")
     folder = folders.OwnFolder(spark, home)
     with _scratch_in(folder):
-        rows = pin(start)
-    while goes_on(rows):
+        rows, is_open = pin_and_test(start, *goes_on)
+    while is_open:
         earlier, folder = folder, folders.OwnFolder(spark, home)
+        files = 1 + estimated_bytes(rows) // _BYTES_PER_PASS_FILE
         with _scratch_in(folder):
-            rows = pin(step(rows).coalesce(1 + estimated_bytes(rows) // _BYTES_PER_PASS_FILE))
+            rows, is_open = pin_and_test(step(rows).coalesce(files), *goes_on)
         earlier.remove()
     return rows
 

@@ -1,6 +1,9 @@
 """Watching the plans that a session runs for steps that would fail on a large cluster."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +14,19 @@ UNSCALABLE = {
 }
 
 
+@contextmanager
+def jobs_run(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds the ids of the jobs that it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "")
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 class PlanWatch:
     """Sees every plan from its creation on, those of writes and streaming batches included."""
 

@@ -5,6 +5,7 @@ import random
 from ferryline.operators.graphs import connected_components, follow_to_root, longest_paths
 from ferryline.operators.rows import small_table
 from ferryline.sources.scratch import pin
+from tests.support.plans import jobs_run
 from tests.support.rows import assert_same_rows
 
 EDGES = "node bigint, parent bigint"
@@ -52,9 +53,7 @@ def test_a_long_chain_with_shortcuts_and_a_cycle_takes_few_jobs(spark):
     edges = set(zip(chain[1:], chain))
     edges |= {(chain[at], dice.choice(chain[:at])) for at in dice.sample(range(1, 20_000), 100)}
     edges |= {(-1, -2), (-2, -3), (-3, -1), (-3, chain[-1])}
-    spark.sparkContext.setJobGroup("long chain", "")
-    depths = longest_paths(pin(small_table(spark, list(edges), EDGES))).collect()
-    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("long chain")
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    with jobs_run(spark) as jobs:
+        depths = longest_paths(pin(small_table(spark, list(edges), EDGES))).collect()
     assert dict(depths) == dict(zip(chain, range(20_000))) | dict.fromkeys([-1, -2, -3])
-    assert len(jobs) < 250
+    assert len(jobs) < 180
