@@ -6,12 +6,17 @@ a few turns the vectors no longer depend on the guess, except by a constant. Fix
 chunk its neighbour's result and rerun those that guessed wrong, until no result changes. The edits
 are then traced forwards through the stitched costs, with the states handed on in the same way.
 
+Where roles never alternate, as in a monologue, the vectors do not converge: whether the turns ahead
+are odd or even matters however far away the end is. A conversation that is unsettled after a few
+passes therefore gets its next guesses from the min-plus products of its chunks, taken by doubling.
+
 Only a digest of each text is sorted and solved; the texts themselves join the finished edits.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,9 +27,9 @@ from pyspark.sql.types import DataType
 from ferryline.errors import require_at_least
 from ferryline.functions.basics import floor_div, named
 from ferryline.functions.values import fingerprint
-from ferryline.llm.turn_lattice import START, EditCosts, Lattice, Vector
+from ferryline.llm.turn_lattice import START, STATES, EditCosts, Lattice, Vector
 from ferryline.operators.numbering import number_rows
-from ferryline.operators.skew import skew_safe_join
+from ferryline.operators.skew import rows_with_keys, skew_safe_join
 from ferryline.sources.scratch import iterate, pin
 
 FAULTS = ("blank", "duplicate", "truncated")
@@ -33,6 +38,9 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SENTENCE_ENDS = (".", "!", "?")
 _LEGAL_NEIGHBOURS = ("su", "ua", "au")
 _CHUNK = ["conversation", "chunk"]
+_HAS_CHANGED = "NOT result <=> earlier"
+# So many fix-up passes settle every conversation whose vectors converge within a chunk or two.
+_PLAIN_PASSES = 3
 # The place of the turns that are inserted after a conversation's last.
 _AT_END = 2**61
 _TRACE = (
@@ -60,6 +68,22 @@ class ConversationRepair:
         return self.edits.where("edit <> 'D'").select("conv_id", "position", "role", "text")
 
 
+@dataclass(frozen=True)
+class _Relay:
+    """A value that each chunk guesses, and gets from the ``result`` of that ``giver`` places on.
+
+    A chunk's ``effect`` is an array that stands for its results under all guesses. ``through``
+    applies an effect to one value, and ``from_edge`` to the value known at a conversation's edge.
+    """
+
+    guess: str
+    giver: int
+    result: Column
+    effect: Column
+    through: Callable[[Column, Column], Column]
+    from_edge: Callable[[Column], Column]
+
+
 def repair_conversations(
     turns: DataFrame,
     costs: EditCosts = EditCosts(),
@@ -78,7 +102,7 @@ def repair_conversations(
     may have any length. Other columns are ignored, and an empty table gives empty results.
 
     ``chunk_turns`` only shapes the work. One or two fix-up passes usually settle a conversation of
-    any length; a stretch in which no role tells whose turn it is needs a pass for each chunk.
+    any length. At worst, the passes grow with the logarithm of its chunks.
     """
     require_at_least(1, chunk_turns=chunk_turns, insert=costs.insert)
     require_at_least(0, **vars(costs))
@@ -148,35 +172,88 @@ def _solve(turns: DataFrame, costs: EditCosts, chunk_turns: int) -> DataFrame:
         )
     )
     run = partial(_per_chunk, costs)
-    first_vector = run(_first_vector, "array<bigint>", "marks", "ahead")
-    swept = _fix_up(chunks.where("is_at_cut"), "ahead", first_vector, giver=1)
-    last_state = run(_last_state, "int", "marks", "ahead", "state")
+    backwards = _Relay(
+        guess="ahead",
+        giver=1,
+        result=run(_first_vector, "array<bigint>", "marks", "ahead"),
+        effect=run(Lattice.cost_matrix, "array<array<bigint>>", "marks"),
+        through=_min_plus,
+        from_edge=lambda matrix: _less_start(_min_plus(matrix, F.lit(list(costs.at_end)))),
+    )
+    forwards = _Relay(
+        guess="state",
+        giver=-1,
+        result=run(_last_state, "int", "marks", "ahead", "state"),
+        effect=run(_last_states, "array<int>", "marks", "ahead"),
+        through=F.get,
+        from_edge=lambda states: states[START],
+    )
+    swept = _fix_up(chunks.where("is_at_cut"), backwards)
     stitched = swept.withColumn("is_last", F.isnull("offer")).select(chunks.columns)
-    entered = _fix_up(stitched, "state", last_state, giver=-1).select(chunks.columns)
+    entered = _fix_up(stitched, forwards).select(chunks.columns)
     traced = run(_traced, _TRACE, "marks", "ahead", "state", "places", "is_last").alias("traced")
     settled = chunks.where("NOT is_at_cut").union(entered)
     return pin(settled.select("conversation", traced).select("conversation", "traced.*"))
 
 
-def _fix_up(chunks: DataFrame, guess: str, result: Column, giver: int) -> DataFrame:
-    """Rerun chunks until each one's ``guess`` is the ``result`` of the chunk ``giver`` places on.
+def _fix_up(chunks: DataFrame, relay: _Relay) -> DataFrame:
+    """Rerun chunks until each one's guess is its neighbour's result.
 
-    That neighbour's result is also left in ``offer``, which is null if there is no such chunk.
+    That result is also left in ``offer``, which is null if there is no such neighbour.
     """
+    guess, passes = F.col(relay.guess), count()
 
     def hand_on(ran: DataFrame) -> DataFrame:
-        offers = ran.selectExpr("conversation", f"chunk - {giver} AS chunk", "result AS offer")
+        if next(passes) == _PLAIN_PASSES:
+            ran = _with_foreseen_results(ran, relay)
+        taker = (F.col("chunk") - relay.giver).alias("chunk")
+        offers = ran.select("conversation", taker, F.col("result").alias("offer"))
         offered = ran.drop("offer").join(offers, _CHUNK, "left")
-        guessed_wrong = F.coalesce(F.col("offer") != F.col(guess), F.lit(False))
-        rerun = offered.where(guessed_wrong).withColumns(
-            {guess: F.col("offer"), "earlier": F.col("result")}
+        offered = offered.withColumn("earlier", F.col("result"))
+        guessed_wrong = F.coalesce(F.col("offer") != guess, F.lit(False))
+        rerun = offered.where(guessed_wrong).withColumn(relay.guess, F.col("offer"))
+        return offered.where(~guessed_wrong).unionByName(rerun.withColumn("result", relay.result))
+
+    unknown = F.when(F.lit(False), guess)
+    start = chunks.withColumns({"result": relay.result, "earlier": unknown, "offer": unknown})
+    return iterate(start, hand_on, _HAS_CHANGED)
+
+
+def _with_foreseen_results(ran: DataFrame, relay: _Relay) -> DataFrame:
+    """Give the chunks of unsettled conversations the results that fix-up passes would end with.
+
+    Each chunk's effect is composed with those of twice as many chunks in every pass, until it
+    reaches the conversation's edge. Only these few numbers per chunk are shuffled.
+    """
+
+    def double(spans: DataFrame) -> DataFrame:
+        further = spans.selectExpr("conversation", "chunk - reach AS chunk", "effect AS further")
+        both = F.transform("further", lambda value: relay.through(F.col("effect"), value))
+        return spans.join(further, _CHUNK, "left").select(
+            *_CHUNK,
+            F.coalesce(both, "effect").alias("effect"),
+            F.expr("2 * reach AS reach"),
+            F.expr("further IS NOT NULL AS has_grown"),
         )
-        standing = offered.where(~guessed_wrong).withColumn("earlier", F.col("result"))
-        return standing.unionByName(rerun.withColumn("result", result))
 
-    start = chunks.withColumns({"result": result, "earlier": F.when(F.lit(False), F.col(guess))})
-    start = start.withColumn("offer", F.col("earlier"))
-    return iterate(start, hand_on, lambda ran: not ran.where("NOT result <=> earlier").isEmpty())
+    unsettled = rows_with_keys(ran, ran.where(_HAS_CHANGED), ["conversation"])
+    start = unsettled.select(*_CHUNK, relay.effect.alias("effect")).withColumns(
+        {"reach": F.lit(relay.giver).cast("bigint"), "has_grown": F.lit(True)}
+    )
+    whole = iterate(start, double, "has_grown")
+    foreseen = whole.select(*_CHUNK, relay.from_edge(F.col("effect")).alias("foreseen"))
+    joined = ran.join(foreseen, _CHUNK, "left")
+    return joined.withColumn("result", F.coalesce("foreseen", "result")).drop("foreseen")
+
+
+def _min_plus(matrix: Column, vector: Column) -> Column:
+    """The costs before a chunk, from its :meth:`Lattice.cost_matrix` and the costs after it."""
+    ways = [[matrix[end][state] + vector[end] for end in STATES] for state in STATES]
+    return F.array(*[F.least(*own) for own in ways])
+
+
+def _less_start(vector: Column) -> Column:
+    return F.transform(vector, lambda cost: cost - vector[START])
 
 
 def _per_chunk(costs: EditCosts, work: Callable, result_type: str, *arguments: str) -> Column:
@@ -199,6 +276,10 @@ def _last_state(lattice: Lattice, marks: str, ahead: Vector, state: int) -> int:
     return lattice.trace(marks, ahead, state)[1]
 
 
+def _last_states(lattice: Lattice, marks: str, ahead: Vector) -> list[int]:
+    return [_last_state(lattice, marks, ahead, state) for state in STATES]
+
+
 def _traced(
     lattice: Lattice, marks: str, ahead: Vector, state: int, places: list[int], is_last: bool
 ) -> tuple[int, list[tuple]]:

@@ -60,6 +60,19 @@ class Lattice:
             taken_out += constant
         return vectors[::-1], taken_out
 
+    def cost_matrix(self, marks: str) -> list[Vector]:
+        """For each state after the turns, the cost of getting there from each state before them.
+
+        Its min-plus product with a cost vector is what a sweep from that vector gives. Two
+        insertions and a deletion make any state as good as another, so ending in the wrong one is
+        priced at that and not at infinity, and the vectors still take few values.
+        """
+        detour, matrix = 2 * self._costs.insert + self._costs.delete, []
+        for end in STATES:
+            vectors, taken_out = self.sweep(marks, tuple(detour * (own != end) for own in STATES))
+            matrix.append(tuple(cost + taken_out for cost in vectors[0]))
+        return matrix
+
     def trace(self, marks: str, ahead: Vector, state: int) -> tuple[list[list[Edit]], int]:
         """The edits of each turn on the cheapest path whose initials sort first, and its end."""
         edits = []

@@ -9,10 +9,10 @@ from itertools import pairwise, product
 import pytest
 
 from ferryline.llm.conversation_repair import repair_conversations
-from ferryline.llm.turn_lattice import START, EditCosts, Lattice
+from ferryline.llm.turn_lattice import START, STATES, EditCosts, Lattice
 from ferryline.operators.rows import small_table
 from tests.llm.odd_rows import LONG_TEXT, with_clashing_columns
-from tests.support.plans import PlanWatch
+from tests.support.plans import PlanWatch, jobs_run
 from tests.support.rows import assert_same_rows
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -155,6 +155,37 @@ def test_costs_that_never_converge_are_handed_on_to_the_first_chunk(spark):
     assert_same_rows(actual_repairs(repair), expected_repairs(rows))
 
 
+def test_a_cost_matrix_gives_what_a_sweep_gives():
+    chance = random.Random(1)
+    for _ in range(2000):
+        costs = EditCosts(*(chance.randint(least, 9) for least in (0, 0, 1, 0)))
+        lattice = Lattice(costs)
+        marks, later = ("".join(chance.choices("suaxSUAX", k=chance.randrange(6))) for _ in "ab")
+        ahead = lattice.sweep(later, costs.at_end)[0][0]
+        matrix, (vectors, taken_out) = lattice.cost_matrix(marks), lattice.sweep(marks, ahead)
+        for state in STATES:
+            least = min(matrix[end][state] + ahead[end] for end in STATES)
+            assert least == vectors[0][state] + taken_out
+
+
+def test_monologues_take_far_fewer_jobs_than_they_have_chunks(spark):
+    chance = random.Random(2)
+    stretches = [role for role in ["user", "tool", "assistant"] * 2 for _ in range(151)]
+    speakers = {1: ["user"] * 2001, 2: ["assistant"] * 500, 3: stretches, None: ["tool"] * 999}
+    rows = [
+        (conv_id, turn, role, f"{turn}.")
+        for conv_id, roles in speakers.items()
+        for turn, role in enumerate(roles)
+    ]
+    rows += random_rows(chance, 4, 300)
+    watch = PlanWatch(spark)
+    with jobs_run(spark) as jobs:
+        repair = repair_conversations(small_table(spark, rows, SCHEMA), chunk_turns=5)
+    assert len(jobs) < 150
+    assert_same_rows(actual_repairs(repair), expected_repairs(rows, one_sweep))
+    assert watch.faults() == []
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, None, None),
