@@ -1,9 +1,10 @@
 """Row numbers, chunks and pages over a whole table, without sorting it in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferryline.errors import require, require_at_least
@@ -30,22 +31,27 @@ def number_rows(
     The rows are range-sorted and pinned, so the numbers survive the loss of an executor. Each
     range counts its own rows; only one count per range is collected to shift those counts.
     """
-    require(order_by=order_by)
-    ascending = F.asc_nulls_first if nulls_first else F.asc_nulls_last
-    order = [ascending(named(name)) for name in order_by]
-    ranged = pin(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()})
-    )
+    ranged = _pinned_in_ranges(rows, order_by, nulls_first)
     sizes = sorted(ranged.groupBy("_range").agg(F.min("_tick"), F.count("*")).collect())
     shifts = [0] * (sizes[-1][0] + 1 if sizes else 1)
     total = 0
     for range_no, first_tick, size in sizes:
         shifts[range_no] = total + 1 - first_tick
         total += size
-    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_range]")
-    return ranged.withColumn(row_no, F.col("_tick") + shift).drop("_range", "_tick"), total
+    numbered = ranged.withColumn(row_no, F.col("_tick") + _of_own_range(shifts))
+    return numbered.drop("_range", "_tick"), total
+
+
+def with_sum_before(rows: DataFrame, order_by: Sequence[str], size: str, name: str) -> DataFrame:
+    """Add the sum of the non-null integer ``size`` over all earlier rows, with nulls sorted last.
+
+    As in :func:`number_rows`, only one total per range is collected.
+    """
+    ranged = _pinned_in_ranges(rows, order_by, nulls_first=False)
+    totals = dict(ranged.groupBy("_range").agg(F.sum(named(size))).collect())
+    shifts = accumulate((totals.get(own, 0) for own in range(max(totals, default=0))), initial=0)
+    in_range = F.sum(named(size)).over(Window.partitionBy("_range").orderBy("_tick")) - named(size)
+    return ranged.withColumn(name, in_range + _of_own_range(shifts)).drop("_range", "_tick")
 
 
 def join_spans(rows: DataFrame, spans: DataFrame, row_no: str, how: str = "inner") -> DataFrame:
@@ -121,6 +127,22 @@ def cut_pages(rows: DataFrame, order_by: Sequence[str], pages: Sequence[Page]) -
     return needed.select(request_no, index.alias("row_index"), *map(named, rows.columns))
 
 
+def _pinned_in_ranges(rows: DataFrame, order_by: Sequence[str], nulls_first: bool) -> DataFrame:
+    """The sorted rows, each with its ``_range`` and a ``_tick`` that rises by one within it."""
+    require(order_by=order_by)
+    ascending = F.asc_nulls_first if nulls_first else F.asc_nulls_last
+    order = [ascending(named(name)) for name in order_by]
+    return pin(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()})
+    )
+
+
+def _of_own_range(values: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[_range]")
+
+
 def _probably_early(rows: DataFrame, order_by: Sequence[str], limit: int) -> Column | None:
     """A filter that keeps the start of the order, most likely ``limit`` rows or more of it."""
     columns = [named(name) for name in order_by]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.functions.times import in_utc
+from ferryline.operators.numbering import with_sum_before
 from ferryline.operators.skew import skew_safe_join
 from ferryline.sources.parquet import bounded_triggers
 from ferryline.sources.scratch import pin
@@ -42,15 +43,12 @@ def stream_lines(
 def number_lines(scanned: DataFrame, after: int = 0) -> DataFrame:
     """Give freshly scanned lines ids above ``after``: oldest file first, rising through each.
 
-    Only one row per file split is collected; the lines themselves are counted where they lie.
+    The lines are counted where they lie, and only one row per file split is sorted and summed.
     """
     ticked = pin(scanned.withColumn("tick", F.monotonically_increasing_id()))
     splits = ticked.groupBy(*_SPLIT).agg(F.min("tick").alias("first"), F.count("*").alias("lines"))
-    sizes = splits.toArrow().sort_by([(name, "ascending") for name in _SPLIT])
-    lines, first = sizes["lines"].to_numpy(), sizes["first"].to_numpy()
-    shifts = sizes.select(_SPLIT).append_column("shift", [lines.cumsum() - lines + 1 - first])
-    layout = splits.selectExpr(*_SPLIT, "first AS shift").schema
-    by_split = scanned.sparkSession.createDataFrame(shifts, layout)
+    summed = with_sum_before(splits, _SPLIT, "lines", "earlier")
+    by_split = summed.selectExpr(*_SPLIT, "earlier + 1 - first AS shift")
     shifted = skew_safe_join(ticked, by_split, _SPLIT, ["tick"], "inner")
     line_id = (F.expr("tick + shift") + after).alias("line_id")
     return shifted.select(line_id, *scanned.drop("file_path", "split_start").columns)

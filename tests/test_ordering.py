@@ -120,3 +120,11 @@ def test_look_around_sees_across_the_edges_of_time_blocks(spark):
     rows = spark.range(-400, 400).where("hash(id) % 3 <> 0").withColumn("key", F.lit(1))
     expected = count_neighbours(rows, Window.partitionBy("key"))
     assert_same_rows(look_around(rows, ["key"], "id", 3, count_neighbours), expected)
+
+
+@pytest.mark.parametrize("count", [0, 1, 500])
+def test_sums_before_each_row_run_across_ranges(spark, many_partitions, count):
+    sizes = random.Random(count).choices(range(-5, 2**40), k=count)
+    rows = small_table(spark, list(enumerate(sizes))[::-1], "id bigint, size bigint")
+    expected = [(place, size, sum(sizes[:place])) for place, size in enumerate(sizes)]
+    assert_same_rows(numbering.with_sum_before(rows, ["id"], "size", "earlier"), expected)
