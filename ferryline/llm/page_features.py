@@ -72,7 +72,14 @@ class Forest:
         heads_article = self.is_a("header") & (hinted | self.is_a("article")[self.parent])
         excused |= heads_article & (self.below(self.is_a("heading")) > 0)
         excused |= self.is_a("form") & (prose == prose[self.root])
-        return (self.is_a("header", "clutter", "form") | self._flag("looks.plain_hint")) & ~excused
+        tagged = self.is_a("header", "clutter", "form")
+        marked = (tagged | self._flag("looks.plain_hint")) & ~excused
+        # A sidebar stands beside an article. Where there is none, the name is that of the layout.
+        outside = ~self.inside(marked)
+        rest = self.below((self.chars - self.link_chars) * outside)[self.root]
+        titles = self.below(self.is_a("headline", "heading") & outside)[self.root]
+        stands_alone = (10 * rest < prose) & (titles == 0)
+        return marked & ~(self._flag("looks.may_name_layout") & ~tagged & most & stands_alone)
 
     def features(self) -> NodeFeatures:
         """Each node's measures, and a hashed flag for each word of its classes, role and id."""
@@ -103,6 +110,9 @@ class Forest:
         holds_headline = self.below(headline) > 0
         headlines_before = bounds_of(headline)[:-1]
         after_headline = headlines_before > headlines_before[self.root]
+        # Without a headline, the first heading of the page's own prose may be the title.
+        untitled = unmarked & ~holds_headline[self.root]
+        holds_title = self.below(self._best_of_page(self.is_a("heading") * untitled * (1 - links)))
         article = self._best_of_page(self.is_a("article") * unmarked * (holds_headline + of_page))
 
         # Comments and teasers are alike siblings of several blocks each.
@@ -145,6 +155,7 @@ class Forest:
             *(holds_headline, holds_headline[self.parent], after_headline),
             holds_headline[self.root] & ~after_headline & ~holds_headline,
             self._sum_by(self.parent, headline)[self.parent],
+            holds_title * of_page,
             *(repeated, _share(self._sum_by(self.parent, chars * repeated), chars)),
             _share(self._sum_by(kin, chars)[kin], chars[self.parent]),
         ]

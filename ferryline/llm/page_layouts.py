@@ -8,6 +8,8 @@ import html
 import random
 import re
 
+# Names of wrappers that say which furniture a page has, and where.
+_LAYOUT_NAMES = ["content-sidebar-wrap", "page right-sidebar", "site nav-left"]
 # For each part of a page: its semantic tag, and class names that sites give it.
 PARTS = {
     "menu": ("nav", ["nav", "menu", "main-menu", "navbar", "breadcrumbs", "links", "top"]),
@@ -23,7 +25,7 @@ PARTS = {
     "article": ("article", ["article", "post", "entry", "story", "content", "post has-comments"]),
     "body": ("div", ["article-body", "entry-content", "text", "prose", "copy", "inner"]),
     "main": ("main", ["main", "content", "primary", "container", "main-content"]),
-    "wrapper": ("div", [*["wrapper", "page", "container", "row"] * 4, "content-sidebar-wrap"]),
+    "wrapper": ("div", [*["wrapper", "page", "container", "row"] * 4, *_LAYOUT_NAMES]),
 }
 # Words that sites also use in the names of an article's own parts, for a topic or a building block.
 _TOPICS = (
@@ -156,7 +158,8 @@ class Layout:
 
     def sidebar(self) -> str:
         about = f"<h3>{self.text(1, 3)}</h3>" if self.chance(0.7) else ""
-        about += "".join(f"<p>{self.text(8, 80, '.')}</p>" for _ in range(self.dice.randint(1, 3)))
+        paragraphs = self.dice.choice([1, 2, 3] * 3 + [25])
+        about += "".join(f"<p>{self.text(8, 80, '.')}</p>" for _ in range(paragraphs))
         others = self.some(self.related, self.advert, self.form)
         return self.part("sidebar", (about if self.chance(0.6) else "") + others)
 

@@ -58,6 +58,8 @@ _CLUTTER_WORDS = set(
     " recommended related replies reply responses search share sharing side sidebar signup social"
     " sponsor sponsored subscribe teaser toolbar topbar trending widget".split()
 )
+# Of those, the parts that sites also name a whole page's layout after, as in "sidebar-right".
+_FURNITURE_WORDS = set("aside footer header menu nav navbar rail side sidebar topbar".split())
 _CONTENT_WORDS = set("article body content entry main post prose story text".split())
 # Words that say where an element is or how it is built, and so leave a hint beside them plain.
 _LAYOUT_WORDS = set(
@@ -74,6 +76,7 @@ class Looks(NamedTuple):
     """What an element's attributes say about it. The ``words`` of its id begin with ``#``.
 
     A name hints plainly at clutter if it has a word for that, and none but words about layout.
+    It ``may_name_layout`` if all its words for clutter are for the furniture of a page.
     """
 
     name: str = ""
@@ -83,6 +86,7 @@ class Looks(NamedTuple):
     class_hint: bool = False
     id_hint: bool = False
     plain_hint: bool = False
+    may_name_layout: bool = False
 
 
 @dataclass
@@ -263,6 +267,7 @@ def _looks(attributes: str) -> Looks:
             name & _CLUTTER_WORDS and not name - _CLUTTER_WORDS - _CONTENT_WORDS - _LAYOUT_WORDS
             for name in classes + ids
         ),
+        may_name_layout=(class_words | id_words) & _CLUTTER_WORDS <= _FURNITURE_WORDS,
     )
 
 

@@ -91,9 +91,16 @@ LAYOUTS = {
         f"<div class=cp-nav>{LINKS}</div><div class=cp-story>{HEAD}{ONE}{TWO}<div class=cp-advert>"
         f"{SALE}</div>{THREE}</div><div class=cp-comments>{REMARK * 2}</div>"
     ),
+    "layout named for its sidebar": (
+        f"<div class='layout sidebar-right'><div class=primary><h2>{TITLE}</h2>{BODY}</div>"
+        f"<aside>{REMARK}</aside></div>"
+    ),
+    "sidebar far longer than the article": (
+        f"<div><h2>{TITLE}</h2>{BODY}</div><div class=sidebar-right>{REMARK * 40}</div>"
+    ),
 }
 
-# These were written after the model's features and composed pages were settled.
+# Neither the model's features nor the composed pages were tuned on these.
 HELD_OUT_LAYOUTS = {
     "wiki": (
         f"<div id=mw-head>{LINKS}</div><div id=content class=mw-body>{HEAD}<div id=bodyContent>"
@@ -142,8 +149,20 @@ HELD_OUT_LAYOUTS = {
         f"<div class=Nav_root__x1>{LINKS}</div><div class=Post_body__k9>{HEAD}{BODY}</div>"
         f"<div class=Sidebar_root__q2>{REMARK * 2}</div><div class=Footer_root__z7>{REMARK}</div>"
     ),
-    "layout named for its sidebar": (
-        f"<div class='layout sidebar-right'><div class=primary><h2>{TITLE}</h2>{BODY}</div>"
-        f"<aside>{REMARK}</aside></div>"
+    "layout named for its menu": (
+        f"<div id=page class=menu-top><nav>{LINKS}</nav><section><h3>{TITLE}</h3>{BODY}</section>"
+        f"{FOOTER}</div>"
+    ),
+    "cards": (
+        f"<div class='navbar navbar-dark'>{LINKS}</div><div class=card><div class=card-body>{HEAD}"
+        f"{BODY}</div></div><div class='card comments'>{REMARK * 2}</div>{FOOTER}"
+    ),
+    "paywall pitch": (
+        f"<article>{HEAD}{ONE}{TWO}<div class=subscribe-box><p>{SALE}</p><button>Join</button>"
+        f"</div>{THREE}</article><div role=dialog>{NOTICE}</div>"
+    ),
+    "two rails": (
+        f"<div class=left-rail>{LINKS}</div><div class=well>{HEAD}{BODY}</div>"
+        f"<div class=right-rail><h3>Letters</h3>{REMARK * 4}</div>"
     ),
 }
