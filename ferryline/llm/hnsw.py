@@ -51,8 +51,10 @@ class SmallWorld:
             new = np.arange(done, min(2 * done, done + _QUERIES_AT_ONCE, len(vectors)))
             found = np.zeros((len(new), 1), np.int32)
             for layer, strength in zip(graph.layers[::-1], strengths[::-1], strict=True):
-                found, cosines = graph._search_layer(layer, graph.vectors[new], found, beam)
-                if (is_in := new < len(layer)).any():
+                is_in = new < len(layer)
+                width = beam if is_in.any() else _passing_width(beam)
+                found, cosines = graph._search_layer(layer, graph.vectors[new], found, width)
+                if is_in.any():
                     offers = new[is_in], found[is_in], cosines[is_in]
                     _add_links(layer, strength, *graph._choose(*offers, links, crowding))
             done += len(new)
@@ -62,7 +64,7 @@ class SmallWorld:
         """For each query the ``beam`` nearest nodes found, and their single-precision cosines."""
         found = np.zeros((len(queries), 1), np.int32)
         for layer in reversed(self.layers):
-            width = beam if layer is self.layers[0] else -(-beam // 4)
+            width = beam if layer is self.layers[0] else _passing_width(beam)
             found, cosines = self._search_layer(layer, queries.astype(np.float32), found, width)
         return found, cosines
 
@@ -88,12 +90,13 @@ class SmallWorld:
         nodes = np.full((len(queries), beam), NO_NODE, np.int32)
         cosines = np.full(nodes.shape, -np.inf, np.float32)
         is_open = np.zeros(nodes.shape, bool)
-        is_seen = np.zeros((len(queries), len(layer) + 1), bool)
-        is_seen[:, NO_NODE] = True
+        # A cell per query and node. Once seen it holds NO_NODE, whose bits cover any node's.
+        seen = np.zeros(len(queries) * (len(layer) + 1), np.int8)
+        first_cells = np.arange(1, len(seen), len(layer) + 1)[:, None]
         active, met = np.arange(len(queries)), entries
         while len(active):
-            met = _once_each(np.where(is_seen[active[:, None], met], NO_NODE, met))
-            is_seen[active[:, None], met] = True
+            met = _once_each(met | seen.take(first_cells[active] + met))
+            seen[first_cells[active] + met] = NO_NODE
             measured = (self.vectors.take(met, axis=0) @ queries[active, :, None])[:, :, 0]
             measured[met == NO_NODE] = -np.inf
             cosines[active], nodes[active], is_open[active] = _best(
@@ -105,7 +108,8 @@ class SmallWorld:
             active = active[is_open[active].any(axis=1)]
             first_open = np.argsort(~is_open[active], axis=1, kind="stable")[:, :_EXPANDED_AT_ONCE]
             places = active[:, None], first_open
-            met = np.where(is_open[places][:, :, None], layer[nodes[places]], NO_NODE)
+            met = layer.take(nodes[places], axis=0)
+            met[~is_open[places]] = NO_NODE
             met = met.reshape(len(active), met.shape[1] * met.shape[2])
             is_open[places] = False
         return nodes, cosines
@@ -136,6 +140,11 @@ class SmallWorld:
         return tuple(map(np.append, forth, back))
 
 
+def _passing_width(beam: int) -> int:
+    """The beam in a layer that a search only passes through, to find entries to the next."""
+    return -(-beam // 4)
+
+
 def _add_links(layer: np.ndarray, strength: np.ndarray, *links: np.ndarray) -> None:
     """A node whose row is full keeps its strongest links."""
     tails, heads, cosines = links
@@ -163,7 +172,7 @@ def _once_each(nodes: np.ndarray) -> np.ndarray:
     """Each row without its repeats, and the table without the columns that are left empty."""
     nodes = np.sort(nodes, axis=1)
     nodes[:, :-1][nodes[:, :-1] == nodes[:, 1:]] = NO_NODE
-    return nodes[:, (nodes != NO_NODE).any(axis=0)]
+    return nodes.compress((nodes != NO_NODE).any(axis=0), axis=1)
 
 
 def _angle(cosines: np.ndarray | float) -> np.ndarray:
