@@ -7,13 +7,18 @@ once it is finished, and only then, also across restarts. Files are reached thro
 A file is known by its content and not by its name: beside the length, the offset holds a digest of
 the first and the last bytes up to there. Whichever file of the same folder still has those bytes is
 read on from that length, and every other file from its start. That covers rotation by renaming, by
-replacing, by truncating, and by copying and truncating between two batches.
+replacing, by truncating, and by copying and truncating.
+
+A file is still followed once rotation has added a *mark* to its name, such as ``.1``. While the
+file without the mark begins with all of its bytes, it is a copy whose original is not truncated
+yet, and is passed over as far as that original has been read.
 """
 
 import hashlib
 import json
 import logging
 import posixpath
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import suppress
@@ -29,6 +34,9 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from ferryline.session import ship_with_tasks
 from ferryline.sources.versioned import Mark
 
+# What rotating tools add to the end of a name: a number or a date.
+ROTATION_MARK = r"(?:[.-]\d+)+"
+
 _LOOK_BACK = 2**16
 _DIGESTED_BYTES = 2**12
 _LISTING_ATTEMPTS = 4
@@ -48,14 +56,16 @@ def tail_lines(
     suffix: str = "",
     from_end: Mark | None = None,
     split_bytes: int = 2**25,
+    rotation_mark: str = ROTATION_MARK,
 ) -> DataFrame:
     """The finished lines of the files with such names, each with the ``byte_offset`` of its start.
 
     The other columns are those of :func:`ferryline.sources.text_files.stream_lines`. With
     ``from_end``, lines finished before the first run are skipped; that mark keeps where they end.
-    Each task reads about ``split_bytes``. A renamed file is finished if its new name fits too.
+    Each task reads about ``split_bytes``. A renamed file is finished if its new name fits too, as
+    it is or without a match of the pattern ``rotation_mark`` at its end.
     """
-    tail = Tail(folder, prefix, suffix, split_bytes, {})
+    tail = Tail(folder, prefix, suffix, split_bytes, {}, rotation_mark)
     if from_end:
         if from_end.load() is None:
             from_end.save([json.dumps(tail.latestOffset())])
@@ -77,11 +87,12 @@ class _GrowingFiles(DataSource):
 
 
 class _Content(NamedTuple):
-    """What a file held when it was seen."""
+    """What a file held when it was seen; for a copy, also the size of the original beside it."""
 
     size: int
     digest: str
     modified: int
+    original_size: int = 0
 
     def is_in(self, file: pa.NativeFile) -> bool:
         return file.size() >= self.size and _digest(file, self.size) == self.digest
@@ -104,6 +115,7 @@ class Tail(DataSourceStreamReader):
     suffix: str
     split_bytes: int
     skipped: dict
+    rotation_mark: str = ROTATION_MARK
 
     def __post_init__(self) -> None:
         is_uri = ":/" in self.folder
@@ -118,7 +130,7 @@ class Tail(DataSourceStreamReader):
         # A file that is rotated just now could be missed under both names, and then pass for new.
         files = self._followed_files()
         for _ in range(_LISTING_ATTEMPTS):
-            self._latest = dict(self._contents(files))
+            self._latest = self._contents(files)
             files = self._followed_files()
             if [file.path for file in files] == list(self._latest):
                 break
@@ -131,6 +143,7 @@ class Tail(DataSourceStreamReader):
             splits += [
                 _Split(path, content, begin, min(begin + self.split_bytes, content.size))
                 for path, content in contents.items()
+                if not content.original_size
                 for begin in range(done.get(path, 0), content.size, self.split_bytes)
             ]
         return splits
@@ -165,22 +178,41 @@ class Tail(DataSourceStreamReader):
             if file.is_file
             and file.size > 0
             and file.base_name.startswith(self.prefix)
-            and file.base_name.endswith(self.suffix)
+            and any(path.endswith(self.suffix) for path in (file.path, self._unmarked(file.path)))
         ]
 
-    def _contents(self, files: list[FileInfo]) -> Iterator[tuple[str, _Content]]:
-        """Only the files that have changed since the last look are opened."""
+    def _unmarked(self, path: str) -> str:
+        folder, name = posixpath.split(path)
+        return posixpath.join(folder, re.sub(rf"(?:{self.rotation_mark})\Z", "", name))
+
+    def _contents(self, files: list[FileInfo]) -> dict[str, _Content]:
+        """Only copies, and the files that have changed since the last look, are opened.
+
+        The files are in the order of their paths, which puts an original before its copies.
+        """
+        contents = {}
         for listed in files:
             known = self._latest.get(listed.path)
-            if known and (known.size, known.modified) == (listed.size, listed.mtime_ns):
-                yield listed.path, known
+            if known and known == _Content(listed.size, known.digest, listed.mtime_ns):
+                contents[listed.path] = known
                 continue
             with (
                 suppress(FileNotFoundError),
                 self._file_system.open_input_file(listed.path) as file,
             ):
                 size = file.size()
-                yield listed.path, _Content(size, _digest(file, size), listed.mtime_ns)
+                content = _Content(size, _digest(file, size), listed.mtime_ns)
+                contents[listed.path] = self._beside_original(listed.path, content, contents)
+        return contents
+
+    def _beside_original(self, path: str, content: _Content, seen: dict[str, _Content]) -> _Content:
+        """If the file is a copy of one just seen, the content that they share; else its own."""
+        source = self._unmarked(path)
+        if source in seen and (file := self._open(source, seen[source])) is not None:
+            with file:
+                if content.is_in(file):
+                    return min(content, seen[source])._replace(original_size=seen[source].size)
+        return content
 
     def _bytes_done(self, earlier: dict[str, _Content], now: dict[str, _Content]) -> dict[str, int]:
         """For the files of one folder, how much of each was read before under whatever name.
@@ -196,7 +228,8 @@ class Tail(DataSourceStreamReader):
                 with file:
                     same = [name for name in shorter if unclaimed[name].is_in(file)]
             if same:
-                done[path] = unclaimed.pop(max(same, key=unclaimed.get)).size
+                claimed = unclaimed.pop(max(same, key=unclaimed.get))
+                done[path] = max(claimed.size, claimed.original_size)
 
         for path in sorted(now.keys() & earlier.keys()):
             claim(path, [path])

@@ -16,7 +16,7 @@ from ferryline.operators import audit, server_log
 from ferryline.operators.duplicates import judge_duplicates
 from ferryline.operators.skew import new_rows, skew_safe_join, top_per_group
 from ferryline.sources import folders
-from ferryline.sources.growing_files import tail_lines
+from ferryline.sources.growing_files import ROTATION_MARK, tail_lines
 from ferryline.sources.scratch import pin
 from ferryline.sources.text_files import LINE_SCHEMA, with_line_ids
 from ferryline.sources.versioned import Mark
@@ -51,12 +51,14 @@ def collect_log(
     prefix: str = server_log.LOG_FILE_PREFIX,
     suffix: str = server_log.LOG_FILE_SUFFIX,
     start: str = "beginning",
+    rotation_mark: str = ROTATION_MARK,
 ) -> None:
     """Store each finished line of growing log files once, in the table ``lines.parquet``.
 
     The statement feeds can follow that table. ``start`` is beginning or end, and matters only on
     the first run. How far each file was read is checkpointed after its lines are stored, and a
-    file that was renamed, replaced or truncated since is recognised by its content.
+    file that was renamed, replaced or truncated since is recognised by its content. A name may go
+    on after the suffix with a match of ``rotation_mark``, by default a number or a date.
     """
     if start not in ("beginning", "end"):
         raise SettingsError(f"start must be beginning or end, not {start!r}")
@@ -71,7 +73,8 @@ def collect_log(
             with_line_ids(batch, batch_id).withColumn("batch_id", stamp).write.parquet(draft)
             folders.publish(spark, draft, path)
 
-    run_batches(tail_lines(spark, logs, prefix, suffix, from_end), handle, folder, every)
+    lines = tail_lines(spark, logs, prefix, suffix, from_end, rotation_mark=rotation_mark)
+    run_batches(lines, handle, folder, every)
 
 
 def open_statement_feed(spark: SparkSession, folder: str) -> CorrectableFeed:

@@ -8,7 +8,7 @@ from itertools import count
 
 import pytest
 
-from ferryline.sources.growing_files import Tail
+from ferryline.sources.growing_files import ROTATION_MARK, Tail
 from ferryline.streaming.statements import collect_log, open_collected_log
 from tests.support.rows import assert_same_rows
 
@@ -16,8 +16,8 @@ from tests.support.rows import assert_same_rows
 class Follower:
     """Drives the reader as Spark does, but with a restart between any two steps."""
 
-    def __init__(self, folder, split_bytes=64):
-        self.settings, self.offset = (str(folder), "log", "", split_bytes, {}), {}
+    def __init__(self, folder, split_bytes=64, suffix="", mark=ROTATION_MARK):
+        self.settings, self.offset = (str(folder), "log", suffix, split_bytes, {}, mark), {}
 
     def look(self):
         return json.loads(json.dumps(Tail(*self.settings).latestOffset()))
@@ -32,6 +32,17 @@ class Follower:
         return [line for batch in batches for line in batch["line_text"].to_pylist()]
 
 
+class SteadyFollower(Follower):
+    """Looks through one reader all the time, as a job does that keeps running."""
+
+    def __init__(self, folder):
+        super().__init__(folder)
+        self.reader = Tail(*self.settings)
+
+    def look(self):
+        return json.loads(json.dumps(self.reader.latestOffset()))
+
+
 def append(path, text):
     with path.open("a") as file:
         file.write(text)
@@ -80,6 +91,52 @@ def test_a_renamed_file_is_finished_from_the_middle_of_a_line(tmp_path):
     assert sorted(follower.read()) == ["three", "two"]
 
 
+@pytest.mark.parametrize("mark", [".1", "-20250303", ".2025-03-03"])
+def test_a_file_is_followed_beyond_its_suffix_while_the_server_still_writes_it(tmp_path, mark):
+    live, rotated = tmp_path / "log.json", tmp_path / f"log.json{mark}"
+    follower = Follower(tmp_path, suffix=".json")
+    append(live, "one\n")
+    assert follower.read() == ["one"]
+    append(live, "two\n")
+    live.rename(rotated)
+    assert follower.read() == ["two"]
+    append(rotated, "three\n")
+    append(live, "four\n")
+    assert follower.read() == ["four", "three"]
+
+
+def test_only_a_mark_may_follow_the_suffix(tmp_path):
+    for name in ("log.json", "log.json.1", "log.json.2.gz", "log.json.old", "log.csv.1"):
+        append(tmp_path / name, f"{name}\n")
+    for mark, also in ((ROTATION_MARK, ["log.json.1"]), (r"\.old", ["log.json.old"]), ("", [])):
+        assert Follower(tmp_path, suffix=".json", mark=mark).read() == ["log.json", *also]
+
+
+@pytest.mark.parametrize("follow", [Follower, SteadyFollower])
+@pytest.mark.parametrize("seen, copied", [(2, 4), (4, 4), (2, 8), (8, 8), (6, 14), (8, 14)])
+def test_a_copy_seen_before_the_truncation_repeats_no_line(tmp_path, follow, seen, copied):
+    live, copy, follower = tmp_path / "log", tmp_path / "log.1", follow(tmp_path)
+    append(live, "one\ntwo\n")
+    copy.write_bytes(live.read_bytes()[:seen])
+    assert (follower.read(), follower.read()) == (["one", "two"], [])
+    append(live, "three\n")
+    copy.write_bytes(live.read_bytes()[:copied])
+    by_truncating(live)
+    append(live, "four\n")
+    assert follower.read() == ["four", *copy.read_text().split()[2:]]
+    by_renaming(live)
+    assert follower.read() == []
+
+
+def test_lines_planned_from_an_original_are_read_from_its_copy(tmp_path):
+    live, follower = tmp_path / "log", Follower(tmp_path)
+    append(live, "one\ntwo\n")
+    shutil.copy(live, tmp_path / "log.1")
+    splits = follower.plan()
+    by_truncating(live)
+    assert (follower.read(splits), follower.read()) == (["one", "two"], [])
+
+
 def test_files_that_begin_alike_are_told_apart(tmp_path):
     banner, follower = "server starting " * 1000, Follower(tmp_path, split_bytes=2**16)
     for server in "ab":
