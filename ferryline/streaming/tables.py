@@ -28,6 +28,7 @@ class JobTable:
     """Parquet rows in lots. Small lots are merged in tiers, so a row is rewritten only a few times.
 
     ``grace`` is how long the files of a replaced lot stay for those who are reading them.
+    ``rising`` names an integer column that mostly rises from batch to batch, for :meth:`above`.
     """
 
     spark: SparkSession
@@ -37,6 +38,7 @@ class JobTable:
     _: KW_ONLY
     sort_by: Sequence[str] = ()
     grace: timedelta | None = None
+    rising: str = ""
 
     def lots(self) -> list[Lot]:
         """The lots that hold the rows now."""
@@ -52,12 +54,17 @@ class JobTable:
         rows = self._stamped_rows([lot for lot in self.lots() if lot.commit_no > commits])
         return rows.where(F.col("commit_no") > commits).drop("commit_no")
 
+    def above(self, value: int | None) -> DataFrame:
+        """The stored rows that exceed a value in ``rising``; other lots are not even listed."""
+        lots = [lot for lot in self.lots() if value is not None and lot.ceiling > value]
+        return self._stamped_rows(lots).where(F.col(self.rising) > F.lit(value)).drop("commit_no")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, and merge the lots that are due."""
         with transaction(self.spark, self.folder) as manifest:
             commit_no = F.lit(manifest.commits + 1).cast("bigint")
             stamped = rows.to(StructType.fromDDL(self.schema)).withColumn("commit_no", commit_no)
-            manifest.add(self.name, self._sorted(self._shelved(stamped)))
+            manifest.add(self.name, self._sorted(self._shelved(stamped)), rising=self.rising)
             self._merge(due_for_merging(manifest.lots(self.name), manifest.commits))
 
     def replace(self, rows: DataFrame) -> None:
