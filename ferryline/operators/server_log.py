@@ -35,6 +35,7 @@ LOG_FIELDS = {
 }
 # The fields that the duplicate rules need.
 RULE_FIELDS = ("timestamp", "session_id", "pid", "vxid", "ps", "message")
+OUTCOMES = ("parsed", "unreadable")
 ERROR_SEVERITIES = ("ERROR", "FATAL", "PANIC")
 STATEMENT_PHASES = ("BIND", *sql_text.DATA_VERBS)
 

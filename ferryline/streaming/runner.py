@@ -7,11 +7,11 @@ Either way it goes on from its checkpoint the next time.
 
 import threading
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ferryline.operators.rows import small_table
@@ -103,9 +103,18 @@ def advance_clock(rows: DataFrame, time: str, folder: str) -> tuple[Column, Colu
 
 def record_outcomes(parsed: DataFrame, folder: str) -> None:
     """Add how many of a batch's rows had each ``outcome`` to the job's totals."""
-    counts = Counter(dict(parsed.groupBy("outcome").count().collect()))
-    with transaction(parsed.sparkSession, folder) as manifest:
-        manifest.notes["outcomes"] = Counter(manifest.notes.get("outcomes")) + counts
+    _add_outcomes(parsed.sparkSession, dict(parsed.groupBy("outcome").count().collect()), folder)
+
+
+@contextmanager
+def counting(parsed: DataFrame, outcomes: Sequence[str], folder: str) -> Iterator[DataFrame]:
+    """As :func:`record_outcomes`, but counted by the one write that the block makes of the rows.
+
+    No shuffle may come before that write, as only a job's last stage counts a repeated task once.
+    """
+    seen, outcome = Observation(), F.col("outcome")
+    yield parsed.observe(seen, *[F.count_if(outcome == own).alias(own) for own in outcomes])
+    _add_outcomes(parsed.sparkSession, seen.get, folder)
 
 
 def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,3 +122,8 @@ def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     with transaction(spark, folder) as manifest:
         counts = sorted(manifest.notes.get("outcomes", {}).items())
     return small_table(spark, counts, "outcome string, count bigint")
+
+
+def _add_outcomes(spark: SparkSession, counts: Mapping[str, int], folder: str) -> None:
+    with transaction(spark, folder) as manifest:
+        manifest.notes["outcomes"] = Counter(manifest.notes.get("outcomes")) + Counter(counts)

@@ -20,7 +20,7 @@ from ferryline.sources.growing_files import ROTATION_MARK, tail_lines
 from ferryline.sources.scratch import pin
 from ferryline.sources.text_files import LINE_SCHEMA, with_line_ids
 from ferryline.sources.versioned import Mark
-from ferryline.streaming.runner import cached, record_outcomes, run_batches
+from ferryline.streaming.runner import cached, counting, record_outcomes, run_batches
 from ferryline.streaming.tables import CorrectableFeed, FeedTable, MergedTable
 
 _STATEMENT_FEED = (
@@ -99,9 +99,8 @@ def follow_statement_feed(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = server_log.parse_lines(with_line_ids(batch, batch_id), fields).drop("line_text")
-        with cached(parsed):
-            record_outcomes(parsed, folder)
-            arrived = pin(server_log.feed_lines(parsed, application))
+        with counting(parsed, server_log.OUTCOMES, folder) as counted:
+            arrived = pin(server_log.feed_lines(counted, application))
         touched = arrived.withColumn("shown", F.lit(None).cast("int"))
         if feed.lots():
             stored = pin(_stored_lines(feed, arrived))
