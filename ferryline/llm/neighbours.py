@@ -3,12 +3,14 @@
 A vector's offset from the centre is rotated at random and reduced to its signs. With three scalars,
 those bits give an unbiased estimate of any inner product and a bound on its error.
 
-The index is cut into shards of bounded size. A task holds one shard, and the queries stream past it
-in blocks, twice. The first pass reads only codes; each query's best estimates over all shards are
-reranked, and set its *bar*. The second computes exact products only where an upper bound reaches
-that bar. The index is therefore never copied, and more shards do not mean more exact products.
+The index is ordered by coarse cells and cut into shards of bounded size. A task holds one shard,
+and queries stream past it in blocks, twice. The first pass reads only the codes of each query's
+likeliest cells; its best estimates are reranked, and set its *bar*. In the second, a query goes
+only to the cells that may reach that bar, and exact products are computed only where a code's upper
+bound does. The index is therefore never copied, and more shards do not mean more exact products.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -19,14 +21,15 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ferryline.errors import require_at_least
 from ferryline.functions.basics import named
-from ferryline.llm.samples import draw
+from ferryline.llm.samples import draw, lot
 from ferryline.llm.texts import bounds_of
+from ferryline.llm.vector_cells import PLACEMENT, SPANS, Cells
 from ferryline.llm.vectors import as_matrix, is_usable
 from ferryline.operators.skew import skew_safe_join, top_per_group
 from ferryline.session import shuffle_partitions
@@ -47,23 +50,27 @@ _Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
 class CodeSettings:
     """A code has a bit per dimension, but ``least_bits`` or more; more bits narrow the bounds.
 
-    A centre is the mean of the vectors of its length among ``centre_sample``, drawn by hash.
+    A centre is the mean of the vectors of its length among ``centre_sample``, drawn by hash. A
+    coarse cell is fitted for every ``sample_per_cell`` of those.
     """
 
     least_bits: int = 256
     centre_sample: int = 4096
     seed: int = 0
+    sample_per_cell: int = 16
 
 
 @dataclass(frozen=True)
 class SearchSettings:
     """``confidence`` is the width of the error bound in standard deviations.
 
-    A task holds about ``shard_values`` components of the index.
+    A task holds about ``shard_values`` components of the index. A query's bar is taken from cells
+    that hold ``first_share`` of the vectors; a smaller share lowers it, which loses no neighbour.
     """
 
     confidence: float = 2.5
     shard_values: int = 2**22
+    first_share: float = 0.125
 
 
 @dataclass(frozen=True)
@@ -113,10 +120,14 @@ class Quantizer:
 
 @dataclass(frozen=True)
 class CodeBook:
-    """What fixes the quantizer for vectors of each length."""
+    """What fixes the quantizer and the cells for vectors of each length."""
 
     settings: CodeSettings
     centres: dict[int, np.ndarray]
+    cells: dict[int, Cells]
+
+    def cells_of(self, dimensions: int) -> Cells:
+        return self.cells.get(dimensions) or Cells.around(np.zeros((1, dimensions)))
 
     def quantizer(self, dimensions: int) -> Quantizer:
         bits = 64 * math.ceil(max(dimensions, self.settings.least_bits) / 64)
@@ -127,7 +138,10 @@ class CodeBook:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``codes`` has each row's ``vec_id``, ``dimensions``, code and, for reranking, ``vector``."""
+    """``codes`` has each row's ``vec_id``, ``dimensions``, code and, for reranking, ``vector``.
+
+    It also has the row's ``cell``, and a ``spot`` within that cell's stretch of the line.
+    """
 
     book: CodeBook
     codes: DataFrame
@@ -146,23 +160,28 @@ def build_index(
     Other columns are ignored, and an empty table gives an empty index.
     """
     require_at_least(1, least_bits=settings.least_bits, centre_sample=settings.centre_sample)
+    require_at_least(1, sample_per_cell=settings.sample_per_cell)
     rows = pin(_usable(vectors, vec_id, vector))
     sample = draw(rows, settings.centre_sample, F.col("vec_id")).toArrow()
-    centres = {
-        dimensions: as_matrix(some["vector"], dimensions).mean(axis=0)
-        for dimensions, some in _by_length(sample)
-    }
-    book = CodeBook(settings, centres)
+    book = CodeBook(settings, {}, {})
+    for dimensions, some in _by_length(sample):
+        drawn = as_matrix(some["vector"], dimensions)
+        book.centres[dimensions] = drawn.mean(axis=0)
+        book.cells[dimensions] = Cells.fitted(drawn, -(-len(some) // settings.sample_per_cell))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quantizer = cache(book.quantizer)
         for batch in batches:
             for dimensions, some in _by_length(batch):
-                code = quantizer(dimensions).encode(as_matrix(some["vector"], dimensions))
+                own = as_matrix(some["vector"], dimensions)
+                code = quantizer(dimensions).encode(own) | book.cells_of(dimensions).place(own)
                 yield pa.record_batch({name: some[name] for name in some.schema.names} | code)
 
-    layout = StructType([*rows.schema, *StructType.fromDDL(_CODE_FIELDS)])
-    return VectorIndex(book, pin(rows.mapInArrow(encode, layout)))
+    layout = StructType([*rows.schema, *StructType.fromDDL(f"{_CODE_FIELDS}, {PLACEMENT}")])
+    codes = pin(rows.mapInArrow(encode, layout))
+    cells = _measured(book.cells, codes)
+    placed = codes.drop("radius", "length").withColumn("spot", _spot(cells))
+    return VectorIndex(CodeBook(settings, book.centres, cells), placed)
 
 
 def search(
@@ -187,9 +206,11 @@ def search(
     needed = F.greatest(F.ceil(F.sum("dimensions") / settings.shard_values), cores)
     shards = pin(index.codes.groupBy("dimensions").agg(needed.alias("shards")))
     best_first, first_count = [F.desc("score"), F.asc("vec_id")], _FIRST_PER_WANTED * count
+    past_shards = partial(_past_shards, index.book, shards)
 
-    estimate = partial(_best_estimates, count=first_count + 1)
-    estimated = _past_shards(index.book, index.codes.drop("vector"), asked, shards, estimate)
+    likeliest = partial(_likeliest, share=settings.first_share, count=first_count + 1)
+    estimate = partial(_best_estimates, route=likeliest, count=first_count + 1)
+    estimated = past_shards(index.codes.drop("vector"), asked, likeliest, estimate)
     promising = pin(top_per_group(estimated, ["query_id"], best_first, first_count))
     first = pin(
         skew_safe_join(promising, index.codes.select("vec_id", "vector"), ["vec_id"], ["query_id"])
@@ -198,56 +219,82 @@ def search(
         .toDF("query_id", "vec_id", "score")
     )
     bar = F.get(F.sort_array(F.collect_list("score"), asc=False), count - 1).alias("bar")
-    barred = asked.join(first.groupBy("query_id").agg(bar).dropna(), "query_id")
+    barred = asked.join(first.groupBy("query_id").agg(bar), "query_id", "left")
+    barred = barred.fillna(-math.inf, "bar")
 
     rerank = partial(_reranked, count=count + 1, confidence=settings.confidence)
-    found = first.union(_past_shards(index.book, index.codes, barred, shards, rerank))
+    found = first.union(past_shards(index.codes, barred, _within_reach, rerank))
     once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_per_group(once, ["query_id"], best_first, count)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+def _measured(fitted: dict[int, Cells], codes: DataFrame) -> dict[int, Cells]:
+    """The cells with the measures of all their vectors; at most a row per cell is collected."""
+    totals = (
+        codes.where(F.col("dimensions").isin(*fitted))
+        .groupBy("dimensions", "cell")
+        .agg(F.count("*").alias("size"), *[F.max(own).alias(own) for own in ("radius", "length")])
+    )
+    return {own: fitted[own].measured(some) for own, some in _by_length(totals.toArrow())}
+
+
+def _spot(cells: dict[int, Cells]) -> Column:
+    """Where a code lies on the line. The vectors of a length that was not sampled share it all."""
+    known = json.dumps({dimensions: own.edges().tolist() for dimensions, own in cells.items()})
+    by_length = F.from_json(F.lit(known), "map<string, array<double>>")
+    edges = F.coalesce(by_length[F.col("dimensions").cast("string")], F.lit([0.0, 1.0]))
+    start, end = edges[F.col("cell")], edges[F.col("cell") + 1]
+    return F.least(start + (end - start) * lot(F.col("vec_id")), end)
+
+
 @dataclass(frozen=True)
 class _Shard:
     quantizer: Quantizer
+    cells: Cells
     ids: pa.Array
+    cell_of: np.ndarray
     terms: np.ndarray
     vectors: np.ndarray | None
 
     @classmethod
-    def of(cls, quantizer: Quantizer, batches: Iterable[pa.RecordBatch]) -> "_Shard":
+    def of(cls, book: CodeBook, dimensions: int, batches: Iterable[pa.RecordBatch]) -> "_Shard":
         rows = pa.Table.from_batches(batches).sort_by("vec_id")
-        has_vectors, dimensions = "vector" in rows.column_names, len(quantizer.centre)
-        vectors = as_matrix(rows["vector"], dimensions) if has_vectors else None
-        return cls(quantizer, rows["vec_id"].combine_chunks(), quantizer.terms(rows), vectors)
+        quantizer, cells = book.quantizer(dimensions), book.cells_of(dimensions)
+        vectors = as_matrix(rows["vector"], dimensions) if "vector" in rows.column_names else None
+        ids, cell_of = rows["vec_id"].combine_chunks(), rows["cell"].to_numpy()
+        return cls(quantizer, cells, ids, cell_of, quantizer.terms(rows), vectors)
 
     def meet(self, asked: pa.RecordBatch, score: Callable) -> Iterator[pa.RecordBatch]:
-        at_once = 1 + _ESTIMATES_AT_ONCE // len(self.ids)
-        for start in range(0, len(asked), at_once):
-            block = asked[start : start + at_once]
-            queries = as_matrix(block["query"], len(self.quantizer.centre))
+        for queries, block in _blocks(asked, len(self.quantizer.centre), len(self.ids)):
             askers, places, scores = score(self, queries, block)
             columns = [block["query_id"].take(askers), self.ids.take(places), scores]
             yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
 def _past_shards(
-    book: CodeBook, codes: DataFrame, asked: DataFrame, shards: DataFrame, score: Callable
+    book: CodeBook,
+    shards: DataFrame,
+    codes: DataFrame,
+    asked: DataFrame,
+    route: Callable,
+    score: Callable,
 ) -> DataFrame:
-    """What ``score`` finds as all queries pass each shard of their length, except themselves."""
+    """What ``score`` finds as queries pass the shards of their ``route``, except themselves."""
     held = skew_safe_join(codes, shards, ["dimensions"], ["vec_id"]).withColumns(
-        {"shard": F.pmod(F.xxhash64("vec_id"), "shards"), "is_query": F.lit(False)}
+        {"shard": _shard_at(F.col("spot")), "is_query": F.lit(False)}
     )
-    passing = skew_safe_join(asked, shards, ["dimensions"], ["query_id"], "inner").withColumns(
-        {"shard": F.explode(F.sequence(F.lit(0), F.col("shards") - 1)), "is_query": F.lit(True)}
+    sent = skew_safe_join(asked, shards, ["dimensions"], ["query_id"], "inner")
+    visited = F.transform("spans", lambda span: F.sequence(*map(_shard_at, (span.start, span.end))))
+    passing = _routed(book, sent, route).withColumns(
+        {"shard": F.explode(F.array_distinct(F.flatten(visited))), "is_query": F.lit(True)}
     )
 
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = shard = None
         for (*own_key, is_query), runs in groupby(_runs(batches), itemgetter(0)):
             if not is_query:
-                key, quantizer = own_key, book.quantizer(own_key[0])
-                shard = _Shard.of(quantizer, map(itemgetter(1), runs))
+                key, shard = own_key, _Shard.of(book, own_key[0], map(itemgetter(1), runs))
             elif own_key == key:
                 for _, queries in runs:
                     yield from shard.meet(queries, score)
@@ -255,6 +302,7 @@ def _past_shards(
     layout = StructType([asked.schema["query_id"], codes.schema["vec_id"]]).add("score", "double")
     return (
         held.unionByName(passing, allowMissingColumns=True)
+        .drop("shards", "spot", "spans")
         .repartitionById(shuffle_partitions(codes.sparkSession), F.col("shard").cast("int"))
         .sortWithinPartitions(*_SHARD, "is_query")
         .mapInArrow(visit, layout)
@@ -262,6 +310,31 @@ def _past_shards(
     )
 
 
+def _shard_at(spot: Column) -> Column:
+    return F.least(F.floor(spot * F.col("shards")), F.col("shards") - 1)
+
+
+def _routed(book: CodeBook, asked: DataFrame, route: Callable) -> DataFrame:
+    """Add the ``spans`` of the line that hold the cells which ``route`` chooses for each query."""
+
+    def add_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for dimensions, some in _by_length(batch):
+                cells = book.cells_of(dimensions)
+                for queries, block in _blocks(some, dimensions, len(cells.sizes)):
+                    yield block.append_column("spans", cells.spans(route(cells, queries, block)))
+
+    return asked.mapInArrow(add_spans, f"{asked.schema.toNullable().toDDL()}, spans {SPANS}")
+
+
+def _blocks(asked: pa.RecordBatch, dimensions: int, others: int) -> Iterator[tuple]:
+    """The queries as matrices and as rows, few enough at a time to meet so many others."""
+    at_once = 1 + _ESTIMATES_AT_ONCE // others
+    for start in range(0, len(asked), at_once):
+        block = asked[start : start + at_once]
+        yield as_matrix(block["query"], dimensions), block
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
     """The batches, cut wherever another shard, or a shard's queries, begin."""
     for batch in batches:
@@ -271,11 +344,26 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.Rec
             yield keys[start].tolist(), batch[start:end]
 
 
-def _best_estimates(shard: _Shard, queries: np.ndarray, _: pa.RecordBatch, count: int) -> _Scored:
-    estimates = shard.quantizer.factors(queries, 0) @ shard.terms.T
-    count = min(count, len(shard.ids))
-    places = np.argpartition(estimates, -count, axis=1)[:, -count:].ravel()
-    askers = np.arange(len(queries)).repeat(count)
+def _likeliest(
+    cells: Cells, queries: np.ndarray, _: pa.RecordBatch, share: float, count: int
+) -> np.ndarray:
+    return cells.likeliest(queries, share, count)
+
+
+def _within_reach(cells: Cells, queries: np.ndarray, block: pa.RecordBatch) -> np.ndarray:
+    return cells.may_reach(queries, block["bar"].to_numpy())
+
+
+def _best_estimates(
+    shard: _Shard, queries: np.ndarray, block: pa.RecordBatch, route: Callable, count: int
+) -> _Scored:
+    estimates, found = shard.quantizer.factors(queries, 0) @ shard.terms.T, []
+    for own, is_wanted in zip(estimates, route(shard.cells, queries, block), strict=True):
+        places = np.flatnonzero(is_wanted.take(shard.cell_of))
+        if len(places) > count:
+            places = places[np.argpartition(own[places], -count)[-count:]]
+        found.append(places)
+    askers, places = np.arange(len(queries)).repeat(list(map(len, found))), np.concatenate(found)
     return askers, places, estimates[askers, places]
 
 

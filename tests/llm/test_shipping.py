@@ -15,6 +15,7 @@ IN_TASKS = [
     main_text._composed,
     main_text.main_texts,
     neighbours._reranked,
+    neighbours.CodeBook,
     periodic_runs._runs_and_rest,
     LanguageModel,
     ToxicityModel,
