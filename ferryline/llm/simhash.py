@@ -133,9 +133,9 @@ def link_fingerprints(distinct: DataFrame, settings: SimHashSettings) -> DataFra
         "bit_get(segment, wildcard) = 1 AS is_set",
         "members",
     )
-    one_bit_apart = variants.where("is_set").join(
-        variants.where("NOT is_set").withColumnRenamed("members", "others"), ["wildcard", "variant"]
-    )
+    # The optimizer takes exploded rows to be as few as their lists, and would broadcast them.
+    unset = variants.where("NOT is_set").withColumnRenamed("members", "others").hint("merge")
+    one_bit_apart = variants.where("is_set").join(unset, ["wildcard", "variant"])
     # Equal segments share every variant, and need to meet only once.
     shared = lists.where("parts > 1 OR size(members) > 1")
     later = shared.select("low_bit", "segment", F.col("members").alias("others"), "part")
