@@ -140,7 +140,7 @@ def link_fingerprints(distinct: DataFrame, settings: SimHashSettings) -> DataFra
     shared = lists.where("parts > 1 OR size(members) > 1")
     later = shared.select("low_bit", "segment", F.col("members").alias("others"), "part")
     later = later.withColumn("part", F.explode(F.expr("sequence(0, part)")))
-    equal = shared.join(later, ["low_bit", "segment", "part"])
+    equal = shared.join(later.hint("merge"), ["low_bit", "segment", "part"])
 
     meetings = one_bit_apart.select("members", "others").union(equal.select("members", "others"))
     verify = partial(_verified_links, max_distance=settings.max_distance)
