@@ -2,7 +2,8 @@
 
 All of them rest on pointer jumping, which needs a number of passes that is logarithmic in the
 longest chain. Every pass is written to shared storage and frees the one before, and every join
-allows for a node that most others refer to.
+allows for a node that most others refer to. Passes are stored plain: their size decides what is
+broadcast and how many tasks share them, and names that recur would compress to almost nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -42,7 +43,7 @@ def follow_to_root(links: DataFrame) -> DataFrame:
         "parent IS NULL AS is_news",
     )
     # Once a pass brings no node to a root, the remaining nodes will never get to one.
-    arrived = iterate(start, jump, "NOT arrived", "is_news").where("arrived")
+    arrived = iterate(start, jump, "NOT arrived", "is_news", plain=True).where("arrived")
     return arrived.selectExpr("node", "reached AS root", "depth")
 
 
@@ -66,7 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     # Edges that are not open say which node each node has been merged into.
     start = edges.select("node", "parent", F.lit(True).alias("is_open"))
-    settled = iterate(start, merge, "is_open")
+    settled = iterate(start, merge, "is_open", plain=True)
     return settled.selectExpr("node", "parent AS component")
 
 
@@ -105,7 +106,7 @@ def _deepest_walks(links: DataFrame) -> DataFrame:
     jumping, and a node switches if another link leads deeper. Depths only grow, and are the
     greatest when nobody switches.
     """
-    links = pin(links)
+    links = pin(links, plain=True)
 
     def improve(choices: DataFrame) -> DataFrame:
         depths = follow_to_root(choices).selectExpr("node AS parent", "depth")
@@ -122,7 +123,7 @@ def _deepest_walks(links: DataFrame) -> DataFrame:
         .agg(longest)
         .selectExpr("node", "0L AS depth", "best.parent IS NULL AS is_chosen", "best.*")
     )
-    settled = iterate(start, improve, "NOT is_chosen")
+    settled = iterate(start, improve, "NOT is_chosen", plain=True)
     return settled.select("node", "depth")
 
 

@@ -57,9 +57,8 @@ def migration_groups(catalog: Catalog) -> DataFrame:
 
 
 def _edges(catalog: Catalog) -> DataFrame:
-    return pin(
-        table_references(catalog).selectExpr(
-            "struct(schema_id, table_name) AS node",
-            "struct(schema_id, ref_table AS table_name) AS parent",
-        )
+    edges = table_references(catalog).selectExpr(
+        "struct(schema_id, table_name) AS node",
+        "struct(schema_id, ref_table AS table_name) AS parent",
     )
+    return pin(edges, plain=True)

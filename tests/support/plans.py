@@ -36,12 +36,16 @@ class PlanWatch:
         self.last_seen = newest.executionId() if newest else -1
 
     def faults(self) -> list[str]:
+        plans = self.plans()
+        return [fault for fault, pattern in UNSCALABLE.items() if re.search(pattern, plans)]
+
+    def plans(self) -> str:
         plans = ""
         for execution in self._newest_first():
             if execution.executionId() <= self.last_seen:
                 break
             plans += execution.physicalPlanDescription()
-        return [fault for fault, pattern in UNSCALABLE.items() if re.search(pattern, plans)]
+        return plans
 
     def _newest_first(self):
         self.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()

@@ -4,8 +4,9 @@ import random
 
 from ferryline.operators.graphs import connected_components, follow_to_root, longest_paths
 from ferryline.operators.rows import small_table
+from ferryline.session import temporary_settings
 from ferryline.sources.scratch import pin
-from tests.support.plans import jobs_run
+from tests.support.plans import PlanWatch, jobs_run
 from tests.support.rows import assert_same_rows
 
 EDGES = "node bigint, parent bigint"
@@ -57,3 +58,13 @@ def test_a_long_chain_with_shortcuts_and_a_cycle_takes_few_jobs(spark):
         depths = longest_paths(pin(small_table(spark, list(edges), EDGES))).collect()
     assert dict(depths) == dict(zip(chain, range(20_000))) | dict.fromkeys([-1, -2, -3])
     assert len(jobs) < 180
+
+
+def test_a_large_graph_is_not_broadcast_because_its_names_recur(spark):
+    table = "named_struct('schema_id', id DIV 2, 'name', repeat('T', 200) || (id % 2 + {}))"
+    edges = spark.range(4000).selectExpr(f"{table.format(1)} node", f"{table.format(0)} parent")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        watch = PlanWatch(spark)
+        depths = longest_paths(edges).selectExpr("node.schema_id", "depth").collect()
+    assert_same_rows(depths, [(schema, depth) for schema in range(2000) for depth in range(3)])
+    assert "BroadcastHashJoin Inner" not in watch.plans()
