@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferryline.functions.basics import labels_where, named
+from ferryline.functions.basics import any_of, labels_where, named
 from ferryline.functions.text import null_if_empty
 from ferryline.operators.graphs import follow_to_root
-from ferryline.operators.skew import measured, skew_safe_join
+from ferryline.operators.skew import is_hot, measured, salted_join, skew_safe_join
 from ferryline.sources.scratch import pin
 
 
@@ -63,23 +63,21 @@ Rule = Check | Reference | Unique
 
 def find_rejects(rows: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
     """The unique ``key`` of each rejected row, with its ``reasons`` sorted and joined by commas."""
-    failures = {rule.reason: rule.fails for rule in rules if isinstance(rule, Check)}
-    for place, rule in enumerate(rules):
-        if isinstance(rule, Reference):
-            flag = f"_dangling_{place}"
-            rows = _flag_dangling(rows, key, rule, flag)
-            failures[rule.reason] = F.col(flag)
-    rows = rows.withColumn("reasons", null_if_empty(labels_where(failures)))
-    for rule in rules:
-        if isinstance(rule, Unique):
-            rows = _reject_repeats(rows, key, rule)
-    return rows.where("reasons IS NOT NULL").select(key, "reasons")
+    return split_rejects(rows, key, rules)[1].select(named(key), "reasons")
 
 
 def split_rejects(rows: DataFrame, key: str, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
-    """The good rows, and the rejected rows whole with their ``reasons``."""
-    rejects = pin(find_rejects(rows, key, rules))
-    return rows.join(rejects, key, "left_anti").select(*rows.columns), rows.join(rejects, key)
+    """The good rows, and the rejected rows whole with their ``reasons``.
+
+    Whole rows are judged and stored once, so neither half has to be joined back to them. They are
+    shuffled only for a unique rule that has repeats, or if missing parents are too many to
+    broadcast.
+    """
+    judged = _judged(rows, key, rules)
+    good = judged.where("_reasons IS NULL").select(*map(named, rows.columns))
+    key_first = sorted(rows.columns, key=lambda name: name.lower() != key.lower())
+    rejected = judged.where("_reasons IS NOT NULL")
+    return good, rejected.select(*map(named, key_first), F.col("_reasons").alias("reasons"))
 
 
 def cascade_rejects(
@@ -95,7 +93,7 @@ def cascade_rejects(
     reasons = [F.when(check.fails, check.reason) for check in checks]
     cause = F.coalesce(*reasons, F.when(F.col("_orphaned"), orphaned.reason))
     judged = measured(
-        _flag_dangling(rows, key, orphaned, "_orphaned")
+        skew_safe_join(rows, _dangling(rows, orphaned, "_orphaned"), [parent], [key])
         .select(named(key).alias("node"), named(parent).alias("parent"), cause.alias("cause"))
         .where("cause IS NOT NULL OR parent IS NOT NULL")
     )
@@ -109,21 +107,73 @@ def cascade_rejects(
     )
 
 
-def _flag_dangling(rows: DataFrame, key: str, rule: Reference, flag: str) -> DataFrame:
+def _judged(rows: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
+    """The rows with their ``_reasons``, null for a good one, ready to be read without a shuffle."""
+    failures = {rule.reason: rule.fails for rule in rules if isinstance(rule, Check)}
+    references = {
+        f"_dangling_{at}": rule for at, rule in enumerate(rules) if isinstance(rule, Reference)
+    }
+    failures |= {rule.reason: F.col(flag) for flag, rule in references.items()}
+    kept = [*map(named, rows.columns), null_if_empty(labels_where(failures)).alias("_reasons")]
+    contested = [rule for rule in rules if isinstance(rule, Unique) and _has_repeats(rows, rule)]
+
+    # A reference by part of a unique value, as from a line to its order, shares that one's shuffle.
+    first = set(contested[0].columns if contested else ())
+    shared = next((flag for flag, rule in references.items() if set(rule.columns) <= first), None)
+    judged = rows
+    for flag, rule in references.items():
+        if flag != shared:
+            judged = skew_safe_join(judged, _dangling(rows, rule, flag), rule.columns, [key])
+    if shared:
+        rule = references[shared]
+        hot = is_hot(rows, rule.columns)
+        judged = salted_join(judged, _dangling(rows, rule, shared), rule.columns, hot, [key])
+        judged = _reject_repeats(judged.select(*kept, "_salt"), key, contested.pop(0), hot)
+    else:
+        judged = judged.select(*kept) if contested else pin(judged.select(*kept))
+    for rule in contested:
+        hot = is_hot(rows, rule.columns)
+        salted = judged.withColumn("_salt", F.when(hot, named(key)))
+        judged = _reject_repeats(salted, key, rule, hot)
+    return judged
+
+
+def _dangling(rows: DataFrame, rule: Reference, flag: str) -> DataFrame:
+    """The values that the rows refer to and no parent has, each with a true ``flag``."""
     wanted = rows.select(*rule.columns).dropna().distinct()
     absent = wanted.join(rule.parents.toDF(*rule.columns), list(rule.columns), "left_anti")
-    flagged = measured(absent).withColumn(flag, F.lit(True))
-    return skew_safe_join(rows, flagged, rule.columns, [key])
+    return measured(absent).withColumn(flag, F.lit(True))
 
 
-def _reject_repeats(rows: DataFrame, key: str, rule: Unique) -> DataFrame:
-    owners = (
-        rows.where("reasons IS NULL")
-        .dropna(subset=list(rule.columns))
+def _has_repeats(rows: DataFrame, rule: Unique) -> bool:
+    values = rows.dropna(subset=list(rule.columns)).groupBy(*rule.columns)
+    return not values.agg(F.count("*").alias("_claims")).where("_claims > 1").isEmpty()
+
+
+def _reject_repeats(rows: DataFrame, key: str, rule: Unique, hot: Column) -> DataFrame:
+    """Shuffle the rows by their value and pin them, with a reason for all but its owner.
+
+    The rows of a ``hot`` value are dealt out by ``_salt``, and meet their owner in a later join.
+    """
+    values = rows.select(*rule.columns).dtypes
+    absent = [named(name).isNull() for name, _ in values]
+    absent += [F.isnan(named(name)) for name, kind in values if kind in ("float", "double")]
+    claim = F.when(F.col("_reasons").isNull() & ~any_of(absent), named(key))
+
+    def yielding_to(claimants: DataFrame, owner: Column) -> DataFrame:
+        lost = F.when(claim != owner, rule.reason)
+        return claimants.withColumn("_reasons", F.coalesce("_reasons", lost))
+
+    rivals = Window.partitionBy(*rule.columns, "_salt")
+    rows = pin(yielding_to(rows, F.min(claim).over(rivals)).drop("_salt"))
+    owners = pin(
+        rows.where(hot)
         .groupBy(*rule.columns)
-        .agg(F.min(key).alias("_owner"), F.count("*").alias("_claims"))
+        .agg(F.min(claim).alias("_owner"), F.count(claim).alias("_claims"))
         .where("_claims > 1")
     )
-    reason = F.coalesce("reasons", F.when(named(key) != F.col("_owner"), rule.reason))
-    contested = skew_safe_join(rows, measured(owners), rule.columns, [key])
-    return contested.withColumn("reasons", reason).drop("_owner", "_claims")
+    if owners.isEmpty():
+        return rows
+    contested = skew_safe_join(rows.where(hot), owners, rule.columns, [key])
+    settled = yielding_to(contested, F.col("_owner")).drop("_owner", "_claims")
+    return rows.where(~hot).unionByName(settled)

@@ -38,6 +38,13 @@ def is_frequent(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
     return key_hash.isin(candidates)
 
 
+def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A test that holds for every key with too many rows for one task, and for few others."""
+    lowest, highest = _HOT_SHARE_LIMITS
+    share = min(max(1 / shuffle_partitions(rows.sparkSession), lowest), highest)
+    return is_frequent(rows, keys, share)
+
+
 def skew_safe_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -54,13 +61,24 @@ def skew_safe_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    partitions = shuffle_partitions(rows.sparkSession)
-    salts = min(4 * partitions, _MOST_SALTS)
-    lowest, highest = _HOT_SHARE_LIMITS
-    share = min(max(1 / partitions, lowest), highest)
     # The keys of a stream cannot be counted beforehand, so all of them are treated as hot.
-    hot = F.lit(True) if rows.isStreaming else is_frequent(rows, keys, share)
+    hot = F.lit(True) if rows.isStreaming else is_hot(rows, keys)
+    return salted_join(rows, lookup, keys, hot, spread_by, how).drop("_salt")
 
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: Column,
+    spread_by: Sequence[str] = (),
+    how: str = "left",
+) -> DataFrame:
+    """Join on equal keys and a ``_salt`` that deals out the rows of ``hot`` keys.
+
+    The salt is kept, so that a next step by these keys and the salt can share the join's shuffle.
+    """
+    salts = min(4 * shuffle_partitions(rows.sparkSession), _MOST_SALTS)
     # The partition splits up identical rows too and, unlike a random salt, is the same on a retry.
     own_salt = F.pmod(F.hash(F.spark_partition_id(), *map(named, spread_by)), F.lit(salts))
     all_salts = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
@@ -68,7 +86,7 @@ def skew_safe_join(
     alike = {key: named(key).try_cast(rows.schema[key].dataType) for key in keys}
     salted_rows = rows.withColumn("_salt", F.when(hot, own_salt).otherwise(0))
     salted_lookup = lookup.withColumns(alike).withColumn("_salt", F.explode(all_salts))
-    return salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
+    return salted_rows.join(salted_lookup, [*keys, "_salt"], how)
 
 
 def rows_with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
