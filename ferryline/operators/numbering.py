@@ -1,6 +1,7 @@
 """Row numbers, chunks and pages over a whole table, without sorting it in one task."""
 
-from collections.abc import Iterable, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -23,6 +24,49 @@ _BOUNDING_RANK = 160
 _ROWS_PER_STRIP = 256
 
 
+@dataclass(frozen=True)
+class NumberedRows:
+    """Rows that are pinned in sorted ranges, and can be read whole or by a span of their numbers.
+
+    Each range has the number of its first row in ``firsts``, and in ``shifts`` what turns its
+    stored ticks into numbers.
+    """
+
+    ranged: DataFrame
+    firsts: Sequence[int]
+    shifts: Sequence[int]
+    total: int
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        order_by: Sequence[str],
+        nulls_first: bool = False,
+        derived: Mapping[str, Column] | None = None,
+    ) -> "NumberedRows":
+        """``order_by`` may also name ``derived`` values, which are neither shuffled nor stored."""
+        ranged = _pinned_in_ranges(rows, order_by, nulls_first, derived)
+        counted = ranged.groupBy("_range").agg(F.min("_tick"), F.count("*")).collect()
+        found = {range_no: (first_tick, size) for range_no, first_tick, size in counted}
+        firsts, shifts, total = [], [], 0
+        for range_no in range(max(found, default=0) + 1):
+            first_tick, size = found.get(range_no, (0, 0))
+            firsts.append(total + 1)
+            shifts.append(total + 1 - first_tick)
+            total += size
+        return cls(ranged, firsts, shifts, total)
+
+    def read(self, row_no: str, span: tuple[int, int] | None = None) -> DataFrame:
+        """The rows with their ``row_no``. Parquet's statistics skip those outside ``span``."""
+        rows = self.ranged
+        if span:
+            ticks = [end - self.shifts[bisect_right(self.firsts, end, 1) - 1] for end in span]
+            rows = rows.where(F.col("_tick").between(*ticks))
+        numbered = rows.withColumn(row_no, F.col("_tick") + _of_own_range(self.shifts))
+        return numbered.drop("_range", "_tick")
+
+
 def number_rows(
     rows: DataFrame, order_by: Sequence[str], row_no: str = "row_no", nulls_first: bool = False
 ) -> tuple[DataFrame, int]:
@@ -31,15 +75,8 @@ def number_rows(
     The rows are range-sorted and pinned, so the numbers survive the loss of an executor. Each
     range counts its own rows; only one count per range is collected to shift those counts.
     """
-    ranged = _pinned_in_ranges(rows, order_by, nulls_first)
-    sizes = sorted(ranged.groupBy("_range").agg(F.min("_tick"), F.count("*")).collect())
-    shifts = [0] * (sizes[-1][0] + 1 if sizes else 1)
-    total = 0
-    for range_no, first_tick, size in sizes:
-        shifts[range_no] = total + 1 - first_tick
-        total += size
-    numbered = ranged.withColumn(row_no, F.col("_tick") + _of_own_range(shifts))
-    return numbered.drop("_range", "_tick"), total
+    numbered = NumberedRows.of(rows, order_by, nulls_first)
+    return numbered.read(row_no), numbered.total
 
 
 def with_sum_before(rows: DataFrame, order_by: Sequence[str], size: str, name: str) -> DataFrame:
@@ -127,14 +164,20 @@ def cut_pages(rows: DataFrame, order_by: Sequence[str], pages: Sequence[Page]) -
     return needed.select(request_no, index.alias("row_index"), *map(named, rows.columns))
 
 
-def _pinned_in_ranges(rows: DataFrame, order_by: Sequence[str], nulls_first: bool) -> DataFrame:
+def _pinned_in_ranges(
+    rows: DataFrame,
+    order_by: Sequence[str],
+    nulls_first: bool,
+    derived: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """The sorted rows, each with its ``_range`` and a ``_tick`` that rises by one within it."""
     require(order_by=order_by)
-    ascending = F.asc_nulls_first if nulls_first else F.asc_nulls_last
-    order = [ascending(named(name)) for name in order_by]
+    ascending, derived = F.asc_nulls_first if nulls_first else F.asc_nulls_last, dict(derived or {})
     return pin(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        rows.repartitionByRange(*[ascending(derived.get(name, named(name))) for name in order_by])
+        .withColumns(derived)
+        .sortWithinPartitions(*[ascending(named(name)) for name in order_by])
+        .drop(*derived)
         .withColumns({"_range": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()})
     )
 
