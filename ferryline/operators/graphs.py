@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferryline.operators.skew import fits_broadcast, skew_safe_join
-from ferryline.sources.scratch import iterate, pin
+from ferryline.sources.scratch import estimated_bytes, iterate, pin
 
 # Jumps against a broadcast table need no shuffle, so a pass makes several.
 _BROADCAST_JUMPS = 7
+# One task makes all those jumps, so the tables that they look into share this many bytes.
+_JUMP_BYTES = 16 << 20
 _ENDLESS = 2**62
 
 
@@ -28,7 +30,7 @@ def follow_to_root(links: DataFrame) -> DataFrame:
     def jump(walkers: DataFrame) -> DataFrame:
         pointers = walkers.drop("is_news").toDF("reached", "onward", "further", "ends")
         moving = walkers.where("NOT arrived")
-        for _ in range(_BROADCAST_JUMPS if fits_broadcast(pointers) else 1):
+        for _ in range(_jumps_per_pass(pointers)):
             moving = skew_safe_join(moving, pointers, ["reached"], ["node"], "inner").selectExpr(
                 "node", "onward AS reached", "depth + further AS depth", "ends AS arrived"
             )
@@ -99,6 +101,13 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     )
 
 
+def _jumps_per_pass(pointers: DataFrame) -> int:
+    """The larger the pointers, the fewer jumps, down to one if they have to be shuffled."""
+    if not fits_broadcast(pointers):
+        return 1
+    return min(max(_JUMP_BYTES // (1 + estimated_bytes(pointers)), 1), _BROADCAST_JUMPS)
+
+
 def _deepest_walks(links: DataFrame) -> DataFrame:
     """The greatest summed ``length`` from each ``node``; a link with no ``parent`` means stopping.
 

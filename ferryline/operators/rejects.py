@@ -141,7 +141,10 @@ def _judged(rows: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
 def _dangling(rows: DataFrame, rule: Reference, flag: str) -> DataFrame:
     """The values that the rows refer to and no parent has, each with a true ``flag``."""
     wanted = rows.select(*rule.columns).dropna().distinct()
-    absent = wanted.join(rule.parents.toDF(*rule.columns), list(rule.columns), "left_anti")
+    # Sized as their share of a compressed table, millions of keys would pass for a small broadcast.
+    parents = rule.parents.toDF(*rule.columns).withColumn(flag, F.lit(False)).hint("merge")
+    # Spark would move an anti join before the distinct, and all of a parent's children to one task.
+    absent = wanted.join(parents, list(rule.columns), "left").where(F.isnull(flag)).drop(flag)
     return measured(absent).withColumn(flag, F.lit(True))
 
 

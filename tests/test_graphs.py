@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from ferryline.operators.graphs import connected_components, follow_to_root, longest_paths
 from ferryline.operators.rows import small_table
 from ferryline.session import temporary_settings
@@ -68,3 +70,14 @@ def test_a_large_graph_is_not_broadcast_because_its_names_recur(spark):
         depths = longest_paths(edges).selectExpr("node.schema_id", "depth").collect()
     assert_same_rows(depths, [(schema, depth) for schema in range(2000) for depth in range(3)])
     assert "BroadcastHashJoin Inner" not in watch.plans()
+
+
+@pytest.mark.parametrize("nodes, jumps", [(1000, 7), (200_000, 3), (400_000, 1)])
+def test_a_task_makes_fewer_jumps_against_a_larger_broadcast(spark, nodes, jumps):
+    parent = "IF(id % 10 = 0, NULL, id - 1) AS parent"
+    watch = PlanWatch(spark)
+    walks = follow_to_root(spark.range(nodes).selectExpr("id AS node", parent, "1 AS length"))
+    right = walks.where("depth = node % 10 AND root = node - depth").distinct()
+    assert walks.count() == right.count() == nodes
+    passes = watch.plans().split("== Physical Plan ==")
+    assert max(plan.count("* BroadcastHashJoin") for plan in passes) == jumps
