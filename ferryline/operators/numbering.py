@@ -29,13 +29,15 @@ class NumberedRows:
     """Rows that are pinned in sorted ranges, and can be read whole or by a span of their numbers.
 
     Each range has the number of its first row in ``firsts``, and in ``shifts`` what turns its
-    stored ticks into numbers.
+    stored ticks into numbers. ``subtotals`` has, for the rows that a group has in one range, the
+    group's values, the row count and the sums that were asked for.
     """
 
     ranged: DataFrame
     firsts: Sequence[int]
     shifts: Sequence[int]
     total: int
+    subtotals: Sequence[tuple]
 
     @classmethod
     def of(
@@ -44,18 +46,27 @@ class NumberedRows:
         order_by: Sequence[str],
         nulls_first: bool = False,
         derived: Mapping[str, Column] | None = None,
+        group_by: Sequence[Column] = (),
+        summed: Sequence[Column] = (),
     ) -> "NumberedRows":
-        """``order_by`` may also name ``derived`` values, which are neither shuffled nor stored."""
+        """``order_by`` may also name ``derived`` values, which are neither shuffled nor stored.
+
+        The pass that counts the ranges also adds up the ``summed`` values by ``group_by``. A group
+        must be one stretch of the order, which keeps the subtotals as few as groups plus ranges.
+        """
         ranged = _pinned_in_ranges(rows, order_by, nulls_first, derived)
-        counted = ranged.groupBy("_range").agg(F.min("_tick"), F.count("*")).collect()
-        found = {range_no: (first_tick, size) for range_no, first_tick, size in counted}
+        measures = [F.count("*"), *map(F.sum, summed), F.min("_tick")]
+        counted, found = ranged.groupBy("_range", *group_by).agg(*measures).collect(), {}
+        for range_no, *subtotal, tick in counted:
+            first_tick, size = found.get(range_no, (tick, 0))
+            found[range_no] = min(first_tick, tick), size + subtotal[len(group_by)]
         firsts, shifts, total = [], [], 0
         for range_no in range(max(found, default=0) + 1):
             first_tick, size = found.get(range_no, (0, 0))
             firsts.append(total + 1)
             shifts.append(total + 1 - first_tick)
             total += size
-        return cls(ranged, firsts, shifts, total)
+        return cls(ranged, firsts, shifts, total, [own[1:-1] for own in counted])
 
     def read(self, row_no: str, span: tuple[int, int] | None = None) -> DataFrame:
         """The rows with their ``row_no``. Parquet's statistics skip those outside ``span``."""

@@ -27,6 +27,13 @@ def jobs_run(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def rows_read(spark: SparkSession, jobs: list[int]) -> int:
+    """How many rows the tasks of these jobs took from files and databases."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 class PlanWatch:
     """Sees every plan from its creation on, those of writes and streaming batches included."""
 
