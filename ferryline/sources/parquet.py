@@ -6,8 +6,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ferryline.session import temporary_settings
+
 _TRIGGER_BYTES_PER_CORE = 64 << 20
 _PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def write_table(
@@ -21,6 +24,20 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_apart(rows: DataFrame, path: str, column: str, kinds: int) -> DataFrame:
+    """As :func:`write_table`, with a folder for each of the few ``kinds`` of value in a column.
+
+    A task keeps one file of each kind open, so it need not sort its rows. Those files share the
+    memory of one row group.
+    """
+    spark = rows.sparkSession
+    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES // kinds).partitionBy(column)
+    # Spark falls back to sorting as soon as the open files reach this number.
+    with temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(kinds + 1)}):
+        writer.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a table, creating it if needed.
 

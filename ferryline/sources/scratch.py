@@ -56,6 +56,12 @@ def pin_and_test(rows: DataFrame, *conditions: str, plain: bool = False) -> tupl
     return pinned, all(seen.get[f"holds_{place}"] for place in range(len(conditions)))
 
 
+def pin_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Pin the rows, and count them in the write itself, which counts a repeated task once."""
+    seen = Observation()
+    return pin(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
+
+
 def pin_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply steps one after another. Each result is pinned, and frees the one before."""
     spark, earlier = rows.sparkSession, None
