@@ -35,6 +35,7 @@ _AUDIT_FEED = (
 )
 _UNUSED_BY_FEED = ("dbname", "line_num", "query_id")
 _COLLECTED = "lines.parquet"
+_BATCH_PREFIX = "batch-"
 
 
 def open_collected_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +44,15 @@ def open_collected_log(spark: SparkSession, folder: str) -> DataFrame:
     return reader.option("recursiveFileLookup", True).parquet(f"{folder}/{_COLLECTED}")
 
 
+def last_batch(collected: DataFrame) -> int | None:
+    """The id of the last batch of :func:`open_collected_log`, even of one that finished no line.
+
+    Each batch has a folder that is named for it, so no line is read.
+    """
+    names = {path.split("/")[-2] for path in collected.inputFiles()}
+    return max((int(name.removeprefix(_BATCH_PREFIX)) for name in names), default=None)
+
+
 def collect_log(
     spark: SparkSession,
     logs: str,
@@ -67,7 +77,7 @@ def collect_log(
     folders.make_folder(spark, table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        path, draft = f"{table}/batch-{batch_id:010d}", folders.draft_path(table)
+        path, draft = f"{table}/{_BATCH_PREFIX}{batch_id:010d}", folders.draft_path(table)
         if not folders.exists(spark, path):
             stamp = F.lit(batch_id).cast("bigint")
             with_line_ids(batch, batch_id).withColumn("batch_id", stamp).write.parquet(draft)

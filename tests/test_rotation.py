@@ -9,7 +9,8 @@ from itertools import count
 import pytest
 
 from ferryline.sources.growing_files import ROTATION_MARK, Tail
-from ferryline.streaming.statements import collect_log, open_collected_log
+from ferryline.streaming.statements import collect_log, last_batch, open_collected_log
+from tests.support.plans import jobs_run
 from tests.support.rows import assert_same_rows
 
 
@@ -207,3 +208,19 @@ def test_the_collector_follows_rotations_across_restarts(spark, tmp_path):
     stored = lines.select("batch_id", "file_name", "byte_offset", "line_text")
     expected = [(0, "log", 0, "a"), (1, "log.1", 2, "b"), (1, "log", 0, "c"), (2, "log", 0, "d")]
     assert_same_rows(stored, [*expected, (2, "log", 2, ""), (3, "log", 0, "e"), (3, "log", 2, "e")])
+
+
+def test_the_last_batch_is_known_without_reading_a_line(spark, tmp_path):
+    live, job = tmp_path / "logs" / "db1" / "log", str(tmp_path / "job")
+    live.parent.mkdir(parents=True)
+    (tmp_path / "job" / "lines.parquet").mkdir(parents=True)
+    assert last_batch(open_collected_log(spark, job)) is None
+    spark.range(1).write.parquet(f"{job}/lines.parquet/_draft-of-a-stopped-run")
+    for text, expected in (("a\n\n", 0), ("", 0), ("a", 1), ("\n", 2)):
+        append(live, text)
+        collect_log(spark, str(tmp_path / "logs"), job, prefix="log", suffix="")
+        with jobs_run(spark) as jobs:
+            assert last_batch(open_collected_log(spark, job)) == expected
+        assert jobs == []
+    stored = open_collected_log(spark, job).select("batch_id", "line_text")
+    assert_same_rows(stored, [(0, "a"), (0, ""), (2, "a")])
